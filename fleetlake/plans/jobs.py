@@ -193,11 +193,9 @@ def lake_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return publish.control_totals(lake.query, stars).withColumnRenamed("control_total", "revenue")
 
 
-def layer_inventory(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Refresh orders, lines and active orders, then list every dataset of the lake with rows, files and bytes."""
-    lake = Lake.at(spark, lake_dir)
-    refresh(open_raw(spark, data_dir), lake, [ORDERS, LINES], [publish.filtered_orders()]).raise_if_unpublished()
-    return inventory(lake)
+def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every dataset of the lake at ``data_dir`` with its rows, files and bytes."""
+    return inventory(Lake.at(spark, data_dir))
 
 
 def layer_schema_report(spark: SparkSession, data_dir: str, tables: Sequence[str] = CORE_TABLES) -> DataFrame:

@@ -33,6 +33,13 @@ class Record:
     partition_by: str | None
     labels: Mapping[str, Any]
 
+    def to_json(self) -> dict[str, Any]:
+        return {**vars(self), "schema": self.schema.jsonValue(), "labels": dict(self.labels)}
+
+    @classmethod
+    def from_json(cls, content: Mapping[str, Any]) -> Self:
+        return cls(**{**content, "schema": StructType.fromJson(content["schema"])})
+
 
 class UnfinishedSwap(RuntimeError):
     """Only some of a write's partitions are in place. Its job, or that job's next run, moves the rest."""
@@ -56,6 +63,11 @@ class Layer:
         """Names of the dataset folders that are stored now."""
         return self.files.folders(self.root)
 
+    def partitions(self, dataset: str) -> list[str | None]:
+        """The values, as text, of the dataset's partition folders."""
+        values = (folder.partition("=")[2] for folder in self.files.folders(self.path(dataset)))
+        return [None if value == NULL_PARTITION else value for value in values]
+
     def record(self, dataset: str) -> Record | None:
         """The note of the dataset's latest finished write, or None if there was none."""
         return self._record_in(self._readable_path(dataset))
@@ -70,6 +82,16 @@ class Layer:
             return self.spark.read.parquet(folder)
         raise FileNotFoundError(f"The {self.name} layer has no {dataset}")
 
+    def declare(
+        self, dataset: str, schema: StructType, partition_by: str | None = None, labels: Mapping[str, Any] | None = None
+    ) -> Record | None:
+        """Create an empty dataset unless it exists, so that it is readable before its first rows; return its record."""
+        self.recover(dataset)
+        if not self.files.exists(self.path(dataset)):
+            record = Record(schema, 0, partition_by, labels or {})
+            self.files.write_json(f"{self.path(dataset)}/{RECORD_FILE}", record.to_json())
+        return self.record(dataset)
+
     def overwrite(
         self, dataset: str, rows: DataFrame, partition_by: str | None = None, labels: Mapping[str, Any] | None = None
     ) -> int:
@@ -118,15 +140,9 @@ class Layer:
         folder = self._staging(dataset, write_id)
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
-        row_count = written.get["rows"]
-        record = {
-            "schema": rows.schema.jsonValue(),
-            "rows_written": row_count,
-            "partition_by": partition_by,
-            "labels": dict(labels or {}),
-        }
-        self.files.write_json(f"{folder}/{RECORD_FILE}", record)
-        return write_id, row_count
+        record = Record(rows.schema, written.get["rows"], partition_by, labels or {})
+        self.files.write_json(f"{folder}/{RECORD_FILE}", record.to_json())
+        return write_id, record.rows_written
 
     def _swap(self, dataset: str, write_id: str, entries: list[str]) -> None:
         """Exchange entries of the dataset's folder (``""`` is the folder itself) for their staged versions."""
@@ -154,8 +170,8 @@ class Layer:
         return live if self.files.exists(live) else last_good_copy
 
     def _record_in(self, folder: str) -> Record | None:
-        note = self.files.read_json(f"{folder}/{RECORD_FILE}")
-        return Record(**{**note, "schema": StructType.fromJson(note["schema"])}) if note else None
+        content = self.files.read_json(f"{folder}/{RECORD_FILE}")
+        return Record.from_json(content) if content else None
 
     def _staging(self, dataset: str, write_id: str) -> str:
         return f"{self.root}/_staging/{dataset}-{write_id}"

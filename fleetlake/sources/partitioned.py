@@ -44,42 +44,49 @@ class KeyedDataset:
         """The stored rows, without the partition column."""
         return self.layer.read(self.name).drop(self.partitioning.column)
 
+    def declare(self, like: DataFrame) -> None:
+        """Create the dataset, empty and with the columns of ``like``, unless it exists."""
+        self.layer.declare(self.name, self.partitioning.tag(like).schema, self.partitioning.column)
+
     def overwrite(self, rows: DataFrame, labels: Mapping[str, Any] | None = None) -> int:
         """Replace the whole dataset."""
         return self.layer.overwrite(self.name, self.partitioning.arrange(rows), self.partitioning.column, labels)
 
-    def upsert(
-        self, rows: DataFrame, replacing: DataFrame | None = None, labels: Mapping[str, Any] | None = None
-    ) -> int:
-        """Put ``rows`` in place of the stored rows whose key is in ``replacing``; return the rows rewritten.
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> list[str | None]:
+        """Put ``rows`` in place of the stored rows whose key is in ``replacing``; return the partitions rewritten.
 
         ``replacing`` defaults to ``rows`` and must cover them; a key that is only there is deleted. Null keys
-        match each other. It is read twice, so pass a checkpoint. Repeating a call changes no row. A dataset
-        that is stored in another layout is rewritten whole, once.
+        match each other. It is read twice, so pass a checkpoint. Repeating a call changes no row.
         """
         replacing = rows if replacing is None else replacing
-        record = self.layer.recover(self.name)
-        if self.name not in self.layer.datasets():
-            return self.overwrite(rows, labels)
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"replaced.{key}")) for key in self.keys]
+
+        def exchange(stored: DataFrame) -> DataFrame:
+            kept = stored.alias("stored").join(replacing.alias("replaced"), same_key, "left_anti")
+            return kept.unionByName(rows, allowMissingColumns=True)
 
+        return self.rewrite(replacing, exchange)
+
+    def rewrite(
+        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], labels: Mapping[str, Any] | None = None
+    ) -> list[str | None]:
+        """Pass the partitions that ``touching`` falls in through ``change``, and return their values as text.
+
+        A dataset that is stored in another layout, as after a full refresh, is rewritten whole this one time.
+        """
         column = self.partitioning.column
+        value = F.col(column).cast("string")
+        touched = [text for (text,) in self.partitioning.tag(touching).select(value).distinct().collect()]
+        if not touched:
+            return touched
+
+        record = self.layer.recover(self.name)
         stored = self.layer.read(self.name)
         stored_by = record.partition_by if record else None
-        if stored_by != column:
-            stored = stored.drop(stored_by) if stored_by else stored
-            return self.overwrite(self._exchange(stored, replacing, rows), labels)
-
-        partitions = self.partitioning.tag(replacing).select(F.col(column).cast("string")).distinct()
-        touched = [value for (value,) in partitions.collect()]
-        if not touched:
-            return 0
-        in_touched = F.col(column).cast("string").isin([value for value in touched if value is not None])
-        if None in touched:
-            in_touched |= F.col(column).isNull()
-        updated = self.partitioning.arrange(self._exchange(stored.where(in_touched).drop(column), replacing, rows))
-        return self.layer.overwrite_partitions(self.name, updated, column, touched, labels)
-
-    def _exchange(self, stored: DataFrame, replacing: DataFrame, rows: DataFrame) -> DataFrame:
-        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"replaced.{key}")) for key in self.keys]
-        kept = stored.alias("stored").join(replacing.alias("replaced"), same_key, "left_anti")
-        return kept.unionByName(rows, allowMissingColumns=True)
+        if stored_by == column:
+            is_touched = value.isin(touched) | (value.isNull() & F.lit(None in touched))
+            changed = self.partitioning.arrange(change(stored.where(is_touched).drop(column)))
+            self.layer.overwrite_partitions(self.name, changed, column, touched, labels)
+        else:
+            self.overwrite(change(stored.drop(stored_by) if stored_by else stored), labels)
+        return touched
