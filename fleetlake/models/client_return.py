@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,20 +22,10 @@ def predict_client_return(orders: DataFrame, cutoff: date, horizon_days: int = 1
     The model learns from the same question asked one horizon earlier, whose answer is known by the cut-off.
     The report gives the area under the ROC curve, and the mean probability beside the share that came back.
     """
-    client_days = staged(
-        dated_client_orders(orders).select("cd_cliente", F.to_date("dt_locacao").alias("day"))
-    )
+    client_days = staged(dated_client_orders(orders).select("cd_cliente", F.to_date("dt_locacao").alias("day")))
     training = staged(_snapshot(client_days, cutoff - timedelta(days=horizon_days), horizon_days))
     current = _snapshot(client_days, cutoff, horizon_days)
-
-    examples, returned = training.agg(F.count("*"), F.count_if("came_back")).first()
-    if 0 < returned < examples:
-        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(_as_examples(training))
-        scored = model.transform(_as_examples(current)).withColumn("probability", vector_to_array("probability")[1])
-    else:
-        # With one outcome or none there is nothing to tell clients apart by; this is the rule of succession.
-        scored = current.withColumn("probability", F.lit((returned + 1) / (examples + 2)))
-    predictions = staged(scored.select("cd_cliente", "past_orders", "came_back", "probability"))
+    predictions = staged(current.select("cd_cliente", "past_orders", "came_back", _fit(training).alias("probability")))
     return ModelResult(predictions, _report(predictions))
 
 
@@ -58,8 +48,16 @@ def _snapshot(client_days: DataFrame, moment: date, horizon_days: int) -> DataFr
     )
 
 
-def _as_examples(snapshot: DataFrame) -> DataFrame:
-    return snapshot.withColumns({"features": array_to_vector("signals"), "label": F.col("came_back").cast("double")})
+def _fit(training: DataFrame) -> Column:
+    """Fit a logistic regression and return it as a plain expression over ``signals``."""
+    examples, returned = training.agg(F.count("*"), F.count_if("came_back")).first()
+    if returned in (0, examples):
+        # With one outcome or none there is nothing to tell clients apart by; this is the rule of succession.
+        return F.lit((returned + 1) / (examples + 2))
+    labelled = training.select(array_to_vector("signals").alias("features"), F.col("came_back").cast("double"))
+    model = LogisticRegression(labelCol="came_back", regParam=0.001, tol=1e-4).fit(labelled)
+    terms = (F.col("signals")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _report(predictions: DataFrame) -> DataFrame:

@@ -33,19 +33,20 @@ def predict_daily_rate(orders: DataFrame, lines: DataFrame, vehicles: DataFrame,
     later = described.where(~F.col("is_past"))
 
     lowest, median, highest = training.agg(F.min("log_rate"), _median("log_rate"), F.max("log_rate")).first()
-    if median is None:
+    if median is not None:
+        scored = _fit(training).transform(later)
+    elif later.isEmpty():
+        scored = later.withColumn("prediction", F.lit(0.0))
+    else:
         raise ValueError(f"No line before {cutoff} has a positive daily rate to learn from")
-    within_seen_rates = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    predictions = staged(
-        _fit(training)
-        .transform(later)
-        .select("nr_pedido", "nr_item", "vl_diaria", F.exp(within_seen_rates).alias("predicted_rate"))
-    )
+    within_seen_rates = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
+    predictions = staged(scored.select("nr_pedido", "nr_item", "vl_diaria", within_seen_rates.alias("predicted_rate")))
+
     rate = F.col("vl_diaria")
     report = predictions.where(rate > 0).agg(
         F.count("*").alias("scored_lines"),
         _median(F.abs(rate - F.col("predicted_rate"))).alias("median_error"),
-        _median(F.abs(rate - math.exp(median))).alias("baseline_median_error"),
+        _median(F.abs(rate - F.exp(F.lit(median)))).alias("baseline_median_error"),
     )
     return ModelResult(predictions, report)
 

@@ -1,6 +1,6 @@
 """Vehicle models to offer a client next: those that clients of the same taste rent most.
 
-A client's taste is the body type that it has rented on most orders. Nothing pairs clients with all models,
+A client's taste is the body type of which it has tried most models. Nothing pairs clients with all models,
 or a client's models with each other, so the work grows in step with the rental history.
 """
 
@@ -46,6 +46,7 @@ def recommend_models(rentals: DataFrame, vehicles: DataFrame, cutoff: date, top:
         .join(baseline.withColumnRenamed("ranking", "popular"), PAIR, "left")
         .groupBy("cd_cliente")
         .agg(F.min("offered").alias("offered"), F.min("popular").alias("popular"))
+        .join(clients, "cd_cliente", "left_semi")
         .agg(F.count("*").alias("clients"), F.count("offered").alias("hits"), F.count("popular").alias("baseline_hits"))
     )
     return ModelResult(predictions, report)

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.analytics.clients import recency_frequency_spend
 from fleetlake.models.result import ModelResult
-from fleetlake.session import staged
+from fleetlake.session import checkpoint
 
 FIGURES = ("recency_days", "order_count", "spend")
 
+# Clients are fitted as weighted cells of a grid this many standard deviations wide. The grid does not grow with
+# the number of clients, so the many passes of k-means cost the same at any scale.
+CELL_WIDTH = 0.05
+
 # The search ends when no centre moves by more than this many standard deviations.
 CENTRE_TOLERANCE = 0.01
 
@@ -24,14 +28,20 @@ def segment_clients(orders: DataFrame, segments: int = 5, seed: int = 1) -> Mode
     clients = recency_frequency_spend(orders)
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in FIGURES}
     spreads = clients.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
+    point = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs.values(), spreads, strict=True)]
 
-    if any(mean is None for mean, _ in spreads):
+    cells = checkpoint(
+        clients.groupBy(*(F.floor(coordinate / CELL_WIDTH) for coordinate in point))
+        .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
+        .select(array_to_vector("mean").alias("features"), "weight")
+    )
+    clusters = min(segments, cells.count())
+    if clusters < 2:
         assigned = clients.withColumn("segment", F.lit(0))
     else:
-        scaled = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs.values(), spreads, strict=True)]
-        points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=CENTRE_TOLERANCE, predictionCol="segment").fit(points)
-        assigned = staged(model.transform(points).drop("features"))
+        search = KMeans(k=clusters, seed=seed, maxIter=100, tol=CENTRE_TOLERANCE, weightCol="weight")
+        model = search.fit(cells).setPredictionCol("segment")
+        assigned = model.transform(clients.withColumn("features", array_to_vector(F.array(*point)))).drop("features")
 
     report = assigned.groupBy("segment").agg(
         F.count("*").alias("clients"), *(F.expm1(F.avg(log)).alias(name) for name, log in logs.items())

@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     as well matches the same rows and rules that sharing out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    # Equal numbers of different widths hash differently.
+    key_hash = F.hash(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(keys).schema))
     joined = rows.withColumn(KEY_HASH, key_hash).join(table.withColumn(KEY_HASH, key_hash), [*keys, KEY_HASH], how)
     return joined.drop(KEY_HASH)
 

@@ -37,7 +37,7 @@ def active_orders_table(query: Layer) -> KeyedDataset:
 
 
 def track_active_orders(
-    order_landing: str, change_landing: str, query: Layer, options: StreamOptions = StreamOptions()
+    order_landing: str, change_landing: str, query: Layer, options: StreamOptions
 ) -> StreamingQuery:
     """Keep ``active_orders_table`` current. A repeated or overtaken change has no effect, even after a delete."""
     is_active = status_label("status") == ACTIVE

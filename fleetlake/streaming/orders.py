@@ -24,11 +24,11 @@ LATE_AFTER_HOURS = 24
 
 VEHICLE_TOTALS_SCHEMA = (
     "id_veiculo string, quantidade_locacoes bigint, total_dias_locados double, total_receita double, "
-    "ultima_locacao timestamp_ntz, locacoes_com_valor bigint, media_receita_por_locacao double"
+    "media_receita_por_locacao double, ultima_locacao timestamp_ntz, locacoes_com_valor bigint"
 )
 
 
-def organize_orders(landing: str, organization: Layer, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def organize_orders(landing: str, organization: Layer, options: StreamOptions) -> StreamingQuery:
     """Append every order that lands to the organized orders, exactly once."""
     orders = distinct_orders(runner.arrivals(organization.spark, landing, ORDERS, options))
     return runner.append(orders, organization, ORDERS, options)
@@ -40,7 +40,7 @@ def daily_revenue_table(query: Layer) -> KeyedDataset:
     return KeyedDataset(query, "receita_diaria_agencia", ("cd_agencia", "rental_day"), by_year)
 
 
-def track_daily_revenue(landing: str, query: Layer, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def track_daily_revenue(landing: str, query: Layer, options: StreamOptions) -> StreamingQuery:
     """Keep ``daily_revenue_table`` current; a late order corrects the day that it belongs to."""
     daily = (
         runner.arrivals(query.spark, landing, ORDERS, options)
@@ -58,7 +58,7 @@ def track_daily_revenue(landing: str, query: Layer, options: StreamOptions = Str
 
 
 def join_client_lines(
-    order_landing: str, line_landing: str, clients: DataFrame, query: Layer, options: StreamOptions = StreamOptions()
+    order_landing: str, line_landing: str, clients: DataFrame, query: Layer, options: StreamOptions
 ) -> StreamingQuery:
     """Append each line of a known client's order to ``CLIENT_LINES`` as soon as both line and order have landed.
 
@@ -88,7 +88,7 @@ def vehicle_totals_table(query: Layer, buckets: int = 8) -> KeyedDataset:
 
 
 def track_vehicle_totals(
-    landing: str, lines: DataFrame, vehicles: DataFrame, table: KeyedDataset, options: StreamOptions = StreamOptions()
+    landing: str, lines: DataFrame, vehicles: DataFrame, table: KeyedDataset, options: StreamOptions
 ) -> StreamingQuery:
     """Keep a ``vehicle_totals_table`` current; the organized ``lines`` and ``vehicles`` are fixed tables.
 
@@ -119,12 +119,9 @@ def track_vehicle_totals(
 
 def _vehicle_totals(rows: DataFrame) -> DataFrame:
     sums = ("quantidade_locacoes", "total_dias_locados", "total_receita")
-    return (
-        rows.groupBy("id_veiculo")
-        .agg(
-            *(F.sum(column).alias(column) for column in sums),
-            F.max("ultima_locacao").alias("ultima_locacao"),
-            F.sum("locacoes_com_valor").alias("locacoes_com_valor"),
-        )
-        .withColumn("media_receita_por_locacao", F.try_divide("total_receita", "locacoes_com_valor"))
+    return rows.groupBy("id_veiculo").agg(
+        *(F.sum(column).alias(column) for column in sums),
+        F.try_divide(F.sum("total_receita"), F.sum("locacoes_com_valor")).alias("media_receita_por_locacao"),
+        F.max("ultima_locacao").alias("ultima_locacao"),
+        F.sum("locacoes_com_valor").alias("locacoes_com_valor"),
     )

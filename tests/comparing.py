@@ -42,6 +42,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files below a folder with their modification times; there must be some."""
+    files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+    assert files
+    return files
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(0, "") if value is None or isinstance(value, float) else (1, value) for value in row]
     return exact, [round(value, 5) for value in row if isinstance(value, float)]
