@@ -1,34 +1,43 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.relational import lookup
-from fleetlake.session import checkpoint
+from fleetlake.session import staged
+
+# A task looks at this many Arrow batches of edges at once: a million edges at Spark's default batch size.
+BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected ``links`` (``left``, ``right``): ``node`` and ``component``, one of its nodes.
+    """Label the integer nodes of the undirected ``links`` (``left``, ``right``): ``node`` and ``component``.
 
-    In each pass every node joins whichever of itself and its neighbours hashes lowest. That shrinks the graph by a
-    constant factor whatever its shape, so passes grow with the logarithm of its size and all of them together
-    cost a few times the first. A node of high degree is only ever aggregated or looked up. A node that is
-    linked to nothing but itself gets no row.
-    """
-    edges = checkpoint(_proper(links))
-    if edges.isEmpty():
-        return edges.toDF("node", "component")
+    A component is named after one of its nodes. A node that is linked to nothing but itself gets no row.
 
+    In each pass every node joins the lowest-hashing node that some task can reach from it through that task's own
+    edges. This shrinks the graph by at least a constant factor whatever its shape, so passes grow with the
+    logarithm of its size, and all of them together cost a few times the first. A node of high degree is only
+    ever aggregated or looked up.
+    """
+    edges = staged(_proper(links.select(F.col("left").cast("long"), F.col("right").cast("long"))))
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        leaders = staged(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = checkpoint(_proper(_relabel(_relabel(edges, "left", leaders), "right", leaders)))
+        edges = staged(_proper(_relabel(_relabel(edges, "left", leaders), "right", leaders)))
 
+    if len(passes) <= 1:
+        return passes[0] if passes else edges.toDF("node", "component")
     labels = passes.pop()
     while passes:
         labels = _relabel(passes.pop(), "component", labels)
-    return checkpoint(labels.select("node", "component"))
+    return staged(labels.select("node", "component"))
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -38,11 +47,25 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    left_wins = F.xxhash64(F.lit(seed), "left") < F.xxhash64(F.lit(seed), "right")
-    offers = edges.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        F.when(left_wins, F.col("left")).otherwise(F.col("right")).alias("offer"),
-    )
+    """The function is nested so that Spark ships it by value and executors need not have this package."""
+
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, BATCHES_AT_ONCE):
+            left, right, left_hash, right_hash = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+            # The hash maps 64-bit integers one to one, so this numbers the nodes from the lowest hash up.
+            _, first, ends = np.unique(np.concatenate([left_hash, right_hash]), return_index=True, return_inverse=True)
+            nodes, ends = np.concatenate([left, right])[first], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"node": nodes, "offer": nodes[root]})
+
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ("left", "right")})
+    offers = hashed.mapInArrow(lowest_in_reach, "node long, offer long")
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
 
 

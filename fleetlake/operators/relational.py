@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_HASH = "_key_hash"
@@ -35,6 +36,21 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def key_ranges(rows: DataFrame, key: str, most: int = 16) -> Column:
+    """A condition that every non-null integer ``key`` of ``rows`` meets, as at most ``most`` ranges.
+
+    Put on a table before it is joined to a small batch, it lets Parquet statistics skip the rest of the table.
+    A stray key far from the others gets a range of its own and does not stretch theirs.
+    """
+    ends = F.min(key), F.max(key)
+    low, high, count = rows.agg(*ends, F.count(key)).first()
+    ranges = [(low, high)] if count else []
+    if count and high - low > most * count:
+        cell = F.shiftright(F.col(key).cast("long"), min(((high - low) // (most - 1)).bit_length(), 63))
+        ranges = [cell_ends for _, *cell_ends in rows.where(cell.isNotNull()).groupBy(cell).agg(*ends).collect()]
+    return reduce(or_, (F.col(key).between(first, last) for first, last in ranges), F.lit(False))
+
+
 def least_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Settle conflicting rows: one row per key, each column with its least non-null value."""
     return rows.groupBy(key).agg(*(F.min(column).alias(column) for column in columns))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetlake.sources.files import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -50,16 +52,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor, and cut their lineage.
+
+    Not for loops: the result inherits the plan's size estimate, which every join multiplies until planning stalls.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table: for large results whose readers prune columns or need its size."""
-    folder = scratch_folder(rows.sparkSession, "staged")
+    """Like ``checkpoint``, but as a Parquet table, whose readers prune columns and plan with its true size."""
+    return _through(scratch_folder(rows.sparkSession, "staged"), rows, rows.sparkSession)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """``staged`` for one ``with`` block, so that an endless stream leaves nothing behind.
+
+    The table is read in the session ``reader``; a stream's own session has adaptive execution switched off.
+    """
+    parent = shared_folder(reader)
+    with FileSystem(reader, parent).temporary_folder(parent) as folder:
+        yield _through(f"{folder}/rows", rows, reader)
+
+
+def _through(folder: str, rows: DataFrame, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``root``. It offers no way to delete anything."""
+    """The Hadoop file system that holds ``root``. It deletes nothing but the temporary folders it makes."""
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
@@ -35,6 +37,16 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new random name in ``parent``, and remove that folder when the block ends."""
+        own = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._hadoop.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._hadoop.delete(own, True)
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file, or None if it does not exist."""
         if not self.exists(path):

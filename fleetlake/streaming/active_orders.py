@@ -53,7 +53,7 @@ def track_active_orders(
     )
     table = active_orders_table(query)
     table.declare(differences)
-    return runner.accumulate(differences, lambda batch: batch, _agency_totals, table, options)
+    return runner.accumulate(differences, _agency_totals, table, options)
 
 
 def _versions(rows: DataFrame, sequence: Column, active: Column) -> DataFrame:

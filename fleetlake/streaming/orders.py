@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.money import MONEY
 from fleetlake.functions.text import clean_text
 from fleetlake.functions.times import hours_between
-from fleetlake.operators.relational import least_per_key, lookup
-from fleetlake.plans.organize import distinct_orders
+from fleetlake.operators.relational import key_ranges, least_per_key, lookup
+from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.plans.rentals import rentals
 from fleetlake.schema import LINES, ORDERS
-from fleetlake.session import checkpoint, small_frame, staged
+from fleetlake.session import small_frame, staged
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset, Partitioning, hash_buckets
 from fleetlake.streaming import runner
-from fleetlake.streaming.runner import StreamOptions
+from fleetlake.streaming.runner import BATCH_COLUMN, StreamOptions
 
 CLIENT_LINES = "loc_cliente_itens"
 
@@ -30,8 +30,8 @@ VEHICLE_TOTALS_SCHEMA = (
 
 def organize_orders(landing: str, organization: Layer, options: StreamOptions) -> StreamingQuery:
     """Append every order that lands to the organized orders, exactly once."""
-    orders = distinct_orders(runner.arrivals(organization.spark, landing, ORDERS, options))
-    return runner.append(orders, organization, ORDERS, options)
+    orders = runner.first_arrivals(runner.arrivals(organization.spark, landing, ORDERS, options), "nr_pedido")
+    return runner.append(with_rental_measures(clean(orders)), organization, ORDERS, options)
 
 
 def daily_revenue_table(query: Layer) -> KeyedDataset:
@@ -42,19 +42,35 @@ def daily_revenue_table(query: Layer) -> KeyedDataset:
 
 def track_daily_revenue(landing: str, query: Layer, options: StreamOptions) -> StreamingQuery:
     """Keep ``daily_revenue_table`` current; a late order corrects the day that it belongs to."""
-    daily = (
+    each_order = (
         runner.arrivals(query.spark, landing, ORDERS, options)
         .where(F.col("dt_locacao").isNotNull())
         .select("nr_pedido", "cd_agencia", "dt_locacao", "dt_registro", "vl_total")
-        .dropDuplicates(["nr_pedido"])
-        .groupBy("cd_agencia", F.to_date("dt_locacao").alias("rental_day"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum("vl_total").cast(MONEY).alias("revenue"),
-            F.count_if(hours_between("dt_locacao", "dt_registro") > LATE_AFTER_HOURS).alias("late_orders"),
+        .transform(runner.first_arrivals, "nr_pedido")
+        .select(
+            "cd_agencia",
+            F.to_date("dt_locacao").alias("rental_day"),
+            F.lit(1).cast("long").alias("order_count"),
+            F.col("vl_total").cast(MONEY).alias("revenue"),
+            (hours_between("dt_locacao", "dt_registro") > LATE_AFTER_HOURS).cast("long").alias("late_orders"),
         )
     )
-    return runner.upsert(daily, daily_revenue_table(query), options)
+    table = daily_revenue_table(query)
+    table.declare(each_order)
+    return runner.accumulate(each_order, _daily_totals, table, options)
+
+
+def _daily_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cd_agencia", "rental_day").agg(
+        F.sum("order_count").alias("order_count"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.sum("late_orders").alias("late_orders"),
+    )
+
+
+def read_client_lines(query: Layer) -> DataFrame:
+    """The lines that ``join_client_lines`` has matched so far."""
+    return query.read(CLIENT_LINES).drop(BATCH_COLUMN)
 
 
 def join_client_lines(
@@ -62,24 +78,39 @@ def join_client_lines(
 ) -> StreamingQuery:
     """Append each line of a known client's order to ``CLIENT_LINES`` as soon as both line and order have landed.
 
-    Whichever comes first waits in the join's state. The organized ``clients`` are settled once per start.
+    Either may wait for the other for ever, so a join of the two streams would keep every row in executor state, all
+    lines of an order in one task. They wait in a Parquet table instead, of which a batch reads only the part around
+    its own order numbers. The organized ``clients`` are settled once per start.
     """
-    client_types = staged(least_per_key(clients, "cd_cliente", "cd_tp_cliente"))
-    orders = (
-        runner.arrivals(query.spark, order_landing, ORDERS, options)
-        .select("nr_pedido", "cd_cliente", "dt_locacao")
-        .dropDuplicates(["nr_pedido"])
-        .join(client_types, "cd_cliente")
-    )
-    lines = (
-        runner.arrivals(query.spark, line_landing, LINES, options)
-        .select("nr_pedido", "nr_item", clean_text("nr_placa").alias("nr_placa"), "vl_diaria")
-        .dropDuplicates(["nr_pedido", "nr_item"])
+    orders = runner.arrivals(query.spark, order_landing, ORDERS, options).select("nr_pedido", "cd_cliente", "dt_locacao")
+    lines = runner.arrivals(query.spark, line_landing, LINES, options).select(
+        "nr_pedido", "nr_item", clean_text("nr_placa").alias("nr_placa"), "vl_diaria"
     )
-    matches = lines.join(orders, "nr_pedido").select(
-        "nr_pedido", "nr_item", "cd_cliente", "cd_tp_cliente", "dt_locacao", "nr_placa", "vl_diaria"
-    )
-    return runner.append(matches, query, CLIENT_LINES, options)
+    # An order is a row without a line number.
+    both = runner.first_arrivals(lines.unionByName(orders, allowMissingColumns=True), "nr_pedido", "nr_item")
+    client_types = staged(least_per_key(clients, "cd_cliente", "cd_tp_cliente"))
+    waiting_room = Layer(query.spark, "waiting", f"{query.root}/_waiting")
+
+    def completed_by(number: int, held: DataFrame) -> DataFrame:
+        is_line = F.col("nr_item").isNotNull()
+        held_orders = held.where(~is_line).select(*orders.columns, F.col(BATCH_COLUMN).alias("order_batch"))
+        held_lines = held.where(is_line).select(*lines.columns, BATCH_COLUMN)
+        return (
+            lookup(held_lines, held_orders, "nr_pedido")
+            .where(F.greatest(BATCH_COLUMN, "order_batch") == number)
+            .transform(lookup, client_types, "cd_cliente")
+            .select("nr_pedido", "nr_item", "cd_cliente", "cd_tp_cliente", "dt_locacao", "nr_placa", "vl_diaria")
+        )
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        runner.store_batch(waiting_room, CLIENT_LINES, number, batch)
+        held = waiting_room.read(CLIENT_LINES)
+        nearby = key_ranges(held.where(F.col(BATCH_COLUMN) == number), "nr_pedido")
+        runner.store_batch(query, CLIENT_LINES, number, completed_by(number, held.where(nearby)))
+
+    nothing = query.spark.createDataFrame([], both.schema).withColumn(BATCH_COLUMN, F.lit(0))
+    query.declare(CLIENT_LINES, completed_by(0, nothing).schema)
+    return runner.start(both.writeStream.foreachBatch(take_in), query, CLIENT_LINES, options)
 
 
 def vehicle_totals_table(query: Layer, buckets: int = 8) -> KeyedDataset:
@@ -92,13 +123,11 @@ def track_vehicle_totals(
 ) -> StreamingQuery:
     """Keep a ``vehicle_totals_table`` current; the organized ``lines`` and ``vehicles`` are fixed tables.
 
-    A batch reads only the lines within its range of order numbers, which Parquet statistics single out.
+    A batch reads only the lines around its own order numbers, which Parquet statistics single out.
     """
 
     def contributions(orders: DataFrame) -> DataFrame:
-        first, last = orders.agg(F.min("nr_pedido"), F.max("nr_pedido")).first()
-        in_range = lines.where(F.col("nr_pedido").between(first, last))
-        each_rental = rentals(orders, in_range).select(
+        each_rental = rentals(with_rental_measures(orders), lines.where(key_ranges(orders, "nr_pedido"))).select(
             F.col("nr_placa").alias("id_veiculo"),
             F.lit(1).alias("quantidade_locacoes"),
             F.col("qt_dias").alias("total_dias_locados"),
@@ -106,15 +135,13 @@ def track_vehicle_totals(
             F.col("dt_locacao").alias("ultima_locacao"),
             F.isnotnull("amount").cast("int").alias("locacoes_com_valor"),
         )
-        return checkpoint(lookup(_vehicle_totals(each_rental), fleet, "id_veiculo", "left_semi"))
+        return lookup(_vehicle_totals(each_rental), fleet, "id_veiculo", "left_semi")
 
     spark = table.layer.spark
     fleet = staged(vehicles.select(F.col("nr_placa").alias("id_veiculo")).distinct())
     table.declare(small_frame(spark, [], VEHICLE_TOTALS_SCHEMA))
-    orders = distinct_orders(
-        runner.arrivals(spark, landing, ORDERS, options).select("nr_pedido", "dt_locacao", "dt_entrega", "vl_total")
-    )
-    return runner.accumulate(orders, contributions, _vehicle_totals, table, options)
+    orders = runner.arrivals(spark, landing, ORDERS, options).select("nr_pedido", "dt_locacao", "dt_entrega", "vl_total")
+    return runner.accumulate(runner.first_arrivals(orders, "nr_pedido"), _vehicle_totals, table, options, contributions)
 
 
 def _vehicle_totals(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Reading landing folders as streams, and writing streams to the lake exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlake.schema import STREAM_SCHEMAS
-from fleetlake.session import checkpoint, session_settings
+from fleetlake.session import session_settings, staged_briefly
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset
 
@@ -17,10 +20,13 @@ STATE_SETTINGS = {
     ),
     # Each batch uploads what it changed, not the whole state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys, which only feeds a progress figure, costs one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 APPENDED_LABEL = "appended_by_stream"
 BATCH_LABEL = "last_batch"
+BATCH_COLUMN = "batch"
 
 
 @dataclass(frozen=True)
@@ -43,46 +49,68 @@ def arrivals(spark: SparkSession, folder: str, table: str, options: StreamOption
     )
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row per key over the stream's whole life. Only the keys are remembered.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` sends every copy of a key to the same task. So each task
+    first thins out its own rows, and a flood of copies shrinks ten-thousandfold before the shuffle.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("place", [np.arange(len(batch))])
+            first = numbered.group_by(list(keys), use_threads=False).aggregate([("place", "min")])
+            yield batch.take(first["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
+
+
 def append(stream: DataFrame, layer: Layer, dataset: str, options: StreamOptions) -> StreamingQuery:
     """Append each row once. Spark's file sink lists committed files, and readers see no others."""
     record = layer.declare(dataset, stream.schema, labels={APPENDED_LABEL: True})
     if not (record and record.labels.get(APPENDED_LABEL)):
         raise FileExistsError(f"{layer.path(dataset)} was written by a batch job; a stream would hide its rows")
-    return _start(stream.writeStream.format("parquet").option("path", layer.path(dataset)), layer, dataset, options)
+    return start(stream.writeStream.format("parquet").option("path", layer.path(dataset)), layer, dataset, options)
 
 
-def upsert(stream: DataFrame, target: KeyedDataset, options: StreamOptions) -> StreamingQuery:
-    """Store the current row of every key that a batch updates. A repeated batch writes the same rows again."""
-    target.declare(stream)
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: target.upsert(checkpoint(rows)))
-    return _start(writer, target.layer, target.name, options)
+def store_batch(layer: Layer, dataset: str, number: int, rows: DataFrame) -> None:
+    """Add ``rows`` to a dataset as the partition of batch ``number``. A repeated batch replaces its own rows."""
+    layer.overwrite_partitions(dataset, rows.withColumn(BATCH_COLUMN, F.lit(number)), BATCH_COLUMN)
 
 
 def accumulate(
     stream: DataFrame,
-    contributions: Callable[[DataFrame], DataFrame],
     totals: Callable[[DataFrame], DataFrame],
     target: KeyedDataset,
     options: StreamOptions,
+    contributions: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Fold each batch's ``contributions`` into the stored rows; ``totals`` adds up rows of both kinds by key.
+    """Fold each batch, or the ``contributions`` made from it, into the stored rows; ``totals`` adds rows up by key.
 
     The batch's number is stored in the same swap as its effect, so a repeated batch is not added twice.
     """
 
-    def add(batch: DataFrame, number: int) -> None:
+    def fold(added: DataFrame, number: int) -> None:
+        target.rewrite(
+            added, lambda stored: totals(stored.unionByName(added, allowMissingColumns=True)), {BATCH_LABEL: number}
+        )
+
+    def take_in(batch: DataFrame, number: int) -> None:
         # Computed even for a repeated batch, because only that brings the stream's own state up to date.
-        rows = checkpoint(batch)
-        if target.layer.recover(target.name).labels.get(BATCH_LABEL, -1) < number:
-            added = contributions(rows)
-            target.rewrite(
-                added, lambda stored: totals(stored.unionByName(added, allowMissingColumns=True)), {BATCH_LABEL: number}
-            )
+        with staged_briefly(batch, target.layer.spark) as rows:
+            if target.layer.recover(target.name).labels.get(BATCH_LABEL, -1) >= number:
+                return
+            if contributions is None:
+                fold(rows, number)
+            else:
+                with staged_briefly(contributions(rows), target.layer.spark) as added:
+                    fold(added, number)
 
-    return _start(stream.writeStream.foreachBatch(add), target.layer, target.name, options)
+    return start(stream.writeStream.foreachBatch(take_in), target.layer, target.name, options)
 
 
-def _start(writer: DataStreamWriter, layer: Layer, dataset: str, options: StreamOptions) -> StreamingQuery:
+def start(writer: DataStreamWriter, layer: Layer, dataset: str, options: StreamOptions) -> StreamingQuery:
+    """Start the stream that feeds ``dataset``, or resume it from its checkpoint in the same layer."""
     settings = dict(STATE_SETTINGS)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)

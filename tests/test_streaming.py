@@ -20,7 +20,7 @@ OPTIONS = StreamOptions(files_per_batch=1, state_partitions=2)
 STREAMS = {
     "organize_orders": lambda lake: lake.organization.read(ORDERS),
     "daily_agency_revenue": lambda lake: orders.daily_revenue_table(lake.query).read(),
-    "client_order_lines": lambda lake: lake.query.read(orders.CLIENT_LINES),
+    "client_order_lines": lambda lake: orders.read_client_lines(lake.query),
     "vehicle_performance": lambda lake: orders.vehicle_totals_table(lake.query).read().drop("locacoes_com_valor"),
     "active_orders_by_agency": lambda lake: active_orders.active_orders_table(lake.query).read(),
 }
