@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.money import MONEY, money_total, ratio
+from fleetlake.functions.money import MONEY, money_total, ratio, sum_or_zero
 from fleetlake.functions.times import month_number, month_start
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.intervals import merge_periods
@@ -145,3 +145,31 @@ def identity_clusters(clients: DataFrame) -> DataFrame:
             F.coalesce("size", F.lit(1)).alias("cluster_size"),
         )
     )
+
+
+def golden_records(clients: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per person found by ``identity_clusters``, with the orders and revenue of all their codes.
+
+    Name and e-mail address are each the non-empty one of the latest sign-up; ties go to the greater code, then text.
+    """
+
+    def newest(column: str) -> Column:
+        return F.when(F.col(column) != "", F.struct("data_cadastro", "cd_cliente", F.col(column).alias("value")))
+
+    details = ("nm_cliente", "ds_email")
+    per_code = clients.groupBy("cd_cliente").agg(
+        *(F.max(newest(column)).alias(column) for column in details), F.min("data_cadastro").alias("data_cadastro")
+    )
+    sales = orders.groupBy("cd_cliente").agg(F.count("*").alias("orders"), F.sum("vl_total").alias("revenue"))
+    return (
+        identity_clusters(clients)
+        .join(per_code, "cd_cliente")
+        .join(sales, "cd_cliente", "left")
+        .groupBy("cluster_id", "cluster_size")
+        .agg(
+            *(F.max(column)["value"].alias(column) for column in details),
+            F.min("data_cadastro").alias("first_sign_up"),
+            sum_or_zero("orders").alias("order_count"),
+            money_total("revenue").alias("revenue"),
+        )
+    )

@@ -21,6 +21,11 @@ def agency_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.agency_monthly_growth(open_organized(spark, data_dir).read(ORDERS))
 
 
+def agency_earned_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread order amounts over the months that the rentals ran in, and show what is billed but not yet earned."""
+    return revenue.earned_by_month(open_organized(spark, data_dir).read(ORDERS))
+
+
 def revenue_by_client_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each client type's monthly revenue, with one column per order status."""
     tables = open_organized(spark, data_dir)
@@ -59,6 +64,12 @@ def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.identity_clusters(open_organized(spark, data_dir).read(CLIENTS))
 
 
+def client_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each person's client codes into one record, with their latest details and all their revenue."""
+    tables = open_organized(spark, data_dir)
+    return clients.golden_records(tables.read(CLIENTS), tables.read(ORDERS))
+
+
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare vehicle models by fleet size, rentals and revenue per vehicle."""
     tables = open_organized(spark, data_dir)

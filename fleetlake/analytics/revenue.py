@@ -1,12 +1,16 @@
 """Order revenue by place, month, client type and manager."""
 
+from datetime import timedelta
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.money import MONEY, money_total, ratio
 from fleetlake.functions.text import ACTIVE, INACTIVE, UNKNOWN
-from fleetlake.functions.times import month_number, month_start
+from fleetlake.functions.times import duration, month_number, month_start, seconds_between
 from fleetlake.operators.hierarchy import subtree_totals
+from fleetlake.operators.intervals import split_by_month
 from fleetlake.operators.relational import least_per_key, lookup
 
 REVENUE_BY_STATUS = {"revenue_active": ACTIVE, "revenue_inactive": INACTIVE, "revenue_unknown": UNKNOWN}
@@ -75,6 +79,33 @@ def agency_monthly_growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def earned_by_month(orders: DataFrame) -> DataFrame:
+    """Per agency and month: revenue ``billed`` at pick-up, ``earned`` as rentals ran, and ``deferred`` at its end.
+
+    An order earns its amount evenly from pick-up to return, or at once if it has no length. What it has earned so
+    far is cut to whole cents at each month end, so that its months add up to its amount exactly.
+    """
+    pickup = F.col("dt_locacao")
+    hires = orders.where(pickup.isNotNull()).withColumns(
+        {"start": pickup, "end": F.greatest("dt_entrega", pickup + duration(timedelta(seconds=1)))}
+    )
+
+    def earned_by(moment: str) -> Column:
+        cent_seconds = F.col("vl_total") * 100 * seconds_between(pickup, moment)
+        return F.call_function("div", cent_seconds, F.col("length")) * Decimal("0.01")
+
+    so_far = Window.partitionBy("cd_agencia").orderBy("month_start")
+    return (
+        split_by_month(hires.withColumn("length", seconds_between("start", "end")))
+        .groupBy("cd_agencia", "month_start")
+        .agg(
+            money_total(F.when(F.col("start") == pickup, F.col("vl_total"))).alias("billed"),
+            money_total(earned_by("end") - earned_by("start")).alias("earned"),
+        )
+        .withColumn("deferred", F.sum(F.col("billed") - F.col("earned")).over(so_far).cast(MONEY))
+    )
+
+
 def by_client_type(orders: DataFrame, dim_client: DataFrame) -> DataFrame:
     """Monthly orders, clients and revenue per type of the known clients, the revenue also split by order status."""
     amounts = {"revenue": F.col("vl_total")} | {

@@ -14,13 +14,18 @@ from fleetlake.incremental.changes import merge_changes
 from fleetlake.incremental.loads import IncrementalTable
 from fleetlake.models import jobs as model_jobs
 from fleetlake.plans import jobs as lake_jobs
+from fleetlake.plans import publish
+from fleetlake.plans.ingest import ingest
+from fleetlake.plans.organize import organize
 from fleetlake.plans.refresh import refresh
+from fleetlake.plans.run import Outcome, Run, Status
 from fleetlake.quality import jobs as quality_jobs
-from fleetlake.schema import ORDER_CHANGES, ORDERS, SOURCE_TABLES
+from fleetlake.quality.copies import verify_copies
+from fleetlake.schema import ORDER_CHANGES, ORDERS, ORGANIZED_TABLES, SOURCE_TABLES
 from fleetlake.session import build_session
 from fleetlake.sources.database import Connection, Database
 from fleetlake.sources.extracts import Extracts
-from fleetlake.sources.lake import Lake
+from fleetlake.sources.lake import Lake, StoredTables
 from fleetlake.sources.tables import Tables
 from fleetlake.streaming import jobs as stream_jobs
 from fleetlake.streaming.runner import StreamOptions
@@ -44,6 +49,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = _public_functions(
 )
 STREAMS = _public_functions(stream_jobs)
 
+PUBLICATIONS = {
+    "revenue": publish.REVENUE_STAR,
+    "rentals": publish.RENTAL_STAR,
+    "performance": publish.PERFORMANCE_STAR,
+    "ready-made": publish.READY_MADE,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -67,14 +79,44 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return Database(spark, connection, args.connections)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = refresh(_source(spark, args), Lake.at(spark, args.lake), args.tables, resume=args.resume)
-    for outcome in result.outcomes:
+def _report(outcomes: Sequence[Outcome]) -> int:
+    """Print how each dataset fared, and return 1 if any failed."""
+    for outcome in outcomes:
         detail = f"{outcome.row_count} rows" if outcome.stored else outcome.reason
         print(f"{outcome.status:8}{outcome.layer}/{outcome.dataset}: {detail}")
+    return int(any(outcome.status is Status.FAILED for outcome in outcomes))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    result = refresh(_source(spark, args), Lake.at(spark, args.lake), args.tables, resume=args.resume)
+    _report(result.outcomes)
     return 1 if result.unpublished else 0
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _report(ingest(Run(), _source(spark, args), Lake.at(spark, args.lake).ingestion, args.tables))
+
+
+def _organize(spark: SparkSession, args: argparse.Namespace) -> int:
+    lake = Lake.at(spark, args.lake)
+    return _report(organize(Run(), StoredTables(lake.ingestion), lake.organization, args.tables))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    lake, datasets = Lake.at(spark, args.lake), [dataset for name in args.only for dataset in PUBLICATIONS[name]]
+    return _report(publish.publish(Run(), StoredTables(lake.organization), lake.query, datasets))
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    ingestion = Lake.at(spark, args.lake).ingestion
+    if not (tables := ingestion.datasets()):
+        raise SystemExit(f"Nothing has been ingested into {args.lake}")
+    verdicts = verify_copies(_source(spark, args), StoredTables(ingestion), tables).collect()
+    for table, source_rows, copied_rows, same_columns, same_rows in sorted(verdicts):
+        print(f"{'equal' if same_columns and same_rows else 'differs':8}{table}: {copied_rows} of {source_rows} rows")
+    return 0 if all(verdict.same_columns and verdict.same_rows for verdict in verdicts) else 1
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load = IncrementalTable(Lake.at(spark, args.lake).ingestion).load(_source(spark, args).read(ORDERS))
     print(f"Run {load.run} added {load.row_count} rows, up to {load.high_water_mark}" if load else "Nothing new")
@@ -126,6 +168,14 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--resume", action="store_true", help="go on with an unfinished refresh")
     refreshing.add_argument("--tables", nargs="+", default=SOURCE_TABLES, metavar="TABLE", help="to ingest")
 
+    ingesting = add("ingest", _ingest, "copy source tables to the ingestion layer", source, lake)
+    ingesting.add_argument("--tables", nargs="+", default=SOURCE_TABLES, metavar="TABLE")
+    organizing = add("organize", _organize, "clean ingested tables into the organization layer", lake)
+    organizing.add_argument("--tables", nargs="+", default=ORGANIZED_TABLES, metavar="TABLE")
+    publishing = add("publish", _publish, "write the query layer from the organization layer", lake)
+    publishing.add_argument("--only", nargs="+", choices=PUBLICATIONS, default=list(PUBLICATIONS))
+    add("verify", _verify, "check by checksum that the ingested tables equal the source", source, lake)
+
     add("load", _load, "ingest the orders recorded since the last load", source, lake)
     add("merge", _merge, "merge the change log into the organized orders", source, lake)
 

@@ -1,5 +1,7 @@
 """Cleaning of free text, status codes and dates that the source keeps as text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def strict_date(text: Column | str) -> Column:
     """The date that trimmed text spells as yyyy-MM-dd; null, never an error, for anything else."""
     trimmed = F.trim(text)
     return F.when(trimmed.rlike(ISO_DATE_PATTERN), trimmed.try_cast("date"))
+
+
+def names_that_apply(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that are true, in their given order and joined by commas; empty without any."""
+    return F.concat_ws(",", *(F.when(applies, name) for name, applies in conditions.items()))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import month_start
+from fleetlake.operators.relational import key_ranges
 from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.schema import ORDERS
 from fleetlake.session import checkpoint, staged
@@ -21,6 +22,9 @@ CHANGEABLE_COLUMNS = ("cd_cliente", "cd_agencia", "dt_locacao", "dt_entrega", "v
 # Known only from the order as it was first recorded; the log does not repeat them.
 ORIGINAL_COLUMNS = ("cd_funcionario", "dt_registro")
 
+# The place of an order as first recorded in the sequence of its changes: before all of them.
+FIRST_RECORD = -(2**63)
+
 # No change moves an order to another partition, and most changes fall in the latest few.
 RECORDING_MONTH = Partitioning("recording_month", lambda: month_start("dt_registro"))
 RECORDING_YEAR = Partitioning("recording_year", lambda: F.year("dt_registro"))
@@ -73,6 +77,7 @@ def merge_changes(organization: Layer, log: DataFrame) -> list[str | None]:
     known = (
         live.select(*remembered, F.lit(True).alias("is_live"))
         .unionByName(tombstones.read(), allowMissingColumns=True)
+        .where(key_ranges(deciding, "nr_pedido"))
         .join(deciding, "nr_pedido", "left_semi")
         .groupBy("nr_pedido")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.incremental.changes import apply_changes, deciding_changes
-from fleetlake.operators.relational import known_in, lookup
+from fleetlake.operators.relational import key_ranges, known_in, lookup
 from fleetlake.plans.facts import DIMENSION_KEYS, RENTAL_MONTH, rental_fact, revenue_fact
 from fleetlake.plans.rentals import rentals
 from fleetlake.schema import DIM_AGENCY, DIM_CLIENT, DIM_VEHICLE, RENTAL_FACT, REVENUE_FACT
@@ -59,7 +59,7 @@ def load_rentals(query: Layer, orders: DataFrame, lines: DataFrame) -> list[str
 
     Only months that get a row are rewritten, with their earlier rows. The dimensions are read from ``query``.
     """
-    of_orders = rentals(orders, lines)
+    of_orders = rentals(orders, lines.where(key_ranges(orders, "nr_pedido")))
     added = staged(rental_fact(of_orders, query.read(DIM_CLIENT), query.read(DIM_VEHICLE), query.read(DIM_AGENCY)))
     fact = stored_rental_fact(query)
     fact.declare(added)

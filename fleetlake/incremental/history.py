@@ -1,5 +1,6 @@
 """What held when: questions about the past, answered from the raw orders and the raw change log."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,14 +8,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.money import MONEY, money_total
 from fleetlake.functions.text import status_label
-from fleetlake.functions.times import instant, month_start
-from fleetlake.incremental.changes import apply_changes, is_delete
+from fleetlake.functions.times import days_between, instant, month_start
+from fleetlake.incremental.changes import FIRST_RECORD, apply_changes, is_delete
 from fleetlake.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
 from fleetlake.plans.organize import distinct_orders
 
-# The place of an order as first recorded in the sequence of its changes: before all of them.
-FIRST_RECORD = -(2**63)
-
 DELETED = "deleted"
 
 
@@ -92,3 +90,20 @@ def revenue_restatement(orders: DataFrame, log: DataFrame) -> DataFrame:
         .where(F.col("closed_orders") + F.col("final_orders") > 0)
         .withColumn("restated", (F.col("final_revenue") - F.col("closed_revenue")).cast(MONEY))
     )
+
+
+def recording_completeness(orders: DataFrame, waits: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+    """Per pick-up month, the share of its orders that were recorded within each of ``waits`` days of pick-up.
+
+    It tells how long to wait before a month's figures can be trusted, and how far back late loads must reach.
+    """
+    delay = days_between("dt_locacao", "dt_registro")
+    return (
+        distinct_orders(orders.where(F.col("dt_locacao").isNotNull()))
+        .groupBy(month_start("dt_locacao").alias("month_start"))
+        .agg(
+            F.count("*").alias("order_count"),
+            *((F.count_if(delay <= days) / F.count("*")).alias(f"share_by_day_{days}") for days in waits),
+            F.max(delay).alias("longest_delay_days"),
+        )
+    )

@@ -59,3 +59,8 @@ def orders_as_of(spark: SparkSession, data_dir: str, moment: date | None = None)
     orders = raw.read(ORDERS)
     moment = moment or orders.agg(F.trunc(F.max("dt_locacao"), "year")).first()[0] or date.max
     return history.orders_as_of(orders, raw.read(ORDER_CHANGES), moment)
+
+
+def recording_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per pick-up month, how soon its orders were recorded, and so when a month can be closed."""
+    return history.recording_completeness(open_raw(spark, data_dir).read(ORDERS))

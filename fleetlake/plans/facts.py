@@ -1,4 +1,4 @@
-"""The three facts. Each takes rentals and the shared dimensions.
+"""The facts. Those of the three stars take rentals and the shared dimensions.
 
 A dimension that only has to confirm a key is semi-joined, and grouped facts are grouped before any
 dimension is joined, which shrinks the hot client and the stand-in plate before they meet a join.
@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import month_start
-from fleetlake.operators.relational import lookup
+from fleetlake.operators.relational import flag_known, lookup
+from fleetlake.plans.rentals import rentals_or_whole_orders
 from fleetlake.sources.partitioned import Partitioning
 
 RENTAL_MONTH = Partitioning("month_start", lambda: month_start("data_locacao"))
 
 DIMENSION_KEYS = {"cd_cliente": "id_cliente", "nr_placa": "id_veiculo"}
+RENTAL_COLUMNS = {
+    "nr_pedido": "id_locacao",
+    "dt_locacao": "data_locacao",
+    "dt_entrega": "data_entrega",
+    "qt_dias": "quantidade_dias",
+    "amount": "valor_total",
+    "status": "status_locacao",
+    **DIMENSION_KEYS,
+    "cd_agencia": "id_agencia",
+}
 PLACE_COLUMNS = ("id_cidade", "nome_cidade", "id_estado", "nome_estado", "sigla_estado")
 
 
@@ -33,21 +44,26 @@ def revenue_fact(rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFra
 
 def rental_fact(rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame, dim_agency: DataFrame) -> DataFrame:
     """One row per rental whose client, vehicle and agency are known, with the agency's place."""
-    keyed = rentals.withColumnsRenamed({**DIMENSION_KEYS, "cd_agencia": "id_agencia"})
-    return lookup(_of_known(keyed, dim_client, dim_vehicle), dim_agency, "id_agencia").select(
-        F.col("nr_pedido").alias("id_locacao"),
-        F.col("dt_locacao").alias("data_locacao"),
-        F.col("dt_entrega").alias("data_entrega"),
-        F.col("qt_dias").alias("quantidade_dias"),
-        F.col("amount").alias("valor_total"),
-        F.col("status").alias("status_locacao"),
-        "id_cliente",
-        "id_veiculo",
-        "id_agencia",
-        "id_cidade",
-        "nome_cidade",
-        "nome_estado",
-        "sigla_estado",
+    of_known = _of_known(rentals.withColumnsRenamed(RENTAL_COLUMNS), dim_client, dim_vehicle)
+    return lookup(of_known, dim_agency, "id_agencia").select(
+        *RENTAL_COLUMNS.values(), "id_cidade", "nome_cidade", "nome_estado", "sigla_estado"
+    )
+
+
+def complete_rental_fact(
+    orders: DataFrame, lines: DataFrame, clients: DataFrame, vehicles: DataFrame, agencies: DataFrame
+) -> DataFrame:
+    """The rental fact without its losses, from organized tables: its amounts add up to those of all orders.
+
+    Three flags tell whether client, vehicle and agency are known; the rows with all three are the rental fact's.
+    """
+    return (
+        rentals_or_whole_orders(orders, lines)
+        .transform(flag_known, clients, "cd_cliente", "cliente_conhecido")
+        .transform(flag_known, vehicles, "nr_placa", "veiculo_conhecido")
+        .transform(flag_known, agencies, "cd_agencia", "agencia_conhecida")
+        .withColumnsRenamed(RENTAL_COLUMNS)
+        .select(*RENTAL_COLUMNS.values(), "cliente_conhecido", "veiculo_conhecido", "agencia_conhecida")
     )
 
 

@@ -1,6 +1,7 @@
-"""One-call jobs that build part of a lake from the raw tables in ``data_dir`` and return what they stored.
+"""One-call jobs that build part of a lake and return what they stored.
 
-They write to the lake at ``lake_dir``, or to a new one in the shared folder if none is named.
+They read ``data_dir``, which is a lake or a folder of raw Parquet extracts. They write to the lake at ``lake_dir``,
+or to a new one in the shared folder if none is named.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,8 @@ from fleetlake.plans.refresh import refresh
 from fleetlake.plans.run import Dataset, Run, Status
 from fleetlake.schema import CLIENTS, CORE_TABLES, EMPLOYEES, LINES, ORDERS, ORGANIZED_TABLES, SOURCE_TABLES, VEHICLES
 from fleetlake.session import small_frame
-from fleetlake.sources.lake import Lake
+from fleetlake.sources.lake import Lake, StoredTables
+from fleetlake.sources.tables import Tables
 
 
 def ingest_source_tables(
@@ -86,26 +88,31 @@ def clients_deduplicated_before_cleaning(spark: SparkSession, data_dir: str) ->
     return clean(open_raw(spark, data_dir).read(CLIENTS).distinct())
 
 
-def _published(spark: SparkSession, data_dir: str, lake_dir: str | None, dataset: Dataset) -> DataFrame:
-    """Publish one dataset, organizing its tables on the way unless ``data_dir`` holds them organized."""
+def _published(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, dataset: Dataset, tables: Tables | None = None
+) -> DataFrame:
+    """Publish one dataset from ``tables``, by default the organized tables of ``data_dir``."""
     query, run = Lake.at(spark, lake_dir).query, Run()
-    publish.publish(run, open_organized(spark, data_dir), query, [dataset])
+    publish.publish(run, tables or open_organized(spark, data_dir), query, [dataset])
     run.raise_for_failures()
-    return query.read(dataset.name)
+    return StoredTables(query).read(dataset.name)
 
 
 def _built(spark: SparkSession, data_dir: str, lake_dir: str | None, datasets: Sequence[Dataset]) -> Lake:
-    """Store the organized tables behind ``datasets``, publish from those, and then raise if anything failed."""
-    lake, run = Lake.at(spark, lake_dir), Run()
-    organize(run, open_raw(spark, data_dir), lake.organization, publish.tables_behind(datasets))
-    publish.publish(run, lake.organization, lake.query, datasets)
+    """Publish from stored organized tables, storing those that ``data_dir`` lacks; then raise if anything failed."""
+    given, lake, run = Lake.at(spark, data_dir).organization, Lake.at(spark, lake_dir), Run()
+    lacking = [table for table in publish.tables_behind(datasets) if not given.has(table)]
+    organize(run, open_raw(spark, data_dir), lake.organization, lacking)
+    publish.publish(run, StoredTables(given, lake.organization), lake.query, datasets)
     run.raise_for_failures()
     return lake
 
 
 def dim_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the time dimension: the days on which rentals began."""
-    return _published(spark, data_dir, lake_dir, publish.TIME)
+    # Organizing changes no day, so orders that are not stored organized are read raw, which saves their shuffle.
+    tables = StoredTables(Lake.at(spark, data_dir).organization, open_raw(spark, data_dir))
+    return _published(spark, data_dir, lake_dir, publish.TIME, tables)
 
 
 def dim_client(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -176,8 +183,12 @@ def star_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None
 
 def star_rentals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the rental star and return its fact: one row per rented vehicle of an order."""
-    fact = _built(spark, data_dir, lake_dir, publish.RENTAL_STAR).query.read(publish.RENTALS.name)
-    return fact.drop(publish.RENTALS.partitioning.column)
+    return StoredTables(_built(spark, data_dir, lake_dir, publish.RENTAL_STAR).query).read(publish.RENTALS.name)
+
+
+def rental_fact_complete(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publish a rental fact that loses no order: unknown clients, vehicles and agencies are flagged, not dropped."""
+    return _published(spark, data_dir, lake_dir, publish.COMPLETE_RENTALS)
 
 
 def star_vehicle_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetlake.operators.relational import least_per_key, lookup
 from fleetlake.plans.run import Dataset, Outcome, Run
 from fleetlake.schema import LINES, MODELS, ORDERS, ORGANIZED_TABLES, VEHICLES
 from fleetlake.sources.extracts import Extracts
-from fleetlake.sources.lake import Lake, Layer
+from fleetlake.sources.lake import Lake, Layer, StoredTables
 from fleetlake.sources.tables import Tables
 
 # Put before a model's column if vehicles have one of the same name.
@@ -130,12 +130,10 @@ class OrganizedView:
 
 
 def open_raw(spark: SparkSession, folder: str) -> Tables:
-    """The raw tables in ``folder``: the ingestion layer if it is a lake, else its Parquet extracts."""
-    ingestion = Lake.at(spark, folder).ingestion
-    return ingestion if ingestion.datasets() else Extracts(spark, folder)
+    """The raw tables in ``folder``: those of its ingestion layer if it is a lake, else its Parquet extracts."""
+    return StoredTables(Lake.at(spark, folder).ingestion, Extracts(spark, folder))
 
 
 def open_organized(spark: SparkSession, folder: str) -> Tables:
-    """The organized tables in ``folder``: the organization layer if it has one, else a view of its raw tables."""
-    organization = Lake.at(spark, folder).organization
-    return organization if organization.datasets() else OrganizedView(open_raw(spark, folder))
+    """The organized tables in ``folder``. One that no organization layer there holds is organized as it is read."""
+    return StoredTables(Lake.at(spark, folder).organization, OrganizedView(open_raw(spark, folder)))

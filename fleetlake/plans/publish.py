@@ -43,6 +43,13 @@ RENTALS = Dataset(
 )
 PERFORMANCE = Dataset(schema.PERFORMANCE_FACT, (BRIDGE.name, VEHICLE.name, AGENCY.name), facts.performance_fact)
 
+COMPLETE_RENTALS = Dataset(
+    "fato_locacao_completo",
+    (ORDERS, LINES, CLIENTS, VEHICLES, AGENCIES),
+    facts.complete_rental_fact,
+    facts.RENTAL_MONTH,
+)
+
 CLIENTS_PER_TYPE = Dataset(schema.CLIENTS_PER_TYPE, (CLIENTS,), summaries.clients_per_type)
 CLIENT_LINES = Dataset(schema.CLIENT_LINES, (CLIENTS, ORDERS, LINES), summaries.client_lines)
 CALCULATED_ORDERS = Dataset(schema.CALCULATED_ORDERS, (ORDERS,), summaries.orders_with_total)

@@ -44,6 +44,22 @@ def rentals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return order_plates(lines, orders).withColumn("amount", F.col("vl_total").cast("double") / F.col("plate_count"))
 
 
+def rentals_or_whole_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rentals``, and for each order that names no plate one row with a null plate and its whole amount."""
+    with_plates = lines.where(F.col("nr_placa").isNotNull()).select("nr_pedido").distinct()
+    bare = orders.join(with_plates, "nr_pedido", "left_anti").withColumn("amount", F.col("vl_total").cast("double"))
+    return rentals(orders, lines).unionByName(bare, allowMissingColumns=True)
+
+
+def rentals_numbered_like_plates(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Orders matched to the vehicle whose plate reads as their number, with their whole amount.
+
+    Older reports matched them so. Given to a fact in place of ``rentals``, this reproduces their figures.
+    """
+    numbered = vehicles.select("nr_placa", F.col("nr_placa").try_cast("long").alias("nr_pedido")).distinct()
+    return orders.join(numbered, "nr_pedido").withColumn("amount", F.col("vl_total").cast("double"))
+
+
 def read_rentals(organized: Tables) -> DataFrame:
     """The rentals of a set of organized tables."""
     return rentals(organized.read(ORDERS), organized.read(LINES))

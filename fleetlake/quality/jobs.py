@@ -1,12 +1,17 @@
 """One-call quality reports on ``data_dir``, which is a lake or a folder of raw Parquet extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.plans.organize import open_organized, open_raw
+from fleetlake.incremental.changes import CHANGEABLE_COLUMNS, deciding_changes
+from fleetlake.operators.relational import known_in
+from fleetlake.plans.ingest import ingest
+from fleetlake.plans.organize import distinct_orders, open_organized, open_raw
 from fleetlake.plans.rentals import read_rentals
-from fleetlake.quality import anomalies, keys, orders, values
-from fleetlake.schema import LINES, ORDERS, VEHICLES
-from fleetlake.sources.lake import Lake
+from fleetlake.plans.run import Run
+from fleetlake.quality import anomalies, chronology, copies, keys, orders, values
+from fleetlake.schema import CORE_TABLES, LINES, ORDER_CHANGES, ORDERS, VEHICLES
+from fleetlake.sources.lake import Lake, StoredTables
 
 
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +72,30 @@ def daily_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find order lines whose daily rate is far from the usual one for the vehicle's model."""
     tables = open_organized(spark, data_dir)
     return anomalies.daily_rate_outliers(tables.read(LINES), tables.read(VEHICLES))
+
+
+def orders_outside_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orders dated before their client, employee or vehicle came, or after the employee had left."""
+    return chronology.orders_outside_lifetimes(open_organized(spark, data_dir))
+
+
+def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find logged changes that change nothing, run back in time, or do not fit whether their order exists."""
+    raw = open_raw(spark, data_dir)
+    return chronology.audit_change_log(raw.read(ORDERS), raw.read(ORDER_CHANGES))
+
+
+def order_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which orders merging the change log would add, remove or change, and in which columns; write nothing."""
+    raw = open_raw(spark, data_dir)
+    log = raw.read(ORDER_CHANGES)
+    named = known_in(distinct_orders(raw.read(ORDERS)), log, "nr_pedido").select("nr_pedido", *CHANGEABLE_COLUMNS)
+    return copies.row_differences(named, deciding_changes(log).where(~F.col("deleted")), ["nr_pedido"])
+
+
+def verify_ingestion(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Check by checksum that the ingested tables equal their source; those that the lake lacks are ingested first."""
+    source, ingestion, run = open_raw(spark, data_dir), Lake.at(spark, lake_dir).ingestion, Run()
+    ingest(run, source, ingestion, [table for table in CORE_TABLES if not ingestion.has(table)])
+    run.raise_for_failures()
+    return copies.verify_copies(source, StoredTables(ingestion), CORE_TABLES)

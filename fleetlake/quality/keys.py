@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.money import sum_or_zero
-from fleetlake.functions.text import clean_text, key_text
+from fleetlake.functions.text import clean_text, key_text, names_that_apply
 from fleetlake.operators.relational import union_all
 from fleetlake.plans.organize import organize_table
 from fleetlake.schema import CLIENTS, CORE_TABLES, FOREIGN_KEYS, KEYS, LINES, MODELS, ORDERS, VEHICLES, ForeignKey
@@ -57,10 +57,10 @@ def conflicting_keys(raw: Tables, tables: Iterable[str] = (CLIENTS, VEHICLES, MO
 
     def conflicts(name: str) -> DataFrame:
         table, key = organize_table(raw.read(name)), KEYS[name]
-        differing = [F.when(disagrees(column), column) for column in sorted(table.columns) if column not in key]
+        differing = {column: disagrees(column) for column in sorted(table.columns) if column not in key}
         return (
             table.groupBy(*key)
-            .agg(F.count("*").alias("versions"), F.concat_ws(",", *differing).alias("differing_columns"))
+            .agg(F.count("*").alias("versions"), names_that_apply(differing).alias("differing_columns"))
             .where(F.col("versions") > 1)
             .select(
                 F.lit(name).alias("table_name"),

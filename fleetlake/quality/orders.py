@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlake.functions.money import MONEY, sum_or_zero
+from fleetlake.functions.text import names_that_apply
 from fleetlake.functions.times import days_between, month_start
 from fleetlake.operators.relational import flag_known
 from fleetlake.plans.rentals import order_plates
@@ -62,11 +63,10 @@ def screen_orders(raw_orders: DataFrame, organized: Tables, target: Layer) -> Sc
     Both go out in one write, as the two partitions of one dataset, so no order is ever in both or in neither.
     """
     faults, counts = _faults(), Observation()
-    reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
     screened = (
         _with_coverage(raw_orders.dropDuplicates(["nr_pedido"]), organized)
         .observe(counts, *(F.count_if(applies).alias(reason) for reason, applies in faults.items()))
-        .select(*raw_orders.columns, reasons.alias("reasons"))
+        .select(*raw_orders.columns, names_that_apply(faults).alias("reasons"))
         .withColumn("verdict", F.when(F.col("reasons") == "", ACCEPTED).otherwise(QUARANTINED))
     )
     target.overwrite(SCREENED_ORDERS, screened, partition_by="verdict")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake.session import scratch_folder
 from fleetlake.sources.files import FileSystem
+from fleetlake.sources.tables import Tables
 
 RECORD_FILE = "_dataset.json"
 
@@ -63,6 +64,9 @@ class Layer:
         """Names of the dataset folders that are stored now."""
         return self.files.folders(self.root)
 
+    def has(self, dataset: str) -> bool:
+        return self.files.exists(self._readable_path(dataset))
+
     def partitions(self, dataset: str) -> list[str | None]:
         """The values, as text, of the dataset's partition folders."""
         values = (folder.partition("=")[2] for folder in self.files.folders(self.path(dataset)))
@@ -183,6 +187,20 @@ class Layer:
         return f"{self.root}/_staging/{dataset}.swap.json"
 
 
+@dataclass(frozen=True)
+class StoredTables:
+    """A layer's datasets without the column that only names their folders. Those it lacks come from ``otherwise``."""
+
+    layer: Layer
+    otherwise: Tables | None = None
+
+    def read(self, name: str) -> DataFrame:
+        if self.otherwise and not self.layer.has(name):
+            return self.otherwise.read(name)
+        rows, record = self.layer.read(name), self.layer.record(name)
+        return rows.drop(record.partition_by) if record and record.partition_by else rows
+
+
 @dataclass(frozen=True)
 class Lake:
     """Raw copies (ingestion), cleaned tables (organization) and what analysts read (query)."""

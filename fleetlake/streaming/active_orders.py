@@ -16,8 +16,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake.functions.money import MONEY, money_total
 from fleetlake.functions.text import ACTIVE, status_label
-from fleetlake.incremental.changes import is_delete
-from fleetlake.incremental.history import FIRST_RECORD
+from fleetlake.incremental.changes import FIRST_RECORD, is_delete
 from fleetlake.schema import ORDER_CHANGES, ORDERS
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset, hash_buckets
