@@ -13,7 +13,7 @@ from fleetlake.operators.intervals import merge_periods
 from fleetlake.operators.ordered import OrderedGroups, sum_before
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.relational import lookup
-from fleetlake.session import checkpoint
+from fleetlake.session import checkpoint, staged
 
 SCORE_LEVELS = 5
 
@@ -25,14 +25,14 @@ def dated_client_orders(orders: DataFrame) -> DataFrame:
 
 def revenue_abc(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the clients with positive revenue, and class each by the share that those ranked before it hold."""
-    earning = (
+    earning = staged(
         orders.dropna(subset=["cd_cliente"])
         .groupBy("cd_cliente")
         .agg(money_total("vl_total").alias("revenue"))
         .where(F.col("revenue") > 0)
     )
     ranked = OrderedGroups.of(earning.withColumn("descending", -F.col("revenue")), [], ["descending", "cd_cliente"])
-    total = ranked.rows.agg(F.sum("revenue")).scalar()
+    total = earning.agg(F.sum("revenue")).scalar()
     ahead = F.col("revenue_ahead")
     return ranked.with_measures(clients_ahead=sum_before(F.lit(1)), revenue_ahead=sum_before("revenue")).rows.select(
         "cd_cliente",

@@ -10,6 +10,7 @@ from fleetlake.functions.times import SECONDS_PER_DAY, days_between, hours_betwe
 from fleetlake.operators.intervals import merge_periods, seconds_covered_per_month
 from fleetlake.operators.ordered import OrderedGroups, previous_row
 from fleetlake.operators.relational import known_in
+from fleetlake.session import staged
 
 
 def _times_out(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def transfers(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     stops = known_in(rentals.dropna(subset=["dt_locacao", "cd_agencia"]), vehicles, "nr_placa").select(
         "nr_placa", "nr_pedido", "cd_agencia", "dt_locacao", "dt_entrega"
     )
-    routes = OrderedGroups.of(stops, ["nr_placa"], ["dt_locacao", "nr_pedido"])
+    routes = OrderedGroups.of(staged(stops), ["nr_placa"], ["dt_locacao", "nr_pedido"])
     hours = hours_between("previous.dt_entrega", "dt_locacao")
     return (
         routes.with_measures(previous=previous_row("cd_agencia", "dt_entrega"))

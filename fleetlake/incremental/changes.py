@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import month_start
-from fleetlake.operators.relational import key_ranges
+from fleetlake.operators.relational import narrowing_to
 from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.schema import ORDERS
 from fleetlake.session import checkpoint, staged
@@ -42,9 +42,8 @@ def deciding_changes(log: DataFrame) -> DataFrame:
     return with_rental_measures(clean(latest.select("nr_pedido", "change.*")))
 
 
-def apply_changes(orders: DataFrame, log: DataFrame) -> DataFrame:
-    """The organized orders as the log leaves them, with the columns that a change can set."""
-    deciding = deciding_changes(log)
+def apply_changes(orders: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The organized orders as their ``deciding_changes`` leave them, with the columns that a change can set."""
     columns = ["nr_pedido", *CHANGEABLE_COLUMNS, "qt_dias", "valor_total_calculado"]
     untouched = orders.join(deciding, "nr_pedido", "left_anti")
     return untouched.select(columns).unionByName(deciding.where(~F.col("deleted")).select(columns))
@@ -77,7 +76,7 @@ def merge_changes(organization: Layer, log: DataFrame) -> list[str | None]:
     known = (
         live.select(*remembered, F.lit(True).alias("is_live"))
         .unionByName(tombstones.read(), allowMissingColumns=True)
-        .where(key_ranges(deciding, "nr_pedido"))
+        .transform(narrowing_to(deciding, "nr_pedido"))
         .join(deciding, "nr_pedido", "left_semi")
         .groupBy("nr_pedido")
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.incremental.changes import apply_changes, deciding_changes
-from fleetlake.operators.relational import key_ranges, known_in, lookup
+from fleetlake.operators.relational import known_in, lookup, narrowing_to
 from fleetlake.plans.facts import DIMENSION_KEYS, RENTAL_MONTH, rental_fact, revenue_fact
 from fleetlake.plans.rentals import rentals
 from fleetlake.schema import DIM_AGENCY, DIM_CLIENT, DIM_VEHICLE, RENTAL_FACT, REVENUE_FACT
@@ -35,19 +35,21 @@ def update_revenue_fact(
     The stored fact must reflect the organized ``orders`` after ``applied_log``, the changes of earlier updates.
     A changed order touches its plates under the client it had then and under the one that the log gives it.
     """
-    before = orders if applied_log is None else apply_changes(orders, applied_log)
-    after = apply_changes(orders, log if applied_log is None else applied_log.unionByName(log))
+    new = staged(deciding_changes(log))
+    before = orders if applied_log is None else apply_changes(orders, deciding_changes(applied_log))
+    after = apply_changes(orders, new if applied_log is None else deciding_changes(applied_log.unionByName(log)))
 
-    former = before.select("nr_pedido", F.col("cd_cliente").alias("former_client"))
-    changed = deciding_changes(log).join(former, "nr_pedido", "left")
+    of_changed_orders = narrowing_to(new, "nr_pedido")
+    former = of_changed_orders(before).select("nr_pedido", F.col("cd_cliente").alias("former_client"))
     pairs = staged(
-        lookup(lines, changed, "nr_pedido")
+        lookup(of_changed_orders(lines), new.join(former, "nr_pedido", "left"), "nr_pedido")
         .select(F.explode(F.array("former_client", "cd_cliente")).alias("cd_cliente"), "nr_placa")
         .dropna()
         .distinct()
     )
 
-    of_pairs = lookup(rentals(known_in(after, pairs, "cd_cliente"), lines), pairs, pairs.columns, "left_semi")
+    of_clients = known_in(after.select("nr_pedido", "cd_cliente", "vl_total", "qt_dias"), pairs, "cd_cliente")
+    of_pairs = lookup(_rentals_of_some(of_clients, lines), pairs, pairs.columns, "left_semi")
     recomputed = revenue_fact(of_pairs, fact.layer.read(DIM_CLIENT), fact.layer.read(DIM_VEHICLE))
     touched = pairs.withColumnsRenamed(DIMENSION_KEYS)
     fact.upsert(recomputed, replacing=touched)
@@ -59,8 +61,14 @@ def load_rentals(query: Layer, orders: DataFrame, lines: DataFrame) -> list[str
 
     Only months that get a row are rewritten, with their earlier rows. The dimensions are read from ``query``.
     """
-    of_orders = rentals(orders, lines.where(key_ranges(orders, "nr_pedido")))
+    of_orders = _rentals_of_some(orders, lines)
     added = staged(rental_fact(of_orders, query.read(DIM_CLIENT), query.read(DIM_VEHICLE), query.read(DIM_AGENCY)))
     fact = stored_rental_fact(query)
     fact.declare(added)
     return fact.upsert(added)
+
+
+def _rentals_of_some(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rentals`` for a part of the orders, without shuffling the lines of all the others."""
+    some = staged(orders)
+    return rentals(some, lines.transform(narrowing_to(some, "nr_pedido")))

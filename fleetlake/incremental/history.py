@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.money import MONEY, money_total
 from fleetlake.functions.text import status_label
 from fleetlake.functions.times import days_between, instant, month_start
-from fleetlake.incremental.changes import FIRST_RECORD, apply_changes, is_delete
+from fleetlake.incremental.changes import FIRST_RECORD, apply_changes, deciding_changes, is_delete
 from fleetlake.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
 from fleetlake.plans.organize import distinct_orders
 
@@ -28,10 +28,10 @@ def _versions(orders: DataFrame, log: DataFrame) -> DataFrame:
 
 def status_history(orders: DataFrame, log: DataFrame) -> DataFrame:
     """One numbered validity period per order and run of versions with the same status; none while it is deleted."""
-    events = _versions(orders, log).select("nr_pedido", "sequence", "known_at", "state").distinct()
+    events = _versions(orders, log).select("nr_pedido", "sequence", "known_at", "state")
     exists = F.col("state") != DELETED
     runs = (
-        OrderedGroups.of(events, ["nr_pedido"], ["sequence"])
+        OrderedGroups.of(events.distinct(), ["nr_pedido"], ["sequence"], like=events)
         .with_measures(previous=previous_row("state"))
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .with_measures(earlier_periods=sum_before(exists.cast("int")), next_run=next_row("known_at"))
@@ -50,7 +50,7 @@ def orders_as_of(orders: DataFrame, log: DataFrame, moment: date) -> DataFrame:
     """The organized orders as they were known just before ``moment``, to reproduce a report that was run then."""
     limit = instant(moment)
     recorded = distinct_orders(orders.where(F.col("dt_registro") < limit))
-    return apply_changes(recorded, log.where(F.col("dt_alteracao") < limit))
+    return apply_changes(recorded, deciding_changes(log.where(F.col("dt_alteracao") < limit)))
 
 
 def revenue_restatement(orders: DataFrame, log: DataFrame) -> DataFrame:

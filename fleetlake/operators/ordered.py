@@ -1,8 +1,8 @@
 """Running sums and neighbouring rows over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are first cut into evenly sized slices of
-the sort order, so a hot key spans many slices. Windows then run inside one slice, and what crosses a
-border is carried over from a summary that has at most two rows per slice.
+A plain window sorts a whole group in one task, which is right for most groups. Those that a sample shows to be
+too large for it are cut into even slices of the sort order. Their windows run inside one slice, and what crosses
+a border is carried over from a summary that has one row per group and slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,10 +12,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlake.operators.relational import union_all
 from fleetlake.session import staged
 
 SLICE = "_slice"
 
+# A group is cut if it would fill about half a shuffle partition by itself and has more rows than this.
+SMALL_GROUP_ROWS = 10_000
+
+# How many rows the sample takes from a group that is just large enough to be cut.
+SAMPLED_ROWS = 20
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -49,50 +56,79 @@ def next_row(*columns: str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null ``keys`` (or all in one group), each group ascending by a unique ``order``."""
+    """Rows grouped by non-null ``keys`` (or all in one group), each group ascending by a unique ``order``.
+
+    ``whole`` holds the groups that fit a task and ``sliced`` the others; either may be absent.
+    """
 
-    sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    border_keys: DataFrame | None
+    whole: DataFrame | None
+    sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice ``rows``. Spark samples the borders, so the slices are stored: every later pass sees the same."""
-        sliced = staged(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
-        if not keys:
-            return cls(sliced, (), tuple(order), None)
-        key = F.struct(*keys)
-        ends = sliced.groupBy(SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends"))
-        return cls(sliced, tuple(keys), tuple(order), ends.select(F.inline("ends")))
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
+        """Slice the large groups of ``rows``.
+
+        They are looked for in ``rows``, which should then be cheap to read again, or in ``like``, a cheaper frame
+        with about the same keys. That decides only how evenly the work is spread, never a result.
+        """
+        whole, large = None, rows
+        if keys:
+            large_keys = _large_groups(rows if like is None else like, keys)
+            if large_keys is None:
+                return cls(tuple(keys), tuple(order), rows, None)
+            whole, large = (rows.join(F.broadcast(large_keys), list(keys), how) for how in ("left_anti", "left_semi"))
+        # Spark samples the borders of the slices, so they are stored: every later pass must see the same ones.
+        sliced = staged(large.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+        return cls(tuple(keys), tuple(order), whole, sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+        return union_all(part.drop(SLICE) for part in (self.whole, self.sliced) if part is not None)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows; later measures see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        whole, sliced = (None if part is None else part.where(condition) for part in (self.whole, self.sliced))
+        return replace(self, whole=whole, sliced=sliced)
 
     def with_measures(self, **measures: Measure) -> Self:
         """Add one column per measure."""
-        inside = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        columns = {
-            name: measure.combine(measure.over(measure.value, inside), F.col(f"_carried.{name}"))
-            for name, measure in measures.items()
-        }
-        carried = self.sliced.join(F.broadcast(self._carried(measures)), [*self.keys, SLICE], "left")
-        return replace(self, sliced=carried.withColumns(columns).drop("_carried"))
+
+        def columns(window: WindowSpec, carried: Callable[[str], Column]) -> dict[str, Column]:
+            return {
+                name: measure.combine(measure.over(measure.value, window.orderBy(*self.order)), carried(name))
+                for name, measure in measures.items()
+            }
+
+        whole, sliced = self.whole, self.sliced
+        if whole is not None:
+            whole = whole.withColumns(columns(Window.partitionBy(*self.keys), lambda _: F.lit(None)))
+        if sliced is not None:
+            sliced = (
+                sliced.join(F.broadcast(self._carried(measures)), [*self.keys, SLICE])
+                .withColumns(columns(Window.partitionBy(*self.keys, SLICE), F.col("_carried").getField))
+                .drop("_carried")
+            )
+        return replace(self, whole=whole, sliced=sliced)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
-        """What each measure takes over from other slices. Only a slice's first and last key can reach into one."""
-        at_borders = self.sliced
-        if self.border_keys is not None:
-            at_borders = self.sliced.join(F.broadcast(self.border_keys), list(self.keys), "left_semi")
+        """What each measure takes over from other slices: at most one row per slice and one more per large group."""
         position = F.struct(*self.order)
-        summaries = at_borders.groupBy(*self.keys, SLICE).agg(
+        summaries = self.sliced.groupBy(*self.keys, SLICE).agg(
             *(measure.summarize(measure.value, position).alias(name) for name, measure in measures.items())
         )
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
         carried = F.struct(*(measure.over(name, across).alias(name) for name, measure in measures.items()))
         return summaries.select(*self.keys, SLICE, carried.alias("_carried"))
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups to cut, or None. There are at most about twice as many as shuffle partitions."""
+    total, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(total / (2 * partitions), SMALL_GROUP_ROWS, SAMPLED_ROWS)
+    if total <= limit:
+        return None
+    sample = rows.select(*keys).sample(SAMPLED_ROWS / limit, seed=0)
+    found = sample.groupBy(*keys).count().where(F.col("count") >= SAMPLED_ROWS).select(*keys).toArrow()
+    return rows.sparkSession.createDataFrame(found, sample.schema) if len(found) else None

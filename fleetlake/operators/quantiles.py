@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.ordered import OrderedGroups, sum_before
 from fleetlake.operators.relational import lookup
+from fleetlake.session import staged
 
 
 def exact_quantiles(rows: DataFrame, key: str, value: str, fractions: Mapping[str, Fraction]) -> DataFrame:
@@ -15,9 +16,9 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, fractions: Mapping[st
 
     Keys and values must not be null. Rows are first reduced to a histogram, whose running count is sliced.
     """
-    counted = rows.groupBy(key, value).agg(F.count("*").alias("_count"))
+    counted = staged(rows.groupBy(key, value).agg(F.count("*").alias("_count")))
     histogram = OrderedGroups.of(counted, [key], [value])
-    sizes = histogram.rows.groupBy(key).agg(F.sum("_count").alias("_size"))
+    sizes = counted.groupBy(key).agg(F.sum("_count").alias("_size"))
     running = lookup(histogram.with_measures(_below=sum_before("_count")).rows, sizes, key)
 
     def quantile(fraction: Fraction) -> Column:

@@ -1,14 +1,20 @@
 """Joins, unions and per-key reductions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.session import warn_if_hot_keys_stay_whole
+
 KEY_HASH = "_key_hash"
 
+# A batch's keys are described by at most this many ranges, and broadcast up to this count: some tens of megabytes.
+KEY_RANGES = 16
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has each key once.
@@ -18,6 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     when the join shares its partitioning with an aggregation before or after it. Joining on the key's hash
     as well matches the same rows and rules that sharing out.
     """
+    warn_if_hot_keys_stay_whole(rows.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     # Equal numbers of different widths hash differently.
     key_hash = F.hash(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(keys).schema))
@@ -36,19 +43,29 @@ def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFr
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def key_ranges(rows: DataFrame, key: str, most: int = 16) -> Column:
-    """A condition that every non-null integer ``key`` of ``rows`` meets, as at most ``most`` ranges.
+def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a join most of a large table: it keeps the rows whose integer ``key`` is in ``batch``.
 
-    Put on a table before it is joined to a small batch, it lets Parquet statistics skip the rest of the table.
-    A stray key far from the others gets a range of its own and does not stretch theirs.
+    It may keep others too, and never shuffles. The keys' ranges let Parquet statistics skip the rest of the table,
+    and a batch that is counted to be small is broadcast to filter exactly. ``batch`` should be a stored table.
     """
+    keys = batch.select(key).dropna()
     ends = F.min(key), F.max(key)
-    low, high, count = rows.agg(*ends, F.count(key)).first()
-    ranges = [(low, high)] if count else []
-    if count and high - low > most * count:
-        cell = F.shiftright(F.col(key).cast("long"), min(((high - low) // (most - 1)).bit_length(), 63))
-        ranges = [cell_ends for _, *cell_ends in rows.where(cell.isNotNull()).groupBy(cell).agg(*ends).collect()]
-    return reduce(or_, (F.col(key).between(first, last) for first, last in ranges), F.lit(False))
+    low, high, count = keys.agg(*ends, F.count("*")).first()
+    ranges, span = ([(low, high)], high - low + 1) if count else ([], 0)
+    if span > KEY_RANGES * count:
+        # A stray key far from the others gets a range of its own and does not stretch theirs.
+        cell = F.shiftright(F.col(key).cast("long"), (span // (KEY_RANGES - 1)).bit_length())
+        ranges = [cell_ends for _, *cell_ends in keys.groupBy(cell).agg(*ends).collect()]
+    in_ranges = reduce(or_, (F.col(key).between(first, last) for first, last in ranges), F.lit(False))
+
+    def narrow(table: DataFrame) -> DataFrame:
+        nearby = table.where(in_ranges)
+        if count <= MOST_BROADCAST_KEYS and span > 2 * count:
+            return nearby.join(F.broadcast(keys), key, "left_semi").select(table.columns)
+        return nearby
+
+    return narrow
 
 
 def least_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -86,7 +86,8 @@ def organize_vehicles(vehicles: DataFrame, models: DataFrame) -> DataFrame:
     return lookup(organize_table(vehicles), catalogue, "cd_modelo", "left").select(*vehicles.columns, *names.values())
 
 
-def _dataset(table: str) -> Dataset:
+def organized_dataset(table: str) -> Dataset:
+    """How a table is organized: orders and vehicles gain columns, all others are only cleaned."""
     if table == VEHICLES:
         return Dataset(VEHICLES, (VEHICLES, MODELS), organize_vehicles)
     return Dataset(table, (table,), organize_orders if table == ORDERS else organize_table)
@@ -94,7 +95,7 @@ def _dataset(table: str) -> Dataset:
 
 def organize(run: Run, raw: Tables, organization: Layer, tables: Iterable[str] = ORGANIZED_TABLES) -> list[Outcome]:
     """Overwrite the organized version of each raw table."""
-    return run.write(raw, organization, map(_dataset, tables))
+    return run.write(raw, organization, map(organized_dataset, tables))
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:

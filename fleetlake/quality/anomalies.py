@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.ordered import OrderedGroups, sum_before
 from fleetlake.operators.quantiles import exact_quantiles
 from fleetlake.operators.relational import least_per_key, lookup
+from fleetlake.session import staged
 
 
 def double_bookings(rentals: DataFrame) -> DataFrame:
@@ -16,7 +17,8 @@ def double_bookings(rentals: DataFrame) -> DataFrame:
     No pairs are formed. A rental overlaps all that start before it ends, less those that have ended by its
     start, less itself; both counts are read off the plate's timeline of pick-ups and returns.
     """
-    events = rentals.where(F.col("dt_entrega") > F.col("dt_locacao")).select(
+    hires = rentals.where(F.col("dt_entrega") > F.col("dt_locacao"))
+    events = staged(hires.select("nr_placa", "nr_pedido", "dt_locacao", "dt_entrega")).select(
         "nr_placa", "nr_pedido", F.posexplode(F.array("dt_entrega", "dt_locacao")).alias("is_pickup", "moment")
     )
     timeline = OrderedGroups.of(events, ["nr_placa"], ["moment", "is_pickup", "nr_pedido"]).with_measures(

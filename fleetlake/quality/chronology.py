@@ -19,13 +19,12 @@ def audit_change_log(orders: DataFrame, log: DataFrame) -> DataFrame:
 
     def versions(rows: DataFrame, sequence: Column, operation: Column, known_at: str) -> DataFrame:
         values = F.struct(*CHANGEABLE_COLUMNS)
-        return rows.select("nr_pedido", sequence, operation, known_at, values).toDF(
-            "nr_pedido", "nr_alteracao", "tp_operacao", "known_at", "values"
-        )
+        columns = "nr_pedido", "nr_alteracao", "tp_operacao", "known_at", "values"
+        return rows.select("nr_pedido", sequence, operation, known_at, values).toDF(*columns).distinct()
 
-    first = versions(known_in(orders, log, "nr_pedido"), F.lit(FIRST_RECORD), F.lit("I"), "dt_registro")
+    first = known_in(versions(orders, F.lit(FIRST_RECORD), F.lit("I"), "dt_registro"), log, "nr_pedido")
     later = versions(log, F.col("nr_alteracao"), F.col("tp_operacao"), "dt_alteracao")
-    timeline = OrderedGroups.of(first.unionByName(later).distinct(), ["nr_pedido"], ["nr_alteracao"])
+    timeline = OrderedGroups.of(first.unionByName(later), ["nr_pedido"], ["nr_alteracao"], like=log)
 
     existed = F.coalesce(F.col("previous.tp_operacao") != "D", F.lit(False))
     is_insert = F.col("tp_operacao") == "I"

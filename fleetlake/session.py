@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -14,11 +15,17 @@ from fleetlake.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Beyond this many partitions Spark averages the sizes of shuffle blocks, which hides a hot key from adaptive
+# execution. The setting keeps the sizes of unusually large blocks exact; it is read when the application starts.
+MOST_EXACTLY_MEASURED_PARTITIONS = 2000
+SKEWED_BLOCK_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    SKEWED_BLOCK_SETTING: "5",
     # A refresh compiles several hundred stages; the default cache of 100 would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans several times slower to build.
@@ -32,6 +39,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
+    """Warn if a session that was built elsewhere lacks a setting without which a join cannot split a hot key."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    lacking = [key for key in switches if spark.conf.get(key).lower() != "true"]
+    averaged = int(spark.conf.get("spark.sql.shuffle.partitions")) > MOST_EXACTLY_MEASURED_PARTITIONS
+    if averaged and float(spark.conf.get(SKEWED_BLOCK_SETTING, "0")) <= 0:
+        lacking.append(SKEWED_BLOCK_SETTING)
+    for key in lacking:
+        warnings.warn(f"Without {key}={SESSION_DEFAULTS[key]}, all rows of a hot key go to one task", stacklevel=2)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

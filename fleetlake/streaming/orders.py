@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.money import MONEY
 from fleetlake.functions.text import clean_text
 from fleetlake.functions.times import hours_between
-from fleetlake.operators.relational import key_ranges, least_per_key, lookup
+from fleetlake.operators.relational import least_per_key, lookup, narrowing_to
 from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.plans.rentals import rentals
 from fleetlake.schema import LINES, ORDERS
@@ -105,8 +105,8 @@ def join_client_lines(
     def take_in(batch: DataFrame, number: int) -> None:
         runner.store_batch(waiting_room, CLIENT_LINES, number, batch)
         held = waiting_room.read(CLIENT_LINES)
-        nearby = key_ranges(held.where(F.col(BATCH_COLUMN) == number), "nr_pedido")
-        runner.store_batch(query, CLIENT_LINES, number, completed_by(number, held.where(nearby)))
+        nearby = narrowing_to(held.where(F.col(BATCH_COLUMN) == number), "nr_pedido")
+        runner.store_batch(query, CLIENT_LINES, number, completed_by(number, nearby(held)))
 
     nothing = query.spark.createDataFrame([], both.schema).withColumn(BATCH_COLUMN, F.lit(0))
     query.declare(CLIENT_LINES, completed_by(0, nothing).schema)
@@ -127,7 +127,8 @@ def track_vehicle_totals(
     """
 
     def contributions(orders: DataFrame) -> DataFrame:
-        each_rental = rentals(with_rental_measures(orders), lines.where(key_ranges(orders, "nr_pedido"))).select(
+        their_lines = lines.transform(narrowing_to(orders, "nr_pedido"))
+        each_rental = rentals(with_rental_measures(orders), their_lines).select(
             F.col("nr_placa").alias("id_veiculo"),
             F.lit(1).alias("quantidade_locacoes"),
             F.col("qt_dias").alias("total_dias_locados"),

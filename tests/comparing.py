@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, or with plain lists of rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after ``collect``, as it was run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def data_files(folder: str) -> dict[Path, int]:
     """The Parquet files below a folder with their modification times; there must be some."""
     files = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

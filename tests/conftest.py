@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetlake.operators import ordered
 from fleetlake.session import build_session, session_settings
 from fleetlake.sources.lake import Lake
 from tests.made_up import awkward_tables, write_tables
@@ -47,8 +48,9 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 
 @pytest.fixture
-def spread_out(spark: SparkSession) -> Iterator[None]:
-    """Plan small data as large data is planned: nothing is broadcast unasked, and partitions are not merged."""
+def spread_out(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan small data as large data is planned: no broadcast unasked, no merged partitions, large groups sliced."""
+    monkeypatch.setattr(ordered, "SMALL_GROUP_ROWS", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield

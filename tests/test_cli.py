@@ -2,9 +2,9 @@ import pytest
 
 from fleetlake.cli import PASSWORD_VARIABLE, main
 from fleetlake.definitions import definition
-from fleetlake.schema import ORDERS
+from fleetlake.schema import CORE_TABLES, ORDERS
 from tests.comparing import assert_matches_sql
-from tests.made_up import order, write_rows
+from tests.made_up import order, write_rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -25,6 +25,20 @@ def test_a_lake_is_refreshed_reported_on_and_updated(spark, awkward_dir, tmp_pat
     assert_matches_sql(merged, definition("incremental", "merge_order_changes"), awkward_dir)
 
 
+def test_the_layers_can_be_run_one_by_one_and_verified(spark, awkward_dir, tmp_path, capsys):
+    lake, tables = ["--lake", str(tmp_path / "lake")], ["--tables", *CORE_TABLES]
+    assert main(["publish", *lake]) == 1
+    assert main(["ingest", "--extracts", awkward_dir, *lake, *tables]) == 0
+    assert main(["organize", *lake, *tables]) == 0
+    assert main(["publish", *lake, "--only", "revenue"]) == 0
+    fact = spark.read.parquet(f"{tmp_path}/lake/query/fato_receita")
+    assert_matches_sql(fact, definition("plans", "star_revenue"), awkward_dir)
+
+    assert main(["verify", "--extracts", awkward_dir, *lake]) == 0
+    assert main(["verify", "--extracts", write_tables(tmp_path, {ORDERS: [order(1)]}), *lake]) == 1
+    assert f"differs {ORDERS}: 187 of 1 rows" in capsys.readouterr().out
+
+
 def test_an_incomplete_refresh_exits_with_a_failure(tmp_path, capsys):
     assert main(["refresh", "--extracts", str(tmp_path / "nowhere"), "--lake", str(tmp_path / "lake")]) == 1
     assert "skipped query/fato_receita" in capsys.readouterr().out

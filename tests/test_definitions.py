@@ -4,10 +4,11 @@ from importlib import import_module
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetlake.definitions import definition
 from fleetlake.session import session_settings
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 DEFINED_JOBS = sorted(
     (package, statement.name.removesuffix(".sql"))
@@ -19,9 +20,27 @@ DEFINED_JOBS = sorted(
 each_job = pytest.mark.parametrize(("package", "name"), DEFINED_JOBS)
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan], plan
+
+
+@pytest.fixture
+def writes_must_scale(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **kwargs):
+        assert_scalable(writer._df)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
 def check(spark, package, name, data_dir):
     job = getattr(import_module(f"fleetlake.{package}.jobs"), name)
-    assert_matches_sql(job(spark, data_dir), definition(package, name), data_dir)
+    result = job(spark, data_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, definition(package, name), data_dir)
 
 
 @each_job
@@ -31,7 +50,7 @@ def test_on_sample_tables(spark, small_dir, package, name):
 
 @each_job
 def test_on_awkward_tables_spread_over_tasks_in_a_zone_with_daylight_saving(
-    spark, spread_out, awkward_dir, package, name
+    spark, spread_out, writes_must_scale, awkward_dir, package, name
 ):
     with session_settings(spark, {"spark.sql.session.timeZone": "Australia/Sydney"}):
         check(spark, package, name, awkward_dir)

@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 
 from fleetlake import schema
-from fleetlake.plans import jobs, publish
+from fleetlake.incremental.jobs import merge_order_changes
+from fleetlake.incremental.loads import IncrementalTable
+from fleetlake.plans import facts, jobs, publish
 from fleetlake.plans.inventory import inventory
 from fleetlake.plans.organize import clean, open_organized, organize_table, organize_vehicles
 from fleetlake.plans.refresh import ATTEMPT_LABEL, refresh
-from fleetlake.plans.rentals import HIGHEST_USUAL_LINE_NUMBER, read_rentals
+from fleetlake.plans.rentals import HIGHEST_USUAL_LINE_NUMBER, read_rentals, rentals_numbered_like_plates
 from fleetlake.plans.run import Run, RunFailed, Status
 from fleetlake.schema import CLIENTS, CORE_TABLES, LINES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
-from tests.comparing import assert_same_rows, data_files, rows_of
-from tests.made_up import client, line, order, vehicle, write_tables
+from tests.comparing import assert_same_rows, data_files, plan_of, rows_of
+from tests.made_up import change, client, line, order, vehicle, write_tables
 
 TABLES = {
     ORDERS: [
@@ -110,7 +112,7 @@ def test_an_order_with_a_flood_of_lines_is_never_gathered_in_one_row(spark, tmp_
     data_dir = write_tables(tmp_path, {ORDERS: [order(1, amount=plates), order(2)], LINES: lines})
     rentals = read_rentals(open_organized(spark, data_dir))
     assert_same_rows(rentals.groupBy("nr_pedido", "amount").count(), [(1, 1.0, plates), (2, 100.0, 1)])
-    assert "collect_set" not in rentals._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_set" not in plan_of(rentals)
 
 
 @pytest.mark.parametrize(
@@ -142,6 +144,30 @@ def test_jobs_read_a_lake_like_its_extracts(spark, data_dir, refreshed):
         assert_same_rows(job(spark, refreshed), job(spark, data_dir))
 
 
+def test_publishing_from_a_lake_keeps_the_changes_that_were_merged_into_it(spark, tmp_path):
+    tables = {ORDERS: [order(1), order(2)], schema.ORDER_CHANGES: [change(1, "U", order(2, status="I"))]}
+    lake_dir = str(tmp_path / "lake")
+    merged = merge_order_changes(spark, write_tables(tmp_path, tables), lake_dir)
+    active = jobs.active_orders(spark, lake_dir, lake_dir)
+    assert active.columns == merged.columns
+    assert_same_rows(active.select("nr_pedido"), [(1,)])
+
+
+def test_a_half_organized_lake_serves_its_other_tables_without_their_load_numbers(spark, data_dir, tmp_path, lake):
+    lake_dir = str(tmp_path / "lake")
+    jobs.organize_clients(spark, data_dir, lake_dir)
+    IncrementalTable(lake.ingestion).load(Extracts(spark, data_dir).read(ORDERS))
+    assert_same_rows(open_organized(spark, lake_dir).read(ORDERS), open_organized(spark, data_dir).read(ORDERS))
+
+
+def test_the_old_match_of_order_number_to_plate_can_feed_a_fact(spark, tmp_path):
+    tables = {ORDERS: [order(7), order(8)], CLIENTS: [client(1)], VEHICLES: [vehicle("007"), vehicle("ABC1D23")]}
+    data_dir = write_tables(tmp_path, tables)
+    matched = rentals_numbered_like_plates(*map(open_organized(spark, data_dir).read, (ORDERS, VEHICLES)))
+    fact = facts.revenue_fact(matched, jobs.dim_client(spark, data_dir), jobs.dim_vehicle(spark, data_dir))
+    assert_same_rows(fact, [(1, "007", 100.0, 2.0)])
+
+
 def test_the_wanted_status_is_a_parameter(spark, data_dir):
     assert_same_rows(jobs.active_orders(spark, data_dir, status="Inativo").select("nr_pedido"), [(3,)])
     with pytest.raises(RunFailed, match="never 'A'"):

@@ -10,14 +10,15 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators import components, relational
 from fleetlake.operators.components import connected_components
 from fleetlake.operators.hierarchy import subtree_totals
 from fleetlake.operators.intervals import merge_periods, seconds_covered_per_month
 from fleetlake.operators.ordered import SLICE, OrderedGroups, next_row, previous_row, sum_before
 from fleetlake.operators.quantiles import exact_quantiles
-from fleetlake.operators.relational import flag_known, known_in, least_per_key, lookup
-from fleetlake.session import session_settings, small_frame
-from tests.comparing import assert_same_rows, rows_of
+from fleetlake.operators.relational import flag_known, known_in, least_per_key, lookup, narrowing_to
+from fleetlake.session import session_settings, small_frame, staged
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -65,8 +66,51 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark, how):
             for joined in (rows.join(table, "key", how), lookup(rows, table, "key", how))
         )
         assert sorted(safe.collect()) == sorted(plain.collect())
-    assert "skew=true" in safe._jdf.queryExecution().executedPlan().toString()
-    assert "skew=true" not in plain._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(safe)
+    assert "skew=true" not in plan_of(plain)
+
+
+def test_a_hot_key_is_still_seen_among_thousands_of_shuffle_partitions(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 300_000, 1, 8).select(key, F.xxhash64("id").alias("value"))
+    settings = {
+        "spark.sql.shuffle.partitions": "2500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "300k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k",
+    }
+    with session_settings(spark, settings):
+        joined = lookup(rows, spark.range(1000).toDF("key"), "key").agg(F.max("value"))
+        joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_session_that_cannot_split_hot_keys_is_warned_of(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(match="adaptive.enabled=true"):
+        lookup(spark.range(1), spark.range(1), "id")
+
+
+@pytest.mark.parametrize("keys", [[], [None], [5, 6, 7], [5, 5, 70, None], [-(2**63), 5, 6, 900, 2**63 - 1]])
+def test_narrowing_keeps_the_rows_of_a_small_batch(spark, keys):
+    stored = [-(2**63), *range(1000), 2**63 - 1]
+    table = small_frame(spark, [("row", key) for key in stored], "name string, key bigint")
+    narrow = narrowing_to(small_frame(spark, [(key,) for key in keys], "key bigint"), "key")
+    assert_same_rows(narrow(table), [("row", key) for key in stored if key in keys])
+
+
+def test_a_large_batch_is_not_broadcast_and_a_stray_key_does_not_widen_its_range(spark, monkeypatch):
+    monkeypatch.setattr(relational, "MOST_BROADCAST_KEYS", 2)
+    batch = small_frame(spark, [(3,), (9000,), (9002,)], "id bigint")
+    narrowed = staged(spark.range(10_000)).transform(narrowing_to(batch, "id"))
+    assert_same_rows(narrowed, [(3,), (9000,), (9001,), (9002,)])
+    assert "PushedFilters: [Or(" in plan_of(narrowed) and "Exchange" not in plan_of(narrowed)
+
+
+def test_groups_that_fit_a_task_take_one_shuffle(spark):
+    rows = spark.range(5000).withColumn("key", F.col("id") % 1000)
+    measured = OrderedGroups.of(rows, ["key"], ["id"]).with_measures(before=sum_before("id")).rows
+    assert plan_of(measured).count("Exchange") == 1
+    assert_same_rows(measured.where("id IN (7, 2007)"), [(7, 7, 0), (2007, 7, 1014)])
 
 
 def test_measures_carry_across_the_slices_of_a_hot_key(spark):
@@ -138,11 +182,16 @@ def test_covered_time_counts_each_hour_once_in_its_own_month(spark, periods):
     assert_same_rows(result, [(key, month, count * 3600) for (key, month), count in hours.items()])
 
 
-def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark):
+@pytest.mark.parametrize("edges_at_once", [1, 10_000])
+def test_components_of_a_long_chain_a_hub_a_ring_and_a_pair(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
     chain = random.Random(4).sample(range(600), 600)
     hub = [(1000, spoke) for spoke in range(1001, 1400)]
     links = [*pairwise(chain), *hub, (-1, -2), (-2, -3), (-3, -1), (2000, 2001), (2001, 2000), (3000, 3000)]
-    labels = connected_components(small_frame(spark, links, "left bigint, right bigint"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_at_once)}):
+        labels = connected_components(small_frame(spark, links, "left bigint, right bigint"))
+    # An estimate that compounds from pass to pass ends up stalling the planner.
+    assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
     members = grouped(rows_of(labels.select("component", "node")))
     assert all((label,) in nodes for label, nodes in members.items())

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,11 +10,12 @@ from fleetlake.definitions import definition
 from fleetlake.plans.organize import organize
 from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, STREAM_SCHEMAS, VEHICLES
+from fleetlake.session import shared_folder
 from fleetlake.sources.extracts import Extracts
 from fleetlake.streaming import active_orders, jobs, orders
 from fleetlake.streaming.runner import StreamOptions
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.made_up import awkward_tables, change, order, write_rows
+from tests.made_up import awkward_tables, change, client, line, order, write_rows, write_tables
 
 OPTIONS = StreamOptions(files_per_batch=1, state_partitions=2)
 
@@ -68,6 +70,33 @@ def test_active_orders_are_taken_back_and_a_late_change_revives_nothing(tmp_path
         assert_same_rows(active_orders.active_orders_table(lake.query).read(), expected)
 
 
+def test_lines_and_orders_wait_for_each_other_and_match_once(spark, tmp_path, lake):
+    organize(Run(), Extracts(spark, write_tables(tmp_path, {CLIENTS: [client(1)]})), lake.organization, [CLIENTS])
+    far = 10**15
+    steps = [
+        ([order(1)], [line(far, 1, "a")], []),
+        ([order(2)], [line(2, 1, "a")], [(2, 1)]),
+        ([order(far), order(2)], [line(1, 1, "a"), line(2, 1, "a")], [(2, 1), (far, 1), (1, 1)]),
+    ]
+    for number, (new_orders, new_lines, expected) in enumerate(steps):
+        write_rows(tmp_path / ORDERS / f"{number}.parquet", ORDERS, new_orders)
+        write_rows(tmp_path / LINES / f"{number}.parquet", LINES, new_lines)
+        jobs.client_order_lines(str(tmp_path), lake, OPTIONS).awaitTermination()
+        assert_same_rows(orders.read_client_lines(lake.query).select("nr_pedido", "nr_item"), expected)
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_batches_leave_no_files(spark, tmp_path, lake):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    write_rows(tmp_path / ORDERS / "0.parquet", ORDERS, [order(1)] * 25_000 + [order(2)])
+    stream = jobs.daily_agency_revenue(str(tmp_path), lake, OPTIONS)
+    stream.awaitTermination()
+
+    assert_same_rows(orders.daily_revenue_table(lake.query).read().select("order_count"), [(2,)])
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert set(shared.iterdir()) == before
+
+
 def test_a_stream_refuses_a_folder_that_a_batch_job_wrote(spark, awkward_dir, tmp_path, lake):
     organize(Run(), Extracts(spark, awkward_dir), lake.organization, [ORDERS])
     write_rows(tmp_path / ORDERS / "0.parquet", ORDERS, [order(1)])
