@@ -11,7 +11,7 @@ from fleetlake.functions.times import month_start
 from fleetlake.operators.relational import narrowing_to
 from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.schema import ORDERS
-from fleetlake.session import checkpoint, staged
+from fleetlake.session import staged
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset, Partitioning
 
@@ -89,6 +89,6 @@ def merge_changes(organization: Layer, log: DataFrame) -> list[str | None]:
     # Tombstones are written first; a merge that stopped right after them still has orders to remove.
     half_deleted = (number == applied) & F.col("deleted") & F.col("is_live")
     is_pending = applied.isNull() | (number > applied) | half_deleted
-    pending = checkpoint(deciding.join(known, "nr_pedido", "left").where(is_pending))
+    pending = staged(deciding.join(known, "nr_pedido", "left").where(is_pending))
     tombstones.upsert(pending.where("deleted").select(remembered))
     return orders.upsert(pending.where(~F.col("deleted")).select(live.columns), replacing=pending)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import month_start
+from fleetlake.functions.times import instant, month_start
 from fleetlake.models.result import ModelResult
 from fleetlake.session import checkpoint, staged
 
@@ -24,6 +24,15 @@ SEASON_HARMONICS = 3
 # An order counts half as much towards its agency's share for every this many days of age.
 SHARE_HALF_LIFE_DAYS = 180
 
+# The same for a day in the network's regression. A placeholder date such as 1900-01-01 so counts for nothing.
+NETWORK_HALF_LIFE_DAYS = 730
+
+# Trend and season are fitted only if this many months have orders; fewer cannot tell the two apart.
+MONTHS_FOR_A_TREND = 18
+
+# The trend is flat further than this many years from the latest order.
+TREND_REACH_YEARS = 5
+
 
 def forecast_demand(orders: DataFrame, first_day: date, horizon_days: int = 28) -> ModelResult:
     """Forecast ``horizon_days`` from ``first_day`` on for each agency with an earlier order, from earlier days only.
@@ -37,10 +46,12 @@ def forecast_demand(orders: DataFrame, first_day: date, horizon_days: int = 28)
     )
     past = demand.where(F.col("rental_day") < first_day)
     weight = F.col("orders") * F.pow(0.5, F.datediff(F.lit(first_day), "rental_day") / SHARE_HALF_LIFE_DAYS)
-    earliest, total_weight = past.agg(F.min("rental_day"), F.sum(weight)).first()
+    earliest, latest, months, total_weight = past.agg(
+        F.min("rental_day"), F.max("rental_day"), F.count_distinct(month_start("rental_day")), F.sum(weight)
+    ).first()
 
     days = [first_day + timedelta(days=offset) for offset in range(horizon_days)]
-    network = _network_forecast(past, earliest, days) if earliest else [0.0] * horizon_days
+    network = _network_forecast(past, earliest, latest, months, days) if months else [0.0] * horizon_days
     forecast = (
         past.groupBy("cd_agencia")
         .agg((F.sum(weight) / (total_weight or 1)).alias("share"))
@@ -67,7 +78,7 @@ def forecast_demand(orders: DataFrame, first_day: date, horizon_days: int = 28)
     return ModelResult(predictions, report)
 
 
-def _network_forecast(past: DataFrame, earliest: date, days: list[date]) -> list[float]:
+def _network_forecast(past: DataFrame, earliest: date, latest: date, months: int, days: list[date]) -> list[float]:
     """The orders of all agencies together on each of ``days``."""
     # Days without orders count as 0, but only in months with any: a stray ancient date adds no decades of zeros.
     quiet_days = (
@@ -75,23 +86,25 @@ def _network_forecast(past: DataFrame, earliest: date, days: list[date]) -> list
         .distinct()
         .select("month", F.explode(F.sequence(F.lit(0), F.dayofmonth(F.last_day("month")) - 1)).alias("offset"))
         .select(F.date_add("month", "offset").alias("rental_day"), F.lit(0).alias("orders"))
-        .where((F.col("rental_day") >= earliest) & (F.col("rental_day") < days[0]))
+        .where((F.col("rental_day") >= instant(earliest)) & (F.col("rental_day") < days[0]))
     )
-    features = _calendar_features(days[0], history_days=(days[0] - earliest).days)
+    features = _calendar_features(latest, with_trend=months >= MONTHS_FOR_A_TREND)
+    weight = F.pow(0.5, F.datediff(instant(latest), "rental_day") / NETWORK_HALF_LIFE_DAYS)
     daily = past.select(quiet_days.columns).union(quiet_days).groupBy("rental_day").agg(F.sum("orders").alias("label"))
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4)
-    model = regression.fit(checkpoint(daily.withColumn("features", features)))
+    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4, weightCol="weight")
+    model = regression.fit(checkpoint(daily.withColumns({"features": features, "weight": weight})))
 
     future = past.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(days)).alias("rental_day"))
     predicted = model.transform(future.withColumn("features", features)).select("rental_day", "prediction")
     return [orders for _, orders in sorted(predicted.collect())]
 
 
-def _calendar_features(first_day: date, history_days: int) -> Column:
-    """Weekday flags and, given the year and a half that it takes to tell them apart, trend and season."""
+def _calendar_features(latest: date, with_trend: bool) -> Column:
+    """Weekday flags and, if asked for, trend and season."""
     features = [(F.weekday("rental_day") == weekday).cast("double") for weekday in range(1, 7)]
-    if history_days >= 1.5 * DAYS_PER_YEAR:
-        years = F.datediff("rental_day", F.lit(first_day)) / DAYS_PER_YEAR
+    if with_trend:
+        years = F.datediff("rental_day", instant(latest)) / DAYS_PER_YEAR
+        trend = F.least(F.greatest(years, F.lit(-TREND_REACH_YEARS)), F.lit(TREND_REACH_YEARS))
         angles = [2 * math.pi * harmonic * years for harmonic in range(1, SEASON_HARMONICS + 1)]
-        features += [years, *map(F.sin, angles), *map(F.cos, angles)]
+        features += [trend, *map(F.sin, angles), *map(F.cos, angles)]
     return array_to_vector(F.array(*features))

@@ -123,6 +123,16 @@ def test_the_forecast_beats_repeating_the_last_four_weeks_without_seeing_its_own
     assert_same_rows(seen.predictions.drop("actual_orders"), unseen.predictions.drop("actual_orders"))
 
 
+def test_orders_with_ancient_placeholder_dates_do_not_move_the_forecast(tables):
+    orders = tables.read(ORDERS)
+    ancient = orders.where(before(date(2023, 1, 1))).withColumn("dt_locacao", instant(date(1, 1, 1)))
+    plain, polluted = (
+        forecast_demand(rows, FIRST_FORECAST_DAY).predictions.agg(F.sum("forecast_orders")).first()[0]
+        for rows in (orders, orders.union(ancient))
+    )
+    assert polluted == pytest.approx(plain, rel=0.001)
+
+
 def test_every_earlier_agency_gets_a_forecast_for_every_day(spark, awkward_dir):
     forecast = jobs.forecast_agency_demand(spark, awkward_dir, first_day=date(2024, 10, 1))
     sql = """
