@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.analytics import clients, fleet, occupancy, revenue, sketches
 from fleetlake.plans.dimensions import client_dimension, vehicle_dimension
 from fleetlake.plans.organize import open_organized, open_raw
-from fleetlake.plans.rentals import read_rentals
+from fleetlake.plans.rentals import open_rentals
 from fleetlake.schema import AGENCIES, CITIES, CLIENT_TYPES, CLIENTS, EMPLOYEES, MAKERS, MODELS, ORDERS, VEHICLES
 from fleetlake.sources.lake import Lake
 
@@ -72,56 +72,56 @@ def client_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare vehicle models by fleet size, rentals and revenue per vehicle."""
-    tables = open_organized(spark, data_dir)
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
     dim_vehicle = vehicle_dimension(tables.read(VEHICLES), tables.read(MODELS), tables.read(MAKERS))
-    return fleet.model_performance(read_rentals(tables), dim_vehicle)
+    return fleet.model_performance(rentals, dim_vehicle)
 
 
 def revenue_cube_type_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rentals and revenue over all combinations of body type, fuel and year."""
-    tables = open_organized(spark, data_dir)
-    return fleet.cube_by_type_and_fuel(read_rentals(tables), tables.read(VEHICLES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return fleet.cube_by_type_and_fuel(rentals, tables.read(VEHICLES))
 
 
 def top_vehicles_per_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten vehicles that earn most at each agency."""
-    tables = open_organized(spark, data_dir)
-    return fleet.top_vehicles_per_agency(read_rentals(tables), tables.read(VEHICLES), tables.read(AGENCIES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return fleet.top_vehicles_per_agency(rentals, tables.read(VEHICLES), tables.read(AGENCIES))
 
 
 def vehicle_age_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per model, how rentals and revenue per vehicle change as vehicles age."""
-    tables = open_organized(spark, data_dir)
-    return fleet.age_performance(read_rentals(tables), tables.read(VEHICLES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return fleet.age_performance(rentals, tables.read(VEHICLES))
 
 
 def vehicle_monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for how much of each month each vehicle was out."""
-    tables = open_organized(spark, data_dir)
-    return occupancy.monthly_utilization(read_rentals(tables), tables.read(VEHICLES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return occupancy.monthly_utilization(rentals, tables.read(VEHICLES))
 
 
 def vehicle_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the times when a vehicle stood for a week or more between two rentals."""
-    tables = open_organized(spark, data_dir)
-    return occupancy.idle_gaps(read_rentals(tables), tables.read(VEHICLES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return occupancy.idle_gaps(rentals, tables.read(VEHICLES))
 
 
 def dormant_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find active vehicles that nobody has picked up for over 90 days, or ever."""
-    tables = open_organized(spark, data_dir)
-    return occupancy.dormant_vehicles(read_rentals(tables), tables.read(ORDERS), tables.read(VEHICLES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return occupancy.dormant_vehicles(rentals, tables.read(ORDERS), tables.read(VEHICLES))
 
 
 def agency_peak_vehicles_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most vehicles that each agency had out at once on each day, to size its fleet."""
-    return occupancy.agency_daily_peaks(read_rentals(open_organized(spark, data_dir)))
+    return occupancy.agency_daily_peaks(open_rentals(spark, data_dir))
 
 
 def vehicle_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the vehicles that pass from one agency to another between consecutive rentals."""
-    tables = open_organized(spark, data_dir)
-    return occupancy.transfers(read_rentals(tables), tables.read(VEHICLES))
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    return occupancy.transfers(rentals, tables.read(VEHICLES))
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -75,12 +75,13 @@ def agency_daily_peaks(rentals: DataFrame) -> DataFrame:
     )
     quiet_days = F.when(F.col("closing") > 0, F.datediff("next_day", "day") - 1).otherwise(0)
     is_eventful, rental_day = F.col("later") == 0, F.date_add("day", "later")
+    opening = F.col("closing") - F.col("net_change")
     return (
         days.withColumn("later", F.explode(F.sequence(F.lit(0), quiet_days)))
         .select(
             "cd_agencia",
             rental_day.alias("rental_day"),
-            (F.col("closing") + F.when(is_eventful, F.col("rise") - F.col("net_change")).otherwise(0)).alias("peak_out"),
+            F.when(is_eventful, opening + F.col("rise")).otherwise(F.col("closing")).alias("peak_out"),
             F.when(is_eventful, F.col("peak_at")).otherwise(wall_clock(rental_day)).alias("peak_at"),
             F.when(is_eventful, F.col("pickups")).otherwise(0).alias("pickups"),
         )

@@ -3,7 +3,9 @@ WITH dated AS (
     FROM rental_orders
     WHERE cd_agencia IS NOT NULL AND dt_locacao IS NOT NULL
 ), calendar AS (
-    SELECT cd_agencia, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        cd_agencia,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM dated
     GROUP BY cd_agencia
 ), monthly AS (

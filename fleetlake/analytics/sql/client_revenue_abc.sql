@@ -5,7 +5,9 @@ WITH earning AS (
     GROUP BY cd_cliente
     HAVING revenue > 0
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS ranking, sum(revenue) OVER best_first AS so_far, sum(revenue) OVER () AS total
+    SELECT
+        *, row_number() OVER best_first AS ranking, sum(revenue) OVER best_first AS so_far,
+        sum(revenue) OVER () AS total
     FROM earning
     WINDOW best_first AS (ORDER BY revenue DESC, cd_cliente)
 )

@@ -1,7 +1,8 @@
 WITH deciding AS (
     SELECT * FROM order_changes QUALIFY nr_alteracao = max(nr_alteracao) OVER (PARTITION BY nr_pedido)
 ), final_orders AS (
-    SELECT nr_pedido, cd_cliente, dt_locacao, dt_entrega, vl_total FROM rental_orders ANTI JOIN deciding USING (nr_pedido)
+    SELECT nr_pedido, cd_cliente, dt_locacao, dt_entrega, vl_total
+    FROM rental_orders ANTI JOIN deciding USING (nr_pedido)
     UNION ALL
     SELECT nr_pedido, cd_cliente, dt_locacao, dt_entrega, vl_total FROM deciding WHERE tp_operacao <> 'D'
 )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.models import client_return, daily_rate, demand, recommendations, segments
 from fleetlake.models.result import ModelResult
 from fleetlake.plans.organize import open_organized
-from fleetlake.plans.rentals import read_rentals
+from fleetlake.plans.rentals import open_rentals
 from fleetlake.schema import LINES, ORDERS, VEHICLES
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,6 @@ def forecast_agency_demand(spark: SparkSession, data_dir: str, first_day: date =
 
 def recommend_models(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Pick five vehicle models for each client that it had not rented before ``cutoff``."""
-    tables = open_organized(spark, data_dir)
-    result = recommendations.recommend_models(read_rentals(tables), tables.read(VEHICLES), cutoff)
+    rentals, tables = open_rentals(spark, data_dir), open_organized(spark, data_dir)
+    result = recommendations.recommend_models(rentals, tables.read(VEHICLES), cutoff)
     return _reported("Recommendations", result)

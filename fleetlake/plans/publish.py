@@ -35,7 +35,7 @@ VEHICLE = Dataset(schema.DIM_VEHICLE, (VEHICLES, MODELS, MAKERS), dimensions.veh
 LOCATION = Dataset(schema.DIM_LOCATION, (CITIES, STATES), dimensions.location_dimension)
 AGENCY = Dataset(schema.DIM_AGENCY, (AGENCIES, CITIES, STATES), dimensions.agency_dimension)
 
-BRIDGE = Dataset("ponte_pedido_veiculo", (ORDERS, LINES), _bridge)
+BRIDGE = Dataset(schema.RENTAL_BRIDGE, (ORDERS, LINES), _bridge)
 
 REVENUE = Dataset(schema.REVENUE_FACT, (BRIDGE.name, CLIENT.name, VEHICLE.name), facts.revenue_fact)
 RENTALS = Dataset(

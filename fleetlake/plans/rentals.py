@@ -4,11 +4,14 @@ Orders do not name vehicles; only their lines do. An order's amount is shared eq
 plates, so it counts once however many lines the order has, while each vehicle gets the order's full days.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators.relational import lookup
-from fleetlake.schema import LINES, ORDERS
+from fleetlake.plans.organize import open_organized
+from fleetlake.plans.run import REFRESH_LABEL
+from fleetlake.schema import LINES, ORDERS, RENTAL_BRIDGE
+from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import Tables
 
 # A line number names one plate, so an order numbered within 0 to this has few enough plates to hold in one row.
@@ -63,3 +66,17 @@ def rentals_numbered_like_plates(orders: DataFrame, vehicles: DataFrame) -> Data
 def read_rentals(organized: Tables) -> DataFrame:
     """The rentals of a set of organized tables."""
     return rentals(organized.read(ORDERS), organized.read(LINES))
+
+
+def open_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """The rentals in a lake or a folder of extracts.
+
+    A refresh stores them as a bridge table. That spares a report the join of the two largest tables for as long
+    as the organized orders and lines are still the ones of that refresh.
+    """
+    lake = Lake.at(spark, folder)
+    records = lake.query.record(RENTAL_BRIDGE), lake.organization.record(ORDERS), lake.organization.record(LINES)
+    refreshes = {record and record.labels.get(REFRESH_LABEL) for record in records}
+    if len(refreshes) == 1 and None not in refreshes:
+        return lake.query.read(RENTAL_BRIDGE)
+    return read_rentals(open_organized(spark, folder))

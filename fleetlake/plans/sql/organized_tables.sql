@@ -43,7 +43,8 @@ WITH rental_orders AS (
         cd_funcionario, lower(trim(nm_funcionario, ' ')) AS nm_funcionario, cd_agencia, cd_gerente,
         CASE WHEN regexp_full_match(data_admissao, ' *\d{4}-\d\d-\d\d *') AND NOT contains(data_admissao, '0000-')
             THEN try_cast(trim(data_admissao, ' ') AS DATE) END AS data_admissao,
-        CASE WHEN regexp_full_match(data_desligamento, ' *\d{4}-\d\d-\d\d *') AND NOT contains(data_desligamento, '0000-')
+        CASE WHEN regexp_full_match(data_desligamento, ' *\d{4}-\d\d-\d\d *')
+            AND NOT contains(data_desligamento, '0000-')
             THEN try_cast(trim(data_desligamento, ' ') AS DATE) END AS data_desligamento,
         CASE lower(trim(status, ' ')) WHEN 'a' THEN 'Ativo' WHEN 'i' THEN 'Inativo' ELSE 'Desconhecido' END AS status
     FROM loc_funcionario

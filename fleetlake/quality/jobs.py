@@ -7,7 +7,7 @@ from fleetlake.incremental.changes import CHANGEABLE_COLUMNS, deciding_changes
 from fleetlake.operators.relational import known_in
 from fleetlake.plans.ingest import ingest
 from fleetlake.plans.organize import distinct_orders, open_organized, open_raw
-from fleetlake.plans.rentals import read_rentals
+from fleetlake.plans.rentals import open_rentals
 from fleetlake.plans.run import Run
 from fleetlake.quality import anomalies, chronology, copies, keys, orders, values
 from fleetlake.schema import CORE_TABLES, LINES, ORDER_CHANGES, ORDERS, VEHICLES
@@ -65,7 +65,7 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rentals during which the same vehicle was also out under another order."""
-    return anomalies.double_bookings(read_rentals(open_organized(spark, data_dir)))
+    return anomalies.double_bookings(open_rentals(spark, data_dir))
 
 
 def daily_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

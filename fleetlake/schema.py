@@ -101,6 +101,7 @@ DIM_CLIENT = "dim_cliente"
 DIM_VEHICLE = "dim_veiculo"
 DIM_LOCATION = "dim_localizacao"
 DIM_AGENCY = "dim_agencia"
+RENTAL_BRIDGE = "ponte_pedido_veiculo"
 REVENUE_FACT = "fato_receita"
 RENTAL_FACT = "fato_locacao"
 PERFORMANCE_FACT = "fato_desempenho_veiculo"

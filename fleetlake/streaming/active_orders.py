@@ -77,7 +77,8 @@ def _differences(versions: DataFrame) -> DataFrame:
             after = latest(pd.concat([after, rows[VERSION_COLUMNS]]))
         state.update((after.to_numpy(dtype="<i8").tobytes(),))
         taken_back = before.assign(active=-before["active"], cents=-before["cents"])
-        yield pd.concat([after, taken_back]).groupby(["has_agency", "agency"], as_index=False)[["active", "cents"]].sum()
+        by_agency = pd.concat([after, taken_back]).groupby(["has_agency", "agency"], as_index=False)
+        yield by_agency[["active", "cents"]].sum()
 
     # Reducing each task's rows before the shuffle keeps an order with a flood of changes out of any one task.
     return (

@@ -82,7 +82,9 @@ def join_client_lines(
     lines of an order in one task. They wait in a Parquet table instead, of which a batch reads only the part around
     its own order numbers. The organized ``clients`` are settled once per start.
     """
-    orders = runner.arrivals(query.spark, order_landing, ORDERS, options).select("nr_pedido", "cd_cliente", "dt_locacao")
+    orders = runner.arrivals(query.spark, order_landing, ORDERS, options).select(
+        "nr_pedido", "cd_cliente", "dt_locacao"
+    )
     lines = runner.arrivals(query.spark, line_landing, LINES, options).select(
         "nr_pedido", "nr_item", clean_text("nr_placa").alias("nr_placa"), "vl_diaria"
     )
@@ -141,8 +143,12 @@ def track_vehicle_totals(
     spark = table.layer.spark
     fleet = staged(vehicles.select(F.col("nr_placa").alias("id_veiculo")).distinct())
     table.declare(small_frame(spark, [], VEHICLE_TOTALS_SCHEMA))
-    orders = runner.arrivals(spark, landing, ORDERS, options).select("nr_pedido", "dt_locacao", "dt_entrega", "vl_total")
-    return runner.accumulate(runner.first_arrivals(orders, "nr_pedido"), _vehicle_totals, table, options, contributions)
+    new_orders = (
+        runner.arrivals(spark, landing, ORDERS, options)
+        .select("nr_pedido", "dt_locacao", "dt_entrega", "vl_total")
+        .transform(runner.first_arrivals, "nr_pedido")
+    )
+    return runner.accumulate(new_orders, _vehicle_totals, table, options, contributions)
 
 
 def _vehicle_totals(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetlake.definitions import definition
+from fleetlake.plans.jobs import lake_full_refresh
 from fleetlake.session import session_settings
 from tests.comparing import assert_matches_sql, plan_of
 
@@ -16,6 +17,7 @@ DEFINED_JOBS = sorted(
     for statement in files(f"fleetlake.{package}").joinpath("sql").iterdir()
     if statement.name != "organized_tables.sql"
 )
+VEHICLE_REPORTS = [(package, name) for package, name in DEFINED_JOBS if package != "plans" and "vehicle" in name]
 
 each_job = pytest.mark.parametrize(("package", "name"), DEFINED_JOBS)
 
@@ -36,9 +38,12 @@ def writes_must_scale(monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", checked)
 
 
+def job_named(package, name):
+    return getattr(import_module(f"fleetlake.{package}.jobs"), name)
+
+
 def check(spark, package, name, data_dir):
-    job = getattr(import_module(f"fleetlake.{package}.jobs"), name)
-    result = job(spark, data_dir)
+    result = job_named(package, name)(spark, data_dir)
     assert_scalable(result)
     assert_matches_sql(result, definition(package, name), data_dir)
 
@@ -56,6 +61,18 @@ def test_on_awkward_tables_spread_over_tasks_in_a_zone_with_daylight_saving(
         check(spark, package, name, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def awkward_lake(spark, awkward_dir, tmp_path_factory):
+    lake_dir = str(tmp_path_factory.mktemp("lake"))
+    lake_full_refresh(spark, awkward_dir, lake_dir)
+    return lake_dir
+
+
+@pytest.mark.parametrize(("package", "name"), VEHICLE_REPORTS)
+def test_vehicle_reports_on_a_refreshed_lake(spark, awkward_dir, awkward_lake, package, name):
+    assert_matches_sql(job_named(package, name)(spark, awkward_lake), definition(package, name), awkward_dir)
+
+
 @each_job
 def test_on_empty_tables(spark, empty_dir, package, name):
     check(spark, package, name, empty_dir)

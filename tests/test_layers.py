@@ -12,7 +12,7 @@ from fleetlake.plans import facts, jobs, publish
 from fleetlake.plans.inventory import inventory
 from fleetlake.plans.organize import clean, open_organized, organize_table, organize_vehicles
 from fleetlake.plans.refresh import ATTEMPT_LABEL, refresh
-from fleetlake.plans.rentals import HIGHEST_USUAL_LINE_NUMBER, read_rentals, rentals_numbered_like_plates
+from fleetlake.plans.rentals import HIGHEST_USUAL_LINE_NUMBER, open_rentals, read_rentals, rentals_numbered_like_plates
 from fleetlake.plans.run import Run, RunFailed, Status
 from fleetlake.schema import CLIENTS, CORE_TABLES, LINES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
@@ -88,7 +88,8 @@ def test_rows_that_differ_in_case_merge_and_conflicts_stay(spark):
 
 def test_models_neither_multiply_vehicles_nor_collide_with_their_columns(spark):
     vehicles = small_frame(spark, [("P1", 1, "A"), ("P2", 9, "A")], "nr_placa string, cd_Modelo int, status string")
-    models = small_frame(spark, [(1, "Zeta", "I"), (1, "Alfa", "X")], "cd_Modelo bigint, nm_modelo string, status string")
+    conflicting = [(1, "Zeta", "I"), (1, "Alfa", "X")]
+    models = small_frame(spark, conflicting, "cd_Modelo bigint, nm_modelo string, status string")
     organized = organize_vehicles(vehicles, models)
     assert organized.columns == ["nr_placa", "cd_Modelo", "status", "nm_modelo", "modelo_status"]
     assert_same_rows(organized, [("p1", 1, "Ativo", "alfa", "Desconhecido"), ("p2", 9, "Ativo", None, None)])
@@ -127,7 +128,7 @@ def test_a_star_writes_the_same_datasets_as_the_full_refresh(spark, data_dir, re
     job(spark, data_dir, str(tmp_path))
     assert {folder.name for folder in (tmp_path / "query").glob("[a-z]*")} == datasets
     for name in datasets:
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/query/{name}"), spark.read.parquet(f"{refreshed}/query/{name}"))
+        assert_same_rows(*(spark.read.parquet(f"{root}/query/{name}") for root in (tmp_path, refreshed)))
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +154,17 @@ def test_publishing_from_a_lake_keeps_the_changes_that_were_merged_into_it(spark
     assert_same_rows(active.select("nr_pedido"), [(1,)])
 
 
+def test_reports_use_the_stored_rentals_only_until_the_orders_change(spark, data_dir, tmp_path, lake):
+    refresh(Extracts(spark, data_dir), lake, CORE_TABLES, [*publish.REVENUE_STAR, *publish.PERFORMANCE_STAR])
+    stored = open_rentals(spark, str(tmp_path / "lake"))
+    assert "Join" not in plan_of(stored)
+    assert_same_rows(stored, open_rentals(spark, data_dir).select(stored.columns))
+
+    deletes = [change(number, "D", order(number)) for number in (1, 2, 3)]
+    merge_order_changes(spark, write_tables(tmp_path, {schema.ORDER_CHANGES: deletes}), str(tmp_path / "lake"))
+    assert_same_rows(open_rentals(spark, str(tmp_path / "lake")).select("nr_pedido"), [(4,)])
+
+
 def test_a_half_organized_lake_serves_its_other_tables_without_their_load_numbers(spark, data_dir, tmp_path, lake):
     lake_dir = str(tmp_path / "lake")
     jobs.organize_clients(spark, data_dir, lake_dir)
@@ -206,7 +218,8 @@ def test_a_failed_table_holds_back_only_its_dependents_until_the_refresh_is_resu
 def test_inventory_finds_any_folder_and_counts_only_data_files(spark, lake):
     lake.ingestion.overwrite("plain", spark.range(0, 10, 1, 2))
     lake.ingestion.overwrite("plain", spark.range(0, 6, 1, 3))
-    spark.range(0, 4, 1, 1).selectExpr("id", "id % 2 AS odd").write.parquet(lake.query.path("foreign"), partitionBy="odd")
+    foreign = spark.range(0, 4, 1, 1).selectExpr("id", "id % 2 AS odd")
+    foreign.write.parquet(lake.query.path("foreign"), partitionBy="odd")
     spark.range(9).write.parquet(f"{lake.query.path('foreign')}/_temporary/0")
     Path(lake.organization.path("bare")).mkdir(parents=True)
 

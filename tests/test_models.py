@@ -117,7 +117,8 @@ def test_the_forecast_beats_repeating_the_last_four_weeks_without_seeing_its_own
         forecast_demand(rows, FIRST_FORECAST_DAY) for rows in (orders, orders.where(before(FIRST_FORECAST_DAY)))
     )
     days = seen.predictions.toPandas()
-    error, baseline = (((guess - days.actual_orders) ** 2).sum() for guess in (days.forecast_orders, days.baseline_orders))
+    guesses = days.forecast_orders, days.baseline_orders
+    error, baseline = (((guess - days.actual_orders) ** 2).sum() for guess in guesses)
     assert error < 0.65 * baseline
     assert tuple(seen.report.first()) == pytest.approx((days.actual_orders.sum(), error, baseline))
     assert_same_rows(seen.predictions.drop("actual_orders"), unseen.predictions.drop("actual_orders"))

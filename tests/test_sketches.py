@@ -18,7 +18,7 @@ def crowded_dir(tmp_path_factory):
     def client(number):
         return 0 if number % 3 == 0 else 1 if number % 99 == 1 else 2 if number % 210 == 2 else number
 
-    orders = [order(number, client(number), agency=number % 2, amount=number * 7919 % 90_001) for number in range(90_000)]
+    orders = [order(number, client(number), number % 2, amount=number * 7919 % 90_001) for number in range(90_000)]
     return write_tables(tmp_path_factory.mktemp("crowded"), {ORDERS: orders})
 
 
