@@ -10,16 +10,12 @@ from fleetlake.plans.rentals import rentals
 from fleetlake.schema import DIM_AGENCY, DIM_CLIENT, DIM_VEHICLE, RENTAL_FACT, REVENUE_FACT
 from fleetlake.session import staged
 from fleetlake.sources.lake import Layer
-from fleetlake.sources.partitioned import KeyedDataset, hash_buckets
+from fleetlake.sources.partitioned import KeyedDataset
 
-# Aim for buckets of about a gigabyte: the more there are, the less a small update rewrites.
-REVENUE_BUCKETS = 8
 
-
-def stored_revenue_fact(query: Layer, buckets: int = REVENUE_BUCKETS) -> KeyedDataset:
+def stored_revenue_fact(query: Layer, expected_rows: int = 0) -> KeyedDataset:
     """The revenue fact in buckets of client and vehicle together, which a hot client does not unbalance."""
-    keys = ("id_cliente", "id_veiculo")
-    return KeyedDataset(query, REVENUE_FACT, keys, hash_buckets(buckets, *keys))
+    return KeyedDataset.in_buckets(query, REVENUE_FACT, ("id_cliente", "id_veiculo"), expected_rows, fewest=8)
 
 
 def stored_rental_fact(query: Layer) -> KeyedDataset:
@@ -61,11 +57,12 @@ def load_rentals(query: Layer, orders: DataFrame, lines: DataFrame) -> list[str
 
     Only months that get a row are rewritten, with their earlier rows. The dimensions are read from ``query``.
     """
-    of_orders = _rentals_of_some(orders, lines)
-    added = staged(rental_fact(of_orders, query.read(DIM_CLIENT), query.read(DIM_VEHICLE), query.read(DIM_AGENCY)))
-    fact = stored_rental_fact(query)
-    fact.declare(added)
-    return fact.upsert(added)
+    fact, dimensions = stored_rental_fact(query), [query.read(name) for name in (DIM_CLIENT, DIM_VEHICLE, DIM_AGENCY)]
+    query.recover(RENTAL_FACT)
+    if query.has(RENTAL_FACT):
+        return fact.upsert(staged(rental_fact(_rentals_of_some(orders, lines), *dimensions)))
+    fact.overwrite(rental_fact(rentals(orders, lines), *dimensions))
+    return query.partitions(RENTAL_FACT)
 
 
 def _rentals_of_some(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def merge_order_changes(spark: SparkSession, data_dir: str, lake_dir: str | None
 def revenue_fact_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the revenue fact of the orders as first recorded, then update just the pairs that the log touches."""
     raw, query = open_raw(spark, data_dir), Lake.at(spark, lake_dir).query
-    organized, fact, run = OrganizedView(raw), facts.stored_revenue_fact(query), Run()
+    organized, run = OrganizedView(raw), Run()
+    fact = facts.stored_revenue_fact(query, expected_rows=raw.read(LINES).count())
     bucketed = replace(publish.REVENUE, partitioning=fact.partitioning)
     publish.publish(run, organized, query, [publish.CLIENT, publish.VEHICLE, bucketed])
     run.raise_for_failures()

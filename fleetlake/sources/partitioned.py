@@ -1,13 +1,18 @@
 """Datasets that are stored in partitions so that an update rewrites only a few of them."""
 
+import math
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.sources.lake import Layer
+from fleetlake.sources.lake import Layer, StoredTables
+
+# Some hundred megabytes of narrow rows: the least that an update rewrites in a dataset of hash buckets.
+ROWS_PER_BUCKET = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -26,11 +31,6 @@ class Partitioning:
         return self.tag(rows).hint("rebalance", F.col(self.column))
 
 
-def hash_buckets(count: int, *keys: str) -> Partitioning:
-    """``count`` evenly filled folders. The column's name holds the count, so a changed count is a new layout."""
-    return Partitioning(f"bucket_of_{count}", lambda: F.pmod(F.xxhash64(*keys), F.lit(count)))
-
-
 @dataclass(frozen=True)
 class KeyedDataset:
     """A dataset that is updated by key. All versions of a key must fall in the same partition."""
@@ -40,9 +40,23 @@ class KeyedDataset:
     keys: tuple[str, ...]
     partitioning: Partitioning
 
+    @classmethod
+    def in_buckets(
+        cls, layer: Layer, name: str, keys: tuple[str, ...], expected_rows: int = 0, fewest: int = 1
+    ) -> Self:
+        """A dataset in evenly filled folders, by its keys' hash.
+
+        One that is already stored so keeps its number of buckets; another gets enough for ``expected_rows``.
+        """
+        folders = layer.files.folders(layer.path(name))
+        stored = re.match(r"bucket_of_(\d+)=", folders[0]) if folders else None
+        count = int(stored[1]) if stored else max(fewest, math.ceil(expected_rows / ROWS_PER_BUCKET))
+        buckets = Partitioning(f"bucket_of_{count}", lambda: F.pmod(F.xxhash64(*keys), F.lit(count)))
+        return cls(layer, name, keys, buckets)
+
     def read(self) -> DataFrame:
         """The stored rows, without the partition column."""
-        return self.layer.read(self.name).drop(self.partitioning.column)
+        return StoredTables(self.layer).read(self.name)
 
     def declare(self, like: DataFrame) -> None:
         """Create the dataset, empty and with the columns of ``like``, unless it exists."""

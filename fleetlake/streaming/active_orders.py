@@ -19,7 +19,7 @@ from fleetlake.functions.text import ACTIVE, status_label
 from fleetlake.incremental.changes import FIRST_RECORD, is_delete
 from fleetlake.schema import ORDER_CHANGES, ORDERS
 from fleetlake.sources.lake import Layer
-from fleetlake.sources.partitioned import KeyedDataset, hash_buckets
+from fleetlake.sources.partitioned import KeyedDataset
 from fleetlake.streaming import runner
 from fleetlake.streaming.runner import StreamOptions
 
@@ -32,7 +32,7 @@ VERSION_COLUMNS = ["nr_pedido", "sequence", "has_agency", "agency", "active", "c
 
 def active_orders_table(query: Layer) -> KeyedDataset:
     """The number and the amount of the active orders of each agency that has any."""
-    return KeyedDataset(query, "pedidos_ativos_agencia", ("cd_agencia",), hash_buckets(1, "cd_agencia"))
+    return KeyedDataset.in_buckets(query, "pedidos_ativos_agencia", ("cd_agencia",))
 
 
 def track_active_orders(

@@ -30,7 +30,7 @@ def client_order_lines(landing: str, lake: Lake, options: StreamOptions) -> Stre
 def vehicle_performance(landing: str, lake: Lake, options: StreamOptions) -> StreamingQuery:
     """Keep each vehicle's rentals, days and revenue current."""
     lines, vehicles = lake.organization.read(LINES), lake.organization.read(VEHICLES)
-    table = orders.vehicle_totals_table(lake.query)
+    table = orders.vehicle_totals_table(lake.query, fleet_size=vehicles.count())
     return orders.track_vehicle_totals(f"{landing}/{ORDERS}", lines, vehicles, table, options)
 
 

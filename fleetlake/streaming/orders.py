@@ -13,7 +13,7 @@ from fleetlake.plans.rentals import rentals
 from fleetlake.schema import LINES, ORDERS
 from fleetlake.session import small_frame, staged
 from fleetlake.sources.lake import Layer
-from fleetlake.sources.partitioned import KeyedDataset, Partitioning, hash_buckets
+from fleetlake.sources.partitioned import KeyedDataset, Partitioning
 from fleetlake.streaming import runner
 from fleetlake.streaming.runner import BATCH_COLUMN, StreamOptions
 
@@ -115,9 +115,9 @@ def join_client_lines(
     return runner.start(both.writeStream.foreachBatch(take_in), query, CLIENT_LINES, options)
 
 
-def vehicle_totals_table(query: Layer, buckets: int = 8) -> KeyedDataset:
+def vehicle_totals_table(query: Layer, fleet_size: int = 0) -> KeyedDataset:
     """Rentals, days and revenue per vehicle. ``locacoes_com_valor`` counts the rentals behind the average."""
-    return KeyedDataset(query, "desempenho_veiculo_atual", ("id_veiculo",), hash_buckets(buckets, "id_veiculo"))
+    return KeyedDataset.in_buckets(query, "desempenho_veiculo_atual", ("id_veiculo",), fleet_size, fewest=8)
 
 
 def track_vehicle_totals(

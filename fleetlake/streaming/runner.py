@@ -75,7 +75,8 @@ def append(stream: DataFrame, layer: Layer, dataset: str, options: StreamOptions
 
 def store_batch(layer: Layer, dataset: str, number: int, rows: DataFrame) -> None:
     """Add ``rows`` to a dataset as the partition of batch ``number``. A repeated batch replaces its own rows."""
-    layer.overwrite_partitions(dataset, rows.withColumn(BATCH_COLUMN, F.lit(number)), BATCH_COLUMN)
+    numbered = rows.withColumn(BATCH_COLUMN, F.lit(number))
+    layer.overwrite_partitions(dataset, numbered, BATCH_COLUMN, labels={BATCH_LABEL: number})
 
 
 def accumulate(
@@ -111,10 +112,15 @@ def accumulate(
 
 def start(writer: DataStreamWriter, layer: Layer, dataset: str, options: StreamOptions) -> StreamingQuery:
     """Start the stream that feeds ``dataset``, or resume it from its checkpoint in the same layer."""
+    progress, record = f"{layer.root}/_checkpoints/{dataset}", layer.record(dataset)
+    was_fed = (record and BATCH_LABEL in record.labels) or layer.files.exists(f"{layer.path(dataset)}/_spark_metadata")
+    if was_fed and not layer.files.exists(progress):
+        raise FileNotFoundError(f"{dataset} has rows but {progress} is gone; starting afresh would skip or double some")
+
     settings = dict(STATE_SETTINGS)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     # A query copies the session's settings when it starts.
     with session_settings(layer.spark, settings):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{layer.root}/_checkpoints/{dataset}").start()
+        return writer.trigger(**trigger).option("checkpointLocation", progress).start()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.session import small_frame
 from fleetlake.sources.files import FileSystem
 from fleetlake.sources.lake import UnfinishedSwap
-from fleetlake.sources.partitioned import KeyedDataset, Partitioning
+from fleetlake.sources.partitioned import ROWS_PER_BUCKET, KeyedDataset, Partitioning
 from tests.comparing import assert_same_rows, data_files
 
 
@@ -112,6 +112,17 @@ def test_an_unpartitioned_dataset_takes_the_layout_with_its_first_upsert(keyed,
     assert keyed.layer.partitions("pairs") == ["0", "2"]
 
 
+def test_buckets_are_sized_for_the_expected_rows_and_later_writers_keep_them(lake, pairs):
+    first = KeyedDataset.in_buckets(lake.query, "pairs", ("key",), expected_rows=5 * ROWS_PER_BUCKET)
+    first.overwrite(pairs(*((key, "old") for key in range(100))))
+    before = data_files(lake.query.path("pairs"))
+    later = KeyedDataset.in_buckets(lake.query, "pairs", ("key",))
+    later.upsert(pairs((7, "new")))
+
+    assert len(before) == 5 and len(before.keys() - data_files(lake.query.path("pairs")).keys()) == 1
+    assert_same_rows(later.read(), [(key, "new" if key == 7 else "old") for key in range(100)])
+
+
 @pytest.mark.parametrize("rename", range(3, 9))
 def test_half_swapped_partitions_are_never_read_and_the_next_writer_finishes_them(keyed, pairs, rename):
     with killed_at_rename(rename):

@@ -1,6 +1,7 @@
 """Streams end with the rows of a batch computation, however their input is cut up, restarted or replayed."""
 
 import random
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, STREAM_SCHEMAS, VEHICLES
 from fleetlake.session import shared_folder
 from fleetlake.sources.extracts import Extracts
+from fleetlake.sources.lake import Lake
 from fleetlake.streaming import active_orders, jobs, orders
 from fleetlake.streaming.runner import StreamOptions
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -104,6 +106,15 @@ def test_a_stream_refuses_a_folder_that_a_batch_job_wrote(spark, awkward_dir, tm
         jobs.organize_orders(str(tmp_path), lake, OPTIONS)
 
 
+@pytest.mark.parametrize("stream", [jobs.organize_orders, jobs.daily_agency_revenue])
+def test_a_stream_refuses_a_lake_that_was_copied_without_its_checkpoints(spark, tmp_path, lake, stream):
+    write_rows(tmp_path / ORDERS / "0.parquet", ORDERS, [order(1)])
+    stream(str(tmp_path), lake, OPTIONS).awaitTermination()
+    shutil.copytree(tmp_path / "lake", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(FileNotFoundError, match="skip or double"):
+        stream(str(tmp_path), Lake.at(spark, str(tmp_path / "copy")), OPTIONS)
+
+
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, tmp_path, lake):
     before = spark.conf.getAll
     write_rows(tmp_path / ORDERS / "0.parquet", ORDERS, [order(1)])
