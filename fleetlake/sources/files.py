@@ -59,11 +59,15 @@ class FileSystem:
 
     def write_json(self, path: str, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all."""
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
