@@ -1,5 +1,7 @@
 """Token ids of many texts, by a tokenizer of the ``tokenizers`` library."""
 
+import os
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, chain
 
@@ -22,16 +24,18 @@ class Encoder:
     """If the tokenizer drops white space, each distinct word is encoded once, which is several times faster."""
 
     def __init__(self, definition: str):
+        # A task has one core, so the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ids(SPACED_PROBE) == list(chain.from_iterable(map(self._ids, SPACED_PROBE.split())))
+        self.by_word = self._ids([SPACED_PROBE])[0] == list(chain.from_iterable(self._ids(SPACED_PROBE.split())))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end and without added special tokens, and the texts' offsets. Null is empty."""
         if not self.by_word:
-            each = [np.array(self._ids(text or ""), np.uint32) for text in texts.to_pylist()]
+            each = [np.array(self._ids([text or ""])[0], np.uint32) for text in texts.to_pylist()]
             return np.concatenate(each), offsets_of([len(ids) for ids in each])
         words = split_words(texts)
         if not len(words.codes):
@@ -40,8 +44,8 @@ class Encoder:
         starts, lengths = offsets_of(self.lengths)[places][words.codes], self.lengths[places][words.codes]
         return self.ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
+        return [encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.words, self.lengths, self.ids = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(0, np.uint32)
@@ -57,9 +61,9 @@ class Encoder:
         places[places < 0] = len(self.words) + np.arange(len(new))
         ids, lengths = [self.ids], [self.lengths]
         for some in batched(new.to_numpy(zero_copy_only=False), 256):
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).astype(np.int32))
+            encoded = self._ids(some)
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            lengths.append(np.fromiter(map(len, encoded), np.int32))
         self.words = pa.concat_arrays([self.words, new])
         self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         return places
