@@ -17,7 +17,7 @@ from fleetlake.llm.layouts import STOCK_PHRASES, Layout
 from fleetlake.llm.learning import Adam, draw
 from fleetlake.llm.recurrent import BiLstm
 from fleetlake.llm.tasks import Columns, with_text_measures
-from fleetlake.llm.words import hash_strings, split_words
+from fleetlake.llm.words import hash_words
 
 WORD_BUCKETS = 64
 EMBEDDING, HIDDEN = 32, 16
@@ -111,8 +111,8 @@ def _features(pages: Sequence[list[Block]]) -> np.ndarray:
     shares = list(chain.from_iterable(map(_container_shares, pages)))
     dense = np.column_stack([path, 2 * furniture, *marked, lengths, np.minimum(np.reshape(shapes, (-1, 4)), 3), shares])
 
-    words = split_words(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
-    buckets = (hash_strings(words.vocabulary) % WORD_BUCKETS).astype(np.int64)[words.codes]
+    words = hash_words(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
+    buckets = (words.hashes % WORD_BUCKETS).astype(np.int64)
     bags = np.bincount(words.owners * WORD_BUCKETS + buckets, minlength=len(blocks) * WORD_BUCKETS)
     bags = bags.reshape(-1, WORD_BUCKETS).astype(np.float32) / (words.counts[:, None] + 4).astype(np.float32)
     return np.hstack([dense.astype(np.float32), bags.clip(max=0.2)])

@@ -24,7 +24,7 @@ from fleetlake.llm.buckets import Cells, count_buckets, from_cells, gather, repl
 from fleetlake.llm.links import FINGERPRINT, FOUND, in_tiles, label_rows, sides, summarize
 from fleetlake.llm.set_index import BlockIndex, Overlaps, ShingleSet, least_share
 from fleetlake.llm.tasks import Columns, id_and_text, map_chunks, map_groups, stored
-from fleetlake.llm.words import shingle_hashes, split_words
+from fleetlake.llm.words import hash_words, shingle_hashes
 from fleetlake.operators.relational import lookup
 
 # A group is cut into slices of about this many sets or shingles, whichever is reached first.
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Each text's sorted set, and the two halves of the sets' 128-bit fingerprints."""
-    hashes, offsets = shingle_hashes(split_words(pc.ascii_lower(texts)), width)
+    hashes, offsets = shingle_hashes(hash_words(pc.ascii_lower(texts)), width)
     for run in np.split(hashes, offsets[1:-1]):
         run.sort()
     is_new = np.ones(len(hashes) + 1, bool)

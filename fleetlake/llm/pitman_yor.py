@@ -15,6 +15,7 @@ from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -25,7 +26,7 @@ from fleetlake.llm.arrays import find, gaps, pack, run_sums, runs_of, unpack
 from fleetlake.llm.buckets import Cells, count_buckets, from_cells, gather, reply, scatter, to_cells
 from fleetlake.llm.seating import draw_log_openness, draw_tables
 from fleetlake.llm.tasks import Columns, map_groups, stored, sum_over_tasks
-from fleetlake.llm.words import hash_strings, split_words
+from fleetlake.llm.words import hash_words
 
 # A word is known by so many bits of its hash. The hash 0 is the end of a text, and the context of its first word.
 WORD_BITS = 62
@@ -199,10 +200,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of the distinct tokens, and every token as a position among them."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = (hash_strings(words.vocabulary) >> np.uint64(64 - WORD_BITS)).astype(np.int64).clip(min=1)
-    distinct, rank = np.unique(np.append(hashes, 0), return_inverse=True)
-    return distinct, np.insert(rank[words.codes], words.offsets[1:], 0)
+    words = hash_words(pc.ascii_lower(texts))
+    hashes = (words.hashes >> 64 - WORD_BITS).view(np.int64).clip(min=1)
+    tokens, distinct = pd.factorize(np.insert(hashes, words.offsets[1:], 0), sort=True, size_hint=len(hashes) // 4)
+    return distinct, tokens
 
 
 def _borders(keys: np.ndarray, bits: int, buckets: int, parts: int = 1) -> np.ndarray:

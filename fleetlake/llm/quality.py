@@ -2,7 +2,7 @@
 
 Random indexing (Kanerva, Kristoferson and Holst, 2000) gives every word a sparse random index vector, and describes
 a word by the sum of its neighbours' index vectors over the whole corpus. A word has two such vectors here: one for
-its hash bucket, and one for its shape (case, length and last sign), which also describes words never seen.
+its hash bucket, and one for its shape (leading capitals, length and last sign), which also describes unseen words.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.learning import Adam, labelled_examples, sigmoid, softened
 from fleetlake.llm.tasks import Columns, id_and_text, map_chunks, sum_over_tasks, with_text_measures
-from fleetlake.llm.words import Words, chunks_of, hash_strings, split_words
+from fleetlake.llm.words import HashedWords, chunks_of, hash_words
 
 DIMENSIONS = 48
 WORD_BUCKETS = 1 << 15
@@ -23,6 +23,8 @@ CASES, LENGTH_CLASSES, ENDINGS = 3, 4, 128
 KEYS = WORD_BUCKETS + CASES * LENGTH_CLASSES * ENDINGS
 FEATURES = 2 * (DIMENSIONS + 1) + 1
 
+IS_CAPITAL = np.array([bytes([byte]).isupper() for byte in range(256)], np.uint8)
+
 # By a word's last byte: an ASCII sign stands for itself, 0 for a digit, and a for anything else.
 ENDING_OF_BYTE = np.array(
     [ord("a" if last > "~" or last.isalpha() else "0" if last.isdigit() else last) for last in map(chr, range(256))]
@@ -87,7 +89,7 @@ def word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
 
     def add_neighbours(batch: pa.RecordBatch, sums: np.ndarray) -> None:
         for chunk in chunks_of(batch["text"]):
-            words = split_words(batch["text"][chunk])
+            words = hash_words(batch["text"][chunk])
             adjacent = np.diff(words.owners) == 0
             for keys in _keys(words):
                 before, after = keys[:-1][adjacent], keys[1:][adjacent]
@@ -106,32 +108,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-9)
 
 
-def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _keys(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
     """For every word, the rows of its bucket's and its shape's vectors."""
-    vocabulary = words.vocabulary
-    buckets = (hash_strings(vocabulary) % WORD_BUCKETS).astype(np.int64)
-    lower, upper = (test(vocabulary).to_numpy(zero_copy_only=False) for test in (pc.utf8_is_lower, pc.utf8_is_upper))
-    length = np.minimum(pc.utf8_length(vocabulary).to_numpy() // 3, LENGTH_CLASSES - 1)
-    ends = np.cumsum(pc.binary_length(vocabulary).to_numpy())
-    ending = ENDING_OF_BYTE[np.frombuffer(vocabulary.buffers()[2], np.uint8)[ends - 1]]
-    shapes = WORD_BUCKETS + (np.where(upper, 2, lower) * LENGTH_CLASSES + length) * ENDINGS + ending
-    return buckets[words.codes], shapes[words.codes]
+    capitals = IS_CAPITAL[words.data[words.starts]] + IS_CAPITAL[words.data[1:][words.starts]]
+    length = np.minimum(words.lengths // 3, LENGTH_CLASSES - 1)
+    ending = ENDING_OF_BYTE[words.data[words.starts + words.lengths - 1]]
+    shapes = WORD_BUCKETS + (capitals * LENGTH_CLASSES + length) * ENDINGS + ending
+    return words.hashes.view(np.int64) & WORD_BUCKETS - 1, shapes
 
 
 def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Per text: the mean of each kind of word vector, the spread around each mean, and the length."""
-    words = split_words(texts)
+    words = hash_words(texts)
     features = [np.log1p(words.counts)]
     for keys in _keys(words):
-        sums = [
-            vectors.take(own, axis=0).sum(axis=0) if len(own) < KEYS else np.bincount(own, minlength=KEYS) @ vectors
-            for own in np.split(keys, words.offsets[1:-1])
-        ]
+        sums = [_sum_of(vectors, own) for own in np.split(keys, words.offsets[1:-1])]
         means = np.array(sums) / words.counts.clip(min=1)[:, None]
         features += [means, (words.counts > 0) - (means**2).sum(axis=1)]
     return np.column_stack(features).astype(np.float32)
 
 
+def _sum_of(vectors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A very long text is counted by key first, so that it needs no more memory than the vectors."""
+    if len(keys) > KEYS:
+        return np.bincount(keys, minlength=KEYS) @ vectors
+    return np.ones(len(keys), np.float32) @ vectors.take(keys, axis=0)
+
+
 def _forward(weights: dict[str, np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.maximum(features @ weights["first"] + weights["first_bias"], 0)
     return hidden, hidden @ weights["second"] + weights["second_bias"]

@@ -5,13 +5,16 @@ S is the generalized Stirling number, which sums over the ways to seat them, and
 """
 
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
-# Dishes with up to each of these numbers of customers are drawn together, and exactly. Beyond the last, the draw
-# uses the saddle-point approximation of S, whose mean is within about 4% and gets closer as the customers grow.
-BATCH_CUSTOMERS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256)
-EXACT_CUSTOMERS = BATCH_CUSTOMERS[-1]
+# Up to this many customers the draw is exact. Beyond, it uses the saddle-point approximation of S, whose mean is
+# within about 4% and gets closer as the customers grow.
+EXACT_CUSTOMERS = 256
+
+# So many dishes with about as many customers are drawn together, which keeps their weights in the processor's cache.
+DISHES_AT_ONCE = 1024
 
 
 @cache
@@ -33,12 +36,16 @@ def draw_tables(
     tables = np.minimum(customers, 1)
     kinds = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint16)
     order = np.argsort(kinds, kind="stable")
-    _, *small, large = np.split(order, np.searchsorted(kinds[order], BATCH_CUSTOMERS, "right"))
-    for most, dishes in zip(BATCH_CUSTOMERS[1:], small, strict=True):
-        ways = log_stirling(discount).T[1 : most + 1].take(customers[dishes], axis=1)
-        weights = ways + np.arange(1, most + 1)[:, None] * log_rates[dishes]
-        cumulative = np.exp(weights - weights.max(axis=0)).cumsum(axis=0)
-        tables[dishes] += (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
+    _, small, large = np.split(order, np.searchsorted(kinds[order], [1, EXACT_CUSTOMERS], "right"))
+    for start in range(0, len(small), DISHES_AT_ONCE):
+        dishes = small[start : start + DISHES_AT_ONCE]
+        most = customers[dishes[-1]]
+        weights = log_stirling(discount).T[1 : most + 1, : most + 1].take(customers[dishes], axis=1)
+        weights += np.arange(1.0, most + 1)[:, None] * log_rates[dishes]
+        cumulative = np.exp((weights - weights.max(axis=0)).clip(min=-60), dtype=np.float32)
+        for before, row in pairwise(cumulative):
+            row += before
+        tables[dishes] += (cumulative < random.random(len(dishes), np.float32) * cumulative[-1]).sum(axis=0)
 
     # The saddle point z solves z (1 - z)^(discount - 1) = c / x. Newton's method finds its logit.
     target = np.log(customers[large]) - log_rates[large]

@@ -20,7 +20,7 @@ from fleetlake.llm.arrays import runs_of
 from fleetlake.llm.block_max import BlockMaxIndex, SparseVector
 from fleetlake.llm.learning import labelled_examples, sigmoid, softened
 from fleetlake.llm.tasks import Columns, id_and_text, map_chunks, stored, sum_over_tasks, with_text_measures
-from fleetlake.llm.words import Words, chunks_of, shingle_hashes, split_words
+from fleetlake.llm.words import Words, chunks_of, hash_words, shingle_hashes, split_words
 
 PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—"
 
@@ -130,7 +130,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """One example per label and least shingle, so that the words of a much-copied text prove nothing."""
 
     def sketch(texts: pa.Array) -> Columns:
-        hashes, offsets = shingle_hashes(split_words(texts), 5)
+        hashes, offsets = shingle_hashes(hash_words(texts), 5)
         return {"sketch": [own.min() if len(own) else 0 for own in np.split(hashes.view(np.int64), offsets[1:-1])]}
 
     sketched = with_text_measures(examples, "text", sketch, "sketch long")

@@ -17,13 +17,13 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 1 << 16
 
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
-class Words:
-    """``codes`` points into the distinct words of ``vocabulary``; text i has ``codes[offsets[i]:offsets[i + 1]]``."""
+class WordRuns:
+    """The words of many texts, end to end. Those of text i lie from ``offsets[i]`` to ``offsets[i + 1]``."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
     offsets: np.ndarray
 
     @property
@@ -35,32 +35,64 @@ class Words:
         return owners_of(self.counts)
 
 
+@dataclass(frozen=True)
+class Words(WordRuns):
+    """``codes`` points into the distinct words of ``vocabulary``."""
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+
+
+@dataclass(frozen=True)
+class HashedWords(WordRuns):
+    """Each word's unsigned 64-bit hash, which is the same in every process, and where its bytes lie in ``data``."""
+
+    hashes: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
 def split_words(texts: pa.Array) -> Words:
     """A null text has no words."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     filled = pc.binary_length(parts.values).to_numpy() > 0
     encoded = (parts.values if filled.all() else parts.values.filter(filled)).dictionary_encode()
     counts = run_sums(filled, parts.offsets.to_numpy())
-    return Words(encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy(), offsets_of(counts))
-
-
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string that is the same in every process."""
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
-
-
-def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return Words(offsets_of(counts), encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy())
+
+
+def hash_words(texts: pa.Array) -> HashedWords:
+    """The same words as ``split_words``, for those who need no strings, at a third of the cost of hashing those."""
+    padded = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), " " * 8, "")
+    borders = np.frombuffer(padded.buffers()[1], np.int32, len(padded) + 1)
+    data = np.frombuffer(padded.buffers()[2], np.uint8, borders[-1])
+    edges = np.flatnonzero(np.diff((data == ord(" ")) | (data - ord("\t") < 5), prepend=True))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+
+    # All words are hashed together, eight bytes at a time. The few very long ones are hashed one by one.
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    hashes = scramble(eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, 64, 8):
+        left = lengths[longer] - done
+        hashes[longer] = scramble(hashes[longer]) + (eights[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)])
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return HashedWords(np.searchsorted(starts, borders), scramble(hashes), data, starts, lengths)
+
+
+def shingle_hashes(words: HashedWords, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every window of ``width`` words, and the offsets of the texts. A shorter text is one window."""
     counts = words.counts
     windows = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
-    starts = offsets_of(np.maximum(counts, width))
-    padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], counts)] = hash_strings(words.vocabulary)[words.codes]
-    hashes = np.zeros(starts[-1], np.uint64)
-    for step in range(width):
-        hashes = scramble(hashes + padded[step : step + len(hashes)])
-    return hashes[ranges(starts[:-1], windows)], offsets_of(windows)
+    lacking = np.maximum(width - counts, 0)
+    padded = np.insert(words.hashes, np.repeat(words.offsets[1:], lacking), 0)
+    hashes = np.zeros(max(len(padded) - width + 1, 0), np.uint64)
+    for step, factor in enumerate(scramble(np.arange(1, width + 1)) | 1):
+        hashes += padded[step : step + len(hashes)] * factor
+    return scramble(hashes[ranges(offsets_of(counts + lacking)[:-1], windows)]), offsets_of(windows)
 
 
 def chunks_of(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
