@@ -21,7 +21,7 @@ DIMENSIONS = 48
 WORD_BUCKETS = 1 << 15
 CASES, LENGTH_CLASSES, ENDINGS = 3, 4, 128
 KEYS = WORD_BUCKETS + CASES * LENGTH_CLASSES * ENDINGS
-FEATURES = 2 * (DIMENSIONS + 1) + 1
+FEATURES = 2 * (DIMENSIONS + 2) + 1
 
 IS_CAPITAL = np.array([bytes([byte]).isupper() for byte in range(256)], np.uint8)
 
@@ -118,13 +118,14 @@ def _keys(words: HashedWords) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean of each kind of word vector, the spread around each mean, and the length."""
+    """Per text: its length and, for each kind of word vector, the mean, the spread and how often one recurs."""
     words = hash_words(texts)
-    features = [np.log1p(words.counts)]
+    features, counts = [np.log1p(words.counts)], words.counts.clip(min=1)
     for keys in _keys(words):
         sums = [_sum_of(vectors, own) for own in np.split(keys, words.offsets[1:-1])]
-        means = np.array(sums) / words.counts.clip(min=1)[:, None]
-        features += [means, (words.counts > 0) - (means**2).sum(axis=1)]
+        means, as_before = np.array(sums) / counts[:, None], np.diff(keys, prepend=-1, append=-1) == 0
+        as_before[words.offsets] = False
+        features += [means, (words.counts > 0) - (means**2).sum(axis=1), run_sums(as_before, words.offsets) / counts]
     return np.column_stack(features).astype(np.float32)
 
 
