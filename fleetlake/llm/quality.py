@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.arrays import run_sums
 from fleetlake.llm.learning import Adam, labelled_examples, sigmoid, softened
 from fleetlake.llm.tasks import Columns, id_and_text, map_chunks, sum_over_tasks, with_text_measures
 from fleetlake.llm.words import HashedWords, chunks_of, hash_words
