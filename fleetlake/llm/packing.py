@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import offsets_of, ranges
+from fleetlake.llm.arrays import offsets_of
 from fleetlake.llm.tasks import Columns, map_batches
 from fleetlake.llm.tokens import Encoder, encoder_for
 from fleetlake.llm.words import chunks_of

@@ -6,7 +6,7 @@ import pytest
 
 from fleetlake.llm import jobs
 from fleetlake.llm.compression import judge_compression
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 
