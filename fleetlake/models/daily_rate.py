@@ -1,6 +1,5 @@
 """The going daily rate, as a product of factors for the vehicle, the agency, the season and a trend."""
 
-import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,8 +15,12 @@ from fleetlake.session import staged
 
 FACTORS = ("cd_modelo", "tp_automovel", "tp_combustivel", "cd_agencia", "month_of_year")
 
-# A rate this many times above or below its model's median is taken for a slipped decimal point and not learned from.
-TYPO_FACTOR = 4
+# Huber's loss grows only in proportion beyond this error in the logarithm, so a slipped decimal point pulls little.
+HUBER_ERROR = 0.1
+REWEIGHTINGS = 2
+
+# The trend is straight within about this many years of the cut-off, and flattens smoothly beyond.
+TREND_YEARS = 10
 
 # Pulls the factors of rarely seen models and agencies towards 1.
 RIDGE_PENALTY = 0.001
@@ -32,15 +35,15 @@ def predict_daily_rate(orders: DataFrame, lines: DataFrame, vehicles: DataFrame,
     training = described.where(F.col("is_past") & (F.col("vl_diaria") > 0)).withColumn("log_rate", F.log("vl_diaria"))
     later = described.where(~F.col("is_past"))
 
-    lowest, median, highest = training.agg(F.min("log_rate"), _median("log_rate"), F.max("log_rate")).first()
+    median = training.agg(_median("log_rate")).first()[0]
     if median is not None:
         scored = _fit(training).transform(later)
     elif later.isEmpty():
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
         raise ValueError(f"No line before {cutoff} has a positive daily rate to learn from")
-    within_seen_rates = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
-    predictions = staged(scored.select("nr_pedido", "nr_item", "vl_diaria", within_seen_rates.alias("predicted_rate")))
+    predicted = F.exp("prediction").alias("predicted_rate")
+    predictions = staged(scored.select("nr_pedido", "nr_item", "vl_diaria", predicted))
 
     rate = F.col("vl_diaria")
     report = predictions.where(rate > 0).agg(
@@ -57,11 +60,12 @@ def _median(values: Column | str) -> Column:
 
 def _described_lines(orders: DataFrame, lines: DataFrame, vehicles: DataFrame, cutoff: date) -> DataFrame:
     """Lines of dated orders with their factors as text; a missing value is a level of its own."""
+    years = F.datediff(month_start("dt_locacao"), F.lit(cutoff)) / 365
     dated = orders.where(F.col("dt_locacao").isNotNull()).select(
         "nr_pedido",
         "cd_agencia",
         F.month("dt_locacao").alias("month_of_year"),
-        (F.datediff(month_start("dt_locacao"), F.lit(cutoff)) / 365).alias("years"),
+        (TREND_YEARS * F.asinh(years / TREND_YEARS)).alias("years"),
         (F.col("dt_locacao") < instant(cutoff)).alias("is_past"),
     )
     fleet = least_per_key(vehicles, "nr_placa", "cd_modelo", "tp_automovel", "tp_combustivel")
@@ -72,23 +76,22 @@ def _described_lines(orders: DataFrame, lines: DataFrame, vehicles: DataFrame, c
 
 
 def _fit(training: DataFrame) -> PipelineModel:
-    """Regress the logarithm of the rate on the factors.
+    """Regress the logarithm of every rate on the factors under Huber's loss, by reweighted least squares.
 
-    Lines that agree in all factors are averaged into one weighted row. That gives the same fit, from a table
-    whose size follows the catalogue and the calendar instead of the number of lines.
+    Lines that agree in all factors and in the rate become one weighted row. That gives the same fit, from a table
+    whose size follows the catalogue, the calendar and the price list instead of the number of lines.
     """
-    usual = training.groupBy("cd_modelo").agg(_median("log_rate").alias("usual"))
-    cells = staged(
-        lookup(training, usual, "cd_modelo")
-        .where(F.abs(F.col("log_rate") - F.col("usual")) < math.log(TYPO_FACTOR))
-        .groupBy(*FACTORS, "years")
-        .agg(F.avg("log_rate").alias("label"), F.count("*").alias("weight"))
-    )
+    cells = staged(training.groupBy(*FACTORS, "years", F.col("log_rate").alias("label")).count())
     indexes, flags = ([f"{factor}_{suffix}" for factor in FACTORS] for suffix in ("index", "flags"))
     stages = [
         StringIndexer(inputCols=list(FACTORS), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[*flags, "years"], outputCol="features"),
-        LinearRegression(weightCol="weight", regParam=RIDGE_PENALTY),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    encoding = Pipeline(stages=stages).fit(cells)
+    encoded, regression = encoding.transform(cells), LinearRegression(weightCol="count", regParam=RIDGE_PENALTY)
+    model = regression.fit(encoded)
+    for _ in range(REWEIGHTINGS):
+        excess = F.greatest(F.abs(F.col("label") - F.col("prediction")) / HUBER_ERROR, F.lit(1))
+        model = regression.fit(model.transform(encoded).withColumn("count", F.col("count") / excess).drop("prediction"))
+    return PipelineModel([encoding, model])

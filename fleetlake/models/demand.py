@@ -9,10 +9,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.times import instant, month_start
+from fleetlake.functions.times import instant
 from fleetlake.models.result import ModelResult
 from fleetlake.session import checkpoint, staged
 
@@ -24,14 +24,15 @@ SEASON_HARMONICS = 3
 # An order counts half as much towards its agency's share for every this many days of age.
 SHARE_HALF_LIFE_DAYS = 180
 
-# The same for a day in the network's regression. A placeholder date such as 1900-01-01 so counts for nothing.
+# The same for a day in the network's regression, and the age at which half of the trend has built up.
 NETWORK_HALF_LIFE_DAYS = 730
 
-# Trend and season are fitted only if this many months have orders; fewer cannot tell the two apart.
-MONTHS_FOR_A_TREND = 18
+# A change of the network's level is followed about this many days back.
+LEVEL_DAYS = 180
 
-# The trend is flat further than this many years from the latest order.
-TREND_REACH_YEARS = 5
+# How far, on a logarithmic scale, each effect is expected to reach, and a single day to stray from all of them.
+# The less history there is, the more these hold the effects near zero.
+WEEKDAY_REACH, TREND_REACH, LEVEL_REACH, SEASON_REACH, DAY_NOISE = 0.5, 0.5, 0.15, 0.15, 0.1
 
 
 def forecast_demand(orders: DataFrame, first_day: date, horizon_days: int = 28) -> ModelResult:
@@ -46,12 +47,10 @@ def forecast_demand(orders: DataFrame, first_day: date, horizon_days: int = 28)
     )
     past = demand.where(F.col("rental_day") < first_day)
     weight = F.col("orders") * F.pow(0.5, F.datediff(F.lit(first_day), "rental_day") / SHARE_HALF_LIFE_DAYS)
-    earliest, latest, months, total_weight = past.agg(
-        F.min("rental_day"), F.max("rental_day"), F.count_distinct(month_start("rental_day")), F.sum(weight)
-    ).first()
+    latest, total_weight = past.agg(F.max("rental_day"), F.sum(weight)).first()
 
     days = [first_day + timedelta(days=offset) for offset in range(horizon_days)]
-    network = _network_forecast(past, earliest, latest, months, days) if months else [0.0] * horizon_days
+    network = _network_forecast(past, latest, days) if latest else [0.0] * horizon_days
     forecast = (
         past.groupBy("cd_agencia")
         .agg((F.sum(weight) / (total_weight or 1)).alias("share"))
@@ -78,33 +77,41 @@ def forecast_demand(orders: DataFrame, first_day: date, horizon_days: int = 28)
     return ModelResult(predictions, report)
 
 
-def _network_forecast(past: DataFrame, earliest: date, latest: date, months: int, days: list[date]) -> list[float]:
+def _network_forecast(past: DataFrame, latest: date, days: list[date]) -> list[float]:
     """The orders of all agencies together on each of ``days``."""
-    # Days without orders count as 0, but only in months with any: a stray ancient date adds no decades of zeros.
-    quiet_days = (
-        past.select(month_start("rental_day").alias("month"))
-        .distinct()
-        .select("month", F.explode(F.sequence(F.lit(0), F.dayofmonth(F.last_day("month")) - 1)).alias("offset"))
-        .select(F.date_add("month", "offset").alias("rental_day"), F.lit(0).alias("orders"))
-        .where((F.col("rental_day") >= instant(earliest)) & (F.col("rental_day") < days[0]))
-    )
-    features = _calendar_features(latest, with_trend=months >= MONTHS_FOR_A_TREND)
-    weight = F.pow(0.5, F.datediff(instant(latest), "rental_day") / NETWORK_HALF_LIFE_DAYS)
-    daily = past.select(quiet_days.columns).union(quiet_days).groupBy("rental_day").agg(F.sum("orders").alias("label"))
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4, weightCol="weight")
-    model = regression.fit(checkpoint(daily.withColumns({"features": features, "weight": weight})))
-
-    future = past.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(days)).alias("rental_day"))
-    predicted = model.transform(future.withColumn("features", features)).select("rental_day", "prediction")
-    return [orders for _, orders in sorted(predicted.collect())]
-
-
-def _calendar_features(latest: date, with_trend: bool) -> Column:
-    """Weekday flags and, if asked for, trend and season."""
-    features = [(F.weekday("rental_day") == weekday).cast("double") for weekday in range(1, 7)]
-    if with_trend:
-        years = F.datediff("rental_day", instant(latest)) / DAYS_PER_YEAR
-        trend = F.least(F.greatest(years, F.lit(-TREND_REACH_YEARS)), F.lit(TREND_REACH_YEARS))
-        angles = [2 * math.pi * harmonic * years for harmonic in range(1, SEASON_HARMONICS + 1)]
-        features += [trend, *map(F.sin, angles), *map(F.cos, angles)]
+    daily = staged(_every_day(past, latest, days[0])).withColumn("features", _calendar_features())
+    day_weight, order_weight = daily.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    penalty = 1 / (1 + order_weight) + DAY_NOISE**2 / day_weight
+    regression = GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-3, weightCol="weight")
+    model = regression.fit(checkpoint(daily))
+
+    future = past.sparkSession.range(0, -len(days), -1, 1).toDF("age").withColumn("features", _calendar_features())
+    return [orders for _, orders in sorted(model.transform(future).select("age", "prediction").collect(), reverse=True)]
+
+
+def _every_day(past: DataFrame, latest: date, first_day: date) -> DataFrame:
+    """The ``age``, orders (``label``) and ``weight`` of each day from the first order on, with or without orders.
+
+    A day's weight also grows with the evidence that the business had begun: the orders up to it, by their own
+    weights. So the empty centuries after a placeholder date such as 1900-01-01 count for nothing.
+    """
+    age, label = F.col("age"), F.col("label")
+    busy = past.groupBy(F.datediff(instant(first_day), "rental_day").alias("age")).agg(F.sum("orders").alias("label"))
+    # One row per calendar day, however many orders there are.
+    in_time = Window.orderBy(age.desc())
+    evidence = F.sum(label * F.pow(0.5, (age - (first_day - latest).days) / NETWORK_HALF_LIFE_DAYS)).over(in_time)
+    spans = busy.withColumns({"begun": -F.expm1(-evidence), "length": age - F.lead(age, 1, 0).over(in_time)})
+    each = spans.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+    dated = each.withColumns({"age": age - F.col("later"), "label": F.when(F.col("later") == 0, label).otherwise(0)})
+    return dated.select(age, label, (F.col("begun") * F.pow(0.5, age / NETWORK_HALF_LIFE_DAYS)).alias("weight"))
+
+
+def _calendar_features() -> Column:
+    """Weekday, a trend that flattens into the past, the recent level and the season, each scaled by its reach."""
+    age = F.col("age")
+    features = [WEEKDAY_REACH * (F.pmod(age, F.lit(7)) == weekday).cast("double") for weekday in range(7)]
+    features.append(TREND_REACH * F.pow(0.5, age / NETWORK_HALF_LIFE_DAYS))
+    features.append(LEVEL_REACH / (1 + F.exp(6 * (age / LEVEL_DAYS - 1))))
+    for harmonic in range(1, SEASON_HARMONICS + 1):
+        features += [SEASON_REACH * wave(2 * math.pi * harmonic * age / DAYS_PER_YEAR) for wave in (F.sin, F.cos)]
     return array_to_vector(F.array(*features))

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.analytics.clients import recency_frequency_spend
@@ -30,11 +30,14 @@ def segment_clients(orders: DataFrame, segments: int = 5, seed: int = 1) -> Mode
     spreads = clients.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values())).first()
     point = [(log - mean) / (spread or 1) for log, (mean, spread) in zip(logs.values(), spreads, strict=True)]
 
-    cells = checkpoint(
-        clients.groupBy(*(F.floor(coordinate / CELL_WIDTH) for coordinate in point))
-        .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector("mean").alias("features"), "weight")
-    )
+    def cells_by(*keys: Column) -> DataFrame:
+        means = clients.groupBy(*keys).agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
+        return checkpoint(means.select(array_to_vector("mean").alias("features"), "weight"))
+
+    cells = cells_by(*(F.floor(coordinate / CELL_WIDTH) for coordinate in point))
+    if cells.count() < segments:
+        cells = cells_by(*point)
+    # There are fewer segments than asked for only if there are fewer distinct points.
     clusters = min(segments, cells.count())
     if clusters < 2:
         assigned = clients.withColumn("segment", F.lit(0))

@@ -111,6 +111,12 @@ def test_segments_are_tight_and_clients_lie_nearest_to_their_own(spark, request,
     assert dict(rows_of(result.report.select("segment", "clients"))) == Counter(clients.segment)
 
 
+def test_clients_that_crowd_into_few_cells_still_fill_five_segments(spark, tmp_path):
+    crowd = [order(number, client=number, amount=100_000 + number) for number in range(1, 100)]
+    clients = jobs.client_segments(spark, write_tables(tmp_path, {ORDERS: [*crowd, order(0, client=0, amount=1)]}))
+    assert {row.segment for row in clients.collect()} == set(range(5))
+
+
 def test_the_forecast_beats_repeating_the_last_four_weeks_without_seeing_its_own_days(tables):
     orders = tables.read(ORDERS)
     seen, unseen = (
@@ -134,6 +140,17 @@ def test_orders_with_ancient_placeholder_dates_do_not_move_the_forecast(tables):
     assert polluted == pytest.approx(plain, rel=0.001)
 
 
+def forecast_total(orders):
+    return forecast_demand(orders, FIRST_FORECAST_DAY).predictions.agg(F.sum("forecast_orders")).first()[0]
+
+
+def test_one_day_less_of_history_barely_moves_the_forecast_and_six_empty_months_lower_it(tables):
+    orders = tables.read(ORDERS)
+    longer, shorter = (forecast_total(orders.where(~before(day))) for day in (date(2023, 7, 31), date(2023, 8, 1)))
+    assert shorter == pytest.approx(longer, rel=0.02)
+    assert forecast_total(orders.where(before(date(2024, 6, 1)))) < longer / 4
+
+
 def test_every_earlier_agency_gets_a_forecast_for_every_day(spark, awkward_dir):
     forecast = jobs.forecast_agency_demand(spark, awkward_dir, first_day=date(2024, 10, 1))
     sql = """
