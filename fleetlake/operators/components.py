@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.operators.relational import lookup
-from fleetlake.session import staged
+from fleetlake.session import LoopState, staged
 
 # A task looks at this many Arrow batches of edges at once: a million edges at Spark's default batch size.
 BATCHES_AT_ONCE = 100
@@ -25,12 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of its size, and all of them together cost a few times the first. A node of high degree is only
     ever aggregated or looked up.
     """
-    edges = staged(_proper(links.select(F.col("left").cast("long"), F.col("right").cast("long"))))
+    loop = LoopState(links.sparkSession)
+    edges = loop.advance(_proper(links.select(F.col("left").cast("long"), F.col("right").cast("long"))))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = staged(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = staged(_proper(_relabel(_relabel(edges, "left", leaders), "right", leaders)))
+        edges = loop.advance(_proper(_relabel(_relabel(edges, "left", leaders), "right", leaders)))
 
     if len(passes) <= 1:
         return passes[0] if passes else edges.toDF("node", "component")

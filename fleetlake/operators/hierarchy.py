@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlake.operators.relational import lookup
-from fleetlake.session import staged
+from fleetlake.session import LoopState
 
 
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -19,12 +19,13 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     far. So passes grow with the logarithm of the depth, and no pair of a node and its ancestors is ever listed.
     """
     pointers = F.col("parent").alias("ancestor"), F.col("node").alias("least_on_path")
-    state = staged(nodes.select("node", F.struct(*measures).alias("own"), *pointers, *measures))
+    loop = LoopState(nodes.sparkSession)
+    state = loop.advance(nodes.select("node", F.struct(*measures).alias("own"), *pointers, *measures))
     counts = F.count_if("pointed_at"), F.count_if(F.col("pointed_at") & F.col("unsettled"))
     pointed_at_before = None
     while True:
         progress = Observation()
-        state = staged(_doubled(state, measures).observe(progress, *counts))
+        state = loop.advance(_doubled(state, measures).observe(progress, *counts))
         pointed_at, unsettled = progress.get.values()
         # Once longer pointers hit no fewer nodes, they only circle on loops, which their least node then names.
         if pointed_at in (0, pointed_at_before) and not unsettled:

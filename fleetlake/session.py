@@ -83,6 +83,20 @@ def staged(rows: DataFrame) -> DataFrame:
     return _through(scratch_folder(rows.sparkSession, "staged"), rows, rows.sparkSession)
 
 
+class LoopState:
+    """``staged`` for the state of a loop: storing the next state frees the files of the one before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._files, self._folder = spark, FileSystem(spark, shared_folder(spark)), None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        finished, self._folder = self._folder, self._files.own_folder(f"{shared_folder(self._spark)}/loop-")
+        state = _through(self._folder, rows, self._spark)
+        if finished:
+            self._files.remove_own(finished)
+        return state
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
     """``staged`` for one ``with`` block, so that an endless stream leaves nothing behind.

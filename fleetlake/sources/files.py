@@ -8,9 +8,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named and filled itself.
+_own_folders: set[str] = set()
+
 
 class FileSystem:
-    """The Hadoop file system that holds ``root``. It deletes nothing but the temporary folders it makes."""
+    """The Hadoop file system that holds ``root``. It deletes nothing but folders that this run made."""
 
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
@@ -28,6 +31,36 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def names(self, folder: str, suffix: str) -> list[str]:
+        """Sorted names of the entries of ``folder`` that end in ``suffix``."""
+        entries = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ()
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).endswith(suffix))
+
+    def data_files(self, path: str) -> dict[str, int]:
+        """The size of each Parquet file in ``path`` or in its visible folders, by the rest of its path."""
+        found = {}
+        for entry in self._hadoop.listStatus(self._path(path)) if self.exists(path) else ():
+            if (name := entry.getPath().getName()).startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found |= {f"{name}/{inner}": size for inner, size in self.data_files(f"{path}/{name}").items()}
+            elif name.endswith(".parquet"):
+                found[name] = entry.getLen()
+        return found
+
+    def own_folder(self, prefix: str) -> str:
+        """Complete ``prefix`` to a random path that nothing has used, and that this run may therefore remove."""
+        path = prefix + uuid.uuid4().hex[:16]
+        _own_folders.add(path)
+        return path
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a folder if this run got its path from ``own_folder``, and say whether it did."""
+        if path not in _own_folders:
+            return False
+        _own_folders.remove(path)
+        return self._hadoop.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         if self.exists(target):
@@ -40,12 +73,12 @@ class FileSystem:
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new random name in ``parent``, and remove that folder when the block ends."""
-        own = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
-        self._hadoop.mkdirs(own)
+        own = self.own_folder(f"{parent}/temporary-")
+        self._hadoop.mkdirs(self._path(own))
         try:
-            yield own.toString()
+            yield own
         finally:
-            self._hadoop.delete(own, True)
+            self.remove_own(own)
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file, or None if it does not exist."""

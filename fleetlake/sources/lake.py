@@ -2,12 +2,15 @@
 
 Spark's own overwrite empties the target before the job starts, so a failed job leaves nothing to read.
 A layer therefore writes under ``_staging`` and renames the finished folder into place. What stood there
-is kept under ``_history``; nothing is ever deleted. A dataset has one writer at a time.
+is kept under ``_history`` until it is expired. A dataset has one writer at a time.
+
+A small update of a large dataset is stored as a delta, in ``_deltas`` inside the dataset's folder. ``Layer.read``
+applies the deltas; a plain Parquet reader sees the dataset as it was before them, until it is compacted.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any, Self
 
@@ -16,23 +19,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlake.session import scratch_folder
+from fleetlake.sources import deltas
 from fleetlake.sources.files import FileSystem
 from fleetlake.sources.tables import Tables
 
 RECORD_FILE = "_dataset.json"
 
+# Marks the datasets all of whose files this process wrote.
+THIS_RUN = uuid.uuid4().hex
+
+# A reader opens at most this many deltas. Then they are combined into one, or, if they have grown to this share of
+# the dataset's rows, folded into it.
+MOST_DELTAS = 8
+FOLDED_SHARE = 0.1
+
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Record:
-    """What the latest write noted inside a dataset's folder. It is replaced together with the rows."""
+    """What the latest write noted inside a dataset's folder. It is replaced together with the rows.
+
+    ``version`` names the last write of the whole dataset. ``deltas`` are the numbers of those to apply, by ``keys``.
+    """
 
     schema: StructType
     rows_written: int
     partition_by: str | None
     labels: Mapping[str, Any]
+    version: str | None = None
+    written_by: str | None = None
+    keys: Sequence[str] = ()
+    deltas: Sequence[int] = ()
 
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "schema": self.schema.jsonValue(), "labels": dict(self.labels)}
@@ -60,6 +79,10 @@ class Layer:
             raise ValueError(f"Not a dataset name: {dataset!r}")
         return f"{self.root}/{dataset}"
 
+    def hidden(self, name: str) -> "Layer":
+        """A layer within this one, for what jobs keep to themselves."""
+        return Layer(self.spark, name, f"{self.root}/_{name}")
+
     def datasets(self) -> list[str]:
         """Names of the dataset folders that are stored now."""
         return self.files.folders(self.root)
@@ -79,12 +102,17 @@ class Layer:
     def read(self, dataset: str) -> DataFrame:
         """The dataset as its latest finished write left it."""
         folder = self._readable_path(dataset)
+        if not self.files.exists(folder):
+            raise FileNotFoundError(f"The {self.name} layer has no {dataset}")
+        return self.read_folder(folder)
+
+    def read_folder(self, folder: str) -> DataFrame:
+        """A dataset wherever it lies: in place, staged or in the history."""
         record = self._record_in(folder)
-        if record:
-            return self.spark.read.schema(record.schema).parquet(folder)
-        if self.files.exists(folder):
+        if not record:
             return self.spark.read.parquet(folder)
-        raise FileNotFoundError(f"The {self.name} layer has no {dataset}")
+        rows, later = self.spark.read.schema(record.schema).parquet(folder), self._deltas(folder, record)
+        return deltas.applied(rows, deltas.combined(later, record.keys), record.keys) if later else rows
 
     def declare(
         self, dataset: str, schema: StructType, partition_by: str | None = None, labels: Mapping[str, Any] | None = None
@@ -92,7 +120,7 @@ class Layer:
         """Create an empty dataset unless it exists, so that it is readable before its first rows; return its record."""
         self.recover(dataset)
         if not self.files.exists(self.path(dataset)):
-            record = Record(schema, 0, partition_by, labels or {})
+            record = Record(schema, 0, partition_by, labels or {}, uuid.uuid4().hex, THIS_RUN)
             self.files.write_json(f"{self.path(dataset)}/{RECORD_FILE}", record.to_json())
         return self.record(dataset)
 
@@ -101,8 +129,8 @@ class Layer:
     ) -> int:
         """Replace a dataset, which ``rows`` may be derived from, and return the number of rows written."""
         self.recover(dataset)
-        write_id, row_count = self._stage(dataset, rows, partition_by, labels)
-        self._swap(dataset, write_id, [""])
+        folder, row_count = self.stage(dataset, rows, partition_by, labels)
+        self.put_in_place(dataset, folder)
         return row_count
 
     def overwrite_partitions(
@@ -117,14 +145,55 @@ class Layer:
 
         The partitions in ``also_replace`` (numbers or dates, as text) are replaced even if they get no rows.
         """
-        self.recover(dataset)
-        write_id, row_count = self._stage(dataset, rows, partition_by, labels)
-        entries = [""]
-        if self.files.exists(self.path(dataset)):
-            filled = self.files.folders(self._staging(dataset, write_id))
-            named = [f"{partition_by}={NULL_PARTITION if value is None else value}" for value in also_replace]
-            entries = [f"/{entry}" for entry in (*sorted({*filled, *named}), RECORD_FILE)]
-        self._swap(dataset, write_id, entries)
+        record = self.recover(dataset)
+        if record and record.deltas:
+            raise ValueError(f"{dataset} has deltas; compact it before replacing partitions")
+        if not self.files.exists(self.path(dataset)):
+            return self.overwrite(dataset, rows, partition_by, labels)
+        folder, row_count = self.stage(dataset, rows, partition_by, labels, **_continuing(record))
+        named = [f"{partition_by}={NULL_PARTITION if value is None else value}" for value in also_replace]
+        self.put_in_place(dataset, folder, [*sorted({*self.files.folders(folder), *named}), RECORD_FILE])
+        return row_count
+
+    def append(self, dataset: str, rows: DataFrame, labels: Mapping[str, Any] | None = None) -> int:
+        """Add files to a declared dataset without deltas, all or none. ``rows`` has its partition column, if any."""
+        record = self.recover(dataset)
+        if not record or record.deltas:
+            raise ValueError(f"Rows can be appended to {dataset} only once it is declared and has no deltas")
+        rows = rows.select(record.schema.names)
+        folder, row_count = self.stage(dataset, rows, record.partition_by, labels, **_continuing(record))
+        self.put_in_place(dataset, folder, [*(self.files.data_files(folder) if row_count else ()), RECORD_FILE])
+        return row_count
+
+    def amend(
+        self,
+        dataset: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removing: DataFrame | None = None,
+        labels: Mapping[str, Any] | None = None,
+    ) -> int:
+        """Put ``rows`` in place of the stored rows that have their ``keys`` or those of ``removing``, as a delta.
+
+        Null keys match each other. Returns the rows written, which follow the update and not the dataset, except
+        when the deltas are combined or folded in. Repeating a call changes no row.
+        """
+        record, live = self.recover(dataset), self.path(dataset)
+        if not record or (record.deltas and list(record.keys) != list(keys)):
+            raise ValueError(f"{dataset} is not declared, or has deltas by other keys than {keys}")
+        delta, kept = deltas.as_delta(rows.select(record.schema.names), keys, removing), list(record.deltas)
+        if len(kept) >= MOST_DELTAS:
+            earlier, base = self._deltas(live, record), self.spark.read.schema(record.schema).parquet(live)
+            delta, kept = deltas.combined([*earlier, delta], keys), []
+            if sum(one.count() for one in earlier) >= FOLDED_SHARE * base.count():
+                order = [record.partition_by, *keys] if record.partition_by else keys
+                folded = deltas.applied(base, delta, keys).repartitionByRange(*order).sortWithinPartitions(*order)
+                return self.overwrite(dataset, folded, record.partition_by, labels)
+        number = max(record.deltas, default=0) + 1
+        layout = {"schema": record.schema, "partition_by": record.partition_by, "keys": list(keys)}
+        noted = {**_continuing(record), **layout, "deltas": [*kept, number]}
+        folder, row_count = self.stage(dataset, delta.sortWithinPartitions(*keys), None, labels, **noted)
+        self.files.move(folder, f"{live}/_deltas/{number}")
         return row_count
 
     def recover(self, dataset: str) -> Record | None:
@@ -137,31 +206,57 @@ class Layer:
             self.files.move(self._journal(dataset), f"{self._history(dataset, journal['write_id'])}.json")
         return self._record_in(self.path(dataset))
 
-    def _stage(
-        self, dataset: str, rows: DataFrame, partition_by: str | None, labels: Mapping[str, Any] | None
+    def stage(
+        self,
+        dataset: str,
+        rows: DataFrame,
+        folders_by: str | None = None,
+        labels: Mapping[str, Any] | None = None,
+        **noted: Any,
     ) -> tuple[str, int]:
-        write_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        folder = self._staging(dataset, write_id)
+        """Write rows and their record, with any fields ``noted``, where no reader looks; return folder and count."""
+        folder = self.files.own_folder(f"{self.root}/_staging/{dataset}-{_now()}-")
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
-        record = Record(rows.schema, written.get["rows"], partition_by, labels or {})
-        self.files.write_json(f"{folder}/{RECORD_FILE}", record.to_json())
-        return write_id, record.rows_written
-
-    def _swap(self, dataset: str, write_id: str, entries: list[str]) -> None:
-        """Exchange entries of the dataset's folder (``""`` is the folder itself) for their staged versions."""
-        live, staging, history = self.path(dataset), self._staging(dataset, write_id), self._history(dataset, write_id)
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=folders_by)
+        record = Record(rows.schema, written.get["rows"], folders_by, labels or {}, uuid.uuid4().hex, THIS_RUN)
+        self.files.write_json(f"{folder}/{RECORD_FILE}", replace(record, **noted).to_json())
+        return folder, record.rows_written
+
+    def put_in_place(self, dataset: str, folder: str, entries: Sequence[str] | None = None) -> None:
+        """Exchange the dataset's folder, or some entries of it, for ``folder`` or the same entries of that."""
+        live, history = self.path(dataset), self.files.own_folder(self._history(dataset, f"{_now()}-"))
         moves = [
             (source + entry, target + entry)
-            for entry in entries
-            for source, target in ((live, history), (staging, live))
+            for entry in ([""] if entries is None else [f"/{entry}" for entry in entries])
+            for source, target in ((live, history), (folder, live))
             if self.files.exists(source + entry)
         ]
         if len(moves) == 1:
             self.files.move(*moves[0])
-        else:
-            self.files.write_json(self._journal(dataset), {"write_id": write_id, "moves": moves})
-            self.recover(dataset)
+            return
+        write_id, record = history.rpartition("/")[2], self._record_in(live)
+        replaced = ((record and record.version) or write_id) if entries is None else None
+        self.files.write_json(self._journal(dataset), {"write_id": write_id, "moves": moves, "replaced": replaced})
+        self.recover(dataset)
+        if entries is not None:
+            self.files.remove_own(folder)
+
+    def past_writes(self, dataset: str) -> dict[str, str | None]:
+        """Oldest first, where each write put what it replaced, and the version that was, if it was a whole one."""
+        journals = self.files.names(self._history(dataset, ""), ".json")
+        folders = [self._history(dataset, name.removesuffix(".json")) for name in journals]
+        return {folder: self.files.read_json(f"{folder}.json").get("replaced") for folder in folders}
+
+    def unpublished(self, dataset: str) -> list[str]:
+        """The folders of the dataset's writes that failed or are still running."""
+        staging = f"{self.root}/_staging"
+        return [f"{staging}/{name}" for name in self.files.folders(staging) if name.rsplit("-", 2)[0] == dataset]
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a replaced or unpublished folder if this run made it and wrote every file in it; say whether."""
+        record = self._record_in(folder)
+        own_files = folder.startswith(f"{self.root}/_staging/") or (record and record.written_by == THIS_RUN)
+        return bool(own_files) and self.files.remove_own(folder)
 
     def _readable_path(self, dataset: str) -> str:
         live = self.path(dataset)
@@ -174,11 +269,14 @@ class Layer:
         return live if self.files.exists(live) else last_good_copy
 
     def _record_in(self, folder: str) -> Record | None:
+        if numbers := self.files.folders(f"{folder}/_deltas"):
+            folder = f"{folder}/_deltas/{max(map(int, numbers))}"
         content = self.files.read_json(f"{folder}/{RECORD_FILE}")
         return Record.from_json(content) if content else None
 
-    def _staging(self, dataset: str, write_id: str) -> str:
-        return f"{self.root}/_staging/{dataset}-{write_id}"
+    def _deltas(self, folder: str, record: Record) -> list[DataFrame]:
+        schema = StructType(list(record.schema)).add(deltas.REMOVED, "boolean")
+        return [self.spark.read.schema(schema).parquet(f"{folder}/_deltas/{number}") for number in record.deltas]
 
     def _history(self, dataset: str, write_id: str) -> str:
         return f"{self.root}/_history/{dataset}/{write_id}"
@@ -187,6 +285,16 @@ class Layer:
         return f"{self.root}/_staging/{dataset}.swap.json"
 
 
+def _now() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
+def _continuing(record: Record | None) -> dict[str, Any]:
+    """What the record of a write takes over when it leaves some of the dataset's files in place."""
+    own = record and record.written_by == THIS_RUN
+    return {"version": record and record.version, "written_by": THIS_RUN if own else None}
+
+
 @dataclass(frozen=True)
 class StoredTables:
     """A layer's datasets without the column that only names their folders. Those it lacks come from ``otherwise``."""

@@ -21,6 +21,7 @@ class Partitioning:
 
     column: str
     expression: Callable[[], Column]
+    order: tuple[str, ...] = ()
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the partition column."""
@@ -28,7 +29,8 @@ class Partitioning:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Tag rows and group them for writing: few files per folder, yet many tasks for a large folder."""
-        return self.tag(rows).hint("rebalance", F.col(self.column))
+        grouped = self.tag(rows).hint("rebalance", F.col(self.column))
+        return grouped.sortWithinPartitions(self.column, *self.order) if self.order else grouped
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ class KeyedDataset:
         record = self.layer.recover(self.name)
         stored = self.layer.read(self.name)
         stored_by = record.partition_by if record else None
-        if stored_by == column:
+        if stored_by == column and not record.deltas:
             is_touched = value.isin(touched) | (value.isNull() & F.lit(None in touched))
             changed = self.partitioning.arrange(change(stored.where(is_touched).drop(column)))
             self.layer.overwrite_partitions(self.name, changed, column, touched, labels)
