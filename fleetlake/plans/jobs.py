@@ -4,22 +4,26 @@ They read ``data_dir``, which is a lake or a folder of raw Parquet extracts. The
 or to a new one in the shared folder if none is named.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.functions.text import ACTIVE
+from fleetlake.operators.relational import union_all
 from fleetlake.plans import dimensions, publish, summaries
 from fleetlake.plans.ingest import ingest
 from fleetlake.plans.inventory import inventory, schema_report
 from fleetlake.plans.organize import clean, open_organized, open_raw, organize
 from fleetlake.plans.refresh import refresh
+from fleetlake.plans.rentals import Link
 from fleetlake.plans.run import Dataset, Run, Status
 from fleetlake.schema import CLIENTS, CORE_TABLES, EMPLOYEES, LINES, ORDERS, ORGANIZED_TABLES, SOURCE_TABLES, VEHICLES
-from fleetlake.session import small_frame
-from fleetlake.sources.lake import Lake, StoredTables
+from fleetlake.session import scratch_folder, small_frame
+from fleetlake.sources.lake import Lake, Layer, StoredTables
 from fleetlake.sources.tables import Tables
 
 
@@ -93,19 +97,33 @@ def _published(
 ) -> DataFrame:
     """Publish one dataset from ``tables``, by default the organized tables of ``data_dir``."""
     query, run = Lake.at(spark, lake_dir).query, Run()
-    publish.publish(run, tables or open_organized(spark, data_dir), query, [dataset])
+    publish.publish(run, tables or open_organized(spark, data_dir), query, [replace(dataset, optional=())])
     run.raise_for_failures()
     return StoredTables(query).read(dataset.name)
 
 
-def _built(spark: SparkSession, data_dir: str, lake_dir: str | None, datasets: Sequence[Dataset]) -> Lake:
-    """Publish from stored organized tables, storing those that ``data_dir`` lacks; then raise if anything failed."""
+def _built(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, datasets: Sequence[Dataset], link: Link = Link.LINES
+) -> tuple[Layer, list[str]]:
+    """Publish from stored organized tables, storing those that ``data_dir`` lacks; return the layer and what is new.
+
+    When all else is written, a failure raises. That of a lookup which the datasets can do without only warns.
+    """
     given, lake, run = Lake.at(spark, data_dir).organization, Lake.at(spark, lake_dir), Run()
     lacking = [table for table in publish.tables_behind(datasets) if not given.has(table)]
     organize(run, open_raw(spark, data_dir), lake.organization, lacking)
-    publish.publish(run, StoredTables(given, lake.organization), lake.query, datasets)
-    run.raise_for_failures()
-    return lake
+    outcomes = publish.publish(run, StoredTables(given, lake.organization), lake.query, datasets, link)
+    run.raise_for_failures(publish.dispensable_tables(datasets))
+    for outcome in outcomes:
+        for table, gap in outcome.gaps.items():
+            warnings.warn(f"{outcome.dataset} was written, but {table} is {gap}", stacklevel=3)
+    return lake.query, [outcome.dataset for outcome in outcomes if outcome.stored]
+
+
+def _last_built(
+    spark: SparkSession, data_dir: str, lake_dir: str | None, datasets: Sequence[Dataset], link: Link = Link.LINES
+) -> DataFrame:
+    return StoredTables(_built(spark, data_dir, lake_dir, datasets, link)[0]).read(datasets[-1].name)
 
 
 def dim_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -160,30 +178,27 @@ def client_lines_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None, status: str = ACTIVE) -> DataFrame:
     """Publish the organized orders that are active, or that have another given status label."""
-    dataset = publish.filtered_orders(status)
-    return _built(spark, data_dir, lake_dir, [dataset]).query.read(dataset.name)
+    return _last_built(spark, data_dir, lake_dir, [publish.filtered_orders(status)])
 
 
 def order_totals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish all organized orders with their calculated total, rental days times amount."""
-    dataset = publish.CALCULATED_ORDERS
-    return _built(spark, data_dir, lake_dir, [dataset]).query.read(dataset.name)
+    return _last_built(spark, data_dir, lake_dir, [publish.CALCULATED_ORDERS])
 
 
 def publish_query_layer(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the four ready-made datasets and return each one's row count and control total."""
-    query = _built(spark, data_dir, lake_dir, publish.READY_MADE).query
-    return publish.control_totals(query, [dataset.name for dataset in publish.READY_MADE])
+    return publish.control_totals(*_built(spark, data_dir, lake_dir, publish.READY_MADE))
 
 
-def star_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def star_revenue(spark: SparkSession, data_dir: str, lake_dir: str | None = None, link: Link = Link.LINES) -> DataFrame:
     """Build the revenue star and return its fact: revenue and days per client and vehicle."""
-    return _built(spark, data_dir, lake_dir, publish.REVENUE_STAR).query.read(publish.REVENUE.name)
+    return _last_built(spark, data_dir, lake_dir, publish.REVENUE_STAR, link)
 
 
-def star_rentals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def star_rentals(spark: SparkSession, data_dir: str, lake_dir: str | None = None, link: Link = Link.LINES) -> DataFrame:
     """Build the rental star and return its fact: one row per rented vehicle of an order."""
-    return StoredTables(_built(spark, data_dir, lake_dir, publish.RENTAL_STAR).query).read(publish.RENTALS.name)
+    return _last_built(spark, data_dir, lake_dir, publish.RENTAL_STAR, link)
 
 
 def rental_fact_complete(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -191,16 +206,33 @@ def rental_fact_complete(spark: SparkSession, data_dir: str, lake_dir: str | Non
     return _published(spark, data_dir, lake_dir, publish.COMPLETE_RENTALS)
 
 
-def star_vehicle_performance(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def star_vehicle_performance(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, link: Link = Link.LINES
+) -> DataFrame:
     """Build the vehicle-performance star and return its fact: rentals, days and revenue per vehicle and agency."""
-    return _built(spark, data_dir, lake_dir, publish.PERFORMANCE_STAR).query.read(publish.PERFORMANCE.name)
+    return _last_built(spark, data_dir, lake_dir, publish.PERFORMANCE_STAR, link)
+
+
+def facts_old_key_comparison(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build the three facts through the lines and, apart, on the old order-number key; compare rows and revenue."""
+    root, run = lake_dir or scratch_folder(spark, "lake"), Run()
+    datasets = [publish.CLIENT, publish.VEHICLE, publish.AGENCY, *publish.FACTS]
+    layers = {link: Layer(spark, link, f"{root}/comparison/{link}") for link in Link}
+    for link, layer in layers.items():
+        publish.publish(run, open_organized(spark, data_dir), layer, datasets, link)
+    run.raise_for_failures()
+    names, revenue = [fact.name for fact in publish.FACTS], F.col("control_total").alias("revenue")
+    return union_all(
+        publish.control_totals(layer, names).select(F.lit(link.value).alias("link"), "dataset", "row_count", revenue)
+        for link, layer in layers.items()
+    )
 
 
 def lake_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Refresh all three layers and return the rows and revenue of every dimension and fact."""
     lake = Lake.at(spark, lake_dir)
-    refresh(open_raw(spark, data_dir), lake).raise_if_unpublished()
-    stars = [dataset.name for dataset in publish.EVERYTHING if dataset not in publish.READY_MADE]
+    refresh(open_raw(spark, data_dir), lake).raise_for_failures()
+    stars = [dataset.name for dataset in publish.STARS]
     return publish.control_totals(lake.query, stars).withColumnRenamed("control_total", "revenue")
 
 

@@ -15,7 +15,7 @@ from fleetlake.functions.text import clean_text, status_label, strict_date
 from fleetlake.functions.times import days_between
 from fleetlake.operators.relational import least_per_key, lookup
 from fleetlake.plans.run import Dataset, Outcome, Run
-from fleetlake.schema import LINES, MODELS, ORDERS, ORGANIZED_TABLES, VEHICLES
+from fleetlake.schema import KEYS, LINES, MODELS, ORDERS, ORGANIZED_TABLES, VEHICLES
 from fleetlake.sources.extracts import Extracts
 from fleetlake.sources.lake import Lake, Layer, StoredTables
 from fleetlake.sources.tables import Tables
@@ -87,10 +87,14 @@ def organize_vehicles(vehicles: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def organized_dataset(table: str) -> Dataset:
-    """How a table is organized: orders and vehicles gain columns, all others are only cleaned."""
+    """How a table is organized: orders and vehicles gain columns, all others are only cleaned.
+
+    Orders and lines are stored in ranges of the order number, so that an update reads only the files around its own.
+    """
     if table == VEHICLES:
-        return Dataset(VEHICLES, (VEHICLES, MODELS), organize_vehicles)
-    return Dataset(table, (table,), organize_orders if table == ORDERS else organize_table)
+        return Dataset(VEHICLES, (VEHICLES, MODELS), organize_vehicles, optional=(MODELS,))
+    build = organize_orders if table == ORDERS else organize_table
+    return Dataset(table, (table,), build, ordered_by=KEYS[table] if table in (ORDERS, LINES) else ())
 
 
 def organize(run: Run, raw: Tables, organization: Layer, tables: Iterable[str] = ORGANIZED_TABLES) -> list[Outcome]:

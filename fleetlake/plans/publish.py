@@ -1,6 +1,6 @@
 """The query layer: which datasets it holds, what each is made from, and the order in which they are written."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,15 +11,15 @@ from fleetlake import schema
 from fleetlake.functions.text import ACTIVE
 from fleetlake.operators.relational import union_all
 from fleetlake.plans import dimensions, facts, summaries
-from fleetlake.plans.rentals import rentals
+from fleetlake.plans.rentals import Link, rentals, rentals_by_order_number
 from fleetlake.plans.run import Dataset, Outcome, Run
 from fleetlake.schema import AGENCIES, CITIES, CLIENT_TYPES, CLIENTS, LINES, MAKERS, MODELS, ORDERS, STATES, VEHICLES
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.tables import Tables
 
 
-def _bridge(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    return rentals(orders, lines).select(
+def _bridge(orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    return (rentals_by_order_number(orders) if lines is None else rentals(orders, lines)).select(
         "nr_pedido", "nr_placa", "cd_cliente", "cd_agencia", "dt_locacao", "dt_entrega", "qt_dias", "status", "amount"
     )
 
@@ -30,18 +30,26 @@ def filtered_orders(status: str = ACTIVE) -> Dataset:
 
 
 TIME = Dataset(schema.DIM_TIME, (ORDERS,), dimensions.time_dimension)
-CLIENT = Dataset(schema.DIM_CLIENT, (CLIENTS, CLIENT_TYPES), dimensions.client_dimension)
-VEHICLE = Dataset(schema.DIM_VEHICLE, (VEHICLES, MODELS, MAKERS), dimensions.vehicle_dimension)
+CLIENT = Dataset(schema.DIM_CLIENT, (CLIENTS, CLIENT_TYPES), dimensions.client_dimension, optional=(CLIENT_TYPES,))
+VEHICLE = Dataset(
+    schema.DIM_VEHICLE, (VEHICLES, MODELS, MAKERS), dimensions.vehicle_dimension, optional=(MODELS, MAKERS)
+)
 LOCATION = Dataset(schema.DIM_LOCATION, (CITIES, STATES), dimensions.location_dimension)
 AGENCY = Dataset(schema.DIM_AGENCY, (AGENCIES, CITIES, STATES), dimensions.agency_dimension)
 
 BRIDGE = Dataset(schema.RENTAL_BRIDGE, (ORDERS, LINES), _bridge)
+BRIDGES = {Link.LINES: BRIDGE, Link.ORDER_NUMBER: replace(BRIDGE, inputs=(ORDERS,))}
 
-REVENUE = Dataset(schema.REVENUE_FACT, (BRIDGE.name, CLIENT.name, VEHICLE.name), facts.revenue_fact)
+# A star requires the lookups whose names are the point of it: client types for revenue, models for performance.
+REVENUE = Dataset(
+    schema.REVENUE_FACT, (BRIDGE.name, CLIENT.name, VEHICLE.name), facts.revenue_fact, requires=CLIENT.optional
+)
 RENTALS = Dataset(
     schema.RENTAL_FACT, (BRIDGE.name, CLIENT.name, VEHICLE.name, AGENCY.name), facts.rental_fact, facts.RENTAL_MONTH
 )
-PERFORMANCE = Dataset(schema.PERFORMANCE_FACT, (BRIDGE.name, VEHICLE.name, AGENCY.name), facts.performance_fact)
+PERFORMANCE = Dataset(
+    schema.PERFORMANCE_FACT, (BRIDGE.name, VEHICLE.name, AGENCY.name), facts.performance_fact, requires=VEHICLE.optional
+)
 
 COMPLETE_RENTALS = Dataset(
     "fato_locacao_completo",
@@ -58,7 +66,9 @@ REVENUE_STAR = (TIME, CLIENT, VEHICLE, REVENUE)
 RENTAL_STAR = (LOCATION, CLIENT, VEHICLE, AGENCY, RENTALS)
 PERFORMANCE_STAR = (LOCATION, VEHICLE, AGENCY, PERFORMANCE)
 READY_MADE = (CLIENTS_PER_TYPE, CLIENT_LINES, filtered_orders(), CALCULATED_ORDERS)
-EVERYTHING = tuple(dict.fromkeys((*REVENUE_STAR, *RENTAL_STAR, *PERFORMANCE_STAR, *READY_MADE)))
+STARS = tuple(dict.fromkeys((*REVENUE_STAR, *RENTAL_STAR, *PERFORMANCE_STAR)))
+FACTS = (REVENUE, RENTALS, PERFORMANCE)
+EVERYTHING = (*STARS, *READY_MADE)
 
 # The column whose sum is a dataset's control total.
 CONTROL_COLUMNS = {
@@ -91,7 +101,15 @@ def tables_behind(datasets: Iterable[Dataset]) -> list[str]:
     return [table for table in schema.ORGANIZED_TABLES if table in inputs]
 
 
-def publish(run: Run, organized: Tables, query: Layer, datasets: Iterable[Dataset] = EVERYTHING) -> list[Outcome]:
+def dispensable_tables(datasets: Sequence[Dataset]) -> set[str]:
+    """The lookups that ``datasets`` use if they can, but that none of them requires."""
+    required = {name for dataset in datasets for name in dataset.requires}
+    return {name for dataset in datasets for name in dataset.optional} - required
+
+
+def publish(
+    run: Run, organized: Tables, query: Layer, datasets: Iterable[Dataset] = EVERYTHING, link: Link = Link.LINES
+) -> list[Outcome]:
     """Overwrite ``datasets`` in the query layer, each once, and facts after the dimensions that they read back.
 
     Joining orders to lines is the costliest step. Several facts share it through a stored bridge table;
@@ -100,18 +118,18 @@ def publish(run: Run, organized: Tables, query: Layer, datasets: Iterable[Datase
     wanted = list(dict.fromkeys(datasets))
     first = [dataset for dataset in wanted if BRIDGE.name not in dataset.inputs]
     then = [dataset for dataset in wanted if BRIDGE.name in dataset.inputs]
-    if len(then) > 1:
+    if len(then) > 1 and link == Link.LINES:
         first.insert(0, BRIDGE)
     else:
-        then = [_without_bridge(fact) for fact in then]
+        then = [_without_bridge(fact, BRIDGES[link]) for fact in then]
     return run.write(organized, query, first) + run.write(_FactInputs(organized, query), query, then)
 
 
-def _without_bridge(fact: Dataset) -> Dataset:
-    def build(orders: DataFrame, lines: DataFrame, *stored_dimensions: DataFrame) -> DataFrame:
-        return fact.build(_bridge(orders, lines), *stored_dimensions)
+def _without_bridge(fact: Dataset, bridge: Dataset) -> Dataset:
+    def build(*inputs: DataFrame) -> DataFrame:
+        return fact.build(bridge.build(*inputs[: len(bridge.inputs)]), *inputs[len(bridge.inputs) :])
 
-    return replace(fact, inputs=(*BRIDGE.inputs, *fact.inputs[1:]), build=build)
+    return replace(fact, inputs=(*bridge.inputs, *fact.inputs[1:]), build=build)
 
 
 def control_totals(query: Layer, names: Iterable[str]) -> DataFrame:

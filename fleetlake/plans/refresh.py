@@ -7,7 +7,7 @@ from fleetlake.plans.ingest import ingest
 from fleetlake.plans.organize import organize
 from fleetlake.plans.publish import EVERYTHING, publish
 from fleetlake.plans.run import REFRESH_LABEL, Dataset, Outcome, Run, RunFailed
-from fleetlake.schema import ORGANIZED_TABLES, SOURCE_TABLES
+from fleetlake.schema import CORE_TABLES, ORGANIZED_TABLES, SOURCE_TABLES
 from fleetlake.sources.lake import Lake, Layer
 from fleetlake.sources.tables import Tables
 
@@ -23,6 +23,15 @@ class Refresh:
     outcomes: list[Outcome]
     unpublished: list[Outcome]
 
+    @property
+    def failures(self) -> list[Outcome]:
+        """The core tables and published datasets that were not refreshed. The source need not have the other tables."""
+        return [each for each in self.outcomes if not each.stored and each.dataset in CORE_TABLES] + self.unpublished
+
+    def raise_for_failures(self) -> None:
+        if self.failures:
+            raise RunFailed(self.failures)
+
     def raise_if_unpublished(self) -> None:
         """Raise if the query layer is incomplete. A failed table that nothing is published from does not count."""
         if self.unpublished:
@@ -61,7 +70,7 @@ def refresh(
     """Ingest ``tables``, organize those that are organized, and publish ``datasets``.
 
     What depends on a failed dataset is skipped and keeps its earlier content. With ``resume``, a refresh
-    that was stopped or left the query layer incomplete goes on: datasets that it finished stay untouched.
+    that was stopped or had failures goes on: datasets that it finished stay untouched.
     If the last refresh did finish, ``resume`` starts a new one.
     """
     tables = list(tables)
@@ -73,6 +82,7 @@ def refresh(
     organize(run, lake.ingestion, lake.organization, [table for table in tables if table in ORGANIZED_TABLES])
     unpublished = [outcome for outcome in publish(run, lake.organization, lake.query, datasets) if not outcome.stored]
 
-    if not unpublished:
+    result = Refresh(number, attempt, run.outcomes, unpublished)
+    if not result.failures:
         history.finish(number, run.outcomes)
-    return Refresh(number, attempt, run.outcomes, unpublished)
+    return result

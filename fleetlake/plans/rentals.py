@@ -4,6 +4,8 @@ Orders do not name vehicles; only their lines do. An order's amount is shared eq
 plates, so it counts once however many lines the order has, while each vehicle gets the order's full days.
 """
 
+from enum import StrEnum
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,31 @@ from fleetlake.sources.tables import Tables
 HIGHEST_USUAL_LINE_NUMBER = 10_000
 
 
+class Link(StrEnum):
+    """How an order finds its vehicles. Older reports matched the order's number to the plate."""
+
+    LINES = "lines"
+    ORDER_NUMBER = "order_number"
+
+
+def has_only_short_orders(lines: DataFrame) -> bool:
+    """Whether the line numbers prove that any order's plates fit one row. Parquet statistics answer that."""
+    number = F.col("nr_item")
+    return lines.where(number.isNull() | ~number.between(0, HIGHEST_USUAL_LINE_NUMBER)).isEmpty()
+
+
 def order_plates(lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Distinct pairs of order and non-null plate, with the order's ``plate_count`` and, if given, its row.
 
-    One shuffle does if the line numbers prove all orders short; Parquet statistics answer that without
-    reading rows. Otherwise plates are counted apart and joined back, so that no task holds a whole order.
+    One shuffle does if all orders are short. Otherwise plates are counted apart and joined back, so that no task
+    holds a whole order.
     """
 
     def with_orders(per_order: DataFrame) -> DataFrame:
         return per_order if orders is None else per_order.join(orders, "nr_pedido")
 
     plates = lines.where(F.col("nr_placa").isNotNull()).select("nr_pedido", "nr_placa")
-    number = F.col("nr_item")
-    if lines.where(number.isNull() | ~number.between(0, HIGHEST_USUAL_LINE_NUMBER)).isEmpty():
+    if has_only_short_orders(lines):
         gathered = with_orders(plates.groupBy("nr_pedido").agg(F.collect_set("nr_placa").alias("plates")))
         return (
             gathered.withColumn("plate_count", F.size("plates").cast("long"))
@@ -49,16 +63,25 @@ def rentals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def rentals_or_whole_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``rentals``, and for each order that names no plate one row with a null plate and its whole amount."""
-    with_plates = lines.where(F.col("nr_placa").isNotNull()).select("nr_pedido").distinct()
-    bare = orders.join(with_plates, "nr_pedido", "left_anti").withColumn("amount", F.col("vl_total").cast("double"))
-    return rentals(orders, lines).unionByName(bare, allowMissingColumns=True)
+    plates = lines.where(F.col("nr_placa").isNotNull()).select("nr_pedido", "nr_placa")
+    if has_only_short_orders(lines):
+        gathered = plates.groupBy("nr_pedido").agg(F.collect_set("nr_placa").alias("plates"))
+        joined = orders.join(gathered, "nr_pedido", "left").withColumn("plate_count", F.array_size("plates"))
+        rows = joined.withColumn("nr_placa", F.explode_outer("plates")).drop("plates")
+    else:
+        bare = orders.join(plates.select("nr_pedido").distinct(), "nr_pedido", "left_anti")
+        rows = order_plates(lines, orders).unionByName(bare, allowMissingColumns=True)
+    return rows.withColumn("amount", F.col("vl_total").cast("double") / F.coalesce("plate_count", F.lit(1)))
 
 
-def rentals_numbered_like_plates(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Orders matched to the vehicle whose plate reads as their number, with their whole amount.
+def rentals_by_order_number(orders: DataFrame) -> DataFrame:
+    """Each order as one rental, with its whole amount, whose plate is the order's number in plain digits."""
+    plate, amount = F.col("nr_pedido").cast("string"), F.col("vl_total").cast("double")
+    return orders.withColumns({"nr_placa": plate, "amount": amount})
 
-    Older reports matched them so. Given to a fact in place of ``rentals``, this reproduces their figures.
-    """
+
+def rentals_numbered_like_plates(orders: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Like ``rentals_by_order_number``, but comparing as numbers, as a database does: order 7 matches plate 007."""
     numbered = vehicles.select("nr_placa", F.col("nr_placa").try_cast("long").alias("nr_pedido")).distinct()
     return orders.join(numbered, "nr_pedido").withColumn("amount", F.col("vl_total").cast("double"))
 

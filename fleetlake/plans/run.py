@@ -1,15 +1,17 @@
 """Writing many datasets in one run: a failure stops only what depends on it, and is reported."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import StrEnum
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from fleetlake.schema import LOOKUP_SCHEMAS
+from fleetlake.session import small_frame
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import Partitioning
 from fleetlake.sources.tables import Tables
@@ -17,16 +19,30 @@ from fleetlake.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 REFRESH_LABEL = "refresh"
+GAPS_LABEL = "gaps"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset and how to make it: ``build`` takes one DataFrame for each name in ``inputs``."""
+    """A dataset and how to make it: ``build`` takes one DataFrame for each name in ``inputs``.
+
+    An ``optional`` input that fails is taken from its last good copy, or else as empty. The dataset is skipped if any
+    other input fails, or a table that it ``requires``. Each of its files holds one range of ``ordered_by``.
+    """
 
     name: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     partitioning: Partitioning | None = None
+    ordered_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+    requires: tuple[str, ...] = ()
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay the dataset's rows out for writing."""
+        if self.ordered_by:
+            return rows.repartitionByRange(*self.ordered_by).sortWithinPartitions(*self.ordered_by)
+        return self.partitioning.arrange(rows) if self.partitioning else rows
 
 
 class NotApplicable(Exception):
@@ -40,9 +56,14 @@ class Status(StrEnum):
     FAILED = "failed"
 
 
+class Gap(StrEnum):
+    STALE = "stale"
+    MISSING = "missing"
+
+
 @dataclass(frozen=True)
 class Outcome:
-    """How one dataset fared. ``reason`` says why it failed or was skipped."""
+    """How one dataset fared. ``reason`` says why it failed or was skipped, ``gaps`` which inputs it lacked."""
 
     layer: str
     dataset: str
@@ -50,6 +71,7 @@ class Outcome:
     row_count: int | None = None
     column_count: int | None = None
     reason: str | None = None
+    gaps: Mapping[str, Gap] = field(default_factory=dict)
 
     @property
     def stored(self) -> bool:
@@ -91,9 +113,9 @@ class Run:
         self.outcomes += outcomes
         return outcomes
 
-    def raise_for_failures(self) -> None:
-        """Raise if any dataset failed. Call it last, when everything else has been written."""
-        if any(outcome.status is Status.FAILED for outcome in self.outcomes):
+    def raise_for_failures(self, tolerated: Container[str] = ()) -> None:
+        """Raise if any dataset failed that is not ``tolerated``. Call it last, when all else has been written."""
+        if any(outcome.status is Status.FAILED and outcome.dataset not in tolerated for outcome in self.outcomes):
             raise RunFailed([outcome for outcome in self.outcomes if not outcome.stored])
 
     def _attempt(self, source: Tables, target: Layer, dataset: Dataset) -> Outcome:
@@ -110,17 +132,27 @@ class Run:
     def _write(self, source: Tables, target: Layer, dataset: Dataset) -> Outcome:
         if refresh := self.labels.get(REFRESH_LABEL):
             record = target.recover(dataset.name)
-            if record and record.labels.get(REFRESH_LABEL) == refresh:
+            if record and record.labels.get(REFRESH_LABEL) == refresh and GAPS_LABEL not in record.labels:
                 return Outcome(target.name, dataset.name, Status.KEPT, record.rows_written, len(record.schema))
 
         latest = {outcome.dataset: outcome for outcome in self.outcomes}
-        if missing := [name for name in dataset.inputs if name in latest and not latest[name].stored]:
+        failed = {name for name, outcome in latest.items() if not outcome.stored}
+        if missing := sorted(failed & ({*dataset.inputs, *dataset.requires} - {*dataset.optional})):
             raise NotApplicable(f"{', '.join(missing)} could not be refreshed")
 
-        rows = dataset.build(*map(source.read, dataset.inputs))
-        partition_by = None
-        if dataset.partitioning:
-            rows, partition_by = dataset.partitioning.arrange(rows), dataset.partitioning.column
-        row_count = target.overwrite(dataset.name, rows, partition_by, self.labels)
+        gaps = {name: Gap.STALE for name in dataset.optional if name in failed}
+
+        def read(name: str) -> DataFrame:
+            try:
+                return source.read(name)
+            except FileNotFoundError:
+                if name not in dataset.optional:
+                    raise
+                gaps[name] = Gap.MISSING
+                return small_frame(target.spark, [], LOOKUP_SCHEMAS[name])
+
+        rows = dataset.arrange(dataset.build(*map(read, dataset.inputs)))
+        labels = {**self.labels, GAPS_LABEL: gaps} if gaps else self.labels
+        row_count = target.overwrite(dataset.name, rows, dataset.partitioning and dataset.partitioning.column, labels)
         log.info("Wrote %d rows to %s/%s as %s", row_count, target.name, dataset.name, rows.schema.simpleString())
-        return Outcome(target.name, dataset.name, Status.WRITTEN, row_count, len(rows.columns))
+        return Outcome(target.name, dataset.name, Status.WRITTEN, row_count, len(rows.columns), gaps=gaps)

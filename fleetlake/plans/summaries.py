@@ -20,6 +20,8 @@ def clients_per_type(clients: DataFrame) -> DataFrame:
 
 def client_lines(clients: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of a known client's order, with that client and the line's daily rate."""
+    if "cd_tp_cliente" not in map(str.lower, clients.columns):
+        clients = clients.withColumn("cd_tp_cliente", F.lit(None).cast("long"))
     named = least_per_key(clients, "cd_cliente", "nm_cliente", "cd_tp_cliente")
     ordered = lookup(lines, orders.select("nr_pedido", "cd_cliente"), "nr_pedido")
     return lookup(ordered, named, "cd_cliente").select(*CLIENT_LINE_COLUMNS)

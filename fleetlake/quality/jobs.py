@@ -11,6 +11,7 @@ from fleetlake.plans.rentals import open_rentals
 from fleetlake.plans.run import Run
 from fleetlake.quality import anomalies, chronology, copies, keys, orders, values
 from fleetlake.schema import CORE_TABLES, LINES, ORDER_CHANGES, ORDERS, VEHICLES
+from fleetlake.sources.extracts import Extracts
 from fleetlake.sources.lake import Lake, StoredTables
 
 
@@ -94,8 +95,8 @@ def order_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_ingestion(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Check by checksum that the ingested tables equal their source; those that the lake lacks are ingested first."""
-    source, ingestion, run = open_raw(spark, data_dir), Lake.at(spark, lake_dir).ingestion, Run()
+    """Check by checksum that the ingested tables equal the extracts, never a lake; those it lacks are ingested."""
+    source, ingestion, run = Extracts(spark, data_dir), Lake.at(spark, lake_dir).ingestion, Run()
     ingest(run, source, ingestion, [table for table in CORE_TABLES if not ingestion.has(table)])
     run.raise_for_failures()
     return copies.verify_copies(source, StoredTables(ingestion), CORE_TABLES)

@@ -10,7 +10,7 @@ from fleetlake.functions.money import MONEY, sum_or_zero
 from fleetlake.functions.text import names_that_apply
 from fleetlake.functions.times import days_between, month_start
 from fleetlake.operators.relational import flag_known
-from fleetlake.plans.rentals import order_plates
+from fleetlake.plans.rentals import has_only_short_orders
 from fleetlake.schema import AGENCIES, CLIENTS, LINES, ORDERS, VEHICLES
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.tables import Tables
@@ -33,10 +33,12 @@ class Screening:
 
 def _with_coverage(orders: DataFrame, organized: Tables) -> DataFrame:
     """Add whether an order's client and agency are known, its number of plates, and how many of those are known."""
+    lines, plate = organized.read(LINES), F.col("nr_placa")
+    distinct = (lambda values: F.size(F.collect_set(values))) if has_only_short_orders(lines) else F.count_distinct
     plates = (
-        flag_known(order_plates(organized.read(LINES)), organized.read(VEHICLES), "nr_placa", "known")
+        flag_known(lines.where(plate.isNotNull()), organized.read(VEHICLES), "nr_placa", "known")
         .groupBy("nr_pedido")
-        .agg(F.count("*").alias("plates"), F.count_if("known").alias("known_plates"))
+        .agg(distinct(plate).alias("plates"), distinct(F.when(F.col("known"), plate)).alias("known_plates"))
     )
     return (
         orders.join(plates, "nr_pedido", "left")

@@ -95,6 +95,13 @@ STREAM_SCHEMAS = {
     ),
 }
 
+# The columns of the lookup tables that a dataset can do without.
+LOOKUP_SCHEMAS = {
+    CLIENT_TYPES: "cd_tp_cliente bigint, nm_tp_cliente string",
+    MODELS: "cd_modelo bigint, nm_modelo string, cd_fabricante bigint, status string",
+    MAKERS: "cd_fabricante bigint, nm_fabricante string",
+}
+
 # Datasets of the query layer.
 DIM_TIME = "dim_tempo"
 DIM_CLIENT = "dim_cliente"

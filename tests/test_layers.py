@@ -1,5 +1,6 @@
 """Ingestion, organization, publishing and the full refresh, on tables small enough to check by hand."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -12,8 +13,15 @@ from fleetlake.plans import facts, jobs, publish
 from fleetlake.plans.inventory import inventory
 from fleetlake.plans.organize import clean, open_organized, organize_table, organize_vehicles
 from fleetlake.plans.refresh import ATTEMPT_LABEL, refresh
-from fleetlake.plans.rentals import HIGHEST_USUAL_LINE_NUMBER, open_rentals, read_rentals, rentals_numbered_like_plates
+from fleetlake.plans.rentals import (
+    HIGHEST_USUAL_LINE_NUMBER,
+    Link,
+    open_rentals,
+    read_rentals,
+    rentals_numbered_like_plates,
+)
 from fleetlake.plans.run import Run, RunFailed, Status
+from fleetlake.quality.jobs import verify_ingestion
 from fleetlake.schema import CLIENTS, CORE_TABLES, LINES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
@@ -180,6 +188,45 @@ def test_the_old_match_of_order_number_to_plate_can_feed_a_fact(spark, tmp_path)
     assert_same_rows(fact, [(1, "007", 100.0, 2.0)])
 
 
+def test_a_star_can_be_built_on_the_old_key_compared_as_text(spark, tmp_path):
+    tables = {ORDERS: [order(7), order(8)], CLIENTS: [client(1)], VEHICLES: list(map(vehicle, ["7", "08", "ABC1D23"]))}
+    fact = jobs.star_revenue(spark, write_tables(tmp_path, tables), link=Link.ORDER_NUMBER)
+    assert_same_rows(fact, [(1, "7", 100.0, 2.0)])
+
+
+def with_only(tables, data_dir, folder):
+    for table in tables:
+        shutil.copy(f"{data_dir}/{table}.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("star", "own"),
+    [(jobs.star_revenue, [schema.CLIENT_TYPES]), (jobs.star_rentals, [schema.AGENCIES, schema.CITIES, schema.STATES])],
+)
+def test_a_star_needs_its_own_tables_and_only_warns_of_other_lookups(spark, data_dir, tmp_path, star, own):
+    with pytest.raises(RunFailed, match=own[0]):
+        star(spark, with_only([ORDERS, LINES, CLIENTS, VEHICLES], data_dir, tmp_path))
+    with pytest.warns(UserWarning, match="was written, but .* is missing"):
+        assert_same_rows(star(spark, with_only(own, data_dir, tmp_path)), star(spark, data_dir))
+
+
+def test_a_refresh_publishes_everything_and_then_tells_of_the_missing_employees(spark, data_dir, tmp_path, lake):
+    source = with_only(set(CORE_TABLES) - {schema.EMPLOYEES}, data_dir, tmp_path)
+    with pytest.raises(RunFailed, match=schema.EMPLOYEES) as failure:
+        jobs.lake_full_refresh(spark, source, str(tmp_path / "lake"))
+    assert {outcome.dataset for outcome in failure.value.outcomes} == {schema.EMPLOYEES}
+    assert all(lake.query.has(dataset.name) for dataset in publish.EVERYTHING)
+
+
+def test_a_damaged_lake_is_never_verified_against_itself(spark, data_dir, tmp_path, lake):
+    lake_dir = str(tmp_path / "lake")
+    lake.ingestion.overwrite(CLIENTS, Extracts(spark, data_dir).read(CLIENTS).limit(1))
+    assert [row[0] for row in verify_ingestion(spark, data_dir, lake_dir).collect() if not row.same_rows] == [CLIENTS]
+    with pytest.raises(FileNotFoundError, match="No extract"):
+        verify_ingestion(spark, lake_dir, lake_dir)
+
+
 def test_the_wanted_status_is_a_parameter(spark, data_dir):
     assert_same_rows(jobs.active_orders(spark, data_dir, status="Inativo").select("nr_pedido"), [(3,)])
     with pytest.raises(RunFailed, match="never 'A'"):
@@ -189,9 +236,14 @@ def test_the_wanted_status_is_a_parameter(spark, data_dir):
 def test_clients_without_a_type_column_skip_the_count_and_stop_no_other_dataset(spark, data_dir, lake):
     run, organized = Run(), Withholding(open_organized(spark, data_dir), columns=["cd_tp_cliente"])
     outcomes = publish.publish(run, organized, lake.query, publish.READY_MADE)
-    assert [outcome.status for outcome in outcomes] == [Status.SKIPPED, Status.FAILED, Status.WRITTEN, Status.WRITTEN]
-    with pytest.raises(RunFailed, match="loc_cliente_joined failed"):
-        run.raise_for_failures()
+    assert [outcome.status for outcome in outcomes] == [Status.SKIPPED, Status.WRITTEN, Status.WRITTEN, Status.WRITTEN]
+    run.raise_for_failures()
+
+
+def test_the_totals_leave_out_a_count_that_was_skipped(spark, data_dir, tmp_path):
+    Extracts(spark, data_dir).read(CLIENTS).drop("cd_tp_cliente").write.parquet(f"{tmp_path}/{CLIENTS}.parquet")
+    totals = jobs.publish_query_layer(spark, with_only([ORDERS, LINES], data_dir, tmp_path))
+    assert_same_rows(totals, jobs.publish_query_layer(spark, data_dir).where(f"dataset != '{schema.CLIENTS_PER_TYPE}'"))
 
 
 def test_a_failed_table_holds_back_only_its_dependents_until_the_refresh_is_resumed(spark, data_dir, lake):

@@ -6,7 +6,7 @@ from fleetlake import schema
 from fleetlake.plans import facts, summaries
 from fleetlake.plans.organize import open_organized, organize_orders
 from fleetlake.plans.refresh import refresh
-from fleetlake.plans.rentals import read_rentals
+from fleetlake.plans.rentals import read_rentals, rentals_or_whole_orders
 from fleetlake.sources.extracts import Extracts
 from fleetlake.sources.lake import Lake
 from tests.comparing import plan_of
@@ -46,3 +46,8 @@ def test_the_revenue_fact_reads_only_the_keys_of_its_dimensions_and_broadcasts_n
     assert plan.count("LeftSemi") == 2
     assert "ReadSchema: struct<id_cliente:bigint>" in plan and "ReadSchema: struct<id_veiculo:string>" in plan
     assert "Broadcast" not in plan
+
+
+def test_whole_orders_cost_no_second_scan_or_shuffle(filled):
+    rows = rentals_or_whole_orders(*map(filled.organization.read, (schema.ORDERS, schema.LINES)))
+    assert shuffles(rows) == plan_of(rows).count("FileScan") == 2
