@@ -4,6 +4,9 @@ A change holds the whole order as it was afterwards. Of an order's changes the o
 decides; clock times and the order of arrival mean nothing, because both can run backwards.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from fleetlake.functions.times import month_start
 from fleetlake.operators.relational import narrowing_to
 from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.schema import ORDERS
-from fleetlake.session import staged
+from fleetlake.session import staged, staged_briefly
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset, Partitioning
 
@@ -26,7 +29,7 @@ ORIGINAL_COLUMNS = ("cd_funcionario", "dt_registro")
 FIRST_RECORD = -(2**63)
 
 # No change moves an order to another partition, and most changes fall in the latest few.
-RECORDING_MONTH = Partitioning("recording_month", lambda: month_start("dt_registro"))
+RECORDING_MONTH = Partitioning("recording_month", lambda: month_start("dt_registro"), order=("nr_pedido",))
 RECORDING_YEAR = Partitioning("recording_year", lambda: F.year("dt_registro"))
 
 
@@ -59,14 +62,40 @@ def with_change_number(orders: DataFrame) -> DataFrame:
     return orders if "nr_alteracao" in orders.columns else orders.withColumn("nr_alteracao", F.lit(None).cast("long"))
 
 
+def add_orders(organization: Layer, arrived: DataFrame, labels: Mapping[str, Any] | None = None) -> int:
+    """Append those distinct organized orders that are neither stored nor deleted, and return their number.
+
+    An order whose change came first keeps that change, and only gains the columns that the log does not carry.
+    """
+    orders, tombstones = stored_orders(organization), _tombstones(organization)
+    organization.declare(ORDERS, arrived.schema)
+    holders = [orders, tombstones] if organization.recover(DELETED_ORDERS) else [orders]
+    with staged_briefly(arrived, organization.spark) as batch:
+        near, new = narrowing_to(batch, "nr_pedido"), with_change_number(batch)
+        for holder in holders:
+            early = near(holder.read()).where(F.col("dt_registro").isNull()).join(batch, "nr_pedido", "left_semi")
+            if not early.isEmpty():
+                originals = batch.select("nr_pedido", *ORIGINAL_COLUMNS)
+                completed = early.drop(*ORIGINAL_COLUMNS).join(originals, "nr_pedido")
+                holder.upsert(completed, replacing=early.unionByName(completed))
+            new = new.join(near(holder.read()), "nr_pedido", "left_anti")
+
+        by_month = organization.record(ORDERS).partition_by
+        laid_out = RECORDING_MONTH.arrange(new) if by_month else new.hint("rebalance").sortWithinPartitions("nr_pedido")
+        return organization.append(ORDERS, laid_out, labels)
+
+
+def _tombstones(organization: Layer) -> KeyedDataset:
+    return KeyedDataset(organization, DELETED_ORDERS, ("nr_pedido",), RECORDING_YEAR)
+
+
 def merge_changes(organization: Layer, log: DataFrame) -> list[str | None]:
     """Merge any part of the raw log into the stored orders and return the recording months that were rewritten.
 
     Parts may come in any order and more than once. A deleted order leaves a tombstone, so that an older change
     cannot revive it and a newer one finds its original columns.
     """
-    orders = stored_orders(organization)
-    tombstones = KeyedDataset(organization, DELETED_ORDERS, orders.keys, RECORDING_YEAR)
+    orders, tombstones = stored_orders(organization), _tombstones(organization)
     remembered = ["nr_pedido", "nr_alteracao", *ORIGINAL_COLUMNS]
 
     organization.recover(ORDERS)

@@ -12,10 +12,8 @@ from fleetlake.session import staged
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset
 
-
-def stored_revenue_fact(query: Layer, expected_rows: int = 0) -> KeyedDataset:
-    """The revenue fact in buckets of client and vehicle together, which a hot client does not unbalance."""
-    return KeyedDataset.in_buckets(query, REVENUE_FACT, ("id_cliente", "id_veiculo"), expected_rows, fewest=8)
+# The revenue fact notes how many updates it has had; the changes of each are kept under the same number.
+UPDATES, APPLIED_CHANGES = "revenue_updates", "fato_receita_changes"
 
 
 def stored_rental_fact(query: Layer) -> KeyedDataset:
@@ -23,17 +21,26 @@ def stored_rental_fact(query: Layer) -> KeyedDataset:
     return KeyedDataset(query, RENTAL_FACT, ("id_locacao", "id_veiculo"), RENTAL_MONTH)
 
 
-def update_revenue_fact(
-    fact: KeyedDataset, orders: DataFrame, lines: DataFrame, log: DataFrame, applied_log: DataFrame | None = None
-) -> DataFrame:
-    """Recompute the client and vehicle pairs that the raw ``log`` touches, and return those pairs.
+def update_revenue_fact(query: Layer, orders: DataFrame, lines: DataFrame, log: DataFrame) -> DataFrame | None:
+    """Recompute the client and vehicle pairs that new changes in the raw ``log`` touch, and return those pairs.
 
-    The stored fact must reflect the organized ``orders`` after ``applied_log``, the changes of earlier updates.
-    A changed order touches its plates under the client it had then and under the one that the log gives it.
+    ``orders`` are the organized orders that the stored fact was built from. The changes applied since are recorded in
+    the lake, so the log may come in any parts and again; without a new change nothing is written or returned. A
+    changed order touches its plates under the client it had and under the one that the log gives it.
     """
-    new = staged(deciding_changes(log))
-    before = orders if applied_log is None else apply_changes(orders, deciding_changes(applied_log))
-    after = apply_changes(orders, new if applied_log is None else deciding_changes(applied_log.unionByName(log)))
+    state, done = query.hidden("state"), query.recover(REVENUE_FACT).labels.get(UPDATES, 0)
+    new, before = deciding_changes(log), orders
+    if done:
+        state.recover(APPLIED_CHANGES)
+        recorded = state.read(APPLIED_CHANGES).where(F.col(UPDATES) <= done)
+        latest = F.max_by(F.struct(*new.columns[1:]), "nr_alteracao").alias("applied")
+        applied = recorded.groupBy("nr_pedido").agg(latest)
+        is_later = F.col("applied").isNull() | (F.col("nr_alteracao") > F.col("applied.nr_alteracao"))
+        new = new.join(applied, "nr_pedido", "left").where(is_later).drop("applied")
+        before = apply_changes(orders, applied.select("nr_pedido", "applied.*"))
+    new = staged(new)
+    if new.isEmpty():
+        return None
 
     of_changed_orders = narrowing_to(new, "nr_pedido")
     former = of_changed_orders(before).select("nr_pedido", F.col("cd_cliente").alias("former_client"))
@@ -43,15 +50,24 @@ def update_revenue_fact(
         .dropna()
         .distinct()
     )
-
-    of_clients = known_in(after.select("nr_pedido", "cd_cliente", "vl_total", "qt_dias"), pairs, "cd_cliente")
-    of_pairs = lookup(_rentals_of_some(of_clients, lines), pairs, pairs.columns, "left_semi")
-    recomputed = revenue_fact(of_pairs, fact.layer.read(DIM_CLIENT), fact.layer.read(DIM_VEHICLE))
+    after = apply_changes(before, new).select("nr_pedido", "cd_cliente", "vl_total", "qt_dias")
+    of_pairs = lookup(_rentals_of_some(_orders_of(pairs, after, lines), lines), pairs, pairs.columns, "left_semi")
+    recomputed = revenue_fact(of_pairs, query.read(DIM_CLIENT), query.read(DIM_VEHICLE))
     touched = pairs.withColumnsRenamed(DIMENSION_KEYS)
-    fact.upsert(recomputed, replacing=touched)
+
+    # These changes count as applied only once the fact carries their number.
+    state.overwrite_partitions(APPLIED_CHANGES, new.withColumn(UPDATES, F.lit(done + 1)), UPDATES)
+    query.amend(REVENUE_FACT, recomputed, touched.columns, touched, {UPDATES: done + 1})
     return touched
 
 
+def _orders_of(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders in which a pair's client rented its vehicle, which for a large client are few of all."""
+    of_plates = known_in(lines.select("nr_pedido", "nr_placa"), pairs, "nr_placa")
+    candidates = lookup(of_plates, known_in(orders, pairs, "cd_cliente"), "nr_pedido")
+    return lookup(candidates, pairs, pairs.columns, "left_semi").select(orders.columns).distinct()
+
+
 def load_rentals(query: Layer, orders: DataFrame, lines: DataFrame) -> list[str | None]:
     """Add the rentals of new or late organized ``orders`` to the rental fact; return the months rewritten.
 

@@ -3,7 +3,6 @@
 Those that store something write to the lake at ``lake_dir``, or to a new one in the shared folder.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.incremental import changes, facts, history
 from fleetlake.plans import publish
-from fleetlake.plans.organize import OrganizedView, open_raw, organize_orders
+from fleetlake.plans.organize import OrganizedView, open_organized, open_raw, organize_orders
 from fleetlake.plans.run import Run
-from fleetlake.schema import LINES, ORDER_CHANGES, ORDERS
+from fleetlake.schema import LINES, ORDER_CHANGES, ORDERS, REVENUE_FACT
 from fleetlake.sources.lake import Lake
 
 STATUS_HISTORY = "loc_pedido_status_historico"
@@ -30,15 +29,16 @@ def merge_order_changes(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def revenue_fact_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store the revenue fact of the orders as first recorded, then update just the pairs that the log touches."""
+    """Update the pairs of the revenue fact that new changes touch; a first run stores the fact as first recorded."""
     raw, query = open_raw(spark, data_dir), Lake.at(spark, lake_dir).query
-    organized, run = OrganizedView(raw), Run()
-    fact = facts.stored_revenue_fact(query, expected_rows=raw.read(LINES).count())
-    bucketed = replace(publish.REVENUE, partitioning=fact.partitioning)
-    publish.publish(run, organized, query, [publish.CLIENT, publish.VEHICLE, bucketed])
-    run.raise_for_failures()
-    facts.update_revenue_fact(fact, organized.read(ORDERS), organized.read(LINES), raw.read(ORDER_CHANGES))
-    return fact.read()
+    organized, record = OrganizedView(raw), query.recover(REVENUE_FACT)
+    if not (record and facts.UPDATES in record.labels):
+        run = Run(labels={facts.UPDATES: 0})
+        publish.publish(run, organized, query, [publish.CLIENT, publish.VEHICLE, publish.REVENUE])
+        run.raise_for_failures()
+    lines = open_organized(spark, data_dir).read(LINES)
+    facts.update_revenue_fact(query, organized.read(ORDERS), lines, raw.read(ORDER_CHANGES))
+    return query.read(REVENUE_FACT)
 
 
 def order_status_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 """Ingesting only the rows that were recorded since the last load."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fleetlake.operators.relational import lookup
 from fleetlake.schema import ORDERS
 from fleetlake.sources.lake import Layer
 
@@ -75,3 +77,13 @@ class IncrementalTable:
     def _progress(self) -> str:
         # Inside the dataset's folder, so that a full refresh of the table resets the progress with it.
         return f"{self.layer.path(self.name)}/_progress"
+
+
+def load_unseen_rows(layer: Layer, name: str, source: DataFrame, keys: Sequence[str]) -> int:
+    """Add the rows whose ``keys`` are not ingested yet as one more partition, for a table without a reliable clock."""
+    record = layer.recover(name)
+    if not (record and record.partition_by == LOAD_RUN):
+        return layer.overwrite(name, source.withColumn(LOAD_RUN, F.lit(1)), LOAD_RUN)
+    run = max(map(int, layer.partitions(name)), default=0) + 1
+    unseen = lookup(source, layer.read(name).select(*keys).distinct(), keys, "left_anti").select(source.columns)
+    return layer.overwrite_partitions(name, unseen.withColumn(LOAD_RUN, F.lit(run)), LOAD_RUN)

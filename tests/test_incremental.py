@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetlake.definitions import definition
 from fleetlake.incremental import jobs
-from fleetlake.incremental.changes import merge_changes, stored_orders
-from fleetlake.incremental.facts import load_rentals, stored_rental_fact, stored_revenue_fact, update_revenue_fact
+from fleetlake.incremental.changes import apply_changes, deciding_changes, merge_changes, stored_orders
+from fleetlake.incremental.facts import load_rentals, stored_rental_fact, update_revenue_fact
 from fleetlake.incremental.loads import IncrementalTable
+from fleetlake.operators.relational import narrowing_to
 from fleetlake.plans import publish
 from fleetlake.plans.organize import OrganizedView, organize
+from fleetlake.plans.rentals import rentals
 from fleetlake.plans.run import Run
-from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, RENTAL_FACT, STREAM_SCHEMAS, VEHICLES
+from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, RENTAL_FACT, REVENUE_FACT, STREAM_SCHEMAS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
 from fleetlake.sources.partitioned import KeyedDataset
@@ -94,13 +96,39 @@ def test_a_merge_that_stops_after_its_tombstones_is_completed_by_the_next(raw, a
 
 
 def test_the_revenue_fact_follows_the_log_part_by_part(raw, awkward_dir, lake):
-    organized, fact = OrganizedView(raw), stored_revenue_fact(lake.query)
+    organized = OrganizedView(raw)
     publish.publish(Run(), organized, lake.query, publish.REVENUE_STAR)
     even, odd = (raw.read(ORDER_CHANGES).where(F.pmod("nr_alteracao", F.lit(2)) == part) for part in range(2))
 
-    for log, applied in ((even, None), (odd, even), (odd, even)):
-        update_revenue_fact(fact, organized.read(ORDERS), organized.read(LINES), log, applied)
-    assert_matches_sql(fact.read(), definition("incremental", "revenue_fact_upsert"), awkward_dir)
+    for log in (even, odd, odd):
+        update_revenue_fact(lake.query, organized.read(ORDERS), organized.read(LINES), log)
+    assert_matches_sql(lake.query.read(REVENUE_FACT), definition("incremental", "revenue_fact_upsert"), awkward_dir)
+
+
+def test_a_hundred_changes_write_about_their_pairs_and_a_second_run_nothing(spark, medium_dir, lake):
+    raw = Extracts(spark, medium_dir)
+    orders, lines = map(OrganizedView(raw).read, (ORDERS, LINES))
+    publish.publish(Run(), OrganizedView(raw), lake.query, publish.REVENUE_STAR)
+    log, stored = raw.read(ORDER_CHANGES).orderBy("nr_alteracao").limit(100), data_files(lake.query.root)
+
+    touched = update_revenue_fact(lake.query, orders, lines, log).count()
+    assert lake.query.record(REVENUE_FACT).rows_written <= 2 * touched < 500
+    rebuilt = rentals(apply_changes(orders, deciding_changes(log)), lines)
+    dimensions = map(lake.query.read, publish.REVENUE.inputs[1:])
+    assert_same_rows(lake.query.read(REVENUE_FACT), publish.REVENUE.build(rebuilt, *dimensions))
+    updated = data_files(lake.query.root)
+    assert update_revenue_fact(lake.query, orders, lines, log) is None
+    assert stored.items() < updated.items() and data_files(lake.query.root) == updated
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_orders_and_lines(spark, spread_out, medium_dir, lake):
+    organize(Run(), Extracts(spark, medium_dir), lake.organization, [ORDERS, LINES])
+    near = narrowing_to(spark.range(7000, 7100).toDF("nr_pedido"), "nr_pedido")
+    for stored in map(lake.organization.read, (ORDERS, LINES)):
+        wanted = near(stored)
+        found = len(wanted.collect())
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 0 < found <= scan.metrics().apply("numOutputRows").value() < stored.count() / 3
 
 
 def test_a_moved_order_touches_its_plates_under_both_clients_and_nothing_else(spark, tmp_path, lake):
@@ -112,12 +140,12 @@ def test_a_moved_order_touches_its_plates_under_both_clients_and_nothing_else(sp
         VEHICLES: [vehicle("a"), vehicle("b")],
     }
     raw = Extracts(spark, write_tables(tmp_path, tables))
-    organized, fact = OrganizedView(raw), stored_revenue_fact(lake.query)
+    organized = OrganizedView(raw)
     publish.publish(Run(), organized, lake.query, publish.REVENUE_STAR)
 
-    touched = update_revenue_fact(fact, organized.read(ORDERS), organized.read(LINES), raw.read(ORDER_CHANGES))
+    touched = update_revenue_fact(lake.query, organized.read(ORDERS), organized.read(LINES), raw.read(ORDER_CHANGES))
     assert_same_rows(touched, [(1, "a"), (2, "a")])
-    assert_same_rows(fact.read(), [(1, "b", 100.0, 2.0), (2, "a", 140.0, 4.0)])
+    assert_same_rows(lake.query.read(REVENUE_FACT), [(1, "b", 100.0, 2.0), (2, "a", 140.0, 4.0)])
 
 
 def test_late_orders_rewrite_only_their_months_of_the_rental_fact(raw, awkward_dir, lake):
