@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep the lake current as Parquet files of orders, lines and changes land.
 
-No row is ever too late here, so there are no watermarks and state grows with the keys seen. It is kept small
-per key and lives in RocksDB, on the executors' disks, backed by a checkpoint beside the dataset. Joins are done
-batch by batch outside the stream's own plan, where adaptive execution can split a hot key.
+No row is ever too late here, so there are no watermarks and state grows with the keys seen. The keys that
+have arrived live in RocksDB, backed by a checkpoint beside the dataset, and rows that later batches need live in the
+lake. Joins are done batch by batch outside the stream's own plan, where adaptive execution can split a hot key.
 """

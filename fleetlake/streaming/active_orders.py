@@ -1,33 +1,25 @@
 """Each agency's active orders, kept current from the streams of orders and of their changes.
 
-When an order closes, moves or is deleted, what it contributed must be taken back. No built-in streaming operator
-reports a key's earlier value, so a small stateful function holds each order's latest version and emits differences.
+When an order closes, moves or is deleted, what it contributed must be taken back. Each order's latest version is
+therefore kept in a table in the lake, of which a batch reads the part around its own order numbers.
 """
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetlake.functions.money import MONEY, money_total
 from fleetlake.functions.text import ACTIVE, status_label
 from fleetlake.incremental.changes import FIRST_RECORD, is_delete
+from fleetlake.operators.relational import narrowing_to
 from fleetlake.schema import ORDER_CHANGES, ORDERS
+from fleetlake.session import staged_briefly
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset
 from fleetlake.streaming import runner
-from fleetlake.streaming.runner import StreamOptions
-
-# One state entry holds 2**12 consecutive order numbers: enough to work on as arrays, and at most 200 KB.
-BLOCK_BITS = 12
+from fleetlake.streaming.runner import BATCH_LABEL, StreamOptions
 
-# A version of an order as non-null integers, which pass through pandas unharmed.
-VERSION_COLUMNS = ["nr_pedido", "sequence", "has_agency", "agency", "active", "cents"]
+LATEST_VERSIONS = "latest_order_versions"
 
 
 def active_orders_table(query: Layer) -> KeyedDataset:
@@ -45,54 +37,43 @@ def track_active_orders(
     versions = _versions(orders, F.lit(FIRST_RECORD), is_active).unionByName(
         _versions(changes, F.col("nr_alteracao"), is_active & ~is_delete())
     )
-    differences = _differences(versions).select(
-        F.when(F.col("has_agency") == 1, F.col("agency")).alias("cd_agencia"),
-        F.col("active").alias("active_orders"),
-        (F.col("cents") * Decimal("0.01")).cast(MONEY).alias("active_amount"),
-    )
-    table = active_orders_table(query)
-    table.declare(differences)
-    return runner.accumulate(differences, _agency_totals, table, options)
+    table, state = active_orders_table(query), query.hidden("state")
+    table.declare(versions.select("part.*"))
+    state.declare(LATEST_VERSIONS, versions.schema)
 
+    def take_in(batch: DataFrame, number: int) -> None:
+        # The versions are stored last, so a batch that is repeated before that finds the same differences.
+        if runner.has_batch(state, LATEST_VERSIONS, number):
+            return
+        with (
+            staged_briefly(batch, query.spark) as arrived,
+            staged_briefly(_advances(arrived, state.read(LATEST_VERSIONS)), query.spark) as advances,
+        ):
+            runner.fold_once(table, _differences(advances), _agency_totals, number)
+            state.amend(LATEST_VERSIONS, advances, ["nr_pedido"], labels={BATCH_LABEL: number})
 
-def _versions(rows: DataFrame, sequence: Column, active: Column) -> DataFrame:
-    cents = F.when(active, F.col("vl_total") * 100)
-    values = [F.col("nr_pedido"), sequence, F.isnotnull("cd_agencia"), F.col("cd_agencia"), active, cents]
-    return rows.select([F.coalesce(value.cast("long"), F.lit(0)) for value in values]).toDF(*VERSION_COLUMNS)
+    return runner.start(versions.writeStream.foreachBatch(take_in), query, table.name, options)
 
 
-def _differences(versions: DataFrame) -> DataFrame:
-    """By how much each batch moves the agencies' ``active`` orders and their ``cents``.
+def _versions(rows: DataFrame, sequence: Column, active: Column) -> DataFrame:
+    """A version's place in its order's ``sequence``, and its ``part`` in an agency's totals."""
+    amount = F.when(active, F.col("vl_total")).cast(MONEY)
+    part = F.struct("cd_agencia", active.cast("long").alias("active_orders"), amount.alias("active_amount"))
+    return rows.select("nr_pedido", sequence.alias("sequence"), part.alias("part"))
 
-    The functions are nested so that Spark ships them by value and executors need not have this package.
-    """
 
-    def latest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values("sequence").drop_duplicates("nr_pedido", keep="last")
+def _advances(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived versions that are now their order's latest, each with the ``former`` part that it replaces."""
+    part = F.max_by("part", "sequence").alias("part")
+    latest = arrived.groupBy("nr_pedido").agg(F.max("sequence").alias("sequence"), part)
+    known = stored.transform(narrowing_to(arrived, "nr_pedido")).toDF("nr_pedido", "known", "former")
+    is_later = F.col("known").isNull() | (F.col("sequence") > F.col("known"))
+    return latest.join(known, "nr_pedido", "left").where(is_later).drop("known")
 
-    def advance(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        packed = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8")
-        before = after = pd.DataFrame(packed.reshape(-1, len(VERSION_COLUMNS)), columns=VERSION_COLUMNS)
-        for rows in arrived:
-            after = latest(pd.concat([after, rows[VERSION_COLUMNS]]))
-        state.update((after.to_numpy(dtype="<i8").tobytes(),))
-        taken_back = before.assign(active=-before["active"], cents=-before["cents"])
-        by_agency = pd.concat([after, taken_back]).groupby(["has_agency", "agency"], as_index=False)
-        yield by_agency[["active", "cents"]].sum()
 
-    # Reducing each task's rows before the shuffle keeps an order with a flood of changes out of any one task.
-    return (
-        versions.mapInPandas(lambda chunks: map(latest, chunks), versions.schema)
-        .withColumn("block", F.shiftright("nr_pedido", BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(
-            advance,
-            outputStructType="has_agency long, agency long, active long, cents long",
-            stateStructType="versions binary",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+def _differences(advances: DataFrame) -> DataFrame:
+    taken_back = advances.select("former.cd_agencia", -F.col("former.active_orders"), -F.col("former.active_amount"))
+    return advances.select("part.*").union(taken_back).where(F.col("active_orders") != 0)
 
 
 def _agency_totals(rows: DataFrame) -> DataFrame:

@@ -7,17 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlake.functions.money import MONEY
 from fleetlake.functions.text import clean_text
 from fleetlake.functions.times import hours_between
-from fleetlake.operators.relational import least_per_key, lookup, narrowing_to
-from fleetlake.plans.organize import clean, with_rental_measures
+from fleetlake.incremental.changes import add_orders
+from fleetlake.operators.relational import known_in, least_per_key, lookup, narrowing_to
+from fleetlake.plans.organize import clean, organize_table, with_rental_measures
 from fleetlake.plans.rentals import rentals
-from fleetlake.schema import LINES, ORDERS
-from fleetlake.session import small_frame, staged
+from fleetlake.schema import KEYS, LINES, ORDERS
+from fleetlake.session import small_frame, staged, staged_briefly
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.partitioned import KeyedDataset, Partitioning
 from fleetlake.streaming import runner
-from fleetlake.streaming.runner import BATCH_COLUMN, StreamOptions
+from fleetlake.streaming.runner import BATCH_COLUMN, BATCH_LABEL, StreamOptions
 
 CLIENT_LINES = "loc_cliente_itens"
+KNOWN_ORDERS, WAITING_LINES = "known_orders", "waiting_lines"
 
 # An order is late if it is recorded more than this many hours after its pick-up.
 LATE_AFTER_HOURS = 24
@@ -29,9 +31,17 @@ VEHICLE_TOTALS_SCHEMA = (
 
 
 def organize_orders(landing: str, organization: Layer, options: StreamOptions) -> StreamingQuery:
-    """Append every order that lands to the organized orders, exactly once."""
-    orders = runner.first_arrivals(runner.arrivals(organization.spark, landing, ORDERS, options), "nr_pedido")
-    return runner.append(with_rental_measures(clean(orders)), organization, ORDERS, options)
+    """Append every order that lands to the organized orders, exactly once.
+
+    The stored orders are the stream's memory, so refreshes and merges may write them between its runs.
+    """
+    orders = runner.arrivals(organization.spark, landing, ORDERS, options)
+    organization.declare(ORDERS, with_rental_measures(clean(orders)).schema)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        add_orders(organization, with_rental_measures(organize_table(batch)), {BATCH_LABEL: number})
+
+    return runner.start(orders.writeStream.foreachBatch(take_in), organization, ORDERS, options)
 
 
 def daily_revenue_table(query: Layer) -> KeyedDataset:
@@ -79,8 +89,8 @@ def join_client_lines(
     """Append each line of a known client's order to ``CLIENT_LINES`` as soon as both line and order have landed.
 
     Either may wait for the other for ever, so a join of the two streams would keep every row in executor state, all
-    lines of an order in one task. They wait in a Parquet table instead, of which a batch reads only the part around
-    its own order numbers. The organized ``clients`` are settled once per start.
+    lines of an order in one task. The lake holds the orders and the unmatched lines instead, and a batch reads only
+    the part around its own order numbers. The organized ``clients`` are settled once per start.
     """
     orders = runner.arrivals(query.spark, order_landing, ORDERS, options).select(
         "nr_pedido", "cd_cliente", "dt_locacao"
@@ -91,27 +101,30 @@ def join_client_lines(
     # An order is a row without a line number.
     both = runner.first_arrivals(lines.unionByName(orders, allowMissingColumns=True), "nr_pedido", "nr_item")
     client_types = staged(least_per_key(clients, "cd_cliente", "cd_tp_cliente"))
-    waiting_room = Layer(query.spark, "waiting", f"{query.root}/_waiting")
-
-    def completed_by(number: int, held: DataFrame) -> DataFrame:
-        is_line = F.col("nr_item").isNotNull()
-        held_orders = held.where(~is_line).select(*orders.columns, F.col(BATCH_COLUMN).alias("order_batch"))
-        held_lines = held.where(is_line).select(*lines.columns, BATCH_COLUMN)
-        return (
-            lookup(held_lines, held_orders, "nr_pedido")
-            .where(F.greatest(BATCH_COLUMN, "order_batch") == number)
-            .transform(lookup, client_types, "cd_cliente")
-            .select("nr_pedido", "nr_item", "cd_cliente", "cd_tp_cliente", "dt_locacao", "nr_placa", "vl_diaria")
-        )
+    state, is_line = query.hidden("state"), F.col("nr_item").isNotNull()
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        runner.store_batch(waiting_room, CLIENT_LINES, number, batch)
-        held = waiting_room.read(CLIENT_LINES)
-        nearby = narrowing_to(held.where(F.col(BATCH_COLUMN) == number), "nr_pedido")
-        runner.store_batch(query, CLIENT_LINES, number, completed_by(number, nearby(held)))
+    def completed(found: DataFrame) -> DataFrame:
+        typed = lookup(found, client_types, "cd_cliente")
+        return typed.select("nr_pedido", "nr_item", "cd_cliente", "cd_tp_cliente", "dt_locacao", *lines.columns[2:])
 
-    nothing = query.spark.createDataFrame([], both.schema).withColumn(BATCH_COLUMN, F.lit(0))
-    query.declare(CLIENT_LINES, completed_by(0, nothing).schema)
+    def take_in(batch: DataFrame, number: int) -> None:
+        with staged_briefly(batch, query.spark) as rows:
+            # The waiting lines are stored last, so a batch that is repeated before that finds the same matches.
+            if runner.has_batch(state, WAITING_LINES, number):
+                return
+            new_orders, new_lines = rows.where(~is_line), rows.where(is_line).select(lines.columns)
+            state.amend(KNOWN_ORDERS, new_orders, ["nr_pedido"])
+            near = narrowing_to(rows, "nr_pedido")
+            known = near(state.read(KNOWN_ORDERS))
+            woken = known_in(near(state.read(WAITING_LINES)), new_orders, "nr_pedido")
+            matched = lookup(new_lines.unionByName(woken), known, "nr_pedido")
+            runner.store_batch(query, CLIENT_LINES, number, completed(matched))
+            unmatched = lookup(new_lines, known, "nr_pedido", "left_anti")
+            state.amend(WAITING_LINES, unmatched, KEYS[LINES], woken, {BATCH_LABEL: number})
+
+    state.declare(KNOWN_ORDERS, orders.schema)
+    state.declare(WAITING_LINES, lines.schema)
+    query.declare(CLIENT_LINES, completed(query.spark.createDataFrame([], both.schema)).schema)
     return runner.start(both.writeStream.foreachBatch(take_in), query, CLIENT_LINES, options)
 
 

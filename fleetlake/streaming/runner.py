@@ -24,7 +24,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-APPENDED_LABEL = "appended_by_stream"
 BATCH_LABEL = "last_batch"
 BATCH_COLUMN = "batch"
 
@@ -65,12 +64,17 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(keys))
 
 
-def append(stream: DataFrame, layer: Layer, dataset: str, options: StreamOptions) -> StreamingQuery:
-    """Append each row once. Spark's file sink lists committed files, and readers see no others."""
-    record = layer.declare(dataset, stream.schema, labels={APPENDED_LABEL: True})
-    if not (record and record.labels.get(APPENDED_LABEL)):
-        raise FileExistsError(f"{layer.path(dataset)} was written by a batch job; a stream would hide its rows")
-    return start(stream.writeStream.format("parquet").option("path", layer.path(dataset)), layer, dataset, options)
+def has_batch(layer: Layer, dataset: str, number: int) -> bool:
+    """Whether a declared dataset already holds the effect of this batch."""
+    return layer.recover(dataset).labels.get(BATCH_LABEL, -1) >= number
+
+
+def fold_once(target: KeyedDataset, added: DataFrame, totals: Callable[[DataFrame], DataFrame], number: int) -> None:
+    """Add a batch's rows to the stored totals. Its number is stored in the same swap, so it never counts twice."""
+    if not has_batch(target.layer, target.name, number):
+        target.rewrite(
+            added, lambda stored: totals(stored.unionByName(added, allowMissingColumns=True)), {BATCH_LABEL: number}
+        )
 
 
 def store_batch(layer: Layer, dataset: str, number: int, rows: DataFrame) -> None:
@@ -86,26 +90,18 @@ def accumulate(
     options: StreamOptions,
     contributions: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Fold each batch, or the ``contributions`` made from it, into the stored rows; ``totals`` adds rows up by key.
-
-    The batch's number is stored in the same swap as its effect, so a repeated batch is not added twice.
-    """
-
-    def fold(added: DataFrame, number: int) -> None:
-        target.rewrite(
-            added, lambda stored: totals(stored.unionByName(added, allowMissingColumns=True)), {BATCH_LABEL: number}
-        )
+    """Fold each batch, or the ``contributions`` made from it, into the stored rows; ``totals`` sums by key."""
 
     def take_in(batch: DataFrame, number: int) -> None:
         # Computed even for a repeated batch, because only that brings the stream's own state up to date.
         with staged_briefly(batch, target.layer.spark) as rows:
-            if target.layer.recover(target.name).labels.get(BATCH_LABEL, -1) >= number:
+            if has_batch(target.layer, target.name, number):
                 return
             if contributions is None:
-                fold(rows, number)
+                fold_once(target, rows, totals, number)
             else:
                 with staged_briefly(contributions(rows), target.layer.spark) as added:
-                    fold(added, number)
+                    fold_once(target, added, totals, number)
 
     return start(stream.writeStream.foreachBatch(take_in), target.layer, target.name, options)
 
@@ -113,8 +109,9 @@ def accumulate(
 def start(writer: DataStreamWriter, layer: Layer, dataset: str, options: StreamOptions) -> StreamingQuery:
     """Start the stream that feeds ``dataset``, or resume it from its checkpoint in the same layer."""
     progress, record = f"{layer.root}/_checkpoints/{dataset}", layer.record(dataset)
-    was_fed = (record and BATCH_LABEL in record.labels) or layer.files.exists(f"{layer.path(dataset)}/_spark_metadata")
-    if was_fed and not layer.files.exists(progress):
+    if layer.files.exists(f"{layer.path(dataset)}/_spark_metadata"):
+        raise FileExistsError(f"{dataset} has the file log of another sink, which would hide new rows; compact it")
+    if record and BATCH_LABEL in record.labels and not layer.files.exists(progress):
         raise FileNotFoundError(f"{dataset} has rows but {progress} is gone; starting afresh would skip or double some")
 
     settings = dict(STATE_SETTINGS)

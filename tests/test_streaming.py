@@ -8,7 +8,9 @@ from urllib.parse import urlparse
 import pytest
 
 from fleetlake.definitions import definition
+from fleetlake.incremental.changes import merge_changes
 from fleetlake.plans.organize import organize
+from fleetlake.plans.refresh import refresh
 from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, STREAM_SCHEMAS, VEHICLES
 from fleetlake.session import shared_folder
@@ -72,7 +74,8 @@ def test_active_orders_are_taken_back_and_a_late_change_revives_nothing(tmp_path
         assert_same_rows(active_orders.active_orders_table(lake.query).read(), expected)
 
 
-def test_lines_and_orders_wait_for_each_other_and_match_once(spark, tmp_path, lake):
+def test_lines_and_orders_wait_for_each_other_and_match_once(spark, tmp_path, lake, monkeypatch):
+    monkeypatch.setattr("fleetlake.sources.lake.MOST_DELTAS", 1)
     organize(Run(), Extracts(spark, write_tables(tmp_path, {CLIENTS: [client(1)]})), lake.organization, [CLIENTS])
     far = 10**15
     steps = [
@@ -85,6 +88,9 @@ def test_lines_and_orders_wait_for_each_other_and_match_once(spark, tmp_path, la
         write_rows(tmp_path / LINES / f"{number}.parquet", LINES, new_lines)
         jobs.client_order_lines(str(tmp_path), lake, OPTIONS).awaitTermination()
         assert_same_rows(orders.read_client_lines(lake.query).select("nr_pedido", "nr_item"), expected)
+        state = lake.query.hidden("state")
+        assert_same_rows(state.read(orders.WAITING_LINES).select("nr_pedido"), [(far,)] * (number < 2))
+        assert all(len(state.record(name).deltas) <= 1 for name in state.datasets())
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_batches_leave_no_files(spark, tmp_path, lake):
@@ -99,11 +105,21 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_batches_leave_no_fi
     assert set(shared.iterdir()) == before
 
 
-def test_a_stream_refuses_a_folder_that_a_batch_job_wrote(spark, awkward_dir, tmp_path, lake):
-    organize(Run(), Extracts(spark, awkward_dir), lake.organization, [ORDERS])
-    write_rows(tmp_path / ORDERS / "0.parquet", ORDERS, [order(1)])
-    with pytest.raises(FileExistsError):
-        jobs.organize_orders(str(tmp_path), lake, OPTIONS)
+def test_refresh_stream_and_merge_share_one_table_of_orders(spark, tmp_path, lake):
+    def stream(delivery, *numbers):
+        write_rows(tmp_path / "landing" / ORDERS / f"{delivery}.parquet", ORDERS, list(map(order, numbers)))
+        jobs.organize_orders(str(tmp_path / "landing"), lake, OPTIONS).awaitTermination()
+
+    log = [change(1, "U", order(1, amount=7)), change(2, "D", order(3)), change(3, "I", order(5, amount=9))]
+    source = Extracts(spark, write_tables(tmp_path / "source", {ORDERS: [order(1), order(2)], ORDER_CHANGES: log}))
+    refresh(source, lake, [ORDERS], datasets=())
+    stream(0, 2, 3, 3)
+    merge_changes(lake.organization, source.read(ORDER_CHANGES))
+    stream(1, 1, 2, 3, 4, 5)
+
+    stored = lake.organization.read(ORDERS)
+    assert_same_rows(stored.select("nr_pedido", "vl_total"), [(1, 7), (2, 100), (4, 100), (5, 9)])
+    assert stored.where("dt_registro IS NULL").isEmpty()
 
 
 @pytest.mark.parametrize("stream", [jobs.organize_orders, jobs.daily_agency_revenue])
