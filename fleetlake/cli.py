@@ -5,13 +5,24 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
+from fractions import Fraction
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.analytics import jobs as analytics_jobs
+from fleetlake.functions.times import instant
 from fleetlake.incremental import jobs as incremental_jobs
 from fleetlake.incremental.changes import merge_changes
+from fleetlake.incremental.facts import load_rentals
 from fleetlake.incremental.loads import IncrementalTable
+from fleetlake.incremental.update import update_lake
+from fleetlake.maintenance import jobs as maintenance_jobs
+from fleetlake.maintenance.compaction import compact
+from fleetlake.maintenance.erasure import erase_clients
+from fleetlake.maintenance.versions import expire, roll_back, versions
 from fleetlake.models import jobs as model_jobs
 from fleetlake.plans import jobs as lake_jobs
 from fleetlake.plans import publish
@@ -21,11 +32,12 @@ from fleetlake.plans.refresh import refresh
 from fleetlake.plans.run import Outcome, Run, Status
 from fleetlake.quality import jobs as quality_jobs
 from fleetlake.quality.copies import verify_copies
-from fleetlake.schema import ORDER_CHANGES, ORDERS, ORGANIZED_TABLES, SOURCE_TABLES
+from fleetlake.quality.gate import USUAL_LIMITS, offer_orders
+from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, ORGANIZED_TABLES, SOURCE_TABLES
 from fleetlake.session import build_session
 from fleetlake.sources.database import Connection, Database
 from fleetlake.sources.extracts import Extracts
-from fleetlake.sources.lake import Lake, StoredTables
+from fleetlake.sources.lake import Lake, Layer, StoredTables
 from fleetlake.sources.tables import Tables
 from fleetlake.streaming import jobs as stream_jobs
 from fleetlake.streaming.runner import StreamOptions
@@ -45,7 +57,7 @@ def _public_functions(*modules: object) -> dict[str, Callable]:
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = _public_functions(
-    lake_jobs, quality_jobs, incremental_jobs, analytics_jobs, model_jobs
+    lake_jobs, quality_jobs, incremental_jobs, analytics_jobs, model_jobs, maintenance_jobs
 )
 STREAMS = _public_functions(stream_jobs)
 
@@ -83,14 +95,15 @@ def _report(outcomes: Sequence[Outcome]) -> int:
     """Print how each dataset fared, and return 1 if any failed."""
     for outcome in outcomes:
         detail = f"{outcome.row_count} rows" if outcome.stored else outcome.reason
-        print(f"{outcome.status:8}{outcome.layer}/{outcome.dataset}: {detail}")
+        gaps = "".join(f", {table} is {gap}" for table, gap in outcome.gaps.items())
+        print(f"{outcome.status:8}{outcome.layer}/{outcome.dataset}: {detail}{gaps}")
     return int(any(outcome.status is Status.FAILED for outcome in outcomes))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     result = refresh(_source(spark, args), Lake.at(spark, args.lake), args.tables, resume=args.resume)
     _report(result.outcomes)
-    return 1 if result.unpublished else 0
+    return 1 if result.failures else 0
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -127,6 +140,69 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Changed orders of {len(months)} recording months")
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    update = update_lake(_source(spark, args), Lake.at(spark, args.lake))
+    print(f"Update {update.number} took {', '.join(update.changed_tables)}" if update.changed_tables else "Nothing new")
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = Lake.at(spark, args.lake)
+    orders, lines = map(StoredTables(lake.organization).read, (ORDERS, LINES))
+    months = load_rentals(lake.query, orders.where(F.col("dt_registro") >= instant(args.since)), lines)
+    print(f"Rewrote {len(months)} months of the rental fact")
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    source, limits = _source(spark, args), {check: getattr(args, check) for check in USUAL_LIMITS}
+    audit = offer_orders(Lake.at(spark, args.lake).organization, source.read(ORDERS), source.read(CLIENTS), limits)
+    print(f"Held in {audit.held_in}: too many {', '.join(audit.failed)}" if audit.failed else "Published")
+    return int(bool(audit.failed))
+
+
+def _layer(spark: SparkSession, args: argparse.Namespace) -> Layer:
+    return getattr(Lake.at(spark, args.lake), args.layer)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("Compacted" if compact(_layer(spark, args), args.dataset, args.by, args.rows_per_file) else "Already compact")
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> int:
+    layer = _layer(spark, args)
+    if args.restore is not None:
+        roll_back(layer, args.dataset, args.restore)
+    leftovers = [] if args.keep is None else expire(layer, args.dataset, args.keep)
+    for version in versions(layer, args.dataset):
+        print(f"{version.state:8}{version.number}")
+    return _to_delete(leftovers)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    erasure = erase_clients(Lake.at(spark, args.lake), spark.read.parquet(args.clients))
+    for dataset in erasure.rewritten:
+        print(f"erased  {dataset}")
+    return _to_delete(erasure.leftovers)
+
+
+def _to_delete(folders: Sequence[str]) -> int:
+    """Name the folders that the storage's own tools must remove, and return 1 if there are any."""
+    for folder in folders:
+        print(f"delete  {folder}")
+    return int(bool(folders))
+
+
+def _job_settings(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as arguments of the types that the job declares."""
+    declared, settings = get_type_hints(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in list(inspect.signature(job).parameters)[2:]:
+            raise SystemExit(f"{job.__name__} has no parameter {name}")
+        kind = (get_args(declared[name]) or [declared[name]])[0]
+        read = date.fromisoformat if kind is date else kind
+        settings[name] = list(map(read, text.split(","))) if get_origin(declared[name]) is Sequence else read(text)
+    return settings
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = StreamOptions(args.files_per_batch, args.every)
     STREAMS[args.stream](args.landing, Lake.at(spark, args.lake), options).awaitTermination()
@@ -134,8 +210,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = JOBS[args.job]
-    stores = "lake_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data, lake_dir=args.lake) if stores else job(spark, args.data)
+    target = {"lake_dir": args.lake} if "lake_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data, **target | _job_settings(job, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -178,6 +254,24 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", _load, "ingest the orders recorded since the last load", source, lake)
     add("merge", _merge, "merge the change log into the organized orders", source, lake)
+    add("update", _update, "take what is new in the source into the stored stars", source, lake)
+    backfilling = add("backfill", _backfill, "add lately recorded organized orders to the rental fact", lake)
+    backfilling.add_argument("--since", required=True, type=date.fromisoformat, metavar="DAY", help="of recording")
+    auditing = add("audit", _audit, "organize the orders, but publish them only if they pass the checks", source, lake)
+    for check, limit in USUAL_LIMITS.items():
+        auditing.add_argument(f"--{check.replace('_', '-')}", type=Fraction, default=limit, metavar="SHARE")
+
+    dataset = argparse.ArgumentParser(add_help=False)
+    dataset.add_argument("layer", choices=["ingestion", "organization", "query"])
+    dataset.add_argument("dataset")
+    compacting = add("compact", _compact, "rewrite a dataset and its deltas into few ordered files", dataset, lake)
+    compacting.add_argument("--by", default="nr_pedido", metavar="COLUMN")
+    compacting.add_argument("--rows-per-file", type=int, default=10_000_000)
+    listing = add("versions", _versions, "list, restore or expire a dataset's versions", dataset, lake)
+    listing.add_argument("--restore", type=int, metavar="VERSION")
+    listing.add_argument("--keep", type=int, metavar="COUNT", help="expire all but so many and the current one")
+    erasing = add("erase", _erase, "erase clients' personal data from all layers", lake)
+    erasing.add_argument("--clients", required=True, metavar="PARQUET", help="with the column cd_cliente")
 
     streaming = add("stream", _stream, "keep a dataset current from landing files", lake)
     streaming.add_argument("stream", choices=STREAMS)
@@ -191,5 +285,6 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--data", required=True, metavar="FOLDER", help="a lake, or Parquet extracts")
     running.add_argument("--lake", metavar="FOLDER", help="where a job that stores datasets puts them")
     running.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result, as Parquet")
+    running.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as cutoff=2025-01-01")
     running.add_argument("--rows", type=int, default=40, help="to show if there is no --output")
     return parser

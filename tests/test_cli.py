@@ -2,9 +2,9 @@ import pytest
 
 from fleetlake.cli import PASSWORD_VARIABLE, main
 from fleetlake.definitions import definition
-from fleetlake.schema import CORE_TABLES, ORDERS
-from tests.comparing import assert_matches_sql
-from tests.made_up import order, write_rows, write_tables
+from fleetlake.schema import AGENCIES, CLIENTS, CORE_TABLES, LINES, ORDERS, VEHICLES
+from tests.comparing import assert_matches_sql, data_files
+from tests.made_up import client, line, order, vehicle, write_rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -39,6 +39,37 @@ def test_the_layers_can_be_run_one_by_one_and_verified(spark, awkward_dir, tmp_p
     assert f"differs {ORDERS}: 187 of 1 rows" in capsys.readouterr().out
 
 
+def test_a_lake_is_updated_backfilled_and_looked_after(spark, tmp_path, capsys):
+    tables = {ORDERS: [order(1)], LINES: [line(1, 1, "a")], CLIENTS: [client(1)], VEHICLES: [vehicle("a")]}
+    source = ["--extracts", write_tables(tmp_path / "source", tables | {AGENCIES: [(1, "Centro", 1)]})]
+    steps = [
+        (["update", *source], 0, "Update 1 took"),
+        (["update", *source], 0, "Nothing new"),
+        (["backfill", "--since", "2020-01-01"], 0, "Rewrote 1 months"),
+        (["audit", "--extracts", write_tables(tmp_path / "empty", {})], 1, "too many lost_orders"),
+        (["compact", "organization", LINES], 0, "Compacted"),
+        (["versions", "organization", LINES, "--restore", "1", "--keep", "0"], 0, "current 1\nexpired 2"),
+        (["erase", "--clients", f"{source[1]}/{CLIENTS}.parquet"], 0, "erased  query/dim_cliente"),
+    ]
+    for command, status, message in steps:
+        assert main([*command, "--lake", str(tmp_path / "lake")]) == status
+        assert message in capsys.readouterr().out
+
+
+def test_jobs_take_their_parameters_and_a_repeated_fact_update_writes_nothing(spark, awkward_dir, tmp_path):
+    data, report = ["--data", awkward_dir], str(tmp_path / "report")
+    assert main(["run", "orders_as_of", *data, "--output", report, "--set", "moment=2000-01-01"]) == 0
+    assert spark.read.parquet(report).isEmpty()
+    with pytest.raises(SystemExit, match="no parameter cutoff"):
+        main(["run", "orders_as_of", *data, "--set", "cutoff=2000-01-01"])
+
+    def files_after_update():
+        assert main(["run", "revenue_fact_upsert", *data, "--lake", str(tmp_path / "lake")]) == 0
+        return data_files(tmp_path / "lake")
+
+    assert files_after_update() == files_after_update()
+
+
 def test_an_incomplete_refresh_exits_with_a_failure(tmp_path, capsys):
     assert main(["refresh", "--extracts", str(tmp_path / "nowhere"), "--lake", str(tmp_path / "lake")]) == 1
     assert "skipped query/fato_receita" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql, plan_of
 
 DEFINED_JOBS = sorted(
     (package, statement.name.removesuffix(".sql"))
-    for package in ("plans", "quality", "incremental", "analytics")
+    for package in ("plans", "quality", "incremental", "analytics", "maintenance")
     for statement in files(f"fleetlake.{package}").joinpath("sql").iterdir()
     if statement.name != "organized_tables.sql"
 )
