@@ -21,9 +21,9 @@ from fleetlake.llm.toxicity import fit_toxicity, score_toxicity
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 # The training mixture. A source that no domain lists belongs to the web.
-DOMAIN_SOURCES = {"reference": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}
+DOMAIN_SOURCES = {"wiki": ("src1", "src2"), "books": ("src3", "src4", "src5"), "news": ("src6", "src7", "src8")}
 TARGET_WEIGHTS = {
-    "domain": {"web": 0.45, "books": 0.2, "news": 0.2, "reference": 0.15},
+    "domain": {"web": 0.45, "books": 0.2, "news": 0.2, "wiki": 0.15},
     "lang": {"en": 8, "de": 3, "fr": 3, "es": 2},
     "source": {"src0": 2},
 }
