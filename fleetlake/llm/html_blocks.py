@@ -35,9 +35,9 @@ TAG_BITS = {tag: BIT[trait] for trait, (tags, _) in TRAITS.items() for tag in ta
 WORD_BITS = {word: BIT[trait] for trait, (_, words) in TRAITS.items() for word in words.split()}
 
 # The kinds of element in HTML.
-CONTAINERS = frozenset("html body div section article main nav header footer aside form dialog center".split())
+CONTAINERS = frozenset("html body div section article main nav header footer aside form dialog center td".split())
 BLOCKS = CONTAINERS | frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup ul ol menu li dl dt dd table caption thead tbody tfoot tr td th blockquote pre "
+    "p h1 h2 h3 h4 h5 h6 hgroup ul ol menu li dl dt dd table caption thead tbody tfoot tr th blockquote pre "
     "figure figcaption details summary address fieldset legend button br hr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -29,16 +29,21 @@ class Layout:
 
     def __init__(self, texts: Sequence[str], random: Random):
         self.texts, self.random, self.main = texts, random, set()
-        self.telling = random.choice((1.0, 1.0, 0.7, 0.0))
+        self.telling = random.choice((1.0, 0.5, 0.0))
+        self.named, self.wrapped = self._chance(0.7 * self.telling + 0.2), self._chance(0.6)
+        self.kind, self.nesting = random.choice(("article", "article", "main")), random.choice((0, 0.05, 0.6))
+        self.stands_out = self.named and (self.kind == "article" or not self.wrapped)
 
     def page(self) -> str:
-        above = self._parts(0.45, "notice", "header", "menu", "advert", "form", "sidebar")
-        below = self._parts(0.4, "teaser", "comments", "advert", "sidebar", "form")
+        busy = self.random.choice((0.15, 0.3, 0.55))
+        above = self._parts(busy, "notice", "header", "menu", "advert", "form", "sidebar")
+        below = self._parts(busy, "teaser", "comments", "advert", "sidebar", "form")
         middle = self._article() if self._chance(0.95) else ""
-        if self._chance(0.4):
+        if self.wrapped and self._chance(0.7):
             middle = self._box("main", self._parts(0.2, "menu", "advert") + middle + self._parts(0.3, "comments"))
-        body = above + middle + below + self._parts(0.85, "footer") + self._parts(0.15, "notice")
-        if self._chance(0.3):
+        columns = "<table><tr><td>{}<td>{}<td>{}<tr><td>{}</table>" if self._chance(0.15) else "{}{}{}{}"
+        body = columns.format(above, middle, below, self._parts(0.85, "footer")) + self._parts(0.15, "notice")
+        if self.wrapped and self._chance(0.5):
             body = self._box("main", body, self._chance(0.2))
         return f"<html><body>{middle if self._chance(0.05) else body}</body></html>"
 
@@ -52,19 +57,20 @@ class Layout:
     def _box(self, trait: str, inner: str, told: bool | None = None) -> str:
         tags, words = (names.split() for names in TRAITS[trait])
         if not (self._chance(self.telling) if told is None else told):
-            return f"<div>{inner}</div>"
+            return f"<table><tr><td>{inner}</table>" if self._chance(0.1) else f"<div>{inner}</div>"
         if tags and self._chance(0.5):
             return f"<{tags[0]}>{inner}</{tags[0]}>"
         return f'<div class="{self.random.choice(words)}">{inner}</div>'
 
     def _article(self) -> str:
-        told, kind = self._chance(0.8 * self.telling + 0.1), self.random.choice(("article", "article", "main"))
+        told, kind = self.named, self.kind
         title = self._kept(self.random.choice(("h1", "h1", "h1", "h2")), self._text(12)) if self._chance(0.85) else ""
         if told and self._chance(0.2):
             title = f"<header>{title}{f'<p>{escape(self._text(6))}</p>' * self._chance(0.5)}</header>"
         paragraph, blocks = self.random.choice(("p", "p", "p", "p", "p", "div", "br")), []
         for _ in range(self.random.choice((1, 1, 2, 3, 4, 6, 9, 14, 24))):
-            blocks.append(self._content(paragraph, told))
+            levels = sum(self._chance(self.nesting) for _ in range(1 + told))
+            blocks.append("<div>" * levels + self._content(paragraph, told) + "</div>" * levels)
             if self._chance(0.1):
                 blocks.append(self._part(self.random.choice(("advert", "sidebar", "teaser", "form", "notice")), True))
         ending = "".join(self._part(trait, True) for trait in ("menu", "footer", "comments") if self._chance(0.12))
@@ -88,9 +94,9 @@ class Layout:
     def _kept(self, tag: str, text: str) -> str:
         self.main.add(text)
         words = escape(text).split(" ")
-        if len(words) > 2 and self._chance(0.2):
-            first = self.random.randrange(len(words))
-            linked = slice(first, first + self.random.randint(1, 6))
+        if (self.named or len(words) > 2) and self._chance(0.2):
+            first = self.random.choice((0, self.random.randrange(len(words))))
+            linked = slice(first, first + self.random.randint(1, 12 if self.named else 6))
             words[linked] = [f"<a>{' '.join(words[linked])}</a>"]
         return f"{' '.join(words)}<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
 
@@ -98,17 +104,17 @@ class Layout:
         return "".join(self._part(trait) for trait in traits if self._chance(probability))
 
     def _part(self, trait: str, told: bool | None = None) -> str:
-        """A part that nothing names must look like what it is. A named one may hold anything, even long prose."""
+        """Unless a name sets it apart from the article, a part must look like what it is. Else it may be any prose."""
         told = self._chance(self.telling) if told is None else told
         stock = escape(self.random.choice(STOCK_PHRASES[trait]) if self._chance(0.5) else self._text(4))
         several, tag = range(self.random.randint(1, 4)), self.random.choice(("p", "div", "span"))
         if trait == "comments":
-            signed, item = not told or self._chance(0.5), self.random.choice(("div", "li", "article")[: 2 + told])
-            names = (f"<div>{escape(self._text(2))}</div>" * signed for _ in several)
+            signed, item = self._chance(0.7), self.random.choice(("div", "li", "article")[: 2 + told])
+            names = (f"<{tag}>{escape(self._text(2))}</{tag}>" * signed for _ in several)
             remarks = "".join(f"<{item}>{name}<p>{escape(self._text())}</p></{item}>" for name in names)
-            inner = f"<h3>{stock}</h3>" * (not told or self._chance(0.5)) + remarks
-        elif told and self._chance(0.3):
-            tag = self.random.choice(("p", "p", "div", "blockquote", "li", "article"))
+            inner = f"<h3>{stock}</h3>" * (not (told or signed) or self._chance(0.6)) + remarks
+        elif (told or self.stands_out) and self._chance(0.3):
+            tag = self.random.choice(("p", "p", "div", "blockquote", "li", "article")[: 5 + told])
             inner = "".join(f"<{tag}>{escape(self._text())}</{tag}>" for _ in several)
         elif trait == "header":
             tag = self.random.choice(("h1", "div")) if told else "div"

@@ -23,6 +23,12 @@ PAGES = [
     "<p>{c}</p></div><div class=sidebar><h3>More</h3><p>{x}</p></div></form>",
     "<div><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul></div><div><h1>{a}</h1><p>{b}</p><p>{c}</p></div>"
     "<div><h3>More</h3><ul><li><a>Another story</a><li><a>And one more</a></ul></div><div>© 2020 Example</div>",
+    "<table><tr><td><a>Home</a> | <a>News</a> | <a>Shop</a><tr><td><a>One</a><br><a>Two</a><td><h1>{a}</h1><p>{b}"
+    "<p>{c}<tr><td>© 2020 Example</table>",
+    "<div class=c1><a>One</a> <a>Two</a></div><div class=c2><h1>{a}</h1><div>{b}</div><div>{c}</div></div>"
+    "<div class=c3><h3>Comments</h3><div><b>Anna</b><p>{x}</p></div></div><div class=c4>© Example</div>",
+    "<nav><a>One</a></nav><article><h1><a>{a}</a></h1><div><p>{b}</p></div><div><div><p>{c}</p></div></div></article>"
+    "<div class=c5><p>{x}</p></div>",
     "<h1>{a}</h1><p>{b}</p><script>var p = '<p>{x}</p>';</script><p>{c}</p>",
 ]
 
@@ -79,7 +85,7 @@ def test_gradients_equal_finite_differences_and_context_stays_within_a_sequence(
     assert np.flatnonzero(network.logits(inputs, lengths) != before).tolist() == [3, 4, 5, 6, 7]
 
 
-def test_layouts_that_it_was_not_trained_on(spark, labeller):
+def test_hand_written_layouts(spark, labeller):
     random = Random(3)
     lengths = {"a": 6, "b": 70, "c": 40, "x": 50}
     fillings = [{name: prose(random, count) + "." for name, count in lengths.items()} for _ in range(10)]
