@@ -4,8 +4,9 @@ Every step can be repeated. The rentals that an update touches are noted before
 only after all have, so an update that stops anywhere is completed by the next.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,7 @@ def update_lake(source: Tables, lake: Lake) -> Update:
     New orders are found by their recording time, and new lines and changes by their keys. A master table is copied
     again only if its checksum differs. Any failure raises. After a full refresh, the next update is a first one.
     """
-    state, bridge = lake.query.hidden("state"), lake.query.recover(BRIDGE.name)
-    record = state.recover(PROGRESS) if bridge and UPDATE_LABEL in bridge.labels else None
-    done = (record and record.labels) or {UPDATE_LABEL: 0, "checksums": {}, "loads": {}}
-
+    state, done = lake.query.hidden("state"), _progress(lake) or {UPDATE_LABEL: 0, "checksums": {}, "loads": {}}
     checksums, run = _checksums(source), Run(labels={UPDATE_LABEL: done[UPDATE_LABEL] + 1})
     differing = [table for table, checksum in checksums.items() if done["checksums"].get(table) != checksum]
     masters = [table for table in MASTER_TABLES if table in differing]
@@ -71,7 +69,7 @@ def update_lake(source: Tables, lake: Lake) -> Update:
     if not masters and not pending:
         return Update(done[UPDATE_LABEL], [])
     nothing = lake.query.spark.range(0).select(F.lit(None).cast("long").alias("nr_pedido"))
-    if done[UPDATE_LABEL] and all(load >= done["loads"][table] for table, load in loads.items()):
+    if done[UPDATE_LABEL]:
         _organize_new_rows(run, lake, pending, bool(masters))
         _update_stars(run, lake, [nothing, *pending.values()], bool(masters))
     else:
@@ -82,6 +80,17 @@ def update_lake(source: Tables, lake: Lake) -> Update:
     return Update(run.labels[UPDATE_LABEL], [*pending, *masters])
 
 
+def _progress(lake: Lake) -> Mapping[str, Any] | None:
+    """What the last update noted, unless another job has since replaced the rentals or the loads that it counted."""
+    record, bridge = lake.query.hidden("state").recover(PROGRESS), lake.query.recover(BRIDGE.name)
+    if not (record and record.labels and bridge and UPDATE_LABEL in bridge.labels):
+        return None
+    ingested = [lake.ingestion.recover(table) for table in record.labels["loads"]]
+    last_load = IncrementalTable(lake.ingestion).last_load()
+    by_load = all(one and one.partition_by == LOAD_RUN for one in ingested)
+    return record.labels if by_load and (last_load.run if last_load else 0) >= record.labels["loads"][ORDERS] else None
+
+
 def _checksums(source: Tables) -> dict[str, str]:
     def checksum(table: str) -> DataFrame:
         row = F.xxhash64(*GROWING_KEYS[table]) if table in GROWING_KEYS else F.xxhash64(F.to_json(F.struct("*")))
@@ -134,7 +143,7 @@ def _update_stars(run: Run, lake: Lake, arrived: Sequence[DataFrame], masters_di
     _amend_facts(query, state.read(PROGRESS), run.labels)
 
 
-def _amend_facts(query: Layer, touched: DataFrame, labels: dict) -> None:
+def _amend_facts(query: Layer, touched: DataFrame, labels: Mapping[str, Any]) -> None:
     """Recompute from the stored rentals the orders, the client and vehicle pairs, and the vehicles that are touched."""
     rentals = query.read(BRIDGE.name)
 

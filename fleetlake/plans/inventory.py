@@ -21,7 +21,7 @@ SIZES = ("row_count", "file_count", "total_bytes")
 def inventory(lake: Lake) -> DataFrame:
     """Rows, data files and bytes of every dataset folder found in the three layers, whoever wrote it.
 
-    Only file listings and Parquet footers are read, by the executors.
+    Only file listings and Parquet footers are read, by the executors, and the keys of a dataset that has deltas.
     """
     found = [(layer, dataset) for layer in lake.layers for dataset in layer.datasets()]
     folders = small_frame(
@@ -34,8 +34,11 @@ def inventory(lake: Lake) -> DataFrame:
 
 
 def _entries(layer: Layer, dataset: str) -> DataFrame:
-    folder = layer.path(dataset)
-    rows = layer.spark.read.load(folder, "parquet", StructType(), **DATA_FILES)
+    folder, record = layer.path(dataset), layer.record(dataset)
+    if record and record.deltas:
+        rows = layer.read(dataset)
+    else:
+        rows = layer.spark.read.load(folder, "parquet", StructType(), **DATA_FILES)
     files = layer.spark.read.load(folder, "binaryFile", **DATA_FILES)
     return (
         files.select(F.lit(1).alias("file_count"), F.col("length").alias("total_bytes"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.maintenance.compaction import compact, file_ranges
 from fleetlake.maintenance.erasure import ERASED_CLIENTS, erase_clients
 from fleetlake.maintenance.versions import VersionUnavailable, expire, read_version, roll_back, versions
+from fleetlake.plans.inventory import inventory
 from fleetlake.schema import CLIENTS, DIM_CLIENT
 from fleetlake.session import LoopState, small_frame
 from fleetlake.sources import lake as storage
@@ -34,6 +35,7 @@ def test_deltas_read_like_updates_in_place_and_stay_few(spark, lake, monkeypatch
         assert_same_rows(lake.query.read("pairs"), expected.items())
         assert lake.query.record("pairs").labels == {"step": number} and len(lake.query.record("pairs").deltas) <= 2
 
+    assert inventory(lake).first().row_count == len(expected)
     assert compact(lake.query, "pairs", "key", 10_000)
     assert_same_rows(spark.read.parquet(lake.query.path("pairs")), expected.items())
 

@@ -11,13 +11,15 @@ from fleetlake.incremental.dimension_history import load_extract
 from fleetlake.incremental.drift import CHANGES_LABEL, RefusedDelivery, add_delivery
 from fleetlake.incremental.update import update_lake
 from fleetlake.plans import publish
+from fleetlake.plans.ingest import ingest
+from fleetlake.plans.run import Run
 from fleetlake.quality.gate import AUDIT_FILE, offer_orders
 from fleetlake.schema import AGENCIES, CLIENTS, LINES, ORDER_CHANGES, ORDERS, STREAM_SCHEMAS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
 from fleetlake.sources.lake import Lake, Layer, StoredTables
 from tests.comparing import assert_same_rows, data_files, rows_of
-from tests.made_up import awkward_tables, order, write_tables
+from tests.made_up import awkward_tables, line, order, vehicle, write_tables
 
 
 def test_updates_equal_a_rebuild_though_every_table_grows_and_one_update_breaks_off(spark, lake, tmp_path):
@@ -50,6 +52,16 @@ def test_updates_equal_a_rebuild_though_every_table_grows_and_one_update_breaks_
     assert update_lake(whole, lake).changed_tables == [] and data_files(tmp_path / "lake") == files
 
 
+def test_an_update_starts_over_after_a_table_was_ingested_anew(spark, lake, tmp_path):
+    tables = {ORDERS: [order(1)], LINES: [line(1, 1, "a")], VEHICLES: [vehicle("a"), vehicle("b")]}
+    update_lake(Extracts(spark, write_tables(tmp_path / "first", tables)), lake)
+    later = Extracts(spark, write_tables(tmp_path / "later", tables | {LINES: [*tables[LINES], line(1, 2, "b")]}))
+    ingest(Run(), later, lake.ingestion, [LINES])
+    assert update_lake(later, lake).number == 1
+    earnings = lake.query.read(schema.PERFORMANCE_FACT).select("id_veiculo", "total_receita")
+    assert_same_rows(earnings, [("a", 50.0), ("b", 50.0)])
+
+
 def test_history_follows_changes_absences_and_returns_and_keeps_its_keys(spark, lake):
     one, two, three = (date(year, 1, 1) for year in (2021, 2022, 2023))
 
