@@ -1,4 +1,10 @@
-"""Near-duplicate embeddings, found with a forest of random-projection spill trees (Liu and others, NIPS 2004)."""
+"""Near-duplicate embeddings, found with a forest of random-projection spill trees (Liu and others, NIPS 2004).
+
+1. Every distinct vector descends all trees, and sends each of its leaves a sketch of a few bytes.
+2. Within a leaf, vectors whose sketches are close form a neighbourhood, named after its least fingerprint, its
+   ``anchor``. Trees that find the same neighbourhood thus give it the same name.
+3. Only now do whole vectors travel, once to each of their neighbourhoods, where their pairs are verified.
+"""
 
 import math
 from dataclasses import dataclass
@@ -13,11 +19,18 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import offsets_of, owners_of, ranges, scramble
 from fleetlake.llm.learning import draw
-from fleetlake.llm.links import FINGERPRINT, FOUND, in_tiles, label_rows, sides, summarize
+from fleetlake.llm.links import FINGERPRINT, FOUND, in_tiles, label_rows, least_reached, sides, summarize
+from fleetlake.llm.sketches import close_pairs, sign_sketches, tolerated_bits
 from fleetlake.llm.tasks import Columns, map_groups, ship_package, stored
 from fleetlake.operators.relational import lookup
 
-# A leaf that turns out larger than this is cut into slices of about this many vectors.
+# Only vectors that agree in these columns are compared.
+KIND = ("label", "length")
+
+# A leaf of more vectors is a crowd that the cuts could not part. All of it is one neighbourhood.
+SKETCHES_PER_TASK = 2048
+
+# A neighbourhood that is larger than this is cut into slices of about this many vectors.
 VECTORS_PER_SLICE = 1024
 
 # The nodes of one level of a tree choose among this many random directions.
@@ -88,6 +101,7 @@ def similar_vectors(
     spill: float = 0.4,
     sample_size: int = 8192,
     seed: int = 0,
+    sketch_words: int = 2,
 ) -> DataFrame:
     """Link the rows of equal ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
@@ -98,13 +112,15 @@ def similar_vectors(
     its leaves hold about ``leaf_size`` vectors. Cuts overlap by ``spill`` times the distance at the threshold: with
     the defaults a level parts 2% of the pairs at the threshold and repeats 6% of the vectors. The upper cuts are
     fitted on ``sample_size`` vectors. All vectors are indexed, and a leaf of any size is compared in full.
+    Sketches of ``sketch_words`` times 64 bits miss one more pair in a thousand at the threshold. Longer ones send
+    fewer vectors to be verified, which pays where unrelated vectors have cosines of 0.7 or more.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or has a null or
     non-finite component. Only vectors of one length are compared. A repeated row is a copy like any other.
     Other columns are ignored.
     """
-    if not 0 < threshold < 1 or trees < 1 or leaf_size < 1 or spill < 0:
-        raise ValueError("threshold must lie between 0 and 1, trees and leaf_size be positive, and spill not negative")
+    if not 0 < threshold < 1 or min(trees, leaf_size, sketch_words) < 1 or spill < 0:
+        raise ValueError("threshold must lie between 0 and 1, counts and sizes be positive, and spill not negative")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     prints = {name: F.when(usable, F.xxhash64(F.lit(name), "label", "embedding")) for name in FINGERPRINT}
@@ -113,32 +129,67 @@ def similar_vectors(
     classes = stored(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     depth = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(0))
-    depths = stored(classes.groupBy("label", "length").agg(depth.alias("depth")))
+    depths = stored(classes.groupBy(*KIND).agg(depth.alias("depth")))
     deepest, longest = depths.agg(F.max("depth"), F.max(F.when(F.col("depth") > 0, F.col("length")))).first()
     sample = _unit_rows(draw(classes.select("node", "embedding"), "node", sample_size, seed)["embedding"], longest or 1)
     forest = Forest.fit(sample, trees, deepest or 0, spill * math.sqrt(2 - 2 * threshold), seed)
 
-    tiles = in_tiles(_leaf_members(lookup(classes, depths, ["label", "length"]), forest))
-    found = map_groups(tiles, ["label", "length", "leaf", "tile"], partial(_compare, threshold=threshold), FOUND)
+    in_leaves = _leaf_members(lookup(classes, depths, KIND), forest, sketch_words, seed)
+    anchors = stored(_anchors(in_leaves, tolerated_bits(threshold, sketch_words)))
+    tiles = in_tiles(_neighbours(classes, anchors))
+    found = map_groups(tiles, [*KIND, "anchor", "tile"], partial(_compare, threshold=threshold), FOUND)
     labelled = label_rows(rows.select("vec_id", *FINGERPRINT), "vec_id", classes, found)
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return labelled.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def _leaf_members(vectors: DataFrame, forest: Forest) -> DataFrame:
-    """A row per vector and ``leaf``, with the vector's ``earlier`` leaves and the leaf's number of ``slices``."""
+def _leaf_members(vectors: DataFrame, forest: Forest, words: int, seed: int) -> DataFrame:
+    """A row per vector and ``leaf``, with half of the vector's fingerprint and its ``sketch``."""
     ship_package(vectors.sparkSession)
 
     @F.arrow_udf("array<long>")
     def leaves(embeddings: pa.Array, depths: pa.Array) -> pa.Array:
         return forest.leaves(_unit_rows(embeddings, len(forest.centre)), depths.to_numpy())
 
-    columns, keys = ("node", "copies", "label", "length", "embedding"), ["label", "length", "leaf"]
-    routed = stored(vectors.select(*columns, leaves("embedding", "depth").alias("leaves")))
-    spread = routed.select("*", F.posexplode("leaves").alias("rank", "leaf"))
-    members = spread.select(*columns, "leaf", F.slice("leaves", 1, F.col("rank")).alias("earlier"))
-    sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / VECTORS_PER_SLICE).alias("slices"))
-    return lookup(members, stored(sizes.where(F.col("slices") > 1)), keys, "left").fillna({"slices": 1})
+    @F.arrow_udf("binary")
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(embeddings).to_numpy()
+        sketches = np.zeros((len(lengths), words), np.uint64)
+        for length in np.unique(lengths):
+            rows = lengths == length
+            sketches[rows] = sign_sketches(_scaled_rows(embeddings.filter(rows), length), words, seed)
+        return pa.array([row.tobytes() for row in sketches], pa.binary())
+
+    described = leaves("embedding", "depth").alias("leaves"), sketch("embedding").alias("sketch")
+    routed = stored(vectors.select(*KIND, "print_high", *described))
+    return routed.withColumn("leaf", F.explode("leaves")).drop("leaves")
+
+
+def _anchors(members: DataFrame, tolerance: int) -> DataFrame:
+    """The ascending ``anchors`` of the neighbourhoods of each vector that is in any: at most one for each leaf."""
+
+    def in_leaf(leaf: pa.Table) -> Columns:
+        sketches = np.frombuffer(b"".join(leaf["sketch"].to_numpy()), np.uint64).reshape(len(leaf), -1)
+        prints, pairs = leaf["print_high"].to_numpy(), close_pairs(sketches, tolerance)
+        paired = np.flatnonzero(np.bincount(np.concatenate(pairs)))
+        return {"print_high": prints[paired], "anchor": least_reached(prints, *pairs)[paired]}
+
+    keys = [*KIND, "leaf"]
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("vectors"), F.min("print_high").alias("anchor"))
+    crowds = stored(sizes.where(F.col("vectors") > SKETCHES_PER_TASK))
+    crowded = lookup(members.drop("sketch"), crowds, keys).select("print_high", "anchor")
+    compared = map_groups(lookup(members, crowds, keys, "left_anti"), keys, in_leaf, "print_high long, anchor long")
+    return compared.union(crowded).groupBy("print_high").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
+
+
+def _neighbours(vectors: DataFrame, anchors: DataFrame) -> DataFrame:
+    """A row per vector and ``anchor``, with the vector's ``earlier`` anchors and the neighbourhood's ``slices``."""
+    slices = F.ceil(F.count("*") / VECTORS_PER_SLICE).alias("slices")
+    sizes = anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(slices)
+    spread = vectors.join(anchors, "print_high").select("*", F.posexplode("anchors").alias("rank", "anchor"))
+    earlier = F.slice("anchors", 1, F.col("rank")).alias("earlier")
+    members = spread.select(*KIND, "node", "copies", "embedding", "anchor", earlier)
+    return lookup(members, stored(sizes.where(F.col("slices") > 1)), "anchor", "left").fillna({"slices": 1})
 
 
 def _cheapest_cut(heights: np.ndarray, margin: float) -> float:
@@ -164,7 +215,7 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
 
 
 def _compare(tile: pa.Table, threshold: float) -> Columns:
-    """Verify the pairs of a tile. A pair counts only in the first leaf that its vectors share."""
+    """Verify the pairs of a tile. A pair counts only in the first neighbourhood that its vectors share."""
     vectors = _scaled_rows(tile["embedding"], tile["length"][0].as_py())
     norms, (ones, others, same) = np.linalg.norm(vectors, axis=1), sides(tile)
     close = vectors[ones] @ vectors[others].T / np.outer(norms[ones], norms[others]) >= threshold
@@ -175,8 +226,8 @@ def _compare(tile: pa.Table, threshold: float) -> Columns:
 
     holders = owners_of(pc.list_value_length(tile["earlier"]).to_numpy())
     involved = np.isin(holders, np.concatenate([ones, others]))
-    leaves, columns = np.unique(pc.list_flatten(tile["earlier"]).to_numpy()[involved], return_inverse=True)
-    visited = np.zeros((len(tile), len(leaves)), np.float32)
+    anchors, columns = np.unique(pc.list_flatten(tile["earlier"]).to_numpy()[involved], return_inverse=True)
+    visited = np.zeros((len(tile), len(anchors)), np.float32)
     visited[holders[involved], columns] = 1
     left, right = np.nonzero(close & (visited[ones] @ visited[others].T == 0))
     return summarize(tile, ones[left], others[right])

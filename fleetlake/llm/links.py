@@ -31,20 +31,25 @@ def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
     return np.flatnonzero(side <= 0), np.flatnonzero(side >= 0), bool(side[0] == 0)
 
 
-def summarize(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Columns:
-    """Reduce the links between rows of a tile to each node's number of linked rows and the least node it reaches."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    names, rank = np.unique(nodes, return_inverse=True)
-    root, ends = np.arange(len(names)), rank[np.stack([left, right])]
+def least_reached(names: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row, the least of the ``names`` that the links between rows ``left`` and ``right`` lead it to."""
+    distinct, rank = np.unique(names, return_inverse=True)
+    root, ends = np.arange(len(distinct)), rank[np.stack([left, right])]
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    linked = links > 0
-    return {"node": nodes[linked], "root": names[root[rank[linked]]], "links": links[linked].astype(np.int64)}
+    return distinct[root[rank]]
+
+
+def summarize(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Columns:
+    """Reduce the links between rows of a tile to each node's number of linked rows and the least node it reaches."""
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+    roots, linked = least_reached(nodes, left, right), links > 0
+    return {"node": nodes[linked], "root": roots[linked], "links": links[linked].astype(np.int64)}
 
 
 def label_rows(rows: DataFrame, row_id: str, classes: DataFrame, found: DataFrame) -> DataFrame:

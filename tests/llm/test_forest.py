@@ -5,6 +5,7 @@ import pytest
 
 from fleetlake.llm import forest
 from fleetlake.llm.forest import Forest, similar_vectors
+from fleetlake.llm.sketches import close_pairs, sign_sketches, tolerated_bits
 from fleetlake.session import small_frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import components, with_clashes
@@ -18,7 +19,9 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_recall_against_brute_force_with_a_third_of_the_rows_in_one_cluster(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [forest.SKETCHES_PER_TASK, 100])
+def test_recall_against_brute_force_with_a_third_of_the_rows_in_one_cluster(spark, monkeypatch, crowd):
+    monkeypatch.setattr(forest, "SKETCHES_PER_TASK", crowd)
     monkeypatch.setattr(forest, "VECTORS_PER_SLICE", 200)
     random = np.random.default_rng(0)
     centres = unit(random.standard_normal((500, 32)))[np.r_[np.zeros(800, int), random.integers(500, size=1600)]]
@@ -60,3 +63,12 @@ def test_cuts_overlap_a_little_and_do_not_multiply_a_tight_cluster():
     per_tree = leaves.value_lengths().to_numpy() / 4
     assert per_tree[:2000].mean() < 2
     assert per_tree[2000:].mean() == pytest.approx(1.06**7, abs=0.3)
+
+
+def test_sketches_keep_the_pairs_at_the_threshold_and_part_unrelated_vectors():
+    random = np.random.default_rng(2)
+    ones, aside = unit(random.standard_normal((1000, 64))), random.standard_normal((1000, 64))
+    others = 0.98 * ones + math.sqrt(1 - 0.98**2) * unit(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
+    left, right = close_pairs(sign_sketches(np.vstack([ones, others]), words=2, seed=0), tolerated_bits(0.98, words=2))
+    assert (right - left == 1000).all()
+    assert len(left) >= 995
