@@ -3,6 +3,7 @@
 A few words make a long text toxic, and over all words its nearest neighbours would merely share its topic. So, as
 is usual for nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997), the vectors have only the terms that
 a likelihood-ratio test ties to the label. A term is a lower-cased word without outer punctuation, or its stem.
+Beside them, one last term counts all words, so that a long text with a stray term is far from a short one full of it.
 """
 
 import string
@@ -27,6 +28,9 @@ PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—"
 # A longer word also counts under its first so many letters, which ties its inflections together.
 STEM_LENGTHS = (4, 6)
 
+# In choosing terms, an example of more words weighs less in proportion, since it has many terms by chance.
+FULL_WEIGHT_WORDS = 256
+
 # A neighbour's vote weighs its cosine to this power, against a prior that weighs as one at a cosine of a half.
 VOTE_POWER = 4
 PRIOR_WEIGHT = 0.5**VOTE_POWER
@@ -66,12 +70,13 @@ class ToxicityModel:
     def judge(self, texts: pa.Array) -> Columns:
         distinct, slots = _distinct(_vectors(texts, self.terms, self.rarity))
         votes, names = [self.vote(vector) for vector in distinct], self.terms.to_numpy(zero_copy_only=False)
-        terms = [list(names[vector.terms]) for vector in distinct]
+        terms = [list(names[vector.terms[:-1]]) for vector in distinct]
         evidence = [
             list(zip(self.examples.doc_ids[voters], cosines, self.examples.shares[voters], strict=True))
             for _, voters, cosines in votes
         ]
-        scores = sigmoid(self.slope * np.array([odds for odds, _, _ in votes]) + self.shift)
+        calibrated = sigmoid(self.slope * np.array([odds for odds, _, _ in votes]) + self.shift)
+        scores = np.where([len(voters) > 0 for voters in evidence], calibrated, self.prior)
         return {"score": scores[slots], "terms": [terms[i] for i in slots], "evidence": [evidence[i] for i in slots]}
 
 
@@ -102,12 +107,13 @@ def fit_toxicity(
 
     columns = "doc_id long, label double, held_back boolean, terms array<long>, weights array<double>"
     sample = map_chunks(examples, describe, columns).toArrow().sort_by("doc_id")
-    voters, held_back = sample.filter(pc.invert(sample["held_back"])), sample.filter(sample["held_back"])
+    has_terms = pc.list_value_length(pc.field("terms")) > 0
+    voters, held_back = sample.filter(~pc.field("held_back")), sample.filter(pc.field("held_back") & has_terms)
     distinct, slots = _distinct(_stored_vectors(voters))
     toxic, copies = voters["label"].to_numpy(), np.bincount(slots)
     doc_ids = voters["doc_id"].to_numpy()[np.unique(slots, return_index=True)[1]]
-    plain = toxic[pc.list_value_length(voters["terms"]).to_numpy() == 0]
-    index, known = BlockMaxIndex(distinct, len(terms)), Examples(doc_ids, copies, np.bincount(slots, toxic) / copies)
+    plain = sample.filter(~has_terms)["label"].to_numpy()
+    index, known = BlockMaxIndex(distinct, len(rarity)), Examples(doc_ids, copies, np.bincount(slots, toxic) / copies)
     model = ToxicityModel(terms, rarity, index, known, neighbours, prior=(plain.sum() + 1) / (len(plain) + 2))
 
     distinct, slots = _distinct(_stored_vectors(held_back))
@@ -127,15 +133,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example per label and least shingle, so that the words of a much-copied text prove nothing."""
+    """One example per label and least shingle, with its ``weight``, so that a much-copied text proves nothing."""
 
     def sketch(texts: pa.Array) -> Columns:
-        hashes, offsets = shingle_hashes(hash_words(texts), 5)
-        return {"sketch": [own.min() if len(own) else 0 for own in np.split(hashes.view(np.int64), offsets[1:-1])]}
+        words = hash_words(texts)
+        hashes, offsets = shingle_hashes(words, 5)
+        least = [own.min() if len(own) else 0 for own in np.split(hashes.view(np.int64), offsets[1:-1])]
+        return {"sketch": least, "weight": FULL_WEIGHT_WORDS / words.counts.clip(min=FULL_WEIGHT_WORDS)}
 
-    sketched = with_text_measures(examples, "text", sketch, "sketch long")
-    firsts = stored(sketched.groupBy("sketch", "label").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    return examples.join(F.broadcast(firsts), "doc_id", "left_semi")
+    sketched = with_text_measures(examples, "text", sketch, "sketch long, weight double")
+    firsts = sketched.groupBy("sketch", "label").agg(F.min(F.struct("doc_id", "weight")).alias("first"))
+    return examples.join(F.broadcast(stored(firsts.select("first.*"))), "doc_id")
 
 
 def _forms(words: Words) -> Iterator[pa.Array]:
@@ -158,8 +166,7 @@ def _occurrences(words: Words, term_numbers: pa.Array, term_count: int) -> tuple
     return *np.divmod(distinct, max(term_count, 1)), counts
 
 
-def _known_occurrences(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = split_words(texts)
+def _known_occurrences(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return _occurrences(words, pc.index_in(pa.concat_arrays(_forms(words)), terms), len(terms))
 
 
@@ -168,16 +175,18 @@ def _telling_terms(examples: DataFrame, most: int, least_evidence: float) -> pa.
         words = split_words(chunk["text"])
         forms = pa.concat_arrays(_forms(words)).dictionary_encode()
         texts, terms, _ = _occurrences(words, forms.indices, len(forms.dictionary))
-        toxic = np.bincount(terms, chunk["label"].to_numpy()[texts])
-        return {"term": forms.dictionary, "holders": np.bincount(terms), "toxic": toxic}
+        sums = {name: np.bincount(terms, chunk[name].to_numpy()[texts]) for name in ("holders", "toxic")}
+        return {"term": forms.dictionary, **sums}
 
-    total, overall = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    rate, holders, toxic = (overall + 1) / (total + 2), F.col("holders"), F.col("toxic")
+    holders, toxic, weight = F.col("holders"), F.col("toxic"), F.col("weight")
+    weighed = examples.select("text", weight.alias("holders"), (weight * F.col("label")).alias("toxic"))
+    total, overall = weighed.agg(F.sum(holders), F.sum(toxic)).fillna(0).first()
+    rate = (overall + 1) / (total + 2)
 
     def surprise(seen: Column, expected_share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / holders / expected_share)).otherwise(0)
 
-    counted = map_chunks(examples.select("text", "label"), count, "term string, holders long, toxic double")
+    counted = map_chunks(weighed, count, "term string, holders double, toxic double")
     totals = counted.groupBy("term").agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
     evidence = surprise(toxic, rate) + surprise(holders - toxic, 1 - rate)
     telling = totals.where((toxic / holders > max(rate, 0.5)) & (evidence >= least_evidence))
@@ -185,18 +194,25 @@ def _telling_terms(examples: DataFrame, most: int, least_evidence: float) -> pa.
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
+    """The rarity of each term, and last that of the term for all words, which every text holds."""
+
     def count(batch: pa.RecordBatch, holders: np.ndarray) -> None:
         holders[-1] += len(batch)
         for chunk in chunks_of(batch["text"]):
-            np.add.at(holders, _known_occurrences(batch["text"][chunk], terms)[1], 1)
+            np.add.at(holders, _known_occurrences(split_words(batch["text"][chunk]), terms)[1], 1)
 
     holders = sum_over_tasks(id_and_text(docs).select("text"), count, (len(terms) + 1,))
-    return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
+    return 1 + np.log((1 + holders[-1]) / (1 + holders))
 
 
 def _vectors(texts: pa.Array, terms: pa.Array, rarity: np.ndarray) -> list[SparseVector]:
-    """Unit TF-IDF vectors, with the logarithm of the count as term frequency."""
-    owners, found, counts = _known_occurrences(texts, terms)
+    """Unit TF-IDF vectors, with the logarithm of the count as term frequency. That of a text without terms is empty."""
+    words = split_words(texts)
+    owners, found, counts = _known_occurrences(words, terms)
+    holders, sizes = runs_of(owners)
+    ends = np.cumsum(sizes)
+    owners, found = np.insert(owners, ends, holders), np.insert(found, ends, len(terms))
+    counts = np.insert(counts, ends, words.counts[holders])
     weights = (1 + np.log(counts)) * rarity[found]
     weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
     borders = np.searchsorted(owners, np.arange(1, len(texts)))

@@ -88,6 +88,7 @@ def test_the_evidence_is_the_nearest_examples_with_their_tf_idf_cosines(spark):
 
     counts = np.array([[text.split().count(insult) for insult in INSULTS] for text in texts])
     vectors = (counts > 0) * (1 + np.log(counts.clip(min=1))) * (1 + np.log(601 / (1 + (counts > 0).sum(axis=0))))
+    vectors = np.column_stack([vectors, counts.any(axis=1) * (1 + np.log([len(text.split()) for text in texts]))])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-9)
     for row in score_toxicity(docs, model).collect():
         cosines = vectors @ vectors[row.doc_id]
@@ -97,6 +98,15 @@ def test_the_evidence_is_the_nearest_examples_with_their_tf_idf_cosines(spark):
         assert [cosines[one.doc_id] for one in row.evidence] == pytest.approx(best)
 
 
+def test_a_word_that_makes_a_short_text_toxic_may_be_harmless_in_a_long_one(spark):
+    random = Random(3)
+    lengths = [(30, 100, 3000, 100)[at % 4] + random.randrange(30) for at in range(600)]
+    docs = documents(spark, [prose(random, length) + " grak" * (at % 2 == 0) for at, length in enumerate(lengths)])
+    model = fit_toxicity(docs, labels_of(spark, [(at, int(at % 4 == 0)) for at in range(400)], "toxic"))
+    flagged = score_toxicity(docs, model).where("predicted = 1").select("doc_id")
+    assert_same_rows(flagged, [(at,) for at in range(0, 600, 4)])
+
+
 def test_the_block_max_search_equals_brute_force_with_many_ties():
     random = np.random.default_rng(0)
     dense = random.integers(1, 4, (3100, 30)) * (random.random((3100, 30)) < 0.1) / 4
