@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import offsets_of, owners_of, ranges, scramble
 from fleetlake.llm.learning import draw
-from fleetlake.llm.links import FINGERPRINT, FOUND, in_tiles, label_rows, least_reached, sides, summarize
+from fleetlake.llm.links import FINGERPRINT, FOUND, classes_of, in_tiles, label_rows, least_reached, sides, summarize
 from fleetlake.llm.sketches import close_pairs, sign_sketches, tolerated_bits
 from fleetlake.llm.tasks import Columns, map_groups, ship_package, stored
 from fleetlake.operators.relational import lookup
@@ -117,7 +117,7 @@ def similar_vectors(
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or has a null or
     non-finite component. Only vectors of one length are compared. A repeated row is a copy like any other.
-    Other columns are ignored.
+    Vectors that share an id are linked only if they are close. Other columns are ignored.
     """
     if not 0 < threshold < 1 or min(trees, leaf_size, sketch_words) < 1 or spill < 0:
         raise ValueError("threshold must lie between 0 and 1, counts and sizes be positive, and spill not negative")
@@ -125,13 +125,13 @@ def similar_vectors(
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     prints = {name: F.when(usable, F.xxhash64(F.lit(name), "label", "embedding")) for name in FINGERPRINT}
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding").withColumns(prints)
-    equal = rows.where(usable).groupBy(*FINGERPRINT, "label", "embedding", F.size("embedding").alias("length"))
-    classes = stored(equal.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    classes = classes_of(rows.where(usable), "vec_id", "label", "embedding", F.size("embedding").alias("length"))
 
     depth = F.greatest(F.ceil(F.log2(F.count("*") / leaf_size)), F.lit(0))
     depths = stored(classes.groupBy(*KIND).agg(depth.alias("depth")))
     deepest, longest = depths.agg(F.max("depth"), F.max(F.when(F.col("depth") > 0, F.col("length")))).first()
-    sample = _unit_rows(draw(classes.select("node", "embedding"), "node", sample_size, seed)["embedding"], longest or 1)
+    drawn = draw(classes.select("least_id", "embedding"), "least_id", sample_size, seed)
+    sample = _unit_rows(drawn["embedding"], longest or 1)
     forest = Forest.fit(sample, trees, deepest or 0, spill * math.sqrt(2 - 2 * threshold), seed)
 
     in_leaves = _leaf_members(lookup(classes, depths, KIND), forest, sketch_words, seed)

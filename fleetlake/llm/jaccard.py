@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import find, offsets_of, owners_of, pack, ranges, runs_of, unpack
 from fleetlake.llm.buckets import Cells, count_buckets, from_cells, gather, reply, scatter, to_cells
-from fleetlake.llm.links import FINGERPRINT, FOUND, in_tiles, label_rows, sides, summarize
+from fleetlake.llm.links import FINGERPRINT, FOUND, classes_of, in_tiles, label_rows, sides, summarize
 from fleetlake.llm.set_index import BlockIndex, Overlaps, ShingleSet, least_share
-from fleetlake.llm.tasks import Columns, id_and_text, map_chunks, map_groups, stored
+from fleetlake.llm.tasks import Columns, id_and_text, map_chunks, map_groups, stored, with_text_measures
 from fleetlake.llm.words import hash_words, shingle_hashes
 from fleetlake.operators.relational import lookup
 
@@ -45,33 +45,60 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     and ``n_links`` (the other rows linked directly). A to Z are lower-cased, and shingles are compared by 64-bit
     hash. A text with fewer words than ``width`` is one shingle.
 
-    A row with a null id, or without words, links with nothing. A repeated row is a copy like any other. If an id
-    names several texts, each keeps its row, but they may share components and links. Other columns are ignored.
+    A row with a null id, or without words, links with nothing. A repeated row is a copy like any other. Texts that
+    share an id are linked only if they are similar. Other columns are ignored.
 
     Identical sets cost one comparison however many they are. Among n different sets that all resemble each other,
     counting the links takes n * n / 2 small steps, spread over tiles.
     """
+    return _labelled(docs, width, threshold).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each group of ``similar_documents``, with all its columns: that with the least id, then text.
+
+    A repeated row stays once. Rows that link with nothing all stay, among them those without an id or without words.
+    """
+    linked = stored(_labelled(docs, width, threshold).where(F.col("n_links") > 0))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    later = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    repeated = stored(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id").dropna())
+    kept = lookup(rows, later.union(repeated).distinct(), "doc_id", "left_anti").select("row")
+    if not repeated.isEmpty():
+        kept = kept.union(_kept_by_text(lookup(rows, repeated, "doc_id"), linked, width))
+    return kept.select("row.*")
+
+
+def _labelled(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The rows of ``similar_documents``, each with its set's fingerprint and its ``group``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     prefixes = stored(_prefixes(docs, width, share))
     identified = prefixes.where(F.col("print_high").isNotNull())
-    classes = stored(identified.groupBy(*FINGERPRINT).agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    exposed = identified.where(F.size("prefix") > 0).withColumnRenamed("doc_id", "node")
-    sets = stored(exposed.join(classes, [*FINGERPRINT, "node"]).dropDuplicates([*FINGERPRINT, "node"]))
+    classes, first = classes_of(identified, "doc_id"), [*FINGERPRINT, "least_id"]
+    exposed = identified.where(F.size("prefix") > 0).withColumnRenamed("doc_id", "least_id")
+    sets = stored(exposed.dropDuplicates(first).join(classes, first))
 
-    groups = stored(_groups(sets, share))
-    members = groups.join(sets.drop("node"), list(FINGERPRINT)).join(_shingles(docs, groups, width), list(FINGERPRINT))
+    grouped = sets.join(stored(_groups(sets, share)), "node")
+    members = grouped.join(_shingles(docs, grouped, width), list(FINGERPRINT))
     tiles = in_tiles(members.select("node", "copies", "unshared", "prefix", "shingles", F.inline("groups")))
     found = map_groups(tiles, ["anchor", "tile"], partial(_join_tile, threshold=share), FOUND)
     return label_rows(prefixes.select("doc_id", "n_shingles", *FINGERPRINT), "doc_id", classes, found)
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep of each group of ``similar_documents`` the rows with its least id, and all rows with a null id."""
-    later = similar_documents(docs, width, threshold).where(F.col("doc_id") != F.col("component_id"))
-    dropped = stored(later.select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+def _kept_by_text(rows: DataFrame, linked: DataFrame, width: int) -> DataFrame:
+    """Each ``row`` that stays of those with a repeated id. Only their sets can say which group they are in."""
+
+    def fingerprint(texts: pa.Array) -> Columns:
+        return dict(zip(FINGERPRINT, _distinct_shingles(texts, width)[1], strict=True))
+
+    printed = with_text_measures(rows, "row.text", fingerprint, "print_high long, print_low long")
+    groups = linked.select(*FINGERPRINT, "group", "component_id").distinct()
+    placed = stored(lookup(printed, groups, FINGERPRINT, "left"))
+    first = F.min_by("row", F.struct("row.text", F.col("row").cast("string"))).alias("row")
+    firsts = placed.where(F.col("doc_id") == F.col("component_id")).groupBy("group").agg(first)
+    return placed.where(F.col("group").isNull()).select("row").union(firsts.select("row"))
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -132,23 +159,23 @@ def _prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 def _groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Per set, its ``groups``: the ``anchor`` that names each, its ``slices``, and the set's keys ``owned`` by it."""
-    postings = sets.select(*FINGERPRINT, "node", "n_shingles", "unshared", F.posexplode("prefix").alias("step", "key"))
+    postings = sets.select("node", "n_shingles", "unshared", F.posexplode("prefix").alias("step", "key"))
     # The smaller set of a pair has at least this share of itself left at their first common key.
     share = 2 * threshold / (1 + threshold)
     left = F.col("n_shingles") - F.col("unshared") - F.col("step")
     early = left * share.denominator >= F.col("n_shingles") * share.numerator
     useful = (F.count("*") > 1) & F.bool_or(early)
     lists = postings.groupBy("key").agg(F.min("node").alias("anchor"), useful.alias("useful")).where("useful")
-    by_member = lookup(postings, lists, "key").groupBy("anchor", *FINGERPRINT, "node", "n_shingles")
+    by_member = lookup(postings, lists, "key").groupBy("anchor", "node", "n_shingles")
     members = stored(by_member.agg(F.collect_list("key").alias("owned")))
     slices = F.ceil(F.greatest(F.count("*") / SETS_PER_SLICE, F.sum("n_shingles") / SHINGLES_PER_SLICE))
     sized = lookup(members, members.groupBy("anchor").agg(slices.alias("slices")), "anchor")
     groups = F.collect_list(F.struct("anchor", "slices", "owned"))
-    return sized.groupBy(*FINGERPRINT, "node").agg(groups.alias("groups"))
+    return sized.groupBy("node").agg(groups.alias("groups"))
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The sets of the ``wanted`` nodes and a few others, by fingerprint. No text is shuffled to find them."""
+    """The sets of the ``wanted`` classes and a few others, by fingerprint. No text is shuffled to find them."""
 
     def bit_of(column: str) -> dict[str, Column]:
         hashed = F.xxhash64(column)
@@ -159,7 +186,7 @@ def _shingles(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         sets, (high, low) = _distinct_shingles(chunk["text"], width)
         return {"print_high": high, "print_low": low, "shingles": [one.tobytes() for one in sets]}
 
-    words = wanted.withColumns(bit_of("node")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    words = wanted.withColumns(bit_of("least_id")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     tested = id_and_text(docs).withColumns(bit_of("doc_id")).join(F.broadcast(words), "word")
     texts = tested.where(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("text")
     sets = map_chunks(texts, shingle, "print_high long, print_low long, shingles binary")

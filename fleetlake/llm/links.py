@@ -1,12 +1,12 @@
 """What the two near-duplicate searches share: bounded comparisons in large groups, and the union of their links.
 
-Identical rows form a class, whose smallest id is its ``node``; only nodes are compared. A group that is too large
-for a task is cut into slices, and every two slices meet in one tile. A tile returns a row per node, never per pair.
+Identical rows form a class, which is one ``node``; only nodes are compared. A group that is too large for a task is
+cut into slices, and every two slices meet in one tile. A tile returns a row per node, never per pair.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.tasks import Columns, stored
@@ -17,6 +17,16 @@ FINGERPRINT = ("print_high", "print_low")
 FOUND = "node long, root long, links long"
 
 
+def classes_of(rows: DataFrame, row_id: str, *carried: Column | str) -> DataFrame:
+    """A row per fingerprint: its ``least_id``, its number of ``copies``, and a ``node`` number of its own.
+
+    An id cannot serve as that number, since different rows may share it. The numbers are stored before any use, so
+    a task that runs again cannot change them.
+    """
+    classes = rows.groupBy(*FINGERPRINT, *carried).agg(F.min(row_id).alias("least_id"), F.count("*").alias("copies"))
+    return stored(classes.withColumn("node", F.monotonically_increasing_id()))
+
+
 def in_tiles(members: DataFrame) -> DataFrame:
     """Repeat each ``node`` of a group with so many ``slices`` for every ``tile`` that it is in, on one ``side``."""
     own, other = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other")
@@ -53,16 +63,19 @@ def summarize(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Columns:
 
 
 def label_rows(rows: DataFrame, row_id: str, classes: DataFrame, found: DataFrame) -> DataFrame:
-    """Give ``rows`` their ``component_id`` and ``n_links``. A row without a fingerprint stands alone."""
-    found = stored(found)
+    """Give ``rows`` their ``component_id``, their ``n_links`` and, if they have any, their ``group``'s unique number.
+
+    A row without a fingerprint stands alone.
+    """
+    found, classes = stored(found), classes.select(*FINGERPRINT, "node", "least_id", "copies")
     components = connected_components(found.select(F.col("node").alias("left"), F.col("root").alias("right")))
-    least = components.groupBy("component").agg(F.min("node").alias("least"))
+    least = components.join(classes, "node").groupBy("component").agg(F.min("least_id").alias("least"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = links.join(lookup(components, least, "component"), "node", "left")
-    described = classes.select(*FINGERPRINT, "node", "copies").join(linked, "node", "left")
-    accompanied = described.where((F.col("copies") > 1) | F.col("links").isNotNull())
+    accompanied = classes.join(linked, "node", "left").where((F.col("copies") > 1) | F.col("links").isNotNull())
     return lookup(rows, accompanied, FINGERPRINT, "left").select(
-        *rows.drop(*FINGERPRINT).columns,
-        F.coalesce("least", "node", row_id).alias("component_id"),
+        *rows.columns,
+        F.coalesce("least", "least_id", row_id).alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("group"),
     )

@@ -51,6 +51,12 @@ def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     assert_same_rows(similar_vectors(table(spark, alone + together, "double")), expected)
 
 
+def test_vectors_that_share_an_id_do_not_share_their_links(spark):
+    rows = [(1, [1.0, 0.0], 1), (5, [1.0, 0.1], 1), (5, [0.0, 1.0], 1), (7, [0.1, 1.0], 1), (5, [1.0, 0.0], 2)]
+    expected = [(1, 1, 1, True), (5, 1, 1, False), (5, 1, 5, True), (7, 1, 5, False), (5, 0, 5, True)]
+    assert_same_rows(similar_vectors(table(spark, rows)), expected)
+
+
 def test_an_empty_table_has_no_result(spark):
     assert rows_of(similar_vectors(table(spark, []))) == []
 

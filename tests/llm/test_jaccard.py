@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.llm import buckets, jaccard, jobs
 from fleetlake.llm.set_index import BlockIndex, Overlaps, ShingleSet
@@ -60,6 +61,24 @@ def test_null_repeated_and_extreme_ids_and_a_pair_exactly_at_the_threshold(spark
     assert_same_rows(jaccard.similar_documents(docs, 1, 0.9), expected)
 
 
+def test_texts_that_share_an_id_do_not_share_their_links(spark):
+    one, other = "a b c d e f g h i", "k l m n o p q r s"
+    docs = documents(spark, [one, f"{one} j", other, f"{other} t", "z"], [1, 5, 5, 7, 5])
+    expected = [(1, 9, 1, 1), (5, 10, 1, 1), (5, 9, 5, 1), (7, 10, 5, 1), (5, 1, 5, 0)]
+    assert_same_rows(jaccard.similar_documents(docs, 1, 0.9), expected)
+
+
+def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
+    one, other = "a b c d e f g h i", "k l m n o p q r s"
+    staying = [(1, one), (5, other), (5, "alone"), (8, "twice"), (9, None), (9, None), (None, one), (None, one)]
+    going = [(2, one), (5, f"{one} j"), (5, f"{other} t"), (7, other), (8, "twice")]
+    ids, texts = zip(*going, *staying, strict=True)
+    docs = documents(spark, texts, ids).withColumn("notes", F.create_map(F.lit("seen"), F.lit(1)))
+    kept = jaccard.drop_near_duplicates(docs, 1, 0.9)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text", "row"), [(*row, "mine") for row in staying])
+
+
 def test_an_empty_table_has_no_result(spark):
     assert rows_of(jaccard.similar_documents(documents(spark, []))) == []
 
