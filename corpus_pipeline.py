@@ -39,7 +39,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing four fifths of their five-word shingles, keep the rows with the least id."""
+    """Of documents linked by sharing four fifths of their five-word shingles, keep the one with the least id.
+
+    A repeated row stays once. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
