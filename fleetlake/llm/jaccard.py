@@ -63,7 +63,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     later = linked.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     repeated = stored(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id").dropna())
-    kept = lookup(rows, later.union(repeated).distinct(), "doc_id", "left_anti").select("row")
+    # Stored, so that Spark knows the size of these ids and shuffles the texts only if they are many.
+    set_aside = stored(later.union(repeated).distinct())
+    kept = lookup(rows, set_aside, "doc_id", "left_anti").select("row")
     if not repeated.isEmpty():
         kept = kept.union(_kept_by_text(lookup(rows, repeated, "doc_id"), linked, width))
     return kept.select("row.*")
