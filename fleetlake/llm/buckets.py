@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.tasks import Columns, arrow_schema, id_and_text, map_batches, text_chunks
+from fleetlake.llm.tasks import Columns, arrow_schema, id_and_text, map_batches, release_memory, text_chunks
 
 type Cells = Mapping[str, pa.Array]
 
@@ -80,7 +80,9 @@ def reply(
     def respond(asked: pa.Table, *known: pa.Table) -> pa.Table:
         if not len(asked) or asked["target"][0].as_py() < 0:
             return schema.empty_table()
-        return pa.table({"target": asked["sender"], "sender": asked["target"], **answer(asked, *known)}, schema=schema)
+        cells = answer(asked, *known)
+        release_memory()
+        return pa.table({"target": asked["sender"], "sender": asked["target"], **cells}, schema=schema)
 
     buckets = sent.groupBy("target")
     if table is None:
@@ -102,6 +104,7 @@ def gather(
         if own["target"][0].as_py() >= 0:
             return schema.empty_table()
         made = finish(own["notes"][0].as_py(), answers.sort_by("sender"))
+        release_memory()
         return pa.table({"doc_id": own["doc_ids"][0].values, **made}, schema=schema)
 
     return sent.groupBy("target").cogroup(replies.groupBy("target")).applyInArrow(collect, f"doc_id long, {columns}")

@@ -1,7 +1,9 @@
 """Running this package's NumPy code inside Spark tasks."""
 
+import ctypes
 import io
 import math
+import platform
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -59,6 +61,13 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. An executor keeps idle workers, which would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], columns: str
 ) -> DataFrame:
@@ -67,7 +76,8 @@ def map_batches(
     schema = arrow_schema(columns)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(dict(made), schema=schema) for made in step(batches))
+        yield from (pa.record_batch(dict(made), schema=schema) for made in step(batches))
+        release_memory()
 
     return rows.mapInArrow(mapped, columns)
 
@@ -97,6 +107,7 @@ def with_text_measures(rows: DataFrame, text: str, measure: Callable[[pa.Array],
     @F.arrow_udf(StructType.fromDDL(columns))
     def measured(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(dict(measure(texts[chunk])), schema=schema) for chunk in chunks_of(texts)]
+        release_memory()
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
     result = measured(F.col(text).cast("string"))
