@@ -1,111 +1,110 @@
 """A hierarchical Pitman-Yor language model (Teh, ACL 2006) of each word given the one before it.
 
-Every context has a Chinese restaurant. Each of its tables is a customer in one shared parent restaurant, whose own
-tables draw from a uniform distribution over the known words and one unknown word. Restaurants serve hash classes of
-words, and a word takes its share of its class by its exact count.
+Every word has its own Chinese restaurant as a context. Each of its tables is a customer in one shared parent
+restaurant, whose own tables draw from a uniform distribution over the known words and one unknown word.
 
-The word and pair counts grow with the corpus and stay in buckets, spread by hash, so a frequent context is in all of
-them. Only totals per class are collected. Given those, a blocked Gibbs sweep draws the tables of all dishes
-independently and from a seed. A sweep therefore stores nothing, and scoring repeats the draws that it needs.
+All that is known of words and pairs grows with the corpus and stays in buckets, spread by hash, so the pairs of a
+frequent context are in all of them. In a blocked Gibbs sweep, the buckets of words offer their rates to the buckets
+of pairs, which draw the tables of all dishes independently and send back totals. Only sums over the whole model are
+collected. Every draw comes from a seed, so a task that runs again repeats it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, islice
+from functools import reduce
+from itertools import count, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import find, gaps, pack, run_sums, runs_of, unpack
+from fleetlake.llm.arrays import find, gaps, offsets_of, pack, run_sums, runs_of, scramble, unpack
 from fleetlake.llm.buckets import Cells, count_buckets, from_cells, gather, reply, scatter, to_cells
 from fleetlake.llm.seating import draw_log_openness, draw_tables
-from fleetlake.llm.tasks import Columns, map_groups, stored, sum_over_tasks
+from fleetlake.llm.tasks import Columns, arrow_schema, map_batches, map_groups, stored
 from fleetlake.llm.words import hash_words
 
-# A word is known by so many bits of its hash. The hash 0 is the end of a text, and the context of its first word.
-WORD_BITS = 62
-WORD_BYTES, COUNT_BYTES = 8, 6
+# Words and pairs are known by so many bits of a hash. The word 0 is a text's end, and the context of its first word.
+KEY_BITS = 62
+KEY_MASK = (1 << KEY_BITS) - 1
 
-# Multiplying by an odd number spreads pairs evenly over their range, and can be undone.
-SPREAD = 0x9E3779B97F4A7C15
+# The draws of a sweep, each of which has its own random numbers in every bucket.
+DRAWS = ("parent", "weights", "openness", "tables", "parent_tables")
+
+# A bucket of words between two sweeps. ``routes`` says which of its words each bucket of pairs needs. ``one_each``
+# totals one table for each dish, by context and by dish. ``tables`` totals all tables so, and adds the parent's.
+SEATING = "target long, routes binary, one_each binary, tables binary, n_tables long, n_parent long, weight double"
 
 
 @dataclass(frozen=True)
 class Priors:
-    """Discount and strength of the context restaurants and of their parent, and the number of classes in bits."""
+    """Discount and strength of the context restaurants and of their parent."""
 
     discount: float = 0.8
     strength: float = 10.0
     parent_discount: float = 0.5
     parent_strength: float = 10.0
-    class_bits: int = 20
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and 1 <= self.class_bits <= 24):
-            raise ValueError("Discounts must lie between 0 and 1, and class_bits from 1 to 24")
+        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1):
+            raise ValueError("Discounts must lie between 0 and 1")
         if min(self.strength, self.parent_strength) <= 0:
             raise ValueError("Strengths must be positive")
 
-    @property
-    def pair_bytes(self) -> int:
-        return -(-self.class_bits // 4)
 
-    def classes_of(self, words: np.ndarray) -> np.ndarray:
-        return words >> WORD_BITS - self.class_bits
+class Totals(NamedTuple):
+    """A seating's tables in all context restaurants and in the parent, and the sum of the words' Dirichlet weights."""
 
-    def pairs_of(self, dishes: np.ndarray) -> np.ndarray:
-        """The key of each class after the one before it. The last is an end, so it can stand before the first."""
-        return self._times(np.roll(dishes, 1) << self.class_bits | dishes, SPREAD)
+    tables: int
+    parent_tables: int
+    weight: float
 
-    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts and dishes of keys."""
-        plain = self._times(pairs, pow(SPREAD, -1, 1 << 64))
-        return plain >> self.class_bits, plain & (1 << self.class_bits) - 1
 
-    def _times(self, keys: np.ndarray, factor: int) -> np.ndarray:
-        mask = (1 << 2 * self.class_bits) - 1
-        return keys * (factor & mask) & mask
+class Sweep(NamedTuple):
+    """The seeded draws of one Gibbs sweep."""
 
+    priors: Priors
+    seed: int
+    number: int
 
-class Sweep(NamedTuple):
-    """All that a sweep's draws depend on, besides the counts."""
+    def random(self, draw: str, bucket: int = 0) -> np.random.Generator:
+        return np.random.default_rng([self.seed, self.number, DRAWS.index(draw), bucket])
 
-    seed: tuple[int, int]
-    log_openness: np.ndarray
-    log_parent: np.ndarray
+    def weights(self, bucket: int, by_dish: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
+        return self.random("weights", bucket).standard_gamma(by_dish - self.priors.parent_discount * parent_tables)
 
-    def tables(
-        self, bucket: int, contexts: np.ndarray, dishes: np.ndarray, customers: np.ndarray, discount: float
-    ) -> np.ndarray:
-        rates = self.log_openness[contexts].astype(float) + self.log_parent[dishes]
-        return draw_tables(customers, rates, discount, np.random.default_rng([*self.seed, bucket]))
+    def further_tables(self, offers: pa.Table, pairs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a bucket's repeated pairs: context and dish among the words offered, and the tables beyond the first."""
+        contexts, dishes, customers = unpack(pairs["repeated"][0].as_py())
+        offered = from_cells(offers.sort_by("sender")["rates"], 8)[0]
+        log_openness, log_parent = offered.view(np.float32).reshape(-1, 2).T.astype(float)
+        rates, random = log_openness[contexts] + log_parent[dishes], self.random("tables", pairs["target"][0].as_py())
+        return contexts, dishes, draw_tables(customers, rates, self.priors.discount, random) - 1
 
 
 class Sample(NamedTuple):
-    """A seating: each context's probability of a new table, and the parent's of each class and, last, the unknown."""
+    """A sweep, the rates that it drew from, and the seating that it led to."""
 
     sweep: Sweep
-    backoff: np.ndarray
-    parent: np.ndarray
+    offers: DataFrame
+    seating: DataFrame
+    totals: Totals
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a row per bucket. The broadcasts hold 8 bytes per class, and 16 more for each sample."""
+    """``counts`` has a few rows per bucket: its ``words`` and ``pairs``, and the tables of those in each sample."""
 
     priors: Priors
     counts: DataFrame
     buckets: int
     tokens: int
     distinct_words: int
-    customers: Broadcast
-    samples: Broadcast
+    samples: tuple[Totals, ...]
 
 
 def fit_language_model(
@@ -119,21 +118,18 @@ def fit_language_model(
     if burn_in < 0 or samples < 1:
         raise ValueError("burn_in must not be negative, and samples must be positive")
     buckets = count_buckets(docs)
-    counts = stored(_count(docs, priors, buckets))
+    pairs = stored(_count_pairs(docs, buckets))
+    words = stored(_count_words(pairs, buckets, Sweep(priors, seed, 0)))
+    tokens, distinct = words.agg(F.sum("n_tokens"), F.sum("n_words")).fillna(0).first()
+    kept = list(islice(_gibbs(pairs, words, distinct, priors, seed), burn_in, burn_in + samples))
 
-    def add_totals(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        for pairs, words in zip(batch["pairs"], batch["words"], strict=True):
-            keys, customers = _unpack_counts(pairs)
-            contexts, dishes = priors.split(keys)
-            np.add.at(totals[0], contexts, customers)
-            np.add.at(totals[1], priors.classes_of(_unpack_counts(words)[0]), 1)
-            np.add.at(totals[2], contexts, 1)
-            np.add.at(totals[3], dishes, 1)
+    def part(name: str, rows: DataFrame, column: str) -> DataFrame:
+        return rows.select(F.col("target").alias("bucket"), F.lit(name).alias("part"), F.col(column).alias("cell"))
 
-    totals = sum_over_tasks(counts.select("pairs", "words"), add_totals, (4, 1 << priors.class_bits))
-    customers, words, share = totals[0], totals[1], docs.sparkSession.sparkContext.broadcast
-    kept = list(islice(_gibbs(counts, priors, customers, words, totals[2:], seed), burn_in, burn_in + samples))
-    return LanguageModel(priors, counts, buckets, int(customers.sum()), int(words.sum()), share(customers), share(kept))
+    parts = [part("words", words, "words"), part("pairs", pairs, "pairs")]
+    parts += [part(f"tables {number}", one.seating, "tables") for number, one in enumerate(kept)]
+    counts = reduce(DataFrame.union, parts, part("further", stored(_further_in_samples(pairs, kept)), "further"))
+    return LanguageModel(priors, counts, buckets, tokens, distinct, tuple(one.totals for one in kept))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -143,56 +139,56 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``unigram_score`` is the same under add-one word frequencies, to compare with. A null text scores as an empty
     one. Ids may be null or repeated, and other columns are ignored.
     """
-    priors, buckets, customers, samples = model.priors, model.buckets, model.customers, model.samples
+    priors, buckets, samples, uniform = model.priors, model.buckets, model.samples, 1 / (model.distinct_words + 1)
     smoothed_total, fields = model.tokens + model.distinct_words + 1, ("pairs", "words")
     # To score more text than the model was fitted on, each of its buckets answers in several parts.
     parts = max(1, count_buckets(docs) // buckets)
 
     def ask(texts: pa.Array) -> tuple[Cells, bytes]:
         words, tokens = _tokens(texts)
-        classes = priors.classes_of(words)
-        pairs = runs_of(np.sort(priors.pairs_of(classes[tokens])))[0]
+        pairs = runs_of(np.sort(_pair_keys(words, tokens)))[0]
         cells = {
-            "pairs": to_cells(pairs, _borders(pairs, 2 * priors.class_bits, buckets, parts), priors.pair_bytes),
-            "words": to_cells(words, _borders(words, WORD_BITS, buckets, parts), WORD_BYTES),
+            "pairs": _pack_runs(_borders(pairs, buckets, parts), lambda run: [gaps(pairs[run])]),
+            "words": _pack_runs(_borders(words, buckets, parts), lambda run: [gaps(words[run])]),
         }
-        return cells, pack(gaps(classes), tokens)
+        return cells, pack(gaps(words), tokens)
 
     def answer(asked: pa.Table, known: pa.Table) -> Cells:
-        pairs, pair_offsets = from_cells(asked["pairs"], priors.pair_bytes)
-        words, word_offsets = from_cells(asked["words"], WORD_BYTES)
-        contexts, dishes = priors.split(pairs)
-        probabilities = np.mean([one.backoff[contexts] * one.parent[dishes] for one in samples.value], axis=0)
-        word_counts = np.zeros_like(words)
-        if len(known):
-            keys, seated = _at_old_tables(known, priors, samples.value)
-            probabilities += np.append(seated, 0)[find(keys, pairs)] / (priors.strength + customers.value[contexts])
-            keys, seen = _unpack_counts(known["words"][0])
-            word_counts = np.append(seen, 0)[find(keys, words)]
+        cells = dict(zip(known["part"].to_pylist(), known["cell"], strict=True))
+
+        def part(name: str, arrays: int) -> list[np.ndarray]:
+            return unpack(cells[name].as_py()) if name in cells else [np.zeros(0, np.int64)] * arrays
+
+        (pair_steps, customers), (word_steps, seen) = part("pairs", 2), part("words", 2)
+        further = np.zeros_like(customers)
+        further[customers > 1] = part("further", 1)[0]
+        tables = [array for number in range(len(samples)) for array in part(f"tables {number}", 3)]
         return {
-            "pairs": to_cells(probabilities.astype(np.float32).view(np.uint32), pair_offsets, 4),
-            "words": to_cells(word_counts, word_offsets, COUNT_BYTES),
+            "pairs": _look_up(asked["pairs"], np.cumsum(pair_steps), [customers, further]),
+            "words": _look_up(asked["words"], np.cumsum(word_steps), [seen, *tables]),
         }
 
     def finish(notes: bytes, answers: pa.Table) -> Columns:
         steps, tokens = unpack(notes)
-        classes, seen = np.cumsum(steps), from_cells(answers["words"], COUNT_BYTES)[0]
-        dishes, offsets = classes[tokens], np.append(0, np.flatnonzero(tokens == 0) + 1)
-        of_pair = from_cells(answers["pairs"], 4)[0].astype(np.uint32).view(np.float32)
-        in_class = seen / customers.value[classes].clip(min=1)
-        probabilities = of_pair[np.unique(priors.pairs_of(dishes), return_inverse=True)[1]] * in_class[tokens]
-        known = (seen > 0)[tokens]
-        contexts = np.roll(dishes, 1)[~known]
-        probabilities[~known] = np.mean([one.backoff[contexts] * one.parent[-1] for one in samples.value], axis=0)
+        contexts, offsets = np.roll(tokens, 1), np.append(0, np.flatnonzero(tokens == 0) + 1)
+        slots = np.unique(_pair_keys(np.cumsum(steps), tokens), return_inverse=True)[1]
+        (customers, further), (seen, *tables) = _unpack_runs(answers["pairs"]), _unpack_runs(answers["words"])
+        shares = (customers - priors.discount * ((customers > 0) + further / len(samples)))[slots]
+        for number, totals in enumerate(samples):
+            by_context, by_dish, parent_tables = tables[3 * number : 3 * number + 3]
+            spare = priors.parent_strength + priors.parent_discount * totals.parent_tables
+            parent = by_dish - priors.parent_discount * parent_tables + spare * uniform
+            parent /= (priors.parent_strength + totals.tables) * len(samples)
+            shares += (priors.strength + priors.discount * by_context)[contexts] * parent[tokens]
         return {
             "n_tokens": np.diff(offsets),
-            "n_known": run_sums(known, offsets),
+            "n_known": run_sums((seen > 0)[tokens], offsets),
             "unigram_score": run_sums(np.log10((seen + 1) / smoothed_total)[tokens], offsets),
-            "score": run_sums(np.log10(probabilities), offsets),
+            "score": run_sums(np.log10(shares / (priors.strength + seen)[contexts]), offsets),
         }
 
     first = F.col("bucket") * parts
-    table = model.counts.select(F.explode(F.sequence(first, first + parts - 1)).alias("target"), "bucket", *fields)
+    table = model.counts.select(F.explode(F.sequence(first, first + parts - 1)).alias("target"), "part", "cell")
     sent, columns = scatter(docs, ask, fields), "n_tokens long, n_known long, unigram_score double, score double"
     scored = gather(sent, reply(sent, answer, fields, table), finish, columns)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -201,102 +197,225 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ascending hashes of the distinct tokens, and every token as a position among them."""
     words = hash_words(pc.ascii_lower(texts))
-    hashes = (words.hashes >> 64 - WORD_BITS).view(np.int64).clip(min=1)
+    hashes = (words.hashes >> 64 - KEY_BITS).view(np.int64).clip(min=1)
     tokens, distinct = pd.factorize(np.insert(hashes, words.offsets[1:], 0), sort=True, size_hint=len(hashes) // 4)
     return distinct, tokens
 
 
-def _borders(keys: np.ndarray, bits: int, buckets: int, parts: int = 1) -> np.ndarray:
+def _pair_keys(words: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The key of each token after the one before it. The last is an end, so it can stand before the first."""
+    return scramble(words).view(np.int64)[np.roll(tokens, 1)] + words[tokens] & KEY_MASK
+
+
+def _dishes_of(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return keys - scramble(contexts).view(np.int64) & KEY_MASK
+
+
+def _borders(keys: np.ndarray, buckets: int, parts: int = 1) -> np.ndarray:
     """Where ascending keys pass from one bucket, or one part of a bucket, to the next."""
-    width = (1 << bits) // buckets
+    width = (1 << KEY_BITS) // buckets
     starts = np.arange(buckets)[:, None] * width + np.arange(parts) * (width // parts)
     return np.append(np.searchsorted(keys, starts.ravel()), len(keys))
 
 
-def _unpack_counts(cell: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    steps, counts = unpack(cell.as_py())
-    return np.cumsum(steps), counts
+def _pack_runs(borders: np.ndarray, arrays: Callable[[slice], Sequence[np.ndarray]]) -> pa.Array:
+    """A cell with the ``arrays`` of each run. That of an empty run is empty."""
+    return pa.array([pack(*arrays(slice(*run))) if run[0] < run[1] else b"" for run in pairwise(borders)], pa.binary())
+
+
+def _unpack_runs(cells: pa.ChunkedArray, read: Callable[..., Sequence] = lambda *arrays: arrays) -> list[np.ndarray]:
+    """The arrays that ``read`` makes of each filled cell's own, end to end."""
+    runs = (read(*unpack(cell)) for cell in cells.to_pylist() if cell)
+    return [np.concatenate(arrays) for arrays in zip(*runs, strict=True)]
+
+
+def _look_up(asked: pa.ChunkedArray, keys: np.ndarray, values: Sequence[np.ndarray]) -> list[bytes]:
+    """For each cell of keys, a cell of their ``values``, which are 0 for an unknown key."""
+    padded = np.pad(values, ((0, 0), (0, 1)))
+    return [cell and pack(*padded[:, find(keys, np.cumsum(unpack(cell)[0]))]) for cell in asked.to_pylist()]
+
+
+def _sums(slots: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarray:
+    return np.bincount(slots, values, size).astype(np.int64)
+
+
+def _map_rows(rows: DataFrame, step: Callable[..., Columns], columns: str) -> DataFrame:
+    """Replace each row by the rows that ``step`` makes of its values."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                yield step(*(value.as_py() for value in row))
 
+    return map_batches(rows, each, columns)
 
-def _count(docs: DataFrame, priors: Priors, buckets: int) -> DataFrame:
-    """Per bucket, the packed counts of its ``pairs`` and ``words``, and again of the ``repeated`` pairs."""
-    widths = {"pairs": priors.pair_bytes, "words": WORD_BYTES}
+
+def _deliver(
+    sent: DataFrame, table: DataFrame, step: Callable[[pa.Table, pa.Table], Columns], columns: str
+) -> DataFrame:
+    """What ``step`` makes of the rows sent to each bucket and of that bucket's row in ``table``."""
+    schema, groups = arrow_schema(columns), sent.groupBy("target").cogroup(table.groupBy("target"))
+    return groups.applyInArrow(lambda received, own: pa.table(dict(step(received, own)), schema=schema), columns)
+
+
+def _count_pairs(docs: DataFrame, buckets: int) -> DataFrame:
+    """Per bucket, its ``pairs`` with their counts, the totals of their ``words``, and any ``repeated`` pairs again."""
 
     def count_chunk(texts: pa.Array) -> tuple[Cells, None]:
         words, tokens = _tokens(texts)
-        pairs, customers = runs_of(np.sort(priors.pairs_of(priors.classes_of(words)[tokens])))
-        by_pair, by_word = _borders(pairs, 2 * priors.class_bits, buckets), _borders(words, WORD_BITS, buckets)
-        cells = {
-            "pairs": to_cells(pairs, by_pair, widths["pairs"]),
-            "pairs_seen": to_cells(customers, by_pair, 4),
-            "words": to_cells(words, by_word, widths["words"]),
-            "words_seen": to_cells(np.bincount(tokens), by_word, 4),
-        }
-        return cells, None
+        keys = _pair_keys(words, tokens)
+        order = np.argsort(keys)
+        keys, customers = runs_of(keys[order])
+        contexts = tokens[order[offsets_of(customers)[:-1]] - 1]
+
+        def arrays(run: slice) -> list[np.ndarray]:
+            distinct, slots = np.unique(contexts[run], return_inverse=True)
+            return [gaps(keys[run]), customers[run], gaps(words[distinct]), slots]
+
+        return {"pairs": _pack_runs(_borders(keys, buckets), arrays)}, None
+
+    def total(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, customers, contexts = _unpack_runs(
+            cells, lambda steps, seen, words, slots: (np.cumsum(steps), seen, np.cumsum(words)[slots])
+        )
+        order = np.argsort(keys)
+        keys, senders = runs_of(keys[order])
+        offsets = offsets_of(senders)
+        return keys, run_sums(customers[order], offsets), contexts[order[offsets[:-1]]]
 
     def count_bucket(sent: pa.Table) -> Columns:
-        def total(field: str) -> tuple[np.ndarray, np.ndarray]:
-            keys, slots = np.unique(from_cells(sent[field], widths[field])[0], return_inverse=True)
-            return keys, np.bincount(slots, from_cells(sent[f"{field}_seen"], 4)[0])
+        keys, customers, contexts = total(sent["pairs"])
+        slots, words = pd.factorize(np.append(contexts, _dishes_of(keys, contexts)), sort=True, size_hint=1 << 16)
+        slots, repeated, is_needed = slots.reshape(2, -1), customers > 1, np.zeros(len(words), bool)
+        is_needed[slots[:, repeated]] = True
+        one_each, places = [_sums(side, None, len(words)) for side in slots], np.cumsum(is_needed) - 1
+        return {
+            "target": sent["target"][:1],
+            "pairs": [pack(gaps(keys), customers)],
+            "words": [pack(gaps(words), is_needed, _sums(slots[0], customers, len(words)), *one_each)],
+            "repeated": [pack(*places[slots[:, repeated]], customers[repeated]) if repeated.any() else None],
+        }
+
+    sent = scatter(docs, count_chunk, ("pairs",))
+    return map_groups(sent, ["target"], count_bucket, "target long, pairs binary, words binary, repeated binary")
+
 
-        (pairs, customers), (words, seen) = total("pairs"), total("words")
+def _count_words(pairs: DataFrame, buckets: int, first: Sweep) -> DataFrame:
+    """Per bucket, its ``words`` with their counts, and their seating at one table for each dish."""
+
+    def send(bucket: int, cell: bytes) -> Columns:
+        steps, *totals = unpack(cell)
+        words = np.cumsum(steps)
+        borders = _borders(words, buckets)
+        cells = _pack_runs(borders, lambda run: [gaps(words[run]), *(array[run] for array in totals)])
+        targets = np.flatnonzero(np.diff(borders))
+        return {"target": targets, "sender": np.full(len(targets), bucket), "words": cells.take(targets)}
+
+    def count_bucket(sent: pa.Table) -> Columns:
+        keys, needed, lengths, *totals = _unpack_runs(
+            sent["words"], lambda steps, needed, *totals: (np.cumsum(steps), needed, [needed.sum()], *totals)
+        )
+        words, slots = np.unique(keys, return_inverse=True)
+        seen, *one_each = (_sums(slots, array, len(words)) for array in totals)
         return {
-            "bucket": sent["target"][:1],
-            "pairs": [pack(gaps(pairs), customers)],
+            **_seating(sent["target"][0].as_py(), first, *one_each, np.ones_like(seen)),
+            "routes": [pack(sent["sender"].to_numpy()[lengths > 0], lengths[lengths > 0], slots[needed > 0])],
+            "one_each": [pack(*one_each)],
             "words": [pack(gaps(words), seen)],
-            "repeated": [pack(gaps(pairs[customers > 1]), customers[customers > 1])],
+            "n_tokens": [seen.sum()],
+            "n_words": [len(words)],
         }
 
-    sent = scatter(docs, count_chunk, ("pairs", "pairs_seen", "words", "words_seen"))
-    return map_groups(sent, ["target"], count_bucket, "bucket long, pairs binary, words binary, repeated binary")
+    sent = _map_rows(pairs.select("target", "words"), send, "target long, sender long, words binary")
+    return map_groups(sent, ["target"], count_bucket, f"{SEATING}, words binary, n_tokens long, n_words long")
+
+
+def _seating(bucket: int, coming: Sweep, by_context: np.ndarray, by_dish: np.ndarray, parent: np.ndarray) -> Columns:
+    """A bucket's tables, and the sums that the ``coming`` sweep needs of them."""
+    return {
+        "target": [bucket],
+        "tables": [pack(by_context, by_dish, parent)],
+        "n_tables": [by_dish.sum()],
+        "n_parent": [parent.sum()],
+        "weight": [coming.weights(bucket, by_dish, parent).sum()],
+    }
+
+
+def _totals(seating: DataFrame) -> Totals:
+    # Decimals have the same sum in any order.
+    sums = seating.agg(F.sum("n_tables"), F.sum("n_parent"), F.sum(F.col("weight").cast("decimal(38, 12)"))).first()
+    return Totals(sums[0] or 0, sums[1] or 0, float(sums[2] or 0))
+
+
+def _repeated(pairs: DataFrame) -> DataFrame:
+    """The buckets with a pair to seat anew. A pair that was seen once always has one table."""
+    return pairs.select("target", "repeated").where(F.col("repeated").isNotNull())
 
 
-def _gibbs(
-    counts: DataFrame, priors: Priors, customers: np.ndarray, words: np.ndarray, one_each: np.ndarray, seed: int
-) -> Iterator[Sample]:
-    """Endless seatings, from one table for each dish on. ``one_each`` totals those tables by context and by dish."""
-    random, discount, strength = np.random.default_rng(seed).spawn(1)[0], priors.parent_discount, priors.parent_strength
-    used = np.flatnonzero(customers)
-    uniform = np.append(words, 1) / (words.sum() + 1)
-    (by_context, by_dish), parent_tables = one_each, np.ones(len(used), np.int64)
+def _gibbs(pairs: DataFrame, seating: DataFrame, distinct_words: int, priors: Priors, seed: int) -> Iterator[Sample]:
+    """Endless seatings, from the given one on."""
+    totals, uniform = _totals(seating), 1 / (distinct_words + 1)
     for number in count():
+        sweep = Sweep(priors, seed, number)
+        random, discount, strength = sweep.random("parent"), priors.parent_discount, priors.parent_strength
+        spare = random.standard_gamma(strength + discount * totals.parent_tables)
+        parent_rate = draw_log_openness(totals.parent_tables, discount, strength, random) + np.log(uniform)
+        offers = _offers(seating, sweep, spare * uniform, totals.weight + spare)
+        seating = stored(_seat_anew(pairs, seating, offers, sweep, parent_rate))
+        totals = _totals(seating)
+        yield Sample(sweep, offers, seating, totals)
+
+
+def _offers(seating: DataFrame, sweep: Sweep, spare_each: float, whole_weight: float) -> DataFrame:
+    """What the buckets of words send to those of pairs: each word's log openness and log parent probability."""
+
+    def offer(bucket: int, routes: bytes, tables: bytes) -> Columns:
+        (targets, lengths, slots), (by_context, by_dish, parent_tables) = unpack(routes), unpack(tables)
+        priors, random = sweep.priors, sweep.random("openness", bucket)
+        log_openness = draw_log_openness(by_context, priors.discount, priors.strength, random)
         # The parent's distribution is Dirichlet over its tables; its share for new tables is spread as their mean.
-        weights = random.standard_gamma(by_dish[used] - discount * parent_tables)
-        spare = random.standard_gamma(strength + discount * parent_tables.sum())
-        sweep = Sweep((seed, number), *np.zeros((2, len(customers)), np.float32))
-        sweep.log_parent[used] = np.log((weights + spare * uniform[used]) / (weights.sum() + spare))
-        sweep.log_openness[used] = draw_log_openness(by_context[used], priors.discount, priors.strength, random)
-        by_context, by_dish = one_each + _further_tables(counts, priors, sweep)
-
-        rates = draw_log_openness(parent_tables.sum(), discount, strength, random) + np.log(uniform[used])
-        parent_tables = draw_tables(by_dish[used], rates, discount, random)
-        parent = (strength + discount * parent_tables.sum()) * uniform
-        parent[used] += by_dish[used] - discount * parent_tables
-        backoff = (priors.strength + priors.discount * by_context) / (priors.strength + customers)
-        yield Sample(sweep, backoff.astype(np.float32), (parent / (strength + by_dish.sum())).astype(np.float32))
-
-
-def _further_tables(counts: DataFrame, priors: Priors, sweep: Sweep) -> np.ndarray:
-    """Seat all context restaurants anew, and total the tables beyond each dish's first, by context and by dish."""
-    shared = counts.sparkSession.sparkContext.broadcast(sweep)
-
-    def seat(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        for bucket, repeated in zip(batch["bucket"].to_pylist(), batch["repeated"], strict=True):
-            keys, customers = _unpack_counts(repeated)
-            contexts, dishes = priors.split(keys)
-            further = shared.value.tables(bucket, contexts, dishes, customers, priors.discount) - 1
-            np.add.at(totals[0], contexts, further)
-            np.add.at(totals[1], dishes, further)
-
-    totals = sum_over_tasks(counts.select("bucket", "repeated"), seat, (2, 1 << priors.class_bits))
-    shared.destroy()
-    return totals
-
-
-def _at_old_tables(known: pa.Table, priors: Priors, samples: list[Sample]) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's pairs, each with its customers less the discount of its mean number of tables."""
-    keys, customers = _unpack_counts(known["pairs"][0])
-    repeated, tables = customers > 1, np.ones(len(keys))
-    dishes = known["bucket"][0].as_py(), *priors.split(keys[repeated]), customers[repeated]
-    tables[repeated] = np.mean([one.sweep.tables(*dishes, priors.discount) for one in samples], axis=0)
-    return keys, customers - priors.discount * tables
+        log_parent = np.log((sweep.weights(bucket, by_dish, parent_tables) + spare_each) / whole_weight)
+        rates = np.column_stack([log_openness[slots], log_parent[slots]]).astype(np.float32).ravel().view(np.int64)
+        cells = to_cells(rates, offsets_of(lengths), 8)
+        return {"target": targets, "sender": np.full(len(targets), bucket), "rates": cells}
+
+    return _map_rows(seating.select("target", "routes", "tables"), offer, "target long, sender long, rates binary")
+
+
+def _seat_anew(pairs: DataFrame, seating: DataFrame, offers: DataFrame, sweep: Sweep, parent_rate: float) -> DataFrame:
+    """Draw the tables of all context restaurants, total them by word, and draw the parent's tables for those."""
+
+    def seat_contexts(offered: pa.Table, own: pa.Table) -> Columns:
+        offered = offered.sort_by("sender")
+        *sides, further = sweep.further_tables(offered, own)
+        borders = from_cells(offered["rates"], 8)[1]
+        totals = np.array([_sums(side, further, borders[-1]) for side in sides])
+        cells = _pack_runs(borders, lambda run: totals[:, run])
+        return {"target": offered["sender"], "sender": offered["target"], "further": cells}
+
+    def seat_parent(received: pa.Table, own: pa.Table) -> Columns:
+        bucket, tables = own["target"][0].as_py(), np.array(unpack(own["one_each"][0].as_py()))
+        senders, lengths, slots = unpack(own["routes"][0].as_py())
+        runs = dict(zip(senders.tolist(), pairwise(offsets_of(lengths)), strict=True))
+        for sender, cell in zip(received["sender"].to_pylist(), received["further"].to_pylist(), strict=True):
+            tables[:, slots[slice(*runs[sender])]] += unpack(cell)
+        rates, random = np.full(len(tables[1]), parent_rate), sweep.random("parent_tables", bucket)
+        parent_tables = draw_tables(tables[1], rates, sweep.priors.parent_discount, random)
+        seated = _seating(bucket, sweep._replace(number=sweep.number + 1), *tables, parent_tables)
+        return {**seated, "routes": own["routes"], "one_each": own["one_each"]}
+
+    further = _deliver(offers, _repeated(pairs), seat_contexts, "target long, sender long, further binary")
+    own = seating.select(F.col("target").alias("target"), "routes", "one_each")
+    return _deliver(further, own, seat_parent, SEATING)
+
+
+def _further_in_samples(pairs: DataFrame, samples: Sequence[Sample]) -> DataFrame:
+    """Per bucket, its repeated pairs' tables beyond the first, summed over the samples, whose draws are repeated."""
+    sweeps = [one.sweep for one in samples]
+
+    def total(offered: pa.Table, own: pa.Table) -> Columns:
+        drawn = (one.further_tables(offered.filter(pc.field("sweep") == one.number), own)[2] for one in sweeps)
+        return {"target": own["target"], "further": [pack(sum(drawn))]}
+
+    offers = reduce(DataFrame.union, (one.offers.withColumn("sweep", F.lit(one.sweep.number)) for one in samples))
+    return _deliver(offers, _repeated(pairs), total, "target long, further binary")

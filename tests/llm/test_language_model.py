@@ -1,15 +1,18 @@
 import math
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlake.llm import buckets, jobs
-from fleetlake.llm.pitman_yor import Priors, fit_language_model, score_texts
+from fleetlake.llm.arrays import scramble, unpack
+from fleetlake.llm.pitman_yor import KEY_MASK, Priors, fit_language_model, score_texts
 from fleetlake.llm.seating import draw_log_openness, draw_tables, log_stirling
+from fleetlake.llm.words import hash_words
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -60,7 +63,7 @@ def test_counts_are_exact_and_the_predictions_after_a_context_add_up_to_one(spar
     vocabulary = sorted(set(prose(random, 60).split()))
     training = [" ".join(random.choices(vocabulary, k=count)) for count in [6000, *random.choices(range(20), k=200)]]
     training += ODD_TEXTS[:7] + ["one two"] * 100
-    model = fit_language_model(documents(spark, training), Priors(class_bits=8), burn_in=1, samples=2)
+    model = fit_language_model(documents(spark, training), burn_in=1, samples=2)
 
     seen = Counter(token for text in training for token in [*words_of(text, lower=True), END])
     words = [*(word for word in seen if word), "unseen"]
@@ -83,8 +86,55 @@ def test_counts_are_exact_and_the_predictions_after_a_context_add_up_to_one(spar
     assert chance["one two"] > 100 * chance["two one"]
 
 
+def test_words_whose_hashes_begin_alike_share_neither_a_restaurant_nor_a_dish(spark):
+    names = np.array([f"w{number}" for number in range(30_000)])
+    hashes = hash_words(pa.array(names)).hashes
+    closest = np.argsort(hashes)[np.diff(np.sort(hashes)).argmin() :][:2]
+    assert len(set(hashes[closest] >> 40)) == 1
+    one, twin = names[closest]
+    training = [f"red {one} apple"] * 50 + [f"blue {twin} sky", "blue other sky"]
+    model = fit_language_model(documents(spark, training), burn_in=0, samples=1)
+    rows = sorted(score_texts(documents(spark, [f"red {twin} apple", "red other apple"]), model).collect())
+    assert rows[0].score == pytest.approx(rows[1].score)
+
+
+def test_scores_over_many_buckets_equal_the_formula_for_the_sampled_tables(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_GROUP", 5_000)
+    random, priors = Random(0), Priors()
+    texts = [prose(random, 40) for _ in range(150)]
+    model = fit_language_model(documents(spark, texts[:120]), burn_in=1, samples=1)
+    cells = sorted(model.counts.collect())
+
+    def part(name):
+        return np.hstack([unpack(row.cell) for row in cells if row.part == name])
+
+    def pairs_of(text):
+        return pairwise([0, *(hash_words(pa.array([text])).hashes >> 2).tolist(), 0])
+
+    customers = Counter(pair for text in texts[:120] for pair in pairs_of(text))
+    repeated = [pair for pair in customers if customers[pair] > 1]
+    repeated.sort(key=lambda pair: (int(scramble(np.array(pair))[0]) + pair[1]) & KEY_MASK)
+    tables = Counter(customers.keys()) + Counter(dict(zip(repeated, part("further")[0], strict=True)))
+    seen, by_context = (Counter(context for context, _ in counts.elements()) for counts in (customers, tables))
+    by_dish = Counter(dish for _, dish in tables.elements())
+    in_parent = Counter(dict(zip(sorted(seen), part("tables 0")[2], strict=True)))
+    assert model.buckets > 3 and tables.total() > len(tables)
+
+    def chance(context, dish):
+        spare = (priors.parent_strength + priors.parent_discount * in_parent.total()) / (len(seen) + 1)
+        parent = by_dish[dish] - priors.parent_discount * in_parent[dish] + spare
+        parent /= priors.parent_strength + tables.total()
+        seated = customers[context, dish] - priors.discount * tables[context, dish]
+        opened = priors.strength + priors.discount * by_context[context]
+        return (seated + opened * parent) / (priors.strength + seen[context])
+
+    expected = [sum(math.log10(chance(*pair)) for pair in pairs_of(text)) for text in texts[100:]]
+    rows = sorted(score_texts(documents(spark, texts[100:]), model).collect())
+    assert [row.score for row in rows] == pytest.approx(expected)
+
+
 def test_empty_tables_and_null_or_repeated_ids(spark):
-    model = fit_language_model(documents(spark, []), Priors(class_bits=4), burn_in=0, samples=1)
+    model = fit_language_model(documents(spark, []), burn_in=0, samples=1)
     scored = score_texts(documents(spark, ["a b", None, None], [None, 3, 3]), model)
     assert_same_rows(scored, [(None, 3, 0, 0.0, 0.0, 1.0), *[(3, 1, 0, 0.0, 0.0, 1.0)] * 2])
     assert rows_of(score_texts(documents(spark, []), model)) == []

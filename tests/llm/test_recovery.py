@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.llm import buckets, jobs
-from fleetlake.llm.pitman_yor import Priors, fit_language_model, score_texts
+from fleetlake.llm.pitman_yor import fit_language_model, score_texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose
 
@@ -21,7 +21,7 @@ def unsteady(spark, spread_out):
 
 def test_chunks_that_are_cut_again_match_the_replies_to_the_lost_ones(spark, unsteady, monkeypatch):
     monkeypatch.setattr(buckets, "BYTES_PER_GROUP", 10_000)
-    scored = score_texts(unsteady, fit_language_model(unsteady, Priors(class_bits=12), burn_in=0, samples=1))
+    scored = score_texts(unsteady, fit_language_model(unsteady, burn_in=0, samples=1))
     context = spark.sparkContext._jsc.sc()
     tracker, earlier = context.env().mapOutputTracker(), context.newShuffleId()
     before = scored.collect()
