@@ -1,6 +1,6 @@
 """Quality rules by compression: prose compresses to a ratio within a band that depends on its length."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -8,10 +8,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import offsets_of, run_sums
 from fleetlake.llm.tasks import Columns, with_text_measures
-from fleetlake.llm.words import Words, split_words
+from fleetlake.llm.words import Words, hash_words, shingle_hashes, split_words
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -32,6 +33,12 @@ PROSE_BANDS = (
     (65536, 0.15, 0.60),
 )
 
+# A fitted band ends this many interquartile ranges beyond the quartiles, at Tukey's fences for values far out.
+FENCE = 3.0
+
+# The quartiles of fewer documents are too unsteady to set a band.
+LEAST_DOCUMENTS = 30
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -51,6 +58,34 @@ class Rules:
         return judged & (ratios < limit(least)), judged & (ratios > limit(greatest))
 
 
+def fit_bands(docs: DataFrame, rules: Rules = Rules()) -> Rules:
+    """``rules`` with a band for each doubling of length, from the quartiles of the ratios of all ``docs`` that long.
+
+    Texts with the same least shingle count once, so that a much-copied text cannot narrow a band to itself.
+    A length with too few documents keeps its band from ``rules``, and texts too short for any band are ignored.
+    """
+    known, least, greatest = zip(*rules.bands, strict=True)
+    columns = "length long, ratio double, sketch long"
+    sized = with_text_measures(docs.select("text"), "text", partial(_size, level=rules.level), columns)
+    copies = sized.groupBy((F.length(F.bin("length")) - 1).alias("doubling"), "sketch")
+    distinct = copies.agg(F.max(F.struct("length", "ratio")).alias("one")).select("doubling", "one.*")
+    # Rounded, the ratios of any number of documents take only some thousand values.
+    quartiles = F.percentile(F.round("ratio", 4), [0.25, 0.75])
+    summary = distinct.where(F.col("length") >= known[0]).groupBy("doubling")
+    fitted = {
+        doubling: (total // count, low - FENCE * (high - low), high + FENCE * (high - low))
+        for doubling, count, total, (low, high) in summary.agg(F.count("*"), F.sum("length"), quartiles).collect()
+        if count >= LEAST_DOCUMENTS and low < high
+    }
+    beside = {3 << doubling + step >> 1 for doubling in fitted for step in (-1, 1) if doubling + step >= 0}
+    given = [
+        (length, *(float(np.interp(np.log(length), np.log(known), limits)) for limits in (least, greatest)))
+        for length in beside.union(known)
+        if length >= known[0] and length.bit_length() - 1 not in fitted
+    ]
+    return replace(rules, bands=tuple(sorted([*fitted.values(), *given])))
+
+
 def judge_compression(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add measures of each whole ``text`` and a verdict, in place of any columns with the same names.
 
@@ -67,6 +102,16 @@ def judge_compression(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return with_text_measures(docs, "text", partial(_measure, rules=rules), MEASURES)
 
 
+def _size(texts: pa.Array, level: int) -> Columns:
+    compress, encoded = zstandard.ZstdCompressor(level).compress, texts.fill_null("").cast(pa.binary()).to_pylist()
+    hashes, offsets = shingle_hashes(hash_words(texts), 5)
+    return {
+        "length": list(map(len, encoded)),
+        "ratio": [len(compress(text)) / len(text) if text else None for text in encoded],
+        "sketch": [own.min() if len(own) else 0 for own in np.split(hashes.view(np.int64), offsets[1:-1])],
+    }
+
+
 def _measure(texts: pa.Array, rules: Rules) -> Columns:
     words, encoded = split_words(texts), texts.fill_null("").cast(pa.binary()).to_pylist()
     repeats = _repeated_words(words)

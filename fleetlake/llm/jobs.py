@@ -6,7 +6,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.compression import MEASURES, judge_compression
+from fleetlake.llm.compression import MEASURES, fit_bands, judge_compression
 from fleetlake.llm.extraction import extract_main_text, fit_labeller
 from fleetlake.llm.forest import similar_vectors
 from fleetlake.llm.jaccard import similar_documents
@@ -71,8 +71,9 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_compression_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document, and reject the short, the repetitive and the incompressible."""
-    return judge_compression(read_table(spark, data_dir, "documents")).select("doc_id", *arrow_schema(MEASURES).names)
+    """Measure every document, and reject the short, the repetitive and those that compress unlike the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_compression(docs, fit_bands(docs)).select("doc_id", *arrow_schema(MEASURES).names)
 
 
 def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@ import base64
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 from fleetlake.llm import jobs
-from fleetlake.llm.compression import judge_compression
+from fleetlake.llm.compression import Rules, fit_bands, judge_compression
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -53,6 +54,24 @@ def test_each_band_catches_its_kind_of_junk_and_spares_prose_of_any_length(spark
     assert_same_rows(judged, [(at, reason, reason is None) for at, reason in enumerate(cases.values())])
 
 
+def test_the_job_rejects_what_compresses_unlike_its_corpus_however_often_one_text_is_copied(spark, tmp_path):
+    random = Random(2)
+    good = [prose(random, random.randint(900, 1200)) for _ in range(80)]
+    good += [good[0]] * 300 + [prose(random, 60), prose(random, 30_000)]
+    # Made-up spam: prose with signs after every word.
+    spam = [" ".join(f"{word}$$$" for word in prose(random, 700).split()) for _ in range(4)]
+    docs = documents(spark, good + spam).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert judge_compression(docs).where("NOT kept").count() == 0
+    rejected = jobs.apply_compression_rules(spark, str(tmp_path)).where("NOT kept").select("doc_id", "reason")
+    assert_same_rows(rejected, [(len(good) + at, "repetitive") for at in range(len(spam))])
+
+
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
+def test_too_few_documents_leave_the_bands_as_they_are(spark, texts):
+    assert np.array(fit_bands(documents(spark, texts)).bands) == pytest.approx(np.array(Rules().bands))
+
+
 def test_the_job_keeps_good_documents_and_shuffles_nothing(spark, medium_dir):
     judged = jobs.apply_compression_rules(spark, medium_dir)
     good = judged.join(jobs.read_table(spark, medium_dir, "labels"), "doc_id").where("quality = 1 AND NOT base_failed")
