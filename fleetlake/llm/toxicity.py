@@ -1,9 +1,10 @@
 """Toxicity by the votes of the nearest labelled examples, under the exact TF-IDF cosine.
 
 A few words make a long text toxic, and over all words its nearest neighbours would merely share its topic. So, as
-is usual for nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997), the vectors have only the terms that
-a likelihood-ratio test ties to the label. A term is a lower-cased word without outer punctuation, or its stem.
-Beside them, one last term counts all words, so that a long text with a stray term is far from a short one full of it.
+is usual for nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997), the labels choose the terms: all that
+are mostly in toxic examples, each with a strength from its likelihood ratio. A term is a lower-cased word without
+outer punctuation, or its stem. Beside a term of full strength, one last term counts all words, so that a long text
+with a stray term is far from a short one full of it.
 """
 
 import string
@@ -48,16 +49,19 @@ class Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Its size is bounded by the ``max_examples`` and ``max_terms`` that it was fitted with."""
+    """Its size is bounded by the text of the ``max_examples`` that it was fitted with.
+
+    ``scalings`` has a slope and a shift for texts with only weak terms, and another for those with a full one.
+    """
 
     terms: pa.Array
+    strengths: np.ndarray
     rarity: np.ndarray
     index: BlockMaxIndex
     examples: Examples
     neighbours: int
     prior: float
-    slope: float = 1.0
-    shift: float = 0.0
+    scalings: tuple[tuple[float, float], ...] = ((1.0, 0.0), (1.0, 0.0))
 
     def vote(self, vector: SparseVector) -> tuple[float, np.ndarray, np.ndarray]:
         """The log-odds of the weighted vote, the voting vectors and their cosines. Equal examples share their seats."""
@@ -68,14 +72,15 @@ class ToxicityModel:
         return np.log(toxic / (weights.sum() + PRIOR_WEIGHT - toxic)), nearest[seats > 0], cosines[seats > 0]
 
     def judge(self, texts: pa.Array) -> Columns:
-        distinct, slots = _distinct(_vectors(texts, self.terms, self.rarity))
+        distinct, slots = _distinct(_vectors(texts, self.terms, self.strengths, self.rarity))
         votes, names = [self.vote(vector) for vector in distinct], self.terms.to_numpy(zero_copy_only=False)
-        terms = [list(names[vector.terms[:-1]]) for vector in distinct]
+        terms = [list(names[vector.terms[vector.terms < len(names)]]) for vector in distinct]
         evidence = [
             list(zip(self.examples.doc_ids[voters], cosines, self.examples.shares[voters], strict=True))
             for _, voters, cosines in votes
         ]
-        calibrated = sigmoid(self.slope * np.array([odds for odds, _, _ in votes]) + self.shift)
+        slopes, shifts = np.array(self.scalings)[_have_full_term(distinct, self.terms).astype(int)].T
+        calibrated = sigmoid(slopes * np.array([odds for odds, _, _ in votes]) + shifts)
         scores = np.where([len(voters) > 0 for voters in evidence], calibrated, self.prior)
         return {"score": scores[slots], "terms": [terms[i] for i in slots], "evidence": [evidence[i] for i in slots]}
 
@@ -86,23 +91,23 @@ def fit_toxicity(
     label: str = "toxic",
     neighbours: int = 9,
     max_examples: int = 30_000,
-    max_terms: int = 4096,
-    least_evidence: float = 10.0,
+    full_evidence: float = 10.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` of the ``docs`` that ``labels`` covers. Document frequencies count all ``docs``.
 
-    A term is used if most examples with it are toxic, with a log likelihood ratio of ``least_evidence`` against the
-    overall rate; the ``max_terms`` best are taken. Near copies among the examples count once. A fifth of the examples
-    is held back to calibrate the votes by Platt scaling. Null labels, and ids with both labels, are ignored.
+    A term is used if most examples with it are toxic, however few. Its strength grows with the square of its log
+    likelihood ratio against the overall rate, and is full from ``full_evidence`` on. Near copies among the examples
+    count once. A fifth of the examples is held back to calibrate the votes by Platt scaling, apart for texts with
+    only weak terms, which often meet toxic examples by chance. Null labels, and ids with both labels, are ignored.
     Without examples every score is 0.5.
     """
     examples = _without_copies(stored(labelled_examples(docs, labels, label, max_examples, seed)))
-    terms = _telling_terms(examples.where(~F.col("held_back")), max_terms, least_evidence)
+    terms, strengths = _telling_terms(examples.where(~F.col("held_back")), full_evidence)
     rarity = _inverse_frequencies(docs, terms)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
-        found, weights = zip(*_vectors(chunk["text"], terms, rarity), strict=True)
+        found, weights = zip(*_vectors(chunk["text"], terms, strengths, rarity), strict=True)
         return {"terms": found, "weights": weights, **{name: chunk[name] for name in ("doc_id", "label", "held_back")}}
 
     columns = "doc_id long, label double, held_back boolean, terms array<long>, weights array<double>"
@@ -112,21 +117,23 @@ def fit_toxicity(
     distinct, slots = _distinct(_stored_vectors(voters))
     toxic, copies = voters["label"].to_numpy(), np.bincount(slots)
     doc_ids = voters["doc_id"].to_numpy()[np.unique(slots, return_index=True)[1]]
-    plain = sample.filter(~has_terms)["label"].to_numpy()
+    # A toxic voter's own rare words are weak terms, so the examples without any term would understate the prior.
+    plain = sample["label"].to_numpy()[~_have_full_term(_stored_vectors(sample), terms)]
     index, known = BlockMaxIndex(distinct, len(rarity)), Examples(doc_ids, copies, np.bincount(slots, toxic) / copies)
-    model = ToxicityModel(terms, rarity, index, known, neighbours, prior=(plain.sum() + 1) / (len(plain) + 2))
+    prior = (plain.sum() + 1) / (len(plain) + 2)
+    model = ToxicityModel(terms, strengths, rarity, index, known, neighbours, prior)
 
     distinct, slots = _distinct(_stored_vectors(held_back))
     odds = np.array([model.vote(vector)[0] for vector in distinct])[slots]
-    slope, shift = _platt(odds, held_back["label"].to_numpy())
-    return replace(model, slope=slope, shift=shift)
+    full, given = _have_full_term(distinct, terms)[slots], held_back["label"].to_numpy()
+    return replace(model, scalings=tuple(_platt(odds[kind], given[kind]) for kind in (~full, full)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, ``predicted``, the ``terms`` found and the ``evidence``, in place of any columns with these names.
 
     The evidence lists the voting examples, nearest first. Every row is scored, by its whole ``text`` alone. A null
-    or empty text, like any without a term, has no evidence and scores as the examples without terms do.
+    or empty text, like any without a term, has no evidence and scores as the examples without a full term do.
     """
     scored = with_text_measures(docs, "text", model.judge, SCORES)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -170,7 +177,9 @@ def _known_occurrences(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.nd
     return _occurrences(words, pc.index_in(pa.concat_arrays(_forms(words)), terms), len(terms))
 
 
-def _telling_terms(examples: DataFrame, most: int, least_evidence: float) -> pa.Array:
+def _telling_terms(examples: DataFrame, full_evidence: float) -> tuple[pa.Array, np.ndarray]:
+    """Every term that is mostly in toxic examples, the best attested first, and their strengths."""
+
     def count(chunk: pa.RecordBatch) -> Columns:
         words = split_words(chunk["text"])
         forms = pa.concat_arrays(_forms(words)).dictionary_encode()
@@ -189,8 +198,9 @@ def _telling_terms(examples: DataFrame, most: int, least_evidence: float) -> pa.
     counted = map_chunks(weighed, count, "term string, holders double, toxic double")
     totals = counted.groupBy("term").agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
     evidence = surprise(toxic, rate) + surprise(holders - toxic, 1 - rate)
-    telling = totals.where((toxic / holders > max(rate, 0.5)) & (evidence >= least_evidence))
-    return pa.array([row.term for row in telling.orderBy(evidence.desc(), "term").take(most)], pa.string())
+    telling = totals.where(toxic / holders > max(rate, 0.5)).select("term", F.round(evidence, 9).alias("evidence"))
+    ranked = telling.where("evidence > 0").toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks(), (ranked["evidence"].to_numpy() / full_evidence).clip(max=1) ** 2
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
@@ -205,20 +215,25 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + holders[-1]) / (1 + holders))
 
 
-def _vectors(texts: pa.Array, terms: pa.Array, rarity: np.ndarray) -> list[SparseVector]:
+def _vectors(texts: pa.Array, terms: pa.Array, strengths: np.ndarray, rarity: np.ndarray) -> list[SparseVector]:
     """Unit TF-IDF vectors, with the logarithm of the count as term frequency. That of a text without terms is empty."""
     words = split_words(texts)
     owners, found, counts = _known_occurrences(words, terms)
-    holders, sizes = runs_of(owners)
-    ends = np.cumsum(sizes)
+    holders = runs_of(owners[strengths[found] == 1])[0]
+    ends = np.searchsorted(owners, holders, "right")
     owners, found = np.insert(owners, ends, holders), np.insert(found, ends, len(terms))
     counts = np.insert(counts, ends, words.counts[holders])
-    weights = (1 + np.log(counts)) * rarity[found]
+    weights = (1 + np.log(counts)) * (rarity * np.append(strengths, 1))[found]
     weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
     borders = np.searchsorted(owners, np.arange(1, len(texts)))
     return list(map(SparseVector, np.split(found, borders), np.split(weights, borders)))
 
 
+def _have_full_term(vectors: list[SparseVector], terms: pa.Array) -> np.ndarray:
+    """Only those vectors end in the term for all words."""
+    return np.array([len(terms) in vector.terms[-1:] for vector in vectors], bool)
+
+
 def _stored_vectors(table: pa.Table) -> list[SparseVector]:
     return list(map(SparseVector, table["terms"].to_numpy(), table["weights"].to_numpy()))
 

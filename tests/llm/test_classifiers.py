@@ -1,3 +1,5 @@
+import string
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -84,20 +86,44 @@ def test_the_evidence_is_the_nearest_examples_with_their_tf_idf_cosines(spark):
     texts = [marked(random, "toxic") if at % 4 == 0 else prose(random, 80) for at in range(600)]
     docs = documents(spark, texts)
     model = fit_toxicity(docs, docs.where("doc_id < 400").select("doc_id", (F.col("doc_id") % 4 == 0).alias("toxic")))
-    assert sorted(model.terms.to_pylist()) == ["grak", "hyx", "jex", "qyp", "wuxx"]
+    terms, full = np.array(model.terms.to_pylist()), model.strengths == 1
+    assert sorted(terms[full]) == ["grak", "hyx", "jex", "qyp", "wuxx"]
 
-    counts = np.array([[text.split().count(insult) for insult in INSULTS] for text in texts])
+    def forms_of(text):
+        words = [word.strip(string.punctuation).lower() for word in text.split()]
+        return Counter(words + [f"{word[:length]}*" for word in words for length in (4, 6) if len(word) > length])
+
+    counts = np.array([[forms[term] for term in terms] for forms in map(forms_of, texts)])
     vectors = (counts > 0) * (1 + np.log(counts.clip(min=1))) * (1 + np.log(601 / (1 + (counts > 0).sum(axis=0))))
-    vectors = np.column_stack([vectors, counts.any(axis=1) * (1 + np.log([len(text.split()) for text in texts]))])
+    lengths = counts[:, full].any(axis=1) * (1 + np.log([len(text.split()) for text in texts]))
+    vectors = np.column_stack([vectors * model.strengths, lengths])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-9)
     for row in score_toxicity(docs, model).collect():
         cosines = vectors @ vectors[row.doc_id]
         best = sorted(cosines[model.examples.doc_ids], reverse=True)[: len(row.evidence)]
-        assert bool(row.evidence) == bool(row.terms) == bool(row.predicted) == (row.doc_id % 4 == 0)
+        assert row.terms == terms[counts[row.doc_id] > 0].tolist() and bool(row.evidence) == bool(row.terms)
+        assert counts[row.doc_id, full].any() == bool(row.predicted) == (row.doc_id % 4 == 0)
         assert [one.cosine for one in row.evidence] == pytest.approx(best)
         assert [cosines[one.doc_id] for one in row.evidence] == pytest.approx(best)
 
 
+def test_an_insult_that_only_three_voters_hold_flags_a_text(spark):
+    random = Random(4)
+    labels = labels_of(spark, [(at, int(at < 480)) for at in range(260, 1280)], "toxic")
+    examples = labelled_examples(documents(spark, [""] * 1280), labels, "toxic", most=2000, seed=0)
+    toxic = sorted(examples.where("label = 1").collect())
+    voters, held_back = ([row for row in toxic if row.held_back == held] for held in (False, True))
+    # Made-up insults, each in at most three voting examples and in one text without a label.
+    insults = {at: f" x{at}" for at in range(60)}
+    insults |= {row.doc_id: f" x{at // 3}" for at, row in enumerate(voters)}
+    insults |= {row.doc_id: f" x{at}" for at, row in enumerate(held_back)}
+    docs = documents(spark, [prose(random, 30) + insults.get(at, "") for at in range(1280)])
+    model = fit_toxicity(docs, labels)
+    flagged = {row.doc_id for row in score_toxicity(docs, model).where("predicted = 1").collect()}
+    assert len(flagged.intersection(range(60))) >= 48
+    assert len(flagged.intersection(range(60, 260))) <= 4
+
+
 def test_a_word_that_makes_a_short_text_toxic_may_be_harmless_in_a_long_one(spark):
     random = Random(3)
     lengths = [(30, 100, 3000, 100)[at % 4] + random.randrange(30) for at in range(600)]
