@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.session import warn_if_hot_keys_stay_whole
+from fleetlake.session import staged, warn_if_hot_keys_stay_whole
 
 KEY_HASH = "_key_hash"
 
@@ -15,6 +15,10 @@ KEY_HASH = "_key_hash"
 KEY_RANGES = 16
 MOST_BROADCAST_KEYS = 1_000_000
 
+# One task may receive about this many rows of one key. A sample of this share of the rows tells whether any has more.
+MOST_ROWS_OF_A_KEY = 100_000
+SAMPLED_SHARE = 0.001
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has each key once.
@@ -37,6 +41,32 @@ def known_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, table.select(*keys).distinct(), keys, "left_semi")
 
 
+def fits_broadcast(key_count: int) -> bool:
+    """Whether so many keys may be sent to every executor."""
+    return key_count <= MOST_BROADCAST_KEYS
+
+
+def same_keys(keys: Sequence[str]) -> list[Column]:
+    """The condition that joins the frames ``old`` and ``new`` on ``keys``, where nulls match each other."""
+    return [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+
+
+def sift(rows: DataFrame, table: DataFrame, *keys: str, known: bool = True) -> DataFrame:
+    """The rows whose key is, or with ``known=False`` is not, in a ``table`` that has most of their keys.
+
+    If the table is too large to broadcast, only keys are shuffled, to find those that it lacks, and these are
+    broadcast instead. Whole rows are shuffled only if both are too many. Both sides should be stored tables.
+    """
+    how, opposite = ("left_semi", "left_anti") if known else ("left_anti", "left_semi")
+    listed = table.select(*keys)
+    if fits_broadcast(listed.count()):
+        return rows.join(F.broadcast(listed), list(keys), how).select(rows.columns)
+    lacking = staged(rows.select(*keys).distinct().join(listed.distinct(), list(keys), "left_anti"))
+    if fits_broadcast(lacking.count()):
+        return rows.alias("old").join(F.broadcast(lacking.alias("new")), same_keys(keys), opposite)
+    return lookup(rows, listed.distinct(), keys, how).select(rows.columns)
+
+
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``table``. A null key does not."""
     known = table.select(key).distinct().withColumn(flag, F.lit(True))
@@ -68,6 +98,18 @@ def narrowing_to(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]
     return narrow
 
 
+def distinct_in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows, partitioned by ranges of ``keys``. The rows are read several times.
+
+    Copies fall in the same range, so one shuffle does both. Only if a key would flood its task are the copies
+    dropped first, in a shuffle of their own, before which each task combines its rows.
+    """
+    sampled = rows.select(*keys).sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    if sampled.where(F.col("count") > SAMPLED_SHARE * MOST_ROWS_OF_A_KEY).isEmpty():
+        return rows.repartitionByRange(*keys).distinct()
+    return rows.distinct().repartitionByRange(*keys)
+
+
 def least_per_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Settle conflicting rows: one row per key, each column with its least non-null value."""
     return rows.groupBy(key).agg(*(F.min(column).alias(column) for column in columns))

@@ -2,13 +2,14 @@
 
 A dimension that only has to confirm a key is semi-joined, and grouped facts are grouped before any
 dimension is joined, which shrinks the hot client and the stand-in plate before they meet a join.
+Rentals that are ``stored`` are cheap to read twice, so their keys are confirmed where they lie, without a shuffle.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import month_start
-from fleetlake.operators.relational import flag_known, lookup
+from fleetlake.operators.relational import flag_known, lookup, sift
 from fleetlake.plans.rentals import rentals_or_whole_orders
 from fleetlake.sources.partitioned import Partitioning
 
@@ -32,19 +33,26 @@ def _of_known(facts: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame) -
     return lookup(lookup(facts, dim_client, "id_cliente", "left_semi"), dim_vehicle, "id_veiculo", "left_semi")
 
 
-def revenue_fact(rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+def _sifted(rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    return sift(sift(rentals, dim_client, "id_cliente"), dim_vehicle, "id_veiculo")
+
+
+def revenue_fact(rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame, stored: bool = False) -> DataFrame:
     """Revenue and rented days per known client and known vehicle."""
+    named = rentals.withColumnsRenamed(DIMENSION_KEYS)
     totals = (
-        rentals.withColumnsRenamed(DIMENSION_KEYS)
+        (_sifted(named, dim_client, dim_vehicle) if stored else named)
         .groupBy("id_cliente", "id_veiculo")
         .agg(F.sum("amount").alias("receita_total"), F.sum("qt_dias").alias("dias_totais"))
     )
-    return _of_known(totals, dim_client, dim_vehicle).select(totals.columns)
+    return totals if stored else _of_known(totals, dim_client, dim_vehicle).select(totals.columns)
 
 
-def rental_fact(rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame, dim_agency: DataFrame) -> DataFrame:
+def rental_fact(
+    rentals: DataFrame, dim_client: DataFrame, dim_vehicle: DataFrame, dim_agency: DataFrame, stored: bool = False
+) -> DataFrame:
     """One row per rental whose client, vehicle and agency are known, with the agency's place."""
-    of_known = _of_known(rentals.withColumnsRenamed(RENTAL_COLUMNS), dim_client, dim_vehicle)
+    of_known = (_sifted if stored else _of_known)(rentals.withColumnsRenamed(RENTAL_COLUMNS), dim_client, dim_vehicle)
     return lookup(of_known, dim_agency, "id_agencia").select(
         *RENTAL_COLUMNS.values(), "id_cidade", "nome_cidade", "nome_estado", "sigla_estado"
     )
@@ -67,7 +75,9 @@ def complete_rental_fact(
     )
 
 
-def performance_fact(rentals: DataFrame, dim_vehicle: DataFrame, dim_agency: DataFrame) -> DataFrame:
+def performance_fact(
+    rentals: DataFrame, dim_vehicle: DataFrame, dim_agency: DataFrame, stored: bool = False
+) -> DataFrame:
     """Rentals, days and revenue per known vehicle and agency code.
 
     Each null or unknown code keeps a row of its own, with a null ``id_agencia``, so no revenue is lost.
@@ -78,12 +88,13 @@ def performance_fact(rentals: DataFrame, dim_vehicle: DataFrame, dim_agency: Dat
         "total_receita": F.sum("amount"),
         "media_receita_por_locacao": F.avg("amount"),
     }
+    named = rentals.withColumnsRenamed(DIMENSION_KEYS)
     totals = (
-        rentals.withColumnsRenamed(DIMENSION_KEYS)
+        (sift(named, dim_vehicle, "id_veiculo") if stored else named)
         .groupBy("id_veiculo", "cd_agencia")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    of_fleet = lookup(totals, dim_vehicle, "id_veiculo", "left_semi")
+    of_fleet = totals if stored else lookup(totals, dim_vehicle, "id_veiculo", "left_semi")
     agencies = dim_agency.withColumn("cd_agencia", F.col("id_agencia"))
     return lookup(of_fleet, agencies, "cd_agencia", "left").select(
         "id_veiculo", "id_agencia", *measures, *PLACE_COLUMNS

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructField, TimestampNTZTyp
 
 from fleetlake.functions.text import clean_text, status_label, strict_date
 from fleetlake.functions.times import days_between
-from fleetlake.operators.relational import least_per_key, lookup
+from fleetlake.operators.relational import distinct_in_ranges, least_per_key, lookup
 from fleetlake.plans.run import Dataset, Outcome, Run
 from fleetlake.schema import KEYS, LINES, MODELS, ORDERS, ORGANIZED_TABLES, VEHICLES
 from fleetlake.sources.extracts import Extracts
@@ -93,8 +93,14 @@ def organized_dataset(table: str) -> Dataset:
     """
     if table == VEHICLES:
         return Dataset(VEHICLES, (VEHICLES, MODELS), organize_vehicles, optional=(MODELS,))
-    build = organize_orders if table == ORDERS else organize_table
-    return Dataset(table, (table,), build, ordered_by=KEYS[table] if table in (ORDERS, LINES) else ())
+    if table not in (ORDERS, LINES):
+        return Dataset(table, (table,), organize_table)
+
+    def in_ranges(raw: DataFrame) -> DataFrame:
+        rows = distinct_in_ranges(clean(raw), *KEYS[table])
+        return with_rental_measures(rows) if table == ORDERS else rows
+
+    return Dataset(table, (table,), in_ranges, ordered_by=KEYS[table])
 
 
 def organize(run: Run, raw: Tables, organization: Layer, tables: Iterable[str] = ORGANIZED_TABLES) -> list[Outcome]:

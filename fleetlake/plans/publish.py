@@ -14,9 +14,13 @@ from fleetlake.plans import dimensions, facts, summaries
 from fleetlake.plans.rentals import Link, rentals, rentals_by_order_number
 from fleetlake.plans.run import Dataset, Outcome, Run
 from fleetlake.schema import AGENCIES, CITIES, CLIENT_TYPES, CLIENTS, LINES, MAKERS, MODELS, ORDERS, STATES, VEHICLES
+from fleetlake.session import session_settings
 from fleetlake.sources.lake import Layer
 from fleetlake.sources.tables import Tables
 
+# So many rentals take some hundred megabytes while a task sorts them by month; more would spill to disk.
+RENTALS_PER_TASK = 2_000_000
+
 
 def _bridge(orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     return (rentals_by_order_number(orders) if lines is None else rentals(orders, lines)).select(
@@ -120,9 +124,28 @@ def publish(
     then = [dataset for dataset in wanted if BRIDGE.name in dataset.inputs]
     if len(then) > 1 and link == Link.LINES:
         first.insert(0, BRIDGE)
+        then = [_from_bridge(fact) for fact in then]
     else:
         then = [_without_bridge(fact, BRIDGES[link]) for fact in then]
-    return run.write(organized, query, first) + run.write(_FactInputs(organized, query), query, then)
+    outcomes = run.write(organized, query, first)
+    with session_settings(query.spark, _bridge_splits(query, outcomes)):
+        return outcomes + run.write(_FactInputs(organized, query), query, then)
+
+
+def _bridge_splits(query: Layer, outcomes: Iterable[Outcome]) -> dict[str, str]:
+    """The setting, if one is needed, under which a bridge that was just written is read by enough tasks."""
+    setting, spark = "spark.sql.files.minPartitionNum", query.spark
+    tasks = sum(each.row_count or 0 for each in outcomes if each.dataset == BRIDGE.name) // RENTALS_PER_TASK + 1
+    usual = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    return {setting: str(tasks)} if tasks > usual else {}
+
+
+def _from_bridge(fact: Dataset) -> Dataset:
+    """A task has a whole split of the stored bridge, enough to write its own file of each month without a shuffle."""
+    if fact not in FACTS:
+        return fact
+    order = (facts.RENTAL_MONTH.column, "id_locacao") if fact == RENTALS else ()
+    return replace(fact, build=partial(fact.build, stored=True), ordered_by=order)
 
 
 def _without_bridge(fact: Dataset, bridge: Dataset) -> Dataset:

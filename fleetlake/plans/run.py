@@ -27,7 +27,8 @@ class Dataset:
     """A dataset and how to make it: ``build`` takes one DataFrame for each name in ``inputs``.
 
     An ``optional`` input that fails is taken from its last good copy, or else as empty. The dataset is skipped if any
-    other input fails, or a table that it ``requires``. Each of its files holds one range of ``ordered_by``.
+    other input fails, or a table that it ``requires``. With ``ordered_by``, rows stay in the tasks that built them
+    and are sorted there; without it, those of a partitioned dataset are first grouped by folder.
     """
 
     name: str
@@ -41,7 +42,7 @@ class Dataset:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Lay the dataset's rows out for writing."""
         if self.ordered_by:
-            return rows.repartitionByRange(*self.ordered_by).sortWithinPartitions(*self.ordered_by)
+            return (self.partitioning.tag(rows) if self.partitioning else rows).sortWithinPartitions(*self.ordered_by)
         return self.partitioning.arrange(rows) if self.partitioning else rows
 
 
