@@ -32,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Zstandard, and the delta encodings of Parquet's second version, which suit ascending numbers and times.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's defaults; without ``master``, spark-submit decides."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetlake.session import scratch_folder
+from fleetlake.session import PARQUET_OPTIONS, scratch_folder
 from fleetlake.sources import deltas
 from fleetlake.sources.files import FileSystem
 from fleetlake.sources.tables import Tables
@@ -217,7 +217,8 @@ class Layer:
         """Write rows and their record, with any fields ``noted``, where no reader looks; return folder and count."""
         folder = self.files.own_folder(f"{self.root}/_staging/{dataset}-{_now()}-")
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=folders_by)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.save(folder, "parquet", partitionBy=folders_by, **PARQUET_OPTIONS)
         record = Record(rows.schema, written.get["rows"], folders_by, labels or {}, uuid.uuid4().hex, THIS_RUN)
         self.files.write_json(f"{folder}/{RECORD_FILE}", replace(record, **noted).to_json())
         return folder, record.rows_written

@@ -1,5 +1,6 @@
 """How often refreshes, updates and streams send the rows of the large tables through a shuffle."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetlake import schema
@@ -10,7 +11,7 @@ from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, data_files, plan_of
 from tests.made_up import change, client, line, order, vehicle, write_tables
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -74,3 +75,10 @@ def test_facts_take_the_stored_rentals_without_shuffling_them_to_confirm_keys(sp
     run.raise_for_failures()
     # Orders and lines are joined, and the rentals are grouped and meet the agencies. The rest is distinct keys.
     assert moved < 4.6 * SIZE
+
+
+def test_ascending_numbers_take_little_room_and_other_readers_can_open_them(spark, lake):
+    lake.query.overwrite("numbers", spark.range(0, 100_000, 1, 1))
+    (file,) = data_files(lake.query.path("numbers"))
+    assert file.stat().st_size < 20_000
+    assert pq.read_table(file)["id"].to_pylist() == list(range(100_000))
