@@ -7,11 +7,11 @@ decides; clock times and the order of arrival mean nothing, because both can run
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import month_start
-from fleetlake.operators.relational import narrowing_to
+from fleetlake.operators.relational import distinct_in_ranges, narrowing_to, touched_by
 from fleetlake.plans.organize import clean, with_rental_measures
 from fleetlake.schema import ORDERS
 from fleetlake.session import staged, staged_briefly
@@ -95,18 +95,35 @@ def merge_changes(organization: Layer, log: DataFrame) -> list[str | None]:
     Parts may come in any order and more than once. A deleted order leaves a tombstone, so that an older change
     cannot revive it and a newer one finds its original columns.
     """
-    orders, tombstones = stored_orders(organization), _tombstones(organization)
-    remembered = ["nr_pedido", "nr_alteracao", *ORIGINAL_COLUMNS]
-
+    orders = stored_orders(organization)
     organization.recover(ORDERS)
     live = with_change_number(orders.read())
+    pending = _begin_merge(organization, live, log)
+    return orders.upsert(pending.where(~F.col("deleted")).select(live.columns), replacing=pending)
+
+
+def store_changed_orders(organization: Layer, raw_orders: DataFrame, log: DataFrame) -> int:
+    """Organize all orders and merge the raw log into them, in one shuffle and one write; return the rows written."""
+    recorded = with_change_number(clean(raw_orders))
+    pending = _begin_merge(organization, recorded, log).select(*recorded.columns, "deleted")
+    versions = distinct_in_ranges(recorded.withColumn("deleted", F.lit(False)).unionByName(pending), "nr_pedido")
+    is_last = F.col("nr_alteracao").eqNullSafe(F.max("nr_alteracao").over(Window.partitionBy("nr_pedido")))
+    current = with_rental_measures(versions.withColumn("is_last", is_last).where(F.col("is_last") & ~F.col("deleted")))
+    rows = RECORDING_MONTH.tag(current.select(with_change_number(with_rental_measures(raw_orders)).columns))
+    month = RECORDING_MONTH.column
+    return organization.overwrite(ORDERS, rows.sortWithinPartitions(month, *RECORDING_MONTH.order), month)
+
+
+def _begin_merge(organization: Layer, live: DataFrame, log: DataFrame) -> DataFrame:
+    """Find the deciding changes that the ``live`` orders lack, write the tombstones among them, and return them."""
+    tombstones, remembered = _tombstones(organization), ["nr_pedido", "nr_alteracao", *ORIGINAL_COLUMNS]
     tombstones.declare(live.select(remembered))
     deciding = staged(deciding_changes(log))
     known = (
         live.select(*remembered, F.lit(True).alias("is_live"))
         .unionByName(tombstones.read(), allowMissingColumns=True)
         .transform(narrowing_to(deciding, "nr_pedido"))
-        .join(deciding, "nr_pedido", "left_semi")
+        .transform(touched_by, deciding, "nr_pedido")
         .groupBy("nr_pedido")
         .agg(
             F.max("nr_alteracao").alias("applied"),
@@ -120,4 +137,4 @@ def merge_changes(organization: Layer, log: DataFrame) -> list[str | None]:
     is_pending = applied.isNull() | (number > applied) | half_deleted
     pending = staged(deciding.join(known, "nr_pedido", "left").where(is_pending))
     tombstones.upsert(pending.where("deleted").select(remembered))
-    return orders.upsert(pending.where(~F.col("deleted")).select(live.columns), replacing=pending)
+    return pending

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fleetlake.operators.relational import lookup
+from fleetlake.operators.relational import sift
 from fleetlake.schema import ORDERS
 from fleetlake.sources.lake import Layer
 
@@ -85,5 +85,5 @@ def load_unseen_rows(layer: Layer, name: str, source: DataFrame, keys: Sequence[
     if not (record and record.partition_by == LOAD_RUN):
         return layer.overwrite(name, source.withColumn(LOAD_RUN, F.lit(1)), LOAD_RUN)
     run = max(map(int, layer.partitions(name)), default=0) + 1
-    unseen = lookup(source, layer.read(name).select(*keys).distinct(), keys, "left_anti").select(source.columns)
+    unseen = sift(source, layer.read(name), *keys, known=False)
     return layer.overwrite_partitions(name, unseen.withColumn(LOAD_RUN, F.lit(run)), LOAD_RUN)

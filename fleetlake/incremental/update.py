@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.incremental.changes import add_orders, merge_changes, stored_orders, with_change_number
+from fleetlake.incremental.changes import add_orders, merge_changes, store_changed_orders
 from fleetlake.incremental.loads import LOAD_RUN, IncrementalTable, load_unseen_rows
-from fleetlake.operators.relational import known_in, narrowing_to, union_all
+from fleetlake.operators.relational import known_in, narrowing_to, touched_by, union_all
 from fleetlake.plans import publish
 from fleetlake.plans.facts import DIMENSION_KEYS, RENTAL_COLUMNS
 from fleetlake.plans.ingest import ingest
@@ -103,8 +103,7 @@ def _checksums(source: Tables) -> dict[str, str]:
 def _build(run: Run, lake: Lake) -> None:
     raw = StoredTables(lake.ingestion)
     organize(run, raw, lake.organization, [LINES, *MASTER_TABLES])
-    stored_orders(lake.organization).overwrite(with_change_number(organize_orders(raw.read(ORDERS))))
-    merge_changes(lake.organization, raw.read(ORDER_CHANGES))
+    store_changed_orders(lake.organization, raw.read(ORDERS), raw.read(ORDER_CHANGES))
     publish.publish(run, StoredTables(lake.organization), lake.query, STARS)
     run.raise_for_failures()
 
@@ -125,10 +124,10 @@ def _update_stars(run: Run, lake: Lake, arrived: Sequence[DataFrame], masters_di
     query, state, organized = lake.query, lake.query.hidden("state"), StoredTables(lake.organization)
     orders = staged(union_all(rows.select("nr_pedido") for rows in arrived).distinct())
     near, stored = narrowing_to(orders, "nr_pedido"), query.read(BRIDGE.name)
-    changed = known_in(near(organized.read(ORDERS)), orders, "nr_pedido")
-    fresh = staged(BRIDGE.build(changed, near(organized.read(LINES))))
+    changed = (touched_by(near(organized.read(table)), orders, "nr_pedido") for table in BRIDGE.inputs)
+    fresh = staged(BRIDGE.build(*changed))
 
-    affected = [state.read(PROGRESS), known_in(near(stored), orders, "nr_pedido"), fresh]
+    affected = [state.read(PROGRESS), touched_by(near(stored), orders, "nr_pedido"), fresh]
     for column, dimension in DIMENSIONS.items() if masters_differ else ():
         old, new = query.read(dimension.name), dimension.build(*map(organized.read, dimension.inputs))
         moved = old.union(new).groupBy(*new.columns).count().where("count = 1").select(new.columns[0])
@@ -148,8 +147,9 @@ def _amend_facts(query: Layer, touched: DataFrame, labels: Mapping[str, Any]) ->
     rentals = query.read(BRIDGE.name)
 
     def amend(fact: Dataset, candidates: DataFrame, *grain: str) -> None:
-        rows = fact.build(known_in(candidates, touched, *grain), *map(query.read, fact.inputs[1:]))
-        keys = touched.select(*grain).distinct().withColumnsRenamed(RENTAL_COLUMNS)
+        wanted = staged(touched.select(*grain).distinct())
+        rows = fact.build(touched_by(candidates, wanted, *grain), *map(query.read, fact.inputs[1:]))
+        keys = wanted.withColumnsRenamed(RENTAL_COLUMNS)
         query.amend(fact.name, fact.partitioning.tag(rows) if fact.partitioning else rows, keys.columns, keys, labels)
 
     amend(RENTALS, rentals.transform(narrowing_to(touched, "nr_pedido")), "nr_pedido")

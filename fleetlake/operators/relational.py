@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from fleetlake.session import staged, warn_if_hot_keys_stay_whole
 
 KEY_HASH = "_key_hash"
+CANDIDATE = "_candidate"
 
 # A batch's keys are described by at most this many ranges, and broadcast up to this count: some tens of megabytes.
 KEY_RANGES = 16
 MOST_BROADCAST_KEYS = 1_000_000
 
+# More keys than that are described by one bit each, in a filter of at most this many 64-bit words.
+FILTER_WORDS = 1 << 20
+
 # One task may receive about this many rows of one key. A sample of this share of the rows tells whether any has more.
 MOST_ROWS_OF_A_KEY = 100_000
 SAMPLED_SHARE = 0.001
@@ -67,6 +71,29 @@ def sift(rows: DataFrame, table: DataFrame, *keys: str, known: bool = True) -> D
     return lookup(rows, listed.distinct(), keys, how).select(rows.columns)
 
 
+def flag_candidates(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the boolean column ``flag``, without a shuffle of the rows: true for every key of ``table``, null or not.
+
+    It is true for some other keys too, the more the larger the table is, so an exact join must follow. That join
+    must use the flag as well, or Spark moves it ahead of the filter.
+    """
+    hashed = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
+    word, place = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), hashed.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return joined.withColumn(flag, F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
+def touched_by(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """``known_in`` for a stored ``batch`` that has a small share of the rows' keys. Few other rows are shuffled."""
+    if fits_broadcast(batch.count()):
+        return rows.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi").select(rows.columns)
+    wanted = batch.select(*keys).distinct().withColumn(CANDIDATE, F.lit(True))
+    candidates = flag_candidates(rows, batch, keys, CANDIDATE).where(F.col(CANDIDATE))
+    return lookup(candidates, wanted, [*keys, CANDIDATE], "left_semi").select(rows.columns)
+
+
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``table``. A null key does not."""
     known = table.select(key).distinct().withColumn(flag, F.lit(True))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.relational import union_all
+from fleetlake.operators.relational import CANDIDATE, fits_broadcast, flag_candidates, same_keys, union_all
 
 # Set on a row of a delta that only says that its key's earlier rows are gone.
 REMOVED = "_removed"
@@ -24,13 +24,17 @@ def combined(deltas: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         return deltas[0]
     together = union_all(delta.withColumn("_place", F.lit(place)) for place, delta in enumerate(deltas))
     last = together.groupBy(*keys).agg(F.max("_place").alias("_place"))
-    return together.alias("old").join(last.alias("new"), _same([*keys, "_place"]), "left_semi").drop("_place")
-
-
-def applied(base: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = base.alias("old").join(delta.select(*keys).alias("new"), _same(keys), "left_anti")
-    return kept.unionByName(delta.where(~F.col(REMOVED)).drop(REMOVED))
-
-
-def _same(keys: Sequence[str]) -> list[Column]:
-    return [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+    return together.alias("old").join(last.alias("new"), same_keys([*keys, "_place"]), "left_semi").drop("_place")
+
+
+def applied(base: DataFrame, deltas: Sequence[DataFrame], keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """``base`` after the deltas, which have ``size`` rows if that is known. Few rows that stay are shuffled."""
+    named = union_all(delta.select(*keys) for delta in deltas)
+    if size is not None and fits_broadcast(size):
+        kept = base.alias("old").join(F.broadcast(named.alias("new")), same_keys(keys), "left_anti")
+    else:
+        flagged = flag_candidates(base, named, keys, CANDIDATE).alias("old")
+        is_named = [F.when(F.col(CANDIDATE), F.col(f"old.{key}")).eqNullSafe(F.col(f"new.{key}")) for key in keys]
+        spared = flagged.where(F.col(CANDIDATE)).join(named.alias("new"), is_named, "left_anti")
+        kept = flagged.where(~F.col(CANDIDATE)).unionByName(spared).drop(CANDIDATE)
+    return kept.unionByName(combined(deltas, keys).where(~F.col(REMOVED)).drop(REMOVED))

@@ -112,7 +112,8 @@ class Layer:
         if not record:
             return self.spark.read.parquet(folder)
         rows, later = self.spark.read.schema(record.schema).parquet(folder), self._deltas(folder, record)
-        return deltas.applied(rows, deltas.combined(later, record.keys), record.keys) if later else rows
+        size = sum(self._record_in(f"{folder}/_deltas/{number}").rows_written for number in record.deltas)
+        return deltas.applied(rows, later, record.keys, size) if later else rows
 
     def declare(
         self, dataset: str, schema: StructType, partition_by: str | None = None, labels: Mapping[str, Any] | None = None
@@ -187,7 +188,7 @@ class Layer:
             delta, kept = deltas.combined([*earlier, delta], keys), []
             if sum(one.count() for one in earlier) >= FOLDED_SHARE * base.count():
                 order = [record.partition_by, *keys] if record.partition_by else keys
-                folded = deltas.applied(base, delta, keys).repartitionByRange(*order).sortWithinPartitions(*order)
+                folded = deltas.applied(base, [delta], keys).repartitionByRange(*order).sortWithinPartitions(*order)
                 return self.overwrite(dataset, folded, record.partition_by, labels)
         number = max(record.deltas, default=0) + 1
         layout = {"schema": record.schema, "partition_by": record.partition_by, "keys": list(keys)}

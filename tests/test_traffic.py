@@ -4,6 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetlake import schema
+from fleetlake.definitions import definition
+from fleetlake.incremental import changes
+from fleetlake.incremental.update import update_lake
 from fleetlake.operators import relational
 from fleetlake.plans import publish
 from fleetlake.plans.organize import organize
@@ -11,7 +14,7 @@ from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
-from tests.comparing import assert_same_rows, data_files, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, data_files, plan_of
 from tests.made_up import change, client, line, order, vehicle, write_tables
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -82,3 +85,29 @@ def test_ascending_numbers_take_little_room_and_other_readers_can_open_them(spar
     (file,) = data_files(lake.query.path("numbers"))
     assert file.stat().st_size < 20_000
     assert pq.read_table(file)["id"].to_pylist() == list(range(100_000))
+
+
+def test_a_first_update_shuffles_orders_and_lines_once_to_store_and_once_to_join_them(spark, busy_dir, lake):
+    assert rows_shuffled(spark, lambda: update_lake(Extracts(spark, busy_dir), lake)) < 5.5 * SIZE
+
+
+def test_orders_stored_with_their_changes_equal_a_merge_and_need_none(spark, awkward_dir, lake):
+    orders, log = map(Extracts(spark, awkward_dir).read, (ORDERS, ORDER_CHANGES))
+    changes.store_changed_orders(lake.organization, orders, log)
+    assert changes.merge_changes(lake.organization, log) == []
+    stored = changes.stored_orders(lake.organization).read()
+    assert_matches_sql(stored, definition("incremental", "merge_order_changes"), awkward_dir)
+
+
+@pytest.mark.parametrize(("limit", "words"), [(100, 1), (1, 1), (1, 1000)])
+def test_a_batch_and_its_delta_shuffle_few_of_the_rows_that_they_leave_alone(spark, lake, monkeypatch, limit, words):
+    monkeypatch.setattr(relational, "MOST_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(relational, "FILTER_WORDS", words)
+    columns, old = "key bigint, name string", [(key, "old") for key in (None, *range(SIZE))]
+    lake.query.overwrite("names", small_frame(spark, old, columns))
+    batch = small_frame(spark, [(None,), (0,), (1,), (1,)], "key int")
+    touched = relational.touched_by(lake.query.read("names"), batch, "key")
+    lake.query.amend("names", small_frame(spark, [(1, "new")], columns), ["key"], batch)
+    for rows, expected in ((touched, old[1:3]), (lake.query.read("names"), [(1, "new"), *old[3:]])):
+        assert rows_shuffled(spark, rows.collect) < SIZE / 10
+        assert_same_rows(rows, expected)
