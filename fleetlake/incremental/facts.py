@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.incremental.changes import apply_changes, deciding_changes
-from fleetlake.operators.relational import known_in, lookup, narrowing_to
+from fleetlake.operators.relational import lookup, narrowing_to, touched_by
 from fleetlake.plans.facts import DIMENSION_KEYS, RENTAL_MONTH, rental_fact, revenue_fact
 from fleetlake.plans.rentals import rentals
 from fleetlake.schema import DIM_AGENCY, DIM_CLIENT, DIM_VEHICLE, RENTAL_FACT, REVENUE_FACT
@@ -15,6 +15,9 @@ from fleetlake.sources.partitioned import KeyedDataset
 # The revenue fact notes how many updates it has had; the changes of each are kept under the same number.
 UPDATES, APPLIED_CHANGES = "revenue_updates", "fato_receita_changes"
 
+# Once an update touches this share of the vehicles, singling out its orders moves more rows than it spares.
+WIDE_UPDATE_SHARE = 0.25
+
 
 def stored_rental_fact(query: Layer) -> KeyedDataset:
     """The rental fact in one folder per pick-up month, as the rental star writes it."""
@@ -51,7 +54,11 @@ def update_revenue_fact(query: Layer, orders: DataFrame, lines: DataFrame, log:
         .distinct()
     )
     after = apply_changes(before, new).select("nr_pedido", "cd_cliente", "vl_total", "qt_dias")
-    of_pairs = lookup(_rentals_of_some(_orders_of(pairs, after, lines), lines), pairs, pairs.columns, "left_semi")
+    if pairs.select("nr_placa").distinct().count() > WIDE_UPDATE_SHARE * query.read(DIM_VEHICLE).count():
+        candidates = rentals(after, lines)
+    else:
+        candidates = _rentals_of_some(_orders_of(pairs, after, lines), lines)
+    of_pairs = touched_by(candidates, pairs, *pairs.columns)
     recomputed = revenue_fact(of_pairs, query.read(DIM_CLIENT), query.read(DIM_VEHICLE))
     touched = pairs.withColumnsRenamed(DIMENSION_KEYS)
 
@@ -63,9 +70,9 @@ def update_revenue_fact(query: Layer, orders: DataFrame, lines: DataFrame, log:
 
 def _orders_of(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders in which a pair's client rented its vehicle, which for a large client are few of all."""
-    of_plates = known_in(lines.select("nr_pedido", "nr_placa"), pairs, "nr_placa")
-    candidates = lookup(of_plates, known_in(orders, pairs, "cd_cliente"), "nr_pedido")
-    return lookup(candidates, pairs, pairs.columns, "left_semi").select(orders.columns).distinct()
+    of_plates = touched_by(lines.select("nr_pedido", "nr_placa"), pairs, "nr_placa")
+    candidates = lookup(of_plates, touched_by(orders, pairs, "cd_cliente"), "nr_pedido")
+    return touched_by(candidates, pairs, *pairs.columns).select(orders.columns).distinct()
 
 
 def load_rentals(query: Layer, orders: DataFrame, lines: DataFrame) -> list[str | None]:

@@ -5,11 +5,11 @@ import pytest
 
 from fleetlake import schema
 from fleetlake.definitions import definition
-from fleetlake.incremental import changes
+from fleetlake.incremental import changes, facts
 from fleetlake.incremental.update import update_lake
 from fleetlake.operators import relational
 from fleetlake.plans import publish
-from fleetlake.plans.organize import organize
+from fleetlake.plans.organize import OrganizedView, organize
 from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
@@ -111,3 +111,15 @@ def test_a_batch_and_its_delta_shuffle_few_of_the_rows_that_they_leave_alone(spa
     for rows, expected in ((touched, old[1:3]), (lake.query.read("names"), [(1, "new"), *old[3:]])):
         assert rows_shuffled(spark, rows.collect) < SIZE / 10
         assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize(("step", "most"), [(1, 4.5), (20, 2)])
+def test_a_revenue_update_joins_all_orders_to_their_lines_at_most_once(spark, busy_dir, lake, step, most):
+    raw = Extracts(spark, busy_dir)
+    orders, lines = map(OrganizedView(raw).read, (ORDERS, LINES))
+    publish.publish(Run(), OrganizedView(raw), lake.query, publish.REVENUE_STAR)
+    log = raw.read(ORDER_CHANGES).where(f"nr_pedido % {step} = 0")
+    assert rows_shuffled(spark, lambda: facts.update_revenue_fact(lake.query, orders, lines, log)) < most * SIZE
+    rebuilt = publish.BRIDGE.build(changes.apply_changes(orders, changes.deciding_changes(log)), lines)
+    expected = publish.REVENUE.build(rebuilt, *map(lake.query.read, publish.REVENUE.inputs[1:]))
+    assert_same_rows(lake.query.read(schema.REVENUE_FACT), expected)
