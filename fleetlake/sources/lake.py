@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlake.operators.relational import union_all
 from fleetlake.session import PARQUET_OPTIONS, scratch_folder
 from fleetlake.sources import deltas
 from fleetlake.sources.files import FileSystem
@@ -106,6 +107,12 @@ class Layer:
             raise FileNotFoundError(f"The {self.name} layer has no {dataset}")
         return self.read_folder(folder)
 
+    def read_growing(self, dataset: str) -> DataFrame:
+        """``read``, without comparing keys, for a declared dataset whose deltas have only ever added new ones."""
+        folder, record = self._readable_path(dataset), self.record(dataset)
+        added = (delta.drop(deltas.REMOVED) for delta in self._deltas(folder, record))
+        return union_all([self.spark.read.schema(record.schema).parquet(folder), *added])
+
     def read_folder(self, folder: str) -> DataFrame:
         """A dataset wherever it lies: in place, staged or in the history."""
         record = self._record_in(folder)

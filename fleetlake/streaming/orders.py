@@ -8,7 +8,7 @@ from fleetlake.functions.money import MONEY
 from fleetlake.functions.text import clean_text
 from fleetlake.functions.times import hours_between
 from fleetlake.incremental.changes import add_orders
-from fleetlake.operators.relational import known_in, least_per_key, lookup, narrowing_to
+from fleetlake.operators.relational import least_per_key, lookup, narrowing_to
 from fleetlake.plans.organize import clean, organize_table, with_rental_measures
 from fleetlake.plans.rentals import rentals
 from fleetlake.schema import KEYS, LINES, ORDERS
@@ -113,16 +113,24 @@ def join_client_lines(
             if runner.has_batch(state, WAITING_LINES, number):
                 return
             new_orders, new_lines = rows.where(~is_line), rows.where(is_line).select(lines.columns)
-            state.amend(KNOWN_ORDERS, new_orders, ["nr_pedido"])
+            if not runner.has_batch(state, KNOWN_ORDERS, number):
+                state.amend(KNOWN_ORDERS, new_orders, ["nr_pedido"], labels={BATCH_LABEL: number})
             near = narrowing_to(rows, "nr_pedido")
-            known = near(state.read(KNOWN_ORDERS))
-            woken = known_in(near(state.read(WAITING_LINES)), new_orders, "nr_pedido")
-            matched = lookup(new_lines.unionByName(woken), known, "nr_pedido")
-            runner.store_batch(query, CLIENT_LINES, number, completed(matched))
-            unmatched = lookup(new_lines, known, "nr_pedido", "left_anti")
-            state.amend(WAITING_LINES, unmatched, KEYS[LINES], woken, {BATCH_LABEL: number})
-
-    state.declare(KNOWN_ORDERS, orders.schema)
+            known = near(state.read_growing(KNOWN_ORDERS)).withColumn("found", F.lit(True))
+            waiting = near(state.read(WAITING_LINES)).withColumn("waited", F.lit(True))
+            open_lines = new_lines.withColumn("waited", F.lit(False)).unionByName(waiting)
+            settle(lookup(open_lines, known, "nr_pedido", "left"), number)
+
+    def settle(joined: DataFrame, number: int) -> None:
+        found, waited = F.col("found").isNotNull(), F.col("waited")
+        with staged_briefly(joined.where(found | ~waited), query.spark) as rows:
+            runner.store_batch(query, CLIENT_LINES, number, completed(rows.where(found)))
+            state.amend(WAITING_LINES, rows.where(~found), KEYS[LINES], rows.where(waited), {BATCH_LABEL: number})
+
+    record = state.declare(KNOWN_ORDERS, orders.schema)
+    if record.deltas and BATCH_LABEL not in record.labels:
+        # Deltas without a batch number may hold the orders of a repeated batch twice.
+        state.overwrite(KNOWN_ORDERS, state.read(KNOWN_ORDERS).sort("nr_pedido"))
     state.declare(WAITING_LINES, lines.schema)
     query.declare(CLIENT_LINES, completed(query.spark.createDataFrame([], both.schema)).schema)
     return runner.start(both.writeStream.foreachBatch(take_in), query, CLIENT_LINES, options)

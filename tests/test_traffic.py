@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetlake import schema
 from fleetlake.definitions import definition
@@ -14,8 +15,11 @@ from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
 from fleetlake.sources.extracts import Extracts
+from fleetlake.sources.lake import Layer
+from fleetlake.streaming.orders import WAITING_LINES, join_client_lines, read_client_lines
+from fleetlake.streaming.runner import StreamOptions
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files, plan_of
-from tests.made_up import change, client, line, order, vehicle, write_tables
+from tests.made_up import change, client, line, order, vehicle, write_rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -123,3 +127,37 @@ def test_a_revenue_update_joins_all_orders_to_their_lines_at_most_once(spark, bu
     rebuilt = publish.BRIDGE.build(changes.apply_changes(orders, changes.deciding_changes(log)), lines)
     expected = publish.REVENUE.build(rebuilt, *map(lake.query.read, publish.REVENUE.inputs[1:]))
     assert_same_rows(lake.query.read(schema.REVENUE_FACT), expected)
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, lake):
+    """Land the orders and the lines of some order numbers, and run the stream that joins them."""
+    clients = small_frame(spark, [(1, 1)], "cd_cliente bigint, cd_tp_cliente bigint")
+
+    def run(name, orders, lines):
+        write_rows(tmp_path / ORDERS / f"{name}.parquet", ORDERS, [order(number) for number in orders])
+        write_rows(tmp_path / LINES / f"{name}.parquet", LINES, [line(number, 1, "a") for number in lines])
+        landing = str(tmp_path / ORDERS), str(tmp_path / LINES)
+        join_client_lines(*landing, clients, lake.query, StreamOptions(state_partitions=2)).awaitTermination()
+
+    return run
+
+
+def test_a_batch_of_lines_shuffles_the_known_orders_once(spark, lake, deliver):
+    deliver("first", range(SIZE), [0])
+    assert rows_shuffled(spark, lambda: deliver("second", [SIZE], range(SIZE))) < 4.1 * SIZE
+    assert read_client_lines(lake.query).count() == SIZE
+
+
+def test_a_batch_that_stops_after_storing_its_orders_matches_each_line_once(lake, deliver):
+    def all_but_waiting_lines(self, dataset, *args, **kwargs):
+        if dataset == WAITING_LINES:
+            raise OSError("storage went away")
+        return amend(self, dataset, *args, **kwargs)
+
+    amend = Layer.amend
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Layer, "amend", all_but_waiting_lines)
+        deliver("first", [1, 2], [1, 3])
+    deliver("second", [3], [2])
+    assert_same_rows(read_client_lines(lake.query).select("nr_pedido"), [(1,), (2,), (3,)])
