@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import schema
 from fleetlake.functions.text import ACTIVE
-from fleetlake.operators.relational import union_all
+from fleetlake.operators.relational import narrowing_to, union_all
 from fleetlake.plans import dimensions, facts, summaries
 from fleetlake.plans.rentals import Link, rentals, rentals_by_order_number
 from fleetlake.plans.run import Dataset, Outcome, Run
@@ -126,7 +126,7 @@ def publish(
         first.insert(0, BRIDGE)
         then = [_from_bridge(fact) for fact in then]
     else:
-        then = [_without_bridge(fact, BRIDGES[link]) for fact in then]
+        then = [_without_bridge(fact, link) for fact in then]
     outcomes = run.write(organized, query, first)
     with session_settings(query.spark, _bridge_splits(query, outcomes)):
         return outcomes + run.write(_FactInputs(organized, query), query, then)
@@ -148,9 +148,17 @@ def _from_bridge(fact: Dataset) -> Dataset:
     return replace(fact, build=partial(fact.build, stored=True), ordered_by=order)
 
 
-def _without_bridge(fact: Dataset, bridge: Dataset) -> Dataset:
+def _without_bridge(fact: Dataset, link: Link) -> Dataset:
+    bridge = BRIDGES[link]
+
     def build(*inputs: DataFrame) -> DataFrame:
-        return fact.build(bridge.build(*inputs[: len(bridge.inputs)]), *inputs[len(bridge.inputs) :])
+        rows, others = bridge.build(*inputs[: len(bridge.inputs)]), inputs[len(bridge.inputs) :]
+        if link == Link.ORDER_NUMBER and fact in FACTS:
+            # These facts take only known plates, so an order whose number spells none need not be shuffled.
+            vehicles = others[fact.inputs[1:].index(VEHICLE.name)]
+            numbers = vehicles.select(F.col("id_veiculo").try_cast("long").alias("nr_pedido"))
+            rows = rows.transform(narrowing_to(numbers, "nr_pedido"))
+        return fact.build(rows, *others)
 
     return replace(fact, inputs=(*bridge.inputs, *fact.inputs[1:]), build=build)
 

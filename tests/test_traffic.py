@@ -11,6 +11,7 @@ from fleetlake.incremental.update import update_lake
 from fleetlake.operators import relational
 from fleetlake.plans import publish
 from fleetlake.plans.organize import OrganizedView, organize
+from fleetlake.plans.rentals import Link
 from fleetlake.plans.run import Run
 from fleetlake.schema import CLIENTS, LINES, ORDER_CHANGES, ORDERS, VEHICLES
 from fleetlake.session import small_frame
@@ -161,3 +162,12 @@ def test_a_batch_that_stops_after_storing_its_orders_matches_each_line_once(lake
         deliver("first", [1, 2], [1, 3])
     deliver("second", [3], [2])
     assert_same_rows(read_client_lines(lake.query).select("nr_pedido"), [(1,), (2,), (3,)])
+
+
+def test_on_the_old_key_only_orders_numbered_like_a_plate_are_shuffled(spark, busy_dir, lake):
+    run, organized = Run(), OrganizedView(Extracts(spark, busy_dir))
+    publish.publish(run, organized, lake.query, [publish.CLIENT, publish.VEHICLE, publish.AGENCY])
+    moved = rows_shuffled(spark, lambda: publish.publish(run, organized, lake.query, publish.FACTS, Link.ORDER_NUMBER))
+    run.raise_for_failures()
+    assert moved < SIZE / 10
+    assert_same_rows(lake.query.read(schema.REVENUE_FACT), [(7, "7", 100.0, 2.0)])
