@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.arrays import find, gaps, offsets_of, pack, run_sums, runs_of, scramble, unpack
 from fleetlake.llm.buckets import Cells, count_buckets, from_cells, gather, reply, scatter, to_cells
 from fleetlake.llm.seating import draw_log_openness, draw_tables
-from fleetlake.llm.tasks import Columns, arrow_schema, map_batches, map_groups, stored
+from fleetlake.llm.tasks import Columns, Store, arrow_schema, map_batches, map_groups, stored, working_tables
 from fleetlake.llm.words import hash_words
 
 # Words and pairs are known by so many bits of a hash. The word 0 is a text's end, and the context of its first word.
@@ -118,17 +118,20 @@ def fit_language_model(
     if burn_in < 0 or samples < 1:
         raise ValueError("burn_in must not be negative, and samples must be positive")
     buckets = count_buckets(docs)
-    pairs = stored(_count_pairs(docs, buckets))
-    words = stored(_count_words(pairs, buckets, Sweep(priors, seed, 0)))
-    tokens, distinct = words.agg(F.sum("n_tokens"), F.sum("n_words")).fillna(0).first()
-    kept = list(islice(_gibbs(pairs, words, distinct, priors, seed), burn_in, burn_in + samples))
 
     def part(name: str, rows: DataFrame, column: str) -> DataFrame:
         return rows.select(F.col("target").alias("bucket"), F.lit(name).alias("part"), F.col(column).alias("cell"))
 
-    parts = [part("words", words, "words"), part("pairs", pairs, "pairs")]
-    parts += [part(f"tables {number}", one.seating, "tables") for number, one in enumerate(kept)]
-    counts = reduce(DataFrame.union, parts, part("further", stored(_further_in_samples(pairs, kept)), "further"))
+    # What the sweeps work on is larger than the model, so it is not left on disk while texts are scored.
+    with working_tables(docs.sparkSession) as store:
+        pairs = store(_count_pairs(docs, buckets))
+        words = store(_count_words(pairs, buckets, Sweep(priors, seed, 0)))
+        tokens, distinct = words.agg(F.sum("n_tokens"), F.sum("n_words")).fillna(0).first()
+        kept = list(islice(_gibbs(pairs, words, distinct, priors, seed, store), burn_in, burn_in + samples))
+        parts = [part("words", words, "words"), part("pairs", pairs, "pairs")]
+        parts += [part(f"tables {number}", one.seating, "tables") for number, one in enumerate(kept)]
+        parts.append(part("further", store(_further_in_samples(pairs, kept)), "further"))
+        counts = stored(reduce(DataFrame.union, parts))
     return LanguageModel(priors, counts, buckets, tokens, distinct, tuple(one.totals for one in kept))
 
 
@@ -352,7 +355,9 @@ def _repeated(pairs: DataFrame) -> DataFrame:
     return pairs.select("target", "repeated").where(F.col("repeated").isNotNull())
 
 
-def _gibbs(pairs: DataFrame, seating: DataFrame, distinct_words: int, priors: Priors, seed: int) -> Iterator[Sample]:
+def _gibbs(
+    pairs: DataFrame, seating: DataFrame, distinct_words: int, priors: Priors, seed: int, store: Store
+) -> Iterator[Sample]:
     """Endless seatings, from the given one on."""
     totals, uniform = _totals(seating), 1 / (distinct_words + 1)
     for number in count():
@@ -361,7 +366,7 @@ def _gibbs(pairs: DataFrame, seating: DataFrame, distinct_words: int, priors: Pr
         spare = random.standard_gamma(strength + discount * totals.parent_tables)
         parent_rate = draw_log_openness(totals.parent_tables, discount, strength, random) + np.log(uniform)
         offers = _offers(seating, sweep, spare * uniform, totals.weight + spare)
-        seating = stored(_seat_anew(pairs, seating, offers, sweep, parent_rate))
+        seating = store(_seat_anew(pairs, seating, offers, sweep, parent_rate))
         totals = _totals(seating)
         yield Sample(sweep, offers, seating, totals)
 

@@ -6,6 +6,8 @@ import math
 import platform
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from weakref import WeakSet
 
@@ -20,10 +22,11 @@ from pyspark.sql.types import StructType
 
 from fleetlake.llm.arrays import pack, unpack
 from fleetlake.llm.words import CHUNK_BYTES, chunks_of
-from fleetlake.session import scratch_folder, session_settings, staged
+from fleetlake.session import scratch_folder, session_settings, shared_folder, staged
 from fleetlake.sources.files import FileSystem
 
 type Columns = Mapping[str, ArrayLike | pa.Array]
+type Store = Callable[[DataFrame], DataFrame]
 
 # An array is summed in stripes of this many cells, so that no task receives whole arrays from all others.
 STRIPE_CELLS = 1 << 14
@@ -46,10 +49,18 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, within: str | None = None) -> DataFrame:
     """``staged``, and once the rows are safe in the shared folder, the shuffle files behind them are freed."""
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return staged(rows)
+        return staged(rows, within)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``stored`` whose tables are freed at the end of the ``with`` block."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        yield partial(stored, within=folder)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -81,9 +81,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, whose readers prune columns and plan with its true size."""
-    return _through(scratch_folder(rows.sparkSession, "staged"), rows, rows.sparkSession)
+def staged(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose readers prune columns and plan with its true size.
+
+    The table gets a new folder ``within`` the given one, by default the shared folder.
+    """
+    spark = rows.sparkSession
+    return _through(f"{within or shared_folder(spark)}/staged-{uuid.uuid4().hex}", rows, spark)
 
 
 class LoopState:

@@ -2,7 +2,9 @@ import math
 import zlib
 from collections import Counter
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from fleetlake.llm.arrays import scramble, unpack
 from fleetlake.llm.pitman_yor import KEY_MASK, Priors, fit_language_model, score_texts
 from fleetlake.llm.seating import draw_log_openness, draw_tables, log_stirling
 from fleetlake.llm.words import hash_words
+from fleetlake.session import shared_folder
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -133,6 +136,15 @@ def test_scores_over_many_buckets_equal_the_formula_for_the_sampled_tables(spark
     assert [row.score for row in rows] == pytest.approx(expected)
 
 
+def test_fitting_leaves_only_the_model_on_disk(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    model = fit_language_model(documents(spark, ["one two one two"] * 3), burn_in=1, samples=1)
+    left = set(shared.rglob("*.parquet")) - before
+    assert left == {Path(urlparse(file).path) for file in model.counts.inputFiles()}
+    assert len({file.parent for file in left}) == 1
+
+
 def test_empty_tables_and_null_or_repeated_ids(spark):
     model = fit_language_model(documents(spark, []), burn_in=0, samples=1)
     scored = score_texts(documents(spark, ["a b", None, None], [None, 3, 3]), model)
